@@ -1,0 +1,32 @@
+"""Small helpers for shaping frames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def with_computed(frame: DataFrame, name: str, expensive: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, however later filters use it.
+
+    After a plain `withColumn`, Catalyst copies the expression into each filter that it pushes
+    down, so a line would be parsed once per condition. It does not push through a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(expensive)))
+
+
+def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns a row into one row per variant, with the variants' named columns."""
+    rows = [F.struct(*(value.alias(name) for name, value in row.items())) for row in variants]
+    return F.inline(F.array(*rows))
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A frame of a few result rows. Arrow hands them over without starting Python tasks."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
