@@ -16,7 +16,7 @@ COUNT_OF = {label: f"n_{name}" for label, name in SENTIMENT_NAMES.items()}
 COUNT_COLUMNS = ["n_posts", *COUNT_OF.values()]
 
 # Corpus labels, as people give them.
-CORPUS_NEGATIVE, CORPUS_NEUTRAL, CORPUS_POSITIVE = 0, 2, 4
+CORPUS_LABELS = CORPUS_NEGATIVE, CORPUS_NEUTRAL, CORPUS_POSITIVE = 0, 2, 4
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ def logistic(log_odds: Column) -> Column:
 
 def sentiment_of(probability: Column, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """The sentiment label for the probability that a post is positive; null if it is none."""
-    passed = (probability > thresholds.low).cast("int") + (probability > thresholds.high).cast("int")
-    return F.when(is_probability(probability), passed)
+    above_low, above_high = probability > thresholds.low, probability > thresholds.high
+    return F.when(is_probability(probability), above_low.cast("int") + above_high.cast("int"))
 
 
 def sentiment_symbol(sentiment: Column) -> Column:
@@ -57,8 +57,7 @@ def sentiment_symbol(sentiment: Column) -> Column:
 
 def corpus_sentiment(label: Column) -> Column:
     """The sentiment label for a corpus label; null for stray values."""
-    is_known = label.isin(CORPUS_NEGATIVE, CORPUS_NEUTRAL, CORPUS_POSITIVE)
-    return F.when(is_known, (label / 2).cast("int"))
+    return F.when(label.isin(*CORPUS_LABELS), (label / 2).cast("int"))
 
 
 def sentiment_counts(label: str = "label") -> list[Column]:

@@ -40,16 +40,16 @@ def parse_session_id(session_id: Column) -> Column:
     return F.when(is_time, _read_as_utc(session_id, "yyyyMMdd-HHmmss"))
 
 
-def _truncate(time: Column, seconds: int) -> Column:
+def _truncate(time: str, seconds: int) -> Column:
     epoch = F.unix_seconds(time)
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
 
 
 def minute_start(time: str) -> Column:
     """The start of the UTC minute of a timestamp column."""
-    return _truncate(F.col(time), 60).alias("minute_start")
+    return _truncate(time, 60).alias("minute_start")
 
 
 def hour_start(time: str) -> Column:
     """The start of the UTC hour of a timestamp column."""
-    return _truncate(F.col(time), 3600).alias("hour_start")
+    return _truncate(time, 3600).alias("hour_start")

@@ -25,14 +25,3 @@ def tokenize(text: Column) -> Column:
     Links, handles, tags, contractions, numbers and emoticons stay whole.
     """
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
-
-
-def phrases(tokens: Column, length: int) -> Column:
-    """Every run of `length` consecutive tokens, joined by spaces, in order and with repeats."""
-    if length == 1:
-        return tokens
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (length - 1), F.lit(0)))
-    return F.transform(
-        starts,
-        lambda first, at: F.concat_ws(" ", first, *(tokens[at + i] for i in range(1, length))),
-    )

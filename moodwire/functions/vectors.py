@@ -30,6 +30,7 @@ _BAG_FIELDS = {
     "counts": T.ArrayType(T.IntegerType()),
     "weights": T.ArrayType(T.DoubleType()),
     "n_known": T.IntegerType(),
+    "n_unknown": T.IntegerType(),
     "weight_sum": T.DoubleType(),
 }
 
@@ -85,8 +86,8 @@ def bag_of_terms(terms: Column, vocabulary: Vocabulary, *fields: str) -> Column:
       indices, terms, counts  the term's position in the vocabulary, its text and its occurrences
       weights                 the term's weight times its share of `n_known`
     Numbers:
-      n_known                 the post's occurrences of vocabulary terms
-      weight_sum              the weights of all those occurrences, added up
+      n_known, n_unknown      the post's occurrences of terms within and outside the vocabulary
+      weight_sum              the weights of all known occurrences, added up
     """
     shared = vocabulary.broadcast()
 
@@ -95,12 +96,14 @@ def bag_of_terms(terms: Column, vocabulary: Vocabulary, *fields: str) -> Column:
         known, weights = shared.value
         post, term, counts, tfidf = _cells(lists, known, weights)
         n_posts = len(lists)
+        n_known = np.bincount(post, counts, n_posts).astype(np.int32)
         makers = {
             "indices": lambda: _lists(post, n_posts, term.astype(np.int32)),
             "terms": lambda: _lists(post, n_posts, known.take(term)),
             "counts": lambda: _lists(post, n_posts, counts.astype(np.int32)),
             "weights": lambda: _lists(post, n_posts, tfidf),
-            "n_known": lambda: np.bincount(post, counts, n_posts).astype(np.int32),
+            "n_known": lambda: n_known,
+            "n_unknown": lambda: np.diff(lists.offsets).astype(np.int32) - n_known,
             "weight_sum": lambda: np.bincount(post, counts * weights[term], n_posts).astype(float),
         }
         return pa.StructArray.from_arrays([makers[name]() for name in fields], names=fields)

@@ -25,6 +25,12 @@ def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def quantile_columns(value: str, levels: Mapping[str, float]) -> list[Column]:
+    """One aggregate per named level. They share a sketch whose ranks are off by at most 0.05%."""
+    sketch = F.percentile_approx(value, list(levels.values()), 2_000)
+    return [sketch[at].alias(name) for at, name in enumerate(levels)]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A frame of a few result rows. Arrow hands them over without starting Python tasks."""
     fields = StructType.fromDDL(schema)

@@ -13,8 +13,8 @@ from moodwire.functions.strings import is_blank
 from moodwire.functions.times import parse_corpus_date
 from moodwire.operators.columns import with_computed
 from moodwire.sources.intake import SKIPPED, accepted
-from moodwire.sources.lines import read_lines
-from moodwire.sources.tables import FILE_LINES
+from moodwire.sources.lines import is_parquet, read_lines
+from moodwire.sources.tables import FILE_LINES, LABELLED_POSTS, spread_small
 
 TRAINING_FILE = "training.csv"
 TEST_FILE = "test.csv"
@@ -85,3 +85,10 @@ def read_corpus(spark: SparkSession, location: str, file_name: str | None = None
     if file_name is not None:
         lines = lines.where(F.col("file_name") == file_name)
     return accepted(parse_corpus(lines)).select(*CORPUS_COLUMNS)
+
+
+def read_labelled(spark: SparkSession, location: str) -> DataFrame:
+    """Labelled posts from CSV files, or from a Parquet table that is already split into columns."""
+    if not is_parquet(location):
+        return read_corpus(spark, location)
+    return spread_small(spark.read.schema(LABELLED_POSTS).parquet(location), location)

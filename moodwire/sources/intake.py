@@ -39,3 +39,8 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     """The unusable lines, unchanged, with their origin and `reason`, ready to be replayed."""
     origin = [name for name in _ORIGIN_COLUMNS if name in parsed.columns]
     return parsed.where(is_quarantined()).select(*origin, "reason", "line")
+
+
+def without_sound_lines(parsed: DataFrame) -> DataFrame:
+    """Keep the raw line only where quarantine needs it, which more than halves what is cached."""
+    return parsed.withColumn("line", F.when(is_quarantined(), F.col("line")))

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.columns import small_frame
 from moodwire.sources import files
-from moodwire.sources.tables import SCHEMAS
+from moodwire.sources.lines import is_parquet
+from moodwire.sources.tables import SCHEMAS, spread_small, with_row_key
 
 POSTS, BATCHES, QUARANTINE = "posts", "batches", "quarantine"
 # Columns that a session was stored without are read as null.
 _STORED = {
     POSTS: SCHEMAS["session_posts"] + ", line_id BIGINT, created_at STRING, "
-    "created_at_unix BIGINT, probability DOUBLE, subject INT, batch_id BIGINT",
+    "created_at_unix BIGINT, probability DOUBLE, subject INT, old_label INT, batch_id BIGINT",
     BATCHES: SCHEMAS["session_batches"] + ", latency BIGINT",
     QUARANTINE: "session_id STRING, batch_id BIGINT, line_id BIGINT, received_at TIMESTAMP, "
     "reason STRING, line STRING",
@@ -56,13 +57,18 @@ class SessionStore:
             start += timedelta(seconds=1)
         return session_id
 
-    def read(self, table: str, session_id: str | None = None) -> DataFrame:
-        """One table of all sessions, or of one session from its folder alone."""
+    def read(self, table: str, session_id: str | None = None, keyed: bool = False) -> DataFrame:
+        """One table of all sessions, or of one session from its folder alone.
+
+        With `keyed`, each row has the `row_key` by which samples are drawn.
+        """
         folder = f"{self.root}/session=*" if session_id is None else self._folders().get(session_id)
         path = f"{folder}/table={table}"
         if folder is None or not files.exists(self.spark, path):
-            return small_frame(self.spark, [], _STORED[table])
-        return self.spark.read.schema(_STORED[table]).parquet(path, recursiveFileLookup=True)
+            key_field = ", row_key BIGINT" if keyed else ""
+            return small_frame(self.spark, [], _STORED[table] + key_field)
+        scan = self.spark.read.schema(_STORED[table]).parquet(path, recursiveFileLookup=True)
+        return with_row_key(scan) if keyed else scan
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Store `rows` as this table of their sessions; all other sessions stay as they are.
@@ -91,10 +97,17 @@ class SessionStore:
 
     def _stream_folder(self, session_id: str) -> str:
         if not re.fullmatch(r"[\w-]+", session_id, re.ASCII):
-            raise ValueError(f"A stream's session id may hold letters, digits, _ and -: {session_id!r}")
+            raise ValueError(f"A session id may hold only letters, digits, _ and -: {session_id!r}")
         return f"{self.root}/session={session_id}"
 
     def _folders(self) -> dict[str, str]:
         paths = files.matching(self.spark, f"{self.root}/session=*")
         names = (unquote(path.rpartition("/session=")[2]) for path in paths)
         return {"" if name == _EMPTY_NAME else name: path for name, path in zip(names, paths)}
+
+
+def read_posts(spark: SparkSession, location: str) -> DataFrame:
+    """Stored posts, for work on their text: a Parquet table, or all sessions under a root."""
+    if not is_parquet(location):
+        return SessionStore(spark, location).read(POSTS)
+    return spread_small(spark.read.schema(SCHEMAS["session_posts"]).parquet(location), location)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.concurrency import map_concurrently
 from moodwire.sources import files
 
 RECEIVED_LINES = "line_id BIGINT, received_at TIMESTAMP, line STRING"
@@ -56,6 +59,21 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store `rows` as the table `name` of a folder, replacing that table, and return its scan."""
+    path = table_path(folder, name)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """`write_table` for several tables, side by side."""
+    scans = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
+    return dict(zip(tables, scans))
+
+
 def spread_small(scan: DataFrame, path: str) -> DataFrame:
     """Share out an input that is too small for its scan to keep all cores busy.
 

@@ -1,11 +1,12 @@
-"""Working storage that every executor can reach and that outlives any one of them."""
+"""Where intermediate results live: storage that outlasts any one executor, and the cache."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
+import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,48 +18,46 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out. It then gets a temporary folder that lasts as
-    long as the process.
+    Only a session that runs in a single process may leave the setting out, and then uses the
+    machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="moodwire-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, for results that read it more than once."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-class Scratch:
-    """The intermediate tables of one job, in a folder of their own that goes when the job ends."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error) -> None:
-        system, folder = files.resolve(self._spark, self._folder)
-        system.delete(folder, True)
-
-    def table(self, frame: DataFrame) -> DataFrame:
-        """Write `frame` and return it as a scan, so later passes repeat none of its work."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+    """Make an empty folder in the shared folder. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/moodwire-{purpose}-{uuid.uuid4().hex}"
+    system, folder = files.resolve(spark, path)
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return path
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage is kept, so lost parts are rebuilt."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+@contextmanager
+def cached_for_passes(frame: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
+    """Cache the rows of an iterative fit, in tasks of about `rows_per_task` rows or more.
+
+    Each task of each iteration returns a whole gradient, so small partitions are read together.
+    The cache is filled first, at the full parallelism of the input.
+    """
+    with cached(frame):
+        n_rows = frame.count()
+        if not n_rows:
+            raise ValueError("There are no rows to fit a model to")
+        yield frame.coalesce(math.ceil(n_rows / rows_per_task))
