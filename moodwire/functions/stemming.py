@@ -93,7 +93,8 @@ def _strip_ed_or_ing(word: str) -> str:
         return word
     if stem.endswith(("at", "bl", "iz")) or _SHORT_STEM.fullmatch(stem):
         return stem + "e"
-    return stem[:-1] if stem.endswith(stem[-1] * 2) and stem[-1] not in "aeioulsz" else stem
+    is_double = stem[-2:].lower() == stem[-1].lower() * 2
+    return stem[:-1] if is_double and stem[-1] not in "aeiouylsz" else stem
 
 
 def _turn_y_to_i(word: str) -> str:

@@ -1 +1 @@
-"""Batch jobs from input locations to output locations."""
+"""Jobs from input locations to output locations. Each is also a command of the command line."""

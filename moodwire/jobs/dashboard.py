@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.models.store import load_model
+from moodwire.models.subjects import with_subjects
 from moodwire.operators.health import latency_series
 from moodwire.operators.places import geo_tag_sentiment
 from moodwire.operators.sampling import classification_sample
+from moodwire.operators.selections import ALL, Selection, select_posts
 from moodwire.operators.timeline import sentiment_totals, session_timeline
 from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
 from moodwire.sources.tables import write_tables
@@ -41,3 +46,25 @@ def open_session(
     posts = store.read(POSTS, store.latest_session_id() if session_id is None else session_id)
     posts.createOrReplaceTempView(view)
     return posts
+
+
+def find_posts(
+    spark: SparkSession,
+    sessions: str,
+    session_id: str | None = None,
+    city: str | None = None,
+    geo_tags: Sequence[str] = (ALL,),
+    keyword: str | None = None,
+    subjects: Sequence[str] = (ALL,),
+    subject_model: str | None = None,
+) -> DataFrame:
+    """The posts of a session, by default the latest, that pass the dashboard's filters.
+
+    Posts have the subject that they were stored with, or the one that `subject_model` gives them.
+    """
+    stored = open_session(spark, sessions, session_id)
+    posts = select_posts(stored, Selection(city, geo_tags, keyword))
+    if subject_model:
+        posts = with_subjects(posts, load_model(spark, subject_model))
+    found = select_posts(posts, Selection(subjects=subjects))
+    return found.select("session_id", "event_time", "place_name", "subject", "label", "text")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds
 from moodwire.models.catalog import COMPARED_RECIPES, GRIDS, recipe_named
-from moodwire.models.store import load_model, save_model
+from moodwire.models.store import load_model, save_model, term_table, with_thresholds
 from moodwire.models.subjects import DEFAULT_SUBJECTS, describe_subjects, fit_subjects
 from moodwire.models.training import compare, model_auc, train, tune
 from moodwire.operators.columns import small_frame
@@ -29,13 +30,18 @@ def train_model(
     recipe: str = "unigram",
     training_file: str = TRAINING_FILE,
     test_file: str = TEST_FILE,
+    low: float = DEFAULT_THRESHOLDS.low,
+    high: float = DEFAULT_THRESHOLDS.high,
 ) -> DataFrame:
     """Train on one CSV file of a corpus and save the model whole in the new folder `model`.
 
-    Returns the `probability` that the model, loaded again, gives to each post of the test file.
+    It will call probabilities above `low` and up to `high` neutral. Returns the `probability` that
+    the model, loaded again, gives to each post of the test file.
     """
+    thresholds = Thresholds(low, high)
     rows = training_rows(read_corpus(spark, corpus, training_file))
-    save_model(train(recipe_named(recipe, read_stop_words(spark, stop_words)), rows), model)
+    fitted = train(recipe_named(recipe, read_stop_words(spark, stop_words)), rows)
+    save_model(with_thresholds(fitted, thresholds), model)
     scored = load_model(spark, model).transform(read_corpus(spark, corpus, test_file))
     return scored.select("line_id", "label", "probability")
 
@@ -86,6 +92,11 @@ def compare_models(
     return write_table(small_frame(spark, ranking, _LEADERBOARD), output, "leaderboard")
 
 
+def export_terms(spark: SparkSession, model: str, output: str) -> DataFrame:
+    """Write a saved unigram model's terms and weights as the table `model_terms` under `output`."""
+    return write_table(term_table(spark, load_model(spark, model)), output, "model_terms")
+
+
 def discover_subjects(
     spark: SparkSession,
     posts: str,

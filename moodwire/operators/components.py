@@ -29,8 +29,8 @@ _RANDOM_DIRECTIONS = 32
 _JITTER, _RIDGE = 1e-6, 1e-12
 # The tasks' partial products are added up in this many bands of features, side by side.
 _BANDS = 64
-# Smaller variances are floating-point noise.
-_NO_VARIANCE = 1e-8
+# A variance below this share of the rows' mean squared length is floating-point noise.
+_NO_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def principal_components(
     n_rows, mean, variance = rows.select(moments).first()[0]
     mean, variance = mean.toArray(), variance.toArray()
     count = min(count, len(mean))
-    noise = _NO_VARIANCE * max(variance.max(), _NO_VARIANCE)
+    noise = _NO_VARIANCE * (variance.sum() + mean @ mean)
     vectors = rows.select(F.unwrap_udt(column))
     random = np.random.default_rng(seed)
 
@@ -97,7 +97,8 @@ def _new_directions(
 ) -> np.ndarray:
     """Orthonormal columns for what the candidates add to the basis, as many as there is room for.
 
-    A trace of noise turns a candidate that adds nothing into a random direction.
+    A trace of noise turns a candidate that adds nothing into a random direction. Any basis will
+    do, so the result is cut to single precision, which halves its broadcast.
     """
     block = candidates[:, : len(basis) - basis.shape[1]]
     lengths = np.linalg.norm(block, axis=0)
@@ -116,10 +117,7 @@ def _orthonormal(block: np.ndarray, ridge: float = 0.0) -> np.ndarray:
 
 
 def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """X'X times `block` for the centred rows X, without making a row dense.
-
-    Tasks work in double precision; single precision is enough for what travels between them.
-    """
+    """X'X times `block` for the centred rows X, without making a row dense."""
     shared = vectors.sparkSession.sparkContext.broadcast(block)
     centre = mean @ block
 
@@ -135,18 +133,17 @@ def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> n
     partial = vectors.mapInArrow(multiply, schema)
     bands = partial.repartition("band").mapInArrow(_add_bands, schema).toArrow().sort_by("band")
     shared.destroy()
-    cells = np.frombuffer(b"".join(bands["cells"].to_pylist()), np.float32)
-    return cells.reshape(block.shape).astype(np.float64)
+    cells = np.concatenate([np.frombuffer(band.as_buffer()) for band in bands["cells"]])
+    return cells.reshape(block.shape)
 
 
 def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for band, cells in zip(batch["band"].to_pylist(), batch["cells"]):
-            part = np.frombuffer(cells.as_buffer(), np.float32)
-            totals[band] = np.add(totals.get(band, 0.0), part, dtype=np.float64)
+            totals[band] = totals.get(band, 0.0) + np.frombuffer(cells.as_buffer())
     yield from map(_band, totals, totals.values())
 
 
 def _band(number: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"band": [number], "cells": [cells.astype(np.float32).tobytes()]})
+    return pa.record_batch({"band": [number], "cells": [cells.tobytes()]})

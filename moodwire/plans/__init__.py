@@ -4,3 +4,24 @@ A data folder holds the tables of `moodwire.sources.tables`. The queries only wi
 operators and jobs. What a job writes goes to a new folder in the cluster's shared folder, which is
 removed when the application ends; call the job itself to choose a lasting location.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+FAMILIES = "intake corpus text training evaluation subjects dashboard streams".split()
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in `FAMILIES`."""
+    modules = [importlib.import_module(f"{__name__}.{family}") for family in FAMILIES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.jobs import streams as jobs
 from moodwire.jobs.training import discover_subjects
 from moodwire.operators.health import session_audit
 from moodwire.operators.timeline import sentiment_per_minute
@@ -15,12 +16,10 @@ from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
 from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.wire import MESSAGE_COLUMNS
 from moodwire.streaming import reports
-from moodwire.streaming.closed_minutes import close_minutes, read_closed_minutes
 from moodwire.streaming.live_table import LiveTable
-from moodwire.streaming.repeats import pass_on_once, read_unique_posts
 from moodwire.streaming.replay import Backlog, queue_in_portions
 from moodwire.streaming.running import wait_for
-from moodwire.streaming.scoring import ScoringSession, score_lines, score_stream
+from moodwire.streaming.scoring import ScoringSession, score_lines
 from moodwire.workspace import new_folder
 
 _DRILL_MESSAGE = "Stopping on purpose, to rehearse a restart"
@@ -109,16 +108,19 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The recording is taken in as one micro-batch, so no line can overtake an earlier arrival.
     """
-    folder = new_folder(spark, "minutes")
-    wait_for(*close_minutes(_wire(spark, data_dir), saved_model(spark, data_dir), folder))
-    return read_closed_minutes(spark, folder)
+    return jobs.publish_closed_minutes(
+        spark,
+        source=table_path(data_dir, "wire_lines"),
+        model=table_path(data_dir, "model_terms"),
+        output=new_folder(spark, "minutes"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English post of the feed once, however often and however much later it was re-sent."""
-    folder = new_folder(spark, "unique")
-    wait_for(pass_on_once(stream_lines(spark, table_path(data_dir, "feed_lines")), folder))
-    return read_unique_posts(spark, folder)
+    feed = table_path(data_dir, "feed_lines")
+    return jobs.deduplicate_feed(spark, feed, new_folder(spark, "unique"))
 
 
 def _wire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,8 @@ def _backlog(spark: SparkSession, data_dir: str, portions: int) -> Backlog:
 
 def _score(spark: SparkSession, data_dir: str, source: str, **options) -> DataFrame:
     model, stop_words = table_path(data_dir, "model_terms"), table_path(data_dir, "stop_words")
-    return score_stream(spark, source, model, new_folder(spark, "sessions"), stop_words, **options)
+    sessions = new_folder(spark, "sessions")
+    return jobs.score_stream(spark, source, model, sessions, stop_words, **options)
 
 
 def _drain(table: LiveTable) -> DataFrame:

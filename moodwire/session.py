@@ -20,10 +20,13 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, that of `spark-submit` applies.
+    """Start a session, or return the running one as it is.
 
-    No result depends on these settings: the library works in any session.
+    Without `master`, that of `spark-submit` applies. No result depends on the default settings:
+    the library works in any session.
     """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("moodwire")
     if master:
         builder = builder.master(master)

@@ -1,4 +1,4 @@
-"""Hand-kept lists: stop words and the cities to monitor."""
+"""Hand-kept lists: stop words, the cities to monitor and the dashboard's saved views."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.strings import fold
-from moodwire.sources.lines import is_parquet, read_lines
+from moodwire.sources.lines import is_parquet
 from moodwire.sources.tables import SCHEMAS
 
 # The stop list is saved inside every model and sent to every task. No list may be longer.
@@ -41,5 +41,14 @@ def read_stop_words(spark: SparkSession, location: str | None = None) -> list[st
 
 def read_cities(spark: SparkSession, location: str) -> DataFrame:
     """The distinct folded names (`city`) in a list with one city per line."""
-    lines = read_lines(spark, location, SCHEMAS["city_names"])
+    reader = spark.read.schema(SCHEMAS["city_names"])
+    lines = reader.parquet(location) if is_parquet(location) else reader.text(location)
     return lines.select(fold(F.col("line")).alias("city")).where(F.col("city") != "").distinct()
+
+
+def read_views(spark: SparkSession, location: str) -> DataFrame:
+    """The dashboard's saved views, from a Parquet table or from JSON lines."""
+    reader = spark.read.schema(SCHEMAS["dashboard_views"])
+    if is_parquet(location):
+        return reader.parquet(location)
+    return reader.json(location, mode="FAILFAST")
