@@ -1,11 +1,15 @@
-"""Running independent Spark jobs side by side."""
+"""Threads: more of them for independent Spark jobs, fewer for fine-grained linear algebra."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import ctypes
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+from numpy.linalg import lapack_lite
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -17,6 +21,8 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS_SETTING = "spark.moodwire.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 9
 
+_BLAS_LOCK = threading.Lock()
+
 
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
@@ -27,3 +33,23 @@ def map_concurrently(
         # Wrapping once per item gives each thread its own copy of the job group and pool.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Keep the OpenBLAS of numpy's wheels to one thread; with any other BLAS, do nothing.
+
+    The threads of a decomposition wait for each other thousands of times. Next to a busy JVM that
+    makes several threads many times slower than one.
+    """
+    library = ctypes.CDLL(lapack_lite.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    with _BLAS_LOCK:
+        before = library.scipy_openblas_get_num_threads64_()
+        library.scipy_openblas_set_num_threads64_(1)
+        try:
+            yield
+        finally:
+            library.scipy_openblas_set_num_threads64_(before)

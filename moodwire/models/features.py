@@ -26,7 +26,7 @@ from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
 _NGRAM_COLUMNS = {2: "bigrams", 3: "trigrams"}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Features:
     """The steps from `text` to columns of terms, and the stage that is fitted to those columns."""
 

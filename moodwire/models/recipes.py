@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.concurrency import map_concurrently
-from moodwire.functions.vectors import vector_size
+from moodwire.functions.vectors import MAX_VOCABULARY_SIZE, vector_size
 from moodwire.models.bayes import DEFAULT_SMOOTHING, fit_bayes
 from moodwire.models.features import Features, apply_steps
 from moodwire.models.latent import COORDINATES, DEFAULT_COMPONENTS, LatentSpace
@@ -45,6 +45,7 @@ _COLUMNS = {
 # The least work that is worth a task in one iteration.
 _SPARSE_ROWS_PER_TASK = 100_000
 _DENSE_ROWS_PER_TASK = 8_000
+_SPLIT_CANDIDATES = 16
 
 
 class Candidates(NamedTuple):
@@ -66,7 +67,7 @@ class Recipe(ABC):
         """What the area under the ROC curve is computed from."""
         return F.col("probability")
 
-    def _variants(self, settings: Sequence[Setting]) -> list:
+    def _vary(self, settings: Sequence[Setting]) -> list:
         return [replace(self, **setting) for setting in settings]
 
 
@@ -77,30 +78,39 @@ class Logistic(Recipe):
     reg_param: float = 0.01
     elastic_net: float = 0.5
     max_iterations: int = 150
-    vocab_size: int | None = None
+    tolerance: float = 1e-4
+    vocab_size: int = MAX_VOCABULARY_SIZE
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
         whole = self.features.vectorizer.fit(posts)
         reached = max(map(len, whole.vocabularies))
-        plans = [
-            (min(v.vocab_size or reached, reached), v.reg_param, v.elastic_net, v.max_iterations)
-            for v in self._variants(settings)
-        ]
-        sizes = {size for size, *_ in plans}
-        if len(sizes) == 1:
-            vectorizer = whole.truncated(*sizes)
-            learners = [_regression(*penalty) for _, *penalty in plans]
-            vectors = vectorizer.transform(posts)
-            return Candidates([vectorizer], _fit_all(learners, vectors, _SPARSE_ROWS_PER_TASK))
-
-        def fit_alone(plan: tuple) -> list[Transformer]:
-            vectorizer, learner = whole.truncated(plan[0]), _regression(*plan[1:])
-            (stages,) = _fit_all([learner], vectorizer.transform(posts), _SPARSE_ROWS_PER_TASK)
-            return [vectorizer, *stages]
-
-        distinct = sorted(set(plans))
+        # Sizes beyond the vocabulary that was reached all come to the same model.
+        variants = [replace(v, vocab_size=min(v.vocab_size, reached)) for v in self._vary(settings)]
+        if len({variant.vocab_size for variant in variants}) == 1:
+            vectorizer = whole.truncated(variants[0].vocab_size)
+            return Candidates([vectorizer], self._regress(variants, vectorizer.transform(posts)))
+
+        def fit_alone(variant: Logistic) -> list[Transformer]:
+            vectorizer = whole.truncated(variant.vocab_size)
+            return [vectorizer, *self._regress([variant], vectorizer.transform(posts))[0]]
+
+        distinct = list(dict.fromkeys(variants))
         fitted = dict(zip(distinct, map_concurrently(posts.sparkSession, fit_alone, distinct)))
-        return Candidates([], [fitted[plan] for plan in plans])
+        return Candidates([], [fitted[variant] for variant in variants])
+
+    @staticmethod
+    def _regress(variants: Sequence[Logistic], vectors: DataFrame) -> list[list[Transformer]]:
+        learners = [
+            LogisticRegression(
+                regParam=variant.reg_param,
+                elasticNetParam=variant.elastic_net,
+                maxIter=variant.max_iterations,
+                tol=variant.tolerance,
+                **_COLUMNS,
+            )
+            for variant in variants
+        ]
+        return _fit_all(learners, vectors, _SPARSE_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -110,7 +120,7 @@ class NaiveBayes(Recipe):
     smoothing: float = DEFAULT_SMOOTHING
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
-        smoothings = [variant.smoothing for variant in self._variants(settings)]
+        smoothings = [variant.smoothing for variant in self._vary(settings)]
         scorers = fit_bayes(posts, smoothings, self.features.sizes["terms"])
         return Candidates([], [[s, SentimentLabeler(inputCol=s.getOutputCol())] for s in scorers])
 
@@ -136,7 +146,7 @@ class Perceptron(Recipe):
                 seed=variant.seed,
                 **_COLUMNS,
             )
-            for variant in self._variants(settings)
+            for variant in self._vary(settings)
         ]
         vectors = vectorizer.transform(posts)
         return Candidates([vectorizer], _fit_all(learners, vectors, _DENSE_ROWS_PER_TASK))
@@ -147,13 +157,13 @@ class LatentTrees(Recipe):
     """Gradient-boosted trees on latent coordinates, each grown on a random half of the rows."""
 
     n_components: int = DEFAULT_COMPONENTS
-    n_trees: int = 15
+    n_trees: int = 10
     depth: int = 4
     learning_rate: float = 0.3
     seed: int = 7
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
-        variants = self._variants(settings)
+        variants = self._vary(settings)
         most = max(variant.n_components for variant in variants)
         vectorizer = self.features.vectorizer.fit(posts)
         # The leading components are the same however many follow, so all settings share one fit.
@@ -174,6 +184,7 @@ class LatentTrees(Recipe):
             maxIter=self.n_trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
+            maxBins=_SPLIT_CANDIDATES,
             subsamplingRate=0.5,
             seed=self.seed,
         )
@@ -182,12 +193,6 @@ class LatentTrees(Recipe):
         return [leading, trees.fit(leading.transform(rows)), labeler]
 
 
-def _regression(reg_param: float, elastic_net: float, max_iterations: int) -> Estimator:
-    return LogisticRegression(
-        regParam=reg_param, elasticNetParam=elastic_net, maxIter=max_iterations, **_COLUMNS
-    )
-
-
 def _fit_all(
     learners: Sequence[Estimator], vectors: DataFrame, rows_per_task: int
 ) -> list[list[Transformer]]:

@@ -23,7 +23,7 @@ NO_SUBJECT = -1
 
 # Each update learns from at least this many posts. Larger corpora are read about once in all.
 _POSTS_PER_UPDATE = 4_000
-_POSTS_PER_TASK = 2_000
+_DRAWN_POSTS_PER_TASK = 900
 # On posts of a few words, Spark's defaults learn too slowly and let one subject take most posts.
 # These priors are fixed and even, and the first updates count in full.
 _SHORT_TEXT_SETTINGS = {
@@ -65,17 +65,18 @@ def fit_subjects(
     )
     with cached(apply_steps(steps, posts).select("terms")) as terms:
         vectorizer = counter.fit(terms)
+        share = min(max(_POSTS_PER_UPDATE / max(terms.count(), 1), 1 / n_updates), 1.0)
+        learner = LDA(
+            k=n_subjects,
+            maxIter=n_updates,
+            subsamplingRate=share,
+            seed=seed,
+            topicDistributionCol="mixture",
+            **_SHORT_TEXT_SETTINGS,
+        )
         counts = vectorizer.transform(terms).select(FEATURES)
-        with cached_for_passes(counts, _POSTS_PER_TASK) as vectors:
-            share = min(max(_POSTS_PER_UPDATE / vectors.count(), 1 / n_updates), 1.0)
-            allocation = LDA(
-                k=n_subjects,
-                maxIter=n_updates,
-                subsamplingRate=share,
-                seed=seed,
-                topicDistributionCol="mixture",
-                **_SHORT_TEXT_SETTINGS,
-            ).fit(vectors)
+        with cached_for_passes(counts, int(_DRAWN_POSTS_PER_TASK / share)) as vectors:
+            allocation = learner.fit(vectors)
     return PipelineModel([*steps, vectorizer, allocation, MainSubject()])
 
 

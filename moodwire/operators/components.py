@@ -18,6 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.concurrency import one_blas_thread
 from moodwire.functions.sparse import SparseRows
 
 # A block of directions goes to every executor. It may hold this many numbers.
@@ -25,7 +26,7 @@ MAX_BLOCK_CELLS = 50_000_000
 MAX_PASSES = 15
 
 _FIRST_CHECKED_PASS = 3
-_RANDOM_DIRECTIONS = 32
+_RANDOM_DIRECTIONS = 24
 _JITTER, _RIDGE = 1e-6, 1e-12
 # The tasks' partial products are added up in this many bands of features, side by side.
 _BANDS = 64
@@ -44,12 +45,12 @@ class Components:
 
 
 def principal_components(
-    rows: DataFrame, column: str, count: int, tolerance: float = 0.01, seed: int = 0
+    rows: DataFrame, column: str, count: int, tolerance: float = 0.02, seed: int = 0
 ) -> Components:
     """The `count` leading components of a column of sparse vectors, or one per feature if fewer.
 
     `rows` is read once per pass, so it should be cached. Passes end when one moves no variance by
-    more than the share `tolerance`; the error that remains is far smaller than that last step.
+    more than the share `tolerance`; the error that remains is a fraction of that last step.
     """
     moments = Summarizer.metrics("count", "mean", "variance").summary(F.col(column))
     n_rows, mean, variance = rows.select(moments).first()[0]
@@ -70,7 +71,8 @@ def principal_components(
         is_exact = basis.shape[1] == len(mean)
         if passes < _FIRST_CHECKED_PASS and not is_exact:
             continue
-        values, rotation = np.linalg.eigh(projected)
+        with one_blas_thread():
+            values, rotation = np.linalg.eigh(projected)
         before, leading = leading, np.where(values > noise, values, 0.0)[::-1][:count]
         if is_exact or (before is not None and np.allclose(before, leading, tolerance, noise)):
             axes = basis @ np.ascontiguousarray(rotation[:, ::-1][:, :count])
@@ -83,7 +85,7 @@ def _first_block(variance: np.ndarray, count: int, random: np.random.Generator)
 
     Terms are nearly uncorrelated, so this saves a pass or two over a wholly random start.
     """
-    width, n_single = len(variance), min(count * 3 // 2, len(variance))
+    width, n_single = len(variance), min(count * 5 // 4, len(variance))
     if width * (n_single + _RANDOM_DIRECTIONS) > MAX_BLOCK_CELLS:
         raise ValueError(f"{count} components of {width} features are too many to broadcast")
     single = np.zeros((width, n_single))
@@ -113,7 +115,9 @@ def _new_directions(
 
 def _orthonormal(block: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     gram = block.T @ block + ridge * np.eye(block.shape[1])
-    return block @ np.linalg.inv(np.linalg.cholesky(gram)).T
+    with one_blas_thread():
+        rescaling = np.linalg.inv(np.linalg.cholesky(gram)).T
+    return block @ rescaling
 
 
 def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:

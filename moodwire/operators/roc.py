@@ -18,7 +18,13 @@ from moodwire.functions.labels import (
     is_probability,
 )
 from moodwire.operators.columns import one_row_each
-from moodwire.operators.running import POSITION, running_totals
+from moodwire.operators.running import (
+    POSITION,
+    SLICE,
+    in_earlier_slices,
+    running_totals,
+    totals_within_slices,
+)
 from moodwire.sources.tables import write_table
 from moodwire.workspace import new_folder
 
@@ -74,20 +80,30 @@ def areas_under_curves(
     The area is the share of (upper, lower) pairs that `score` puts in that order, ties counting
     half; null if a side is empty. Running totals count the pairs without forming them.
     """
-    steps = running_totals(rows, keys, score, _label_counts(tasks))
+    counts = _label_counts(tasks)
+    wins_within = (
+        F.sum(_side(upper) * (_side(lower, "_within") - _side(lower) / 2)).alias(f"wins_{name}")
+        for name, (upper, lower) in tasks.items()
+    )
+    slices = (
+        totals_within_slices(rows, keys, score, counts)
+        .groupBy(*keys, SLICE)
+        .agg(*wins_within, *(F.sum(count).alias(count) for count in counts))
+        .withColumns({f"{count}_earlier": in_earlier_slices(count, keys) for count in counts})
+    )
 
     def summary(name: str, task: Task) -> Column:
         upper, lower = _side(task.upper), _side(task.lower)
-        wins = F.sum(upper * (_side(task.lower, "_so_far") - lower / 2))
+        wins = F.col(f"wins_{name}") + upper.cast("double") * _side(task.lower, "_earlier")
         return F.struct(
             F.lit(name).alias("task"),
             F.sum(upper).alias("n_upper"),
             F.sum(lower).alias("n_lower"),
-            F.try_divide(wins, F.sum(upper).cast("double") * F.sum(lower)).alias("auc"),
+            F.try_divide(F.sum(wins), F.sum(upper).cast("double") * F.sum(lower)).alias("auc"),
         )
 
     summaries = F.array(*(summary(name, task) for name, task in tasks.items()))
-    return steps.groupBy(*keys).agg(summaries.alias("tasks")).select(*keys, F.inline("tasks"))
+    return slices.groupBy(*keys).agg(summaries.alias("tasks")).select(*keys, F.inline("tasks"))
 
 
 def model_areas(scores: DataFrame, tasks: Mapping[str, Task]) -> DataFrame:

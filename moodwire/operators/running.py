@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-POSITION = "position"
+POSITION, SLICE = "position", "slice"
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
@@ -29,30 +29,38 @@ def running_totals(
     `<name>_so_far` up to and including it, and `<name>_in_all` for the whole group. Ties are merged
     before the shuffle, so they may be of any size. `rows` is read twice.
     """
-    placed = rows.withColumn(POSITION, position)
-    steps = placed.groupBy(*keys, POSITION).agg(*(m.alias(name) for name, m in measures.items()))
-    slice_keys = [*keys, "slice"]
-    sliced = _slicer(placed).transform(steps)
-
-    group = Window.partitionBy(*keys)
-    offsets = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in measures))
-    offsets = offsets.select(
-        *slice_keys,
-        *((_sum_up_to(n, keys, "slice") - F.col(n)).alias(f"{n}_earlier") for n in measures),
-        *(F.sum(n).over(group).alias(f"{n}_in_all") for n in measures),
-    )
-    within = sliced.withColumns(
-        {f"{n}_within": _sum_up_to(n, slice_keys, POSITION) for n in measures}
+    steps = totals_within_slices(rows, keys, position, measures)
+    slices = steps.groupBy(*keys, SLICE).agg(*(F.sum(name).alias(name) for name in measures))
+    offsets = slices.select(
+        *keys,
+        SLICE,
+        *(in_earlier_slices(name, keys).alias(f"{name}_earlier") for name in measures),
+        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_in_all") for name in measures),
     )
-    return within.join(offsets, slice_keys).select(
+    return steps.join(offsets, [*keys, SLICE]).select(
         *keys,
         POSITION,
         *measures,
         *((F.col(f"{n}_earlier") + F.col(f"{n}_within")).alias(f"{n}_so_far") for n in measures),
-        *(f"{n}_in_all" for n in measures),
+        *(f"{name}_in_all" for name in measures),
     )
 
 
+def totals_within_slices(
+    rows: DataFrame, keys: Sequence[str], position: Column, measures: Mapping[str, Column]
+) -> DataFrame:
+    """The first half of `running_totals`: `<name>_within` runs over the row's `slice` only."""
+    placed = rows.withColumn(POSITION, position)
+    steps = placed.groupBy(*keys, POSITION).agg(*(m.alias(name) for name, m in measures.items()))
+    within = {f"{name}_within": _sum_up_to(name, [*keys, SLICE], POSITION) for name in measures}
+    return _slicer(placed).transform(steps).withColumns(within)
+
+
+def in_earlier_slices(total: str, keys: Sequence[str]) -> Column:
+    """For rows of one slice each: the sum of `total` over the group's slices before this one."""
+    return _sum_up_to(total, keys, SLICE) - F.col(total)
+
+
 def _sum_up_to(value: str, keys: Sequence[str], order: str) -> Column:
     frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(value).over(frame)
@@ -63,4 +71,4 @@ def _slicer(placed: DataFrame) -> Bucketizer:
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     cuts = placed.approxQuantile(POSITION, [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=POSITION, outputCol="slice")
+    return Bucketizer(splits=splits, inputCol=POSITION, outputCol=SLICE)

@@ -28,9 +28,6 @@ from moodwire.plans.inputs import stop_list, training_posts
 from moodwire.sources.tables import read_text_table, table_path
 from moodwire.workspace import new_folder
 
-# So many that the optimiser's tolerance ends the fit, not this limit.
-_ITERATIONS_TO_CONVERGE = 1_000
-
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the unigram classifier on the CSV corpus, save and reload it, score the test file."""
@@ -67,7 +64,7 @@ def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unigram classifier, fitted to convergence, as a table of terms and weights."""
-    recipe = replace(_recipe(spark, data_dir, "unigram"), max_iterations=_ITERATIONS_TO_CONVERGE)
+    recipe = replace(_recipe(spark, data_dir, "unigram"), max_iterations=1_000, tolerance=1e-6)
     return term_table(spark, train(recipe, training_posts(spark, data_dir)))
 
 
