@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's arguments."""
+"""The command line. Each command is a job function, and its options are that job's arguments."""
 
 from __future__ import annotations
 

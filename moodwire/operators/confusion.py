@@ -6,7 +6,7 @@ reduces them to a few counts per model before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import (
@@ -104,6 +104,14 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     )
 
 
+def best_thresholds(scores: DataFrame) -> DataFrame:
+    """Each model's row of `threshold_sweep` with the best macro F1; ties go to lower thresholds."""
+    merit = F.col("macro_f1").cast("decimal(13, 12)")
+    best_first = Window.partitionBy(MODEL).orderBy(merit.desc(), "low_pct", "high_pct")
+    placed = threshold_sweep(scores).withColumn("place", F.row_number().over(best_first))
+    return placed.where(F.col("place") == 1).drop("place")
+
+
 def score_quantiles(scores: DataFrame) -> DataFrame:
     """Where each true class lies on each model's scale, from mergeable quantile sketches."""
     classes = _graded(scores).groupBy(MODEL, "true_label")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import (
@@ -19,14 +18,15 @@ from moodwire.functions.labels import (
 # The column that every classifier learns.
 TARGET = "is_positive"
 
+_CORPUS_POSTS = "SELECT '{corpus}' AS corpus, label, post_id, text FROM {corpus}_posts"
 _LABEL_BALANCE = """
-    SELECT :corpus AS corpus, label,
+    SELECT corpus, label,
            count(*) AS n_rows,
            count(DISTINCT post_id) AS n_post_ids,
            count(text) AS n_texts,
-           count(*) / sum(count(*)) OVER () AS share
-    FROM IDENTIFIER(:view)
-    GROUP BY label
+           count(*) / sum(count(*)) OVER (PARTITION BY corpus) AS share
+    FROM ({posts})
+    GROUP BY corpus, label
 """
 
 
@@ -59,11 +59,9 @@ def evaluation_rows(posts: DataFrame) -> DataFrame:
     )
 
 
-def label_balance(corpora: Mapping[str, DataFrame]) -> DataFrame:
+def label_balance(spark: SparkSession, corpora: Mapping[str, DataFrame]) -> DataFrame:
     """How often each label occurs in each corpus. Each is registered as the view `<name>_posts`."""
-    reports = []
     for corpus, posts in corpora.items():
-        view = f"{corpus}_posts"
-        posts.createOrReplaceTempView(view)
-        reports.append(posts.sparkSession.sql(_LABEL_BALANCE, {"corpus": corpus, "view": view}))
-    return reduce(DataFrame.union, reports)
+        posts.createOrReplaceTempView(f"{corpus}_posts")
+    all_posts = " UNION ALL ".join(_CORPUS_POSTS.format(corpus=corpus) for corpus in corpora)
+    return spark.sql(_LABEL_BALANCE.format(posts=all_posts))

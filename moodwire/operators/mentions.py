@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
@@ -32,6 +32,30 @@ def keyword_sentiment(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     return mentions.groupBy("keyword", hour_start("event_time")).agg(*sentiment_counts())
 
 
+def negative_surges(hours: DataFrame, min_z_score: float) -> DataFrame:
+    """The rows of `keyword_sentiment` that are far more negative than the keyword's past.
+
+    `z_score` tests the hour's negative share against that of all earlier hours, so a few posts
+    or a short past raise no alarm.
+    """
+    past = Window.partitionBy("keyword").orderBy("hour_start")
+    past = past.rowsBetween(Window.unboundedPreceding, -1)
+    posts, negative = F.col("n_posts"), F.col("n_negative")
+    past_posts, past_negative = F.sum(posts).over(past), F.sum(negative).over(past)
+    share, usual_share = negative / posts, past_negative / past_posts
+    pooled = (negative + past_negative) / (posts + past_posts)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / posts + 1 / past_posts))
+    tested = hours.select(
+        "keyword",
+        "hour_start",
+        posts,
+        share.alias("negative_share"),
+        usual_share.alias("usual_share"),
+        F.try_divide(share - usual_share, error).alias("z_score"),
+    )
+    return tested.where(F.col("z_score") >= min_z_score)
+
+
 def hashtag_sentiment(posts: DataFrame) -> DataFrame:
     """The counts and the life span of every hashtag, in lower case. A post counts once per tag."""
     tags = F.array_distinct(F.transform("hashtags", lambda tag: F.lower(tag)))

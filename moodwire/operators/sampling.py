@@ -62,6 +62,20 @@ def attenuated_totals(posts: DataFrame) -> DataFrame:
     )
 
 
+def attenuation_advice(minutes: DataFrame, capacity: int) -> DataFrame:
+    """For each session, the least attenuation that fits its busiest minute into `capacity` posts.
+
+    `minutes` has the `n_posts` of each session and minute. If even the highest setting is not
+    enough, `attenuation` is null.
+    """
+    sessions = minutes.groupBy("session_id").agg(
+        F.max("n_posts").alias("peak_posts"),
+        F.count_if(F.col("n_posts") > capacity).alias("n_overloaded_minutes"),
+    )
+    fitting = (F.when(F.col("peak_posts") <= capacity << x, x) for x in range(MAX_ATTENUATION + 1))
+    return sessions.withColumn("attenuation", F.coalesce(*fitting))
+
+
 def classification_sample(
     posts: DataFrame, size: int = 20, shuffles: Sequence[int] = (1, 2)
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def evaluation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels occur in either corpus and how balanced they are, by SQL over two views."""
     corpora = {name: read_table(spark, data_dir, f"{name}_posts") for name in ("train", "test")}
-    return label_balance(corpora)
+    return label_balance(spark, corpora)
 
 
 def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,13 @@ def view_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.view_sentiment(_posts(spark, data_dir), views)
 
 
+def view_river(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved view's sentiment over time in each stored session, as percentages per minute."""
+    views = read_table(spark, data_dir, "dashboard_views")
+    posts = selections.posts_in_views(_posts(spark, data_dir), views)
+    return timeline.as_percentages(timeline.sentiment_per_minute(posts, "view_id", "session_id"))
+
+
 def filtered_posts(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +92,11 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.keyword_sentiment(posts, read_table(spark, data_dir, "dashboard_views"))
 
 
+def keyword_alerts(spark: SparkSession, data_dir: str, min_z_score: float = 1.96) -> DataFrame:
+    """The hours in which talk about a tracked keyword turned more negative than chance explains."""
+    return mentions.negative_surges(keyword_sentiment(spark, data_dir), min_z_score)
+
+
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, sentiment and life span of every hashtag."""
     return mentions.hashtag_sentiment(_posts(spark, data_dir))
@@ -100,6 +112,12 @@ def attenuated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.attenuated_totals(with_row_key(_posts(spark, data_dir)))
 
 
+def attenuation_advice(spark: SparkSession, data_dir: str, capacity: int = 100) -> DataFrame:
+    """The attenuation that each session needed, for a scorer of `capacity` posts a minute."""
+    minutes = timeline.sentiment_per_minute(_posts(spark, data_dir), "session_id")
+    return sampling.attenuation_advice(minutes, capacity)
+
+
 def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream latency against the number of posts processed so far."""
     return health.latency_series(_batches(spark, data_dir))

@@ -68,14 +68,26 @@ CITY_SENTIMENT = f"""
     WHERE city <> '' GROUP BY city
 """
 
+_PASSES_VIEW = f"""
+    (coalesce({folded("city")}, '') = '' OR {folded("city")} = {_POST_CITY})
+    AND (coalesce(len(geo_tags), 0) = 0 OR list_contains(geo_tags, 'All')
+         OR list_contains(geo_tags, place_name))
+    AND (coalesce({folded("keyword")}, '') = '' OR contains(lower(text), {folded("keyword")}))
+"""
+
 VIEW_SENTIMENT = f"""
     SELECT view_id, {SENTIMENT_COUNTS}
-    FROM dashboard_views LEFT JOIN session_posts
-      ON (coalesce({folded("city")}, '') = '' OR {folded("city")} = {_POST_CITY})
-     AND (coalesce(len(geo_tags), 0) = 0 OR list_contains(geo_tags, 'All')
-          OR list_contains(geo_tags, place_name))
-     AND (coalesce({folded("keyword")}, '') = '' OR contains(lower(text), {folded("keyword")}))
-    GROUP BY view_id
+    FROM dashboard_views LEFT JOIN session_posts ON {_PASSES_VIEW} GROUP BY view_id
+"""
+
+VIEW_RIVER = f"""
+    SELECT view_id, session_id, date_trunc('minute', event_time) AS minute_start,
+           count(*) AS n_posts,
+           100 * avg((label = 0)::INT) AS percent_negative,
+           100 * avg((label = 1)::INT) AS percent_neutral,
+           100 * avg((label = 2)::INT) AS percent_positive
+    FROM dashboard_views JOIN {_POSTS} ON {_PASSES_VIEW}
+    WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 FILTERED_POSTS = f"""
@@ -92,9 +104,30 @@ KEYWORD_SENTIMENT = f"""
     WHERE keyword <> '' AND event_time IS NOT NULL GROUP BY ALL
 """
 
+KEYWORD_ALERTS = f"""
+    WITH hours AS ({KEYWORD_SENTIMENT}),
+    compared AS (
+        SELECT keyword, now.hour_start, now.n_posts, now.n_negative / now.n_posts AS negative_share,
+               sum(past.n_negative) / sum(past.n_posts) AS usual_share, sum(past.n_posts) AS n_past,
+               (now.n_negative + sum(past.n_negative)) / (now.n_posts + n_past) AS pooled
+        FROM hours now JOIN hours past USING (keyword) WHERE past.hour_start < now.hour_start
+        GROUP BY keyword, now.hour_start, now.n_posts, now.n_negative)
+    SELECT * EXCLUDE (n_past, pooled), (negative_share - usual_share)
+           / nullif(sqrt(pooled * (1 - pooled) * (1 / n_posts + 1 / n_past)), 0) AS z_score
+    FROM compared WHERE z_score >= 1.96
+"""
+
+ATTENUATION_ADVICE = f"""
+    SELECT session_id, max(n_posts) AS peak_posts,
+           count(*) FILTER (n_posts > 100) AS n_overloaded_minutes,
+           nullif(least(greatest(ceil(log2(peak_posts / 100)), 0), 16), 16)::INT AS attenuation
+    FROM ({ACTIVITY_PER_MINUTE}) GROUP BY session_id
+"""
+
 HASHTAG_SENTIMENT = f"""
     SELECT hashtag, {SENTIMENT_COUNTS}, min(event_time) AS first_seen, max(event_time) AS last_seen
-    FROM (SELECT *, unnest(list_distinct([lower(tag) FOR tag IN hashtags])) AS hashtag FROM {_POSTS})
+    FROM (SELECT *, unnest(list_distinct([lower(tag) FOR tag IN hashtags])) AS hashtag
+          FROM {_POSTS})
     WHERE hashtag <> '' GROUP BY hashtag
 """
 

@@ -85,6 +85,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.threshold_sweep(_scores(spark, data_dir))
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model, the neutral band that tells the three classes apart best."""
+    return confusion.best_thresholds(_scores(spark, data_dir))
+
+
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each true class falls on each model's probability scale."""
     return confusion.score_quantiles(_scores(spark, data_dir))

@@ -107,3 +107,9 @@ THRESHOLD_SWEEP = f"""
            avg(coalesce(2 * correct / nullif(n_true + predicted, 0), 0)) AS macro_f1
     FROM classes GROUP BY model_name, low_pct, high_pct
 """
+
+BEST_THRESHOLDS = f"""
+    SELECT * FROM ({THRESHOLD_SWEEP})
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY macro_f1::DECIMAL(13, 12) DESC, low_pct, high_pct) = 1
+"""

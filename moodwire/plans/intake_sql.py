@@ -10,7 +10,8 @@ def _scalar(value: str) -> str:
 
 
 def _number(value: str) -> str:
-    return f"CASE WHEN json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN {value}::DOUBLE END"
+    is_number = f"json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN {value}::DOUBLE END"
 
 
 def _feed_time(text: str) -> str:
@@ -66,12 +67,13 @@ WIRE = f"""
 """
 
 _RECORD = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 6) + "$"
+_RAW_FIELDS = ", ".join(f"regexp_extract(line, '{_RECORD}', {n})" for n in range(1, 7))
 _CORPUS = f"""
     split AS (
-        SELECT *, [{", ".join(f"regexp_extract(line, '{_RECORD}', {n})" for n in range(1, 7))}] AS raw
-        FROM corpus_lines WHERE NOT {_IS_BLANK}),
+        SELECT *, [{_RAW_FIELDS}] AS raw FROM corpus_lines WHERE NOT {_IS_BLANK}),
     unquoted AS (
-        SELECT *, [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '') FOR f IN raw] AS field
+        SELECT *,
+               [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '') FOR f IN raw] AS field
         FROM split),
     records AS (
         SELECT *, CASE WHEN NOT regexp_matches(line, '{_RECORD}') THEN 'shape'

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from moodwire.jobs import training as jobs
 from moodwire.models.bayes import bayes_parameters
-from moodwire.models.catalog import recipe_named
+from moodwire.models.catalog import GRIDS, recipe_named
 from moodwire.models.features import apply_steps, ngram_features, term_steps
 from moodwire.models.recipes import Logistic, Recipe
 from moodwire.models.stages import find_stage
 from moodwire.models.store import load_model, save_model, term_table
-from moodwire.models.training import (
-    PENALTY_GRID,
-    RANK_GRID,
-    SMOOTHING_GRID,
-    VOCABULARY_GRID,
-    train,
-    tune,
-)
+from moodwire.models.training import PENALTY_GRID, VOCABULARY_GRID, train, tune
 from moodwire.models.vectorizer import TermVectorizerModel
 from moodwire.plans.inputs import stop_list, training_posts
 from moodwire.sources.tables import read_text_table, table_path
@@ -105,10 +98,9 @@ def train_lsa_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_test_posts(spark, data_dir, _train(spark, data_dir, "latent_trees"))
 
 
-def tune_lsa_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_lsa_rank(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Choose the boosted trees' number of latent components by validation AUC, and refit."""
-    recipe = _recipe(spark, data_dir, "latent_trees")
-    return tune(recipe, training_posts(spark, data_dir), RANK_GRID).to_frame(spark)
+    return _search(spark, data_dir, "latent_trees", save_to)
 
 
 def tune_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +125,9 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "label", "log_odds", "probability", "sentiment")
 
 
-def tune_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_naive_bayes(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Choose the smoothing of naive Bayes by validation AUC, and refit."""
-    recipe = _recipe(spark, data_dir, "naive_bayes")
-    search = tune(recipe, training_posts(spark, data_dir), SMOOTHING_GRID)
-    return search.to_frame(spark).drop("n_fit")
+    return _search(spark, data_dir, "naive_bayes", save_to).drop("n_fit")
 
 
 def _recipe(spark: SparkSession, data_dir: str, name: str) -> Recipe:
@@ -148,6 +138,14 @@ def _train(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
     return train(_recipe(spark, data_dir, name), training_posts(spark, data_dir))
 
 
+def _search(spark: SparkSession, data_dir: str, name: str, save_to: str | None) -> DataFrame:
+    """The results of a recipe's grid. The refitted winner is kept if `save_to` names a folder."""
+    search = tune(_recipe(spark, data_dir, name), training_posts(spark, data_dir), GRIDS[name])
+    if save_to:
+        save_model(search.model, save_to)
+    return search.to_frame(spark)
+
+
 def _tune_and_score(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     search = tune(recipe, training_posts(spark, data_dir), PENALTY_GRID)
     return _score_test_posts(spark, data_dir, search.model)

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.strings import is_blank
 from moodwire.functions.times import parse_corpus_date
 from moodwire.operators.columns import with_computed
-from moodwire.sources.intake import SKIPPED, accepted
+from moodwire.sources.intake import accepted, skipped_or
 from moodwire.sources.lines import is_parquet, read_lines
 from moodwire.sources.tables import FILE_LINES, LABELLED_POSTS, spread_small
 
@@ -70,8 +69,7 @@ def parse_corpus(lines: DataFrame) -> DataFrame:
     # Splitting stops at the first ill-formed field, and then the fields fall short of the line.
     is_whole = (F.size(fields) == len(CORPUS_SCHEMA)) & (F.concat_ws(",", fields) == line)
     reason = (
-        F.when(is_blank(line), SKIPPED)
-        .when(~is_whole, "shape")
+        F.when(line.isNull() | ~is_whole, skipped_or("shape"))
         .when(F.col("label").isNull() & values["label"].isNotNull(), "label")
         .when(F.col("post_id").isNull() & values["post_id"].isNotNull(), "post_id")
     )

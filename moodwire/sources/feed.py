@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.geo import LAT, LON, box_centre
 from moodwire.functions.json_fields import object_in, parse_envelope, scalar_text
-from moodwire.functions.strings import is_blank
 from moodwire.functions.times import hour_start
 from moodwire.operators.columns import with_computed
 from moodwire.sources.intake import SKIPPED, accepted, is_accepted, is_quarantined, message_fault
@@ -58,8 +57,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
             "is_extended": is_extended,
         }
     )
-    reason = F.when(is_blank(F.col("line")), SKIPPED).otherwise(message_fault(message))
-    return flat.withColumn("reason", reason).drop("envelope", "message")
+    return flat.withColumn("reason", message_fault(message)).drop("envelope", "message")
 
 
 def in_language(language: str | None) -> Column:

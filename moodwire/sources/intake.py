@@ -9,14 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.strings import is_blank
+
 SKIPPED = "blank"
 _ORIGIN_COLUMNS = ("line_id", "received_at", "file_name")
 
 
+def skipped_or(reason: str) -> Column:
+    """The verdict on a line that could not be parsed."""
+    return F.when(is_blank(F.col("line")), SKIPPED).otherwise(reason)
+
+
 def message_fault(json_object: Column) -> Column:
     """Why a JSON line with the columns `created_at` and `text` is no message; null if it is one."""
     return (
-        F.when(json_object.isNull(), "malformed")
+        F.when(json_object.isNull(), skipped_or("malformed"))
         .when(F.col("created_at").isNull(), "no_created_at")
         .when(F.col("text").isNull(), "no_text")
     )
@@ -36,9 +43,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """The unusable lines, unchanged, with their origin and `reason`, ready to be replayed."""
+    """The unusable lines, unchanged, with their origin and `reason`, ready to be replayed.
+
+    They are rebalanced, or every task would leave a file of a few lines.
+    """
     origin = [name for name in _ORIGIN_COLUMNS if name in parsed.columns]
-    return parsed.where(is_quarantined()).select(*origin, "reason", "line")
+    return parsed.where(is_quarantined()).select(*origin, "reason", "line").hint("rebalance")
 
 
 def without_sound_lines(parsed: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.json_fields import object_in, parse_envelope
-from moodwire.functions.strings import is_blank
 from moodwire.functions.times import parse_feed_time
 from moodwire.operators.columns import with_computed
-from moodwire.sources.intake import SKIPPED, accepted, message_fault
+from moodwire.sources.intake import accepted, message_fault
 
 # The fields of a flat message.
 MESSAGE_FIELDS = {
@@ -33,9 +32,8 @@ def parse_wire(lines: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_FIELDS.items())
     parsed = with_computed(lines, "envelope", parse_envelope(F.col("line"), fields))
     message = object_in(F.col("envelope"))
-    reason = F.when(is_blank(F.col("line")), SKIPPED).otherwise(message_fault(message))
     flat = parsed.withColumns({name: message[name] for name in MESSAGE_COLUMNS})
-    return with_event_time(flat.withColumn("reason", reason).drop("envelope"))
+    return with_event_time(flat.withColumn("reason", message_fault(message)).drop("envelope"))
 
 
 def wire_messages(lines: DataFrame) -> DataFrame:

@@ -8,24 +8,27 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TASKS_PER_CORE = 3
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a session that runs in a single process may leave the setting out, and then uses the
-    machine's temporary folder.
+    Only a session on a single machine may leave the setting out, and then uses that machine's
+    temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 
@@ -42,6 +45,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage is kept, so lost parts are rebuilt."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame
@@ -53,11 +59,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def cached_for_passes(frame: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
     """Cache the rows of an iterative fit, in tasks of about `rows_per_task` rows or more.
 
-    Each task of each iteration returns a whole gradient, so small partitions are read together.
-    The cache is filled first, at the full parallelism of the input.
+    Each task of each iteration returns a whole gradient, so partitions are read together, in at
+    most a few tasks per core. The cache is filled first, at the full parallelism of the input.
     """
     with cached(frame):
         n_rows = frame.count()
         if not n_rows:
             raise ValueError("There are no rows to fit a model to")
-        yield frame.coalesce(math.ceil(n_rows / rows_per_task))
+        most_tasks = _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+        yield frame.coalesce(min(math.ceil(n_rows / rows_per_task), most_tasks))

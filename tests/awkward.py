@@ -208,10 +208,11 @@ def labelled_posts(labels):
 
 
 SESSIONS = ["20240309-220000", "20240309-220000", "20240230-000000", "007", "zz/odd=name: 1%"]
-POSITIONS = [(None, None), (0.0, 0.0), (-0.5, 0.5), (180.0, -90.0), (45.0, 98.0), (NAN, 1.0), (1.0, None)]
+POSITIONS = [(None, None), (0, 0), (-0.5, 0.5), (180, -90), (45, 98), (NAN, 1), (1, None)]
 TAG_LISTS = [None, [], ["Rain", "rain", "CAFÉ"], [None, ""], ["café", " x"], ["b", "a"]]
 TIMES = [at(0), at(59.999999), at(60), None, at(3_600), at(-90_000), at(61), at(7_201), at(0)]
-PROBABILITIES = [None, NAN, -0.1, 1.5, 0.0, 0.07, 0.33, 0.5, 0.5, 0.57, 0.66, 1.0, 0.3300000000000001]
+PROBABILITIES = [None, NAN, -0.1, 1.5, 0, 0.07, 0.33, 0.5, 0.5, 0.57, 0.66, 1, 0.3300000000000001]
+GEO_TAGS = [None, [], ["All"], ["all"], [None], [None, PLACES[1], PLACES[1], ""], [None, "All"]]
 
 TABLES = {
     "feed_lines": [(5 * n, at(97.5 * n), line) for n, line in enumerate(FEED)],
@@ -269,7 +270,7 @@ TABLES = {
         for n, settings in enumerate(
             product(
                 [None, " \t", "MARROWVALE\n", "østerbrak"],
-                [None, [], ["All"], ["all"], [None], [None, PLACES[1], PLACES[1], ""], [None, "All"]],
+                GEO_TAGS,
                 [None, " ", " TRAIN ", "c++", "50%", "e_c", "Fed up", ":(", "%", "café"],
             )
         )

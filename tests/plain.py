@@ -153,8 +153,8 @@ def vocabulary(documents, size=20_000):
 def bag(document, fitted):
     """The (index, term, count, tf, tfidf) of each distinct vocabulary term, by index."""
     counts = Counter(term for term in document if term in fitted)
-    total = counts.total()
-    return sorted((fitted[t][0], t, n, n / total, fitted[t][3] * n / total) for t, n in counts.items())
+    shares = {term: n / counts.total() for term, n in counts.items()}
+    return sorted((fitted[t][0], t, counts[t], tf, fitted[t][3] * tf) for t, tf in shares.items())
 
 
 def logistic(z):
@@ -174,7 +174,8 @@ def score(folder, text):
     """The saved model's (known occurrences, probability, sentiment) for a text."""
     model = saved_model(folder)
     known = [model[term] for term in terms(folder, text) if term in model]
-    z = model["(intercept)"]["weight"] + sum(row["weight"] * row["idf"] / len(known) for row in known)
+    z = model["(intercept)"]["weight"]
+    z += sum(row["weight"] * row["idf"] / len(known) for row in known)
     return len(known), logistic(z), sentiment(logistic(z))
 
 

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs.dashboard import open_session, refresh_dashboard
+from moodwire.operators.columns import small_frame
 from moodwire.operators.health import LATENCY_QUANTILES
-from moodwire.operators.sampling import draw_splits
+from moodwire.operators.mentions import negative_surges
+from moodwire.operators.sampling import attenuation_advice, draw_splits
 from moodwire.operators.selections import Selection, select_posts
 from moodwire.plans import dashboard
 from moodwire.sources.lists import read_cities
@@ -30,14 +32,16 @@ def store(spark, awkward_dir, tmp_path):
 def test_a_session_is_read_from_its_own_folder_and_exposed_to_sql(spark, awkward_dir, store):
     posts = open_session(spark, store.root, "007", view="chosen")
     assert posts.inputFiles() and all("/session=007/" in path for path in posts.inputFiles())
-    expected = [row for row in table_rows(awkward_dir, "session_posts") if row["session_id"] == "007"]
+    stored = table_rows(awkward_dir, "session_posts")
+    expected = [row for row in stored if row["session_id"] == "007"]
     assert_same(spark.sql(f"SELECT {', '.join(expected[0])} FROM chosen"), expected)
 
 
 def test_writing_a_session_again_replaces_only_that_session(spark, awkward_dir, store):
     posts = read_table(spark, awkward_dir, "session_posts")
     store.write(POSTS, posts.where("session_id = '007' AND label = 2"))
-    assert_same(store.read(POSTS).select(posts.columns), posts.where("session_id <> '007' OR label = 2"))
+    expected = posts.where("session_id <> '007' OR label = 2")
+    assert_same(store.read(POSTS).select(posts.columns), expected)
     assert store.read(BATCHES).count() == len(table_rows(awkward_dir, "session_batches"))
 
 
@@ -75,7 +79,8 @@ def test_selections(spark, awkward_dir, selection):
 
 def test_cities_from_a_text_file(spark, tmp_path):
     (tmp_path / "cities.txt").write_text("Marrowvale\r\n\n Port Quillon \nMARROWVALE")
-    assert_same(read_cities(spark, str(tmp_path / "cities.txt")), [["marrowvale"], ["port quillon"]])
+    cities = read_cities(spark, str(tmp_path / "cities.txt"))
+    assert_same(cities, [["marrowvale"], ["port quillon"]])
 
 
 def test_classification_sample(spark, data_dir):
@@ -117,6 +122,21 @@ def test_equal_rows_are_drawn_separately(spark, tmp_path):
     assert 1_800 < half.n_kept < 2_200
 
 
+def test_attenuation_advice(spark):
+    peaks = [("calm", 10), ("busy", 11), ("busy", 40), ("busier", 41), ("hopeless", 10 * 2**15 + 1)]
+    advice = attenuation_advice(small_frame(spark, peaks, "session_id STRING, n_posts BIGINT"), 10)
+    expected = [("calm", 0, 0), ("busy", 2, 2), ("busier", 1, 3), ("hopeless", 1, None)]
+    assert_same(advice.drop("peak_posts"), expected)
+
+
+def test_only_a_well_founded_surge_raises_an_alert(spark):
+    counts = [(100, 90), (100, 10), (1, 1), (100, 52), (100, 80)]
+    rows = [("brand", awkward.at(3_600 * hour), *pair) for hour, pair in enumerate(counts)]
+    schema = "keyword STRING, hour_start TIMESTAMP, n_posts BIGINT, n_negative BIGINT"
+    alerts = negative_surges(small_frame(spark, rows, schema), min_z_score=3)
+    assert_same(alerts.select("negative_share", "usual_share"), [(0.8, 153 / 301)])
+
+
 def test_splits_of_a_corpus_larger_than_the_samples(spark, small_dir):
     ids = [row["line_id"] for row in table_rows(small_dir, "train_posts")]
     tickets = {line_id: plain.bucket(line_id) * len(ids) for line_id in ids}

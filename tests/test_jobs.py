@@ -14,9 +14,11 @@ from tests.rows import assert_same, rows_of, table_rows
 
 
 def run(command, **options):
-    flags = [(f"--{name.replace('_', '-')}", value) for name, value in options.items()]
-    words = [str(word) for flag, value in flags for word in ([flag] if value is True else [flag, value])]
-    main(["--show", "3", command, *words])
+    words = ["--show", "3", command]
+    for name, value in options.items():
+        flag = "--" + name.replace("_", "-")
+        words += [flag] if value is True else [flag, str(value)]
+    main(words)
 
 
 @pytest.fixture(scope="module")

@@ -1,25 +1,25 @@
 """Every query that has a twin in SQL returns what DuckDB makes of that SQL."""
 
-import importlib
+from importlib import import_module
+from importlib.util import find_spec
 
 import duckdb
 import pytest
 
+from moodwire.plans import all_queries
 from moodwire.sources.tables import SCHEMAS, table_path
 from tests.rows import assert_same
 
 
 def twins():
-    for family in ("intake", "corpus", "text", "evaluation", "dashboard", "streams"):
-        queries = importlib.import_module(f"moodwire.plans.{family}")
-        statements = importlib.import_module(f"moodwire.plans.{family}_sql")
-        for name, query in vars(queries).items():
-            if callable(query) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query, sql", [twin for twin in twins() if not twin.id.startswith("_")])
+@pytest.mark.parametrize("query, sql", list(twins()))
 def test_query_equals_its_twin(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     with duckdb.connect() as database:

@@ -111,7 +111,8 @@ def test_a_batch_that_was_stored_but_not_committed_is_replayed(spark, awkward_di
     assert len(posts) == len(messages(spark, awkward_dir)) and len(log) == 3
     for entry in log:
         times = [post["created_at_unix"] for post in posts if post["batch_id"] == entry["batch_id"]]
-        assert (entry["n_posts"], entry["created_at_unix"]) == (len(times), min(filter(None, times)))
+        assert entry["n_posts"] == len(times)
+        assert entry["created_at_unix"] == min(filter(None, times))
         assert entry["latency"] == epoch(entry["written_at"]) - entry["created_at_unix"]
     stored = {post["line_id"] for post in posts}
     lines = awkward.TABLES["wire_lines"]
@@ -172,7 +173,8 @@ def test_view_river(spark, data_dir):
 
 
 def test_report_upsert(spark, data_dir):
-    assert_same(streams.stream_report_upsert(spark, data_dir), hourly_places(timed(spark, data_dir)))
+    expected = hourly_places(timed(spark, data_dir))
+    assert_same(streams.stream_report_upsert(spark, data_dir), expected)
 
 
 def test_a_live_table_is_right_after_every_stop_and_replay(spark, awkward_dir, tmp_path):

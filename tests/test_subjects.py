@@ -1,7 +1,7 @@
 """Subjects: their quality on the stored posts, and the bookkeeping around them."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from statistics import mean
 
 import pytest
@@ -38,12 +38,13 @@ def assert_coherent(subject_of, known_terms):
 
 def test_top_terms_occur_together(spark, small_dir, known_terms):
     rows = rows_of(subjects.subject_terms(spark, small_dir))
-    assert_same([list(r.values())[:2] for r in rows], [(s, n + 1) for s in range(10) for n in range(10)])
+    keys = [(row["subject"], row["term_rank"]) for row in rows]
+    assert keys == list(product(range(10), range(1, 11)))
     documents = [known_terms(post["text"]) for post in table_rows(small_dir, "session_posts")]
     holders = {r["term"]: {n for n, d in enumerate(documents) if r["term"] in d} for r in rows}
     lifts = []
     for subject in range(10):
-        own = sorted((row for row in rows if row["subject"] == subject), key=lambda r: r["term_rank"])
+        own = [row for row in rows if row["subject"] == subject]
         weights = [row["weight"] for row in own]
         assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
         for one, other in combinations([holders[row["term"]] for row in own], 2):
@@ -102,7 +103,8 @@ def test_tagging_the_stream(spark, small_dir, known_terms):
 
 def test_two_planted_subjects_are_told_apart(spark):
     texts = ["rain cloud wind", "cloud rain", "goal team match", "team goal"]
-    posts = small_frame(spark, [(text, None) for text in texts * 20], "text STRING, place_name STRING")
+    rows = [(text, None) for text in texts * 20]
+    posts = small_frame(spark, rows, "text STRING, place_name STRING")
     tagged = with_subjects(posts, fit_subjects(posts, [], n_subjects=2))
     weather = tagged.where("text = 'cloud rain'").first().subject
     chosen = select_posts(tagged, Selection(subjects=[weather]))

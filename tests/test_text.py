@@ -28,6 +28,7 @@ KNOWN_STEMS = """
     replacement replac, adoption adopt, opinion opinion, controlling control, roll roll, as as,
     can't can't, #games #games, cafés cafés
 """
+SUFFIXES = [*STEP_2, *STEP_3, *STEP_4, *"s ed ing eed y e".split() * 6]
 
 
 def posts(folder, table="train_posts"):
@@ -44,10 +45,7 @@ def test_known_stems(word, stem):
 
 
 @settings(max_examples=3_000, deadline=None, derandomize=True, database=None)
-@given(
-    st.text("aeiybltszw", max_size=6),
-    st.lists(st.sampled_from([*STEP_2, *STEP_3, *STEP_4, *"s ed ing eed y e".split() * 6]), max_size=3),
-)
+@given(st.text("aeiybltszw", max_size=6), st.lists(st.sampled_from(SUFFIXES), max_size=3))
 def test_stemmer_follows_the_paper(root, suffixes):
     word = root + "".join(suffixes)
     assert stem_word(word) == plain.stem(word)
@@ -56,7 +54,8 @@ def test_stemmer_follows_the_paper(root, suffixes):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.randoms(use_true_random=True))
 def test_tokenizer_on_random_text(spark, random):
-    pieces = [*"aZéß'-@#_19.,:;=()dP<3 \t\n ́​\x1f\x85٤²İΣ😀", "http://", "https://"]
+    characters = "aZéß'-@#_19.,:;=()dP<3 \t\n\u00a0\u0301\u200b\x1f\x85\u0664²İΣ😀"
+    pieces = [*characters, "http://", "https://"]
     texts = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(1_000)]
     frame = small_frame(spark, [[words] for words in texts], "text STRING")
     assert_same(PostTokenizer().transform(frame), [(words, plain.tokens(words)) for words in texts])
@@ -145,8 +144,8 @@ def test_combined_features(spark, data_dir):
     for block, documents, size in blocks:
         fitted = plain.vocabulary(documents, size)
         for line_id, document in zip(ids, documents):
-            cells = plain.bag(document, fitted)
-            expected += [(line_id, start + at, block, term, weight) for at, term, *_, weight in cells]
+            for index, term, *_, weight in plain.bag(document, fitted):
+                expected.append((line_id, start + index, block, term, weight))
         start += len(fitted)
     assert_same(text.combined_features(spark, data_dir), expected)
 

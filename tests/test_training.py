@@ -132,7 +132,8 @@ def test_every_recipe_survives_awkward_rows_and_saving(spark, awkward_dir, tmp_p
     model = with_thresholds(train(recipe, training_posts(spark, awkward_dir)), Thresholds(0.2, 0.4))
     save_model(model, str(tmp_path / "model"))
     loaded = load_model(spark, str(tmp_path / "model"))
-    posts, columns = read_table(spark, awkward_dir, "test_posts"), ["text", "probability", "sentiment"]
+    posts = read_table(spark, awkward_dir, "test_posts")
+    columns = ["text", "probability", "sentiment"]
     scores = rows_of(loaded.transform(posts).select(columns))
     assert_same(scores, model.transform(posts).select(columns), tolerance=0)
     assert all(0 <= row["probability"] <= 1 for row in scores)
