@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # How many rows of the dense factor are gathered at a time; so many stay in a processor's cache.
-_GATHERED_ROWS = 2048
+_GATHERED_ROWS = 256
 
 
 class SparseRows(NamedTuple):

@@ -24,6 +24,9 @@ from moodwire.streaming.repeats import pass_on_once, read_unique_posts
 from moodwire.streaming.running import wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 
+# A session caches each micro-batch, so a large backlog is taken in steps of about this size.
+_SCORED_BYTES_PER_BATCH = 256 * 1024**3
+
 
 def score_stream(
     spark: SparkSession,
@@ -44,7 +47,7 @@ def score_stream(
     that many files or Kafka records; the rest wait. Give the `session_id` to resume a session.
     """
     scored = score_lines(
-        stream_lines(spark, source, per_batch),
+        stream_lines(spark, source, per_batch, _SCORED_BYTES_PER_BATCH),
         load_model(spark, model, stop_words),
         raw_feed=raw_feed,
         attenuation=attenuation,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
@@ -57,8 +57,13 @@ class Candidates(NamedTuple):
 
 @dataclass(frozen=True)
 class Recipe(ABC):
+    """A way from posts to a classifier. Its fields other than `features` are its settings."""
+
     features: Features
 
+    # Whether `fit` reads the posts more than once, so that caching them pays.
+    rereads_posts: ClassVar[bool] = True
+
     @abstractmethod
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
         """Fit each setting to posts that have the target and the columns of terms."""
@@ -119,6 +124,8 @@ class NaiveBayes(Recipe):
 
     smoothing: float = DEFAULT_SMOOTHING
 
+    rereads_posts: ClassVar[bool] = False
+
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
         smoothings = [variant.smoothing for variant in self._vary(settings)]
         scorers = fit_bayes(posts, smoothings, self.features.sizes["terms"])
@@ -170,15 +177,16 @@ class LatentTrees(Recipe):
         shared = [vectorizer, LatentSpace(k=most).fit(vectorizer.transform(posts)).resized(most)]
         coordinates = apply_steps(shared, posts).select(_declared_target(), COORDINATES)
         with cached_for_passes(coordinates, _DENSE_ROWS_PER_TASK) as rows:
-            own = map_concurrently(posts.sparkSession, lambda one: one._grow(rows), variants)
+            own = map_concurrently(posts.sparkSession, lambda one: one._grow(rows, most), variants)
         return Candidates(shared, own)
 
-    def _grow(self, rows: DataFrame) -> list[Transformer]:
-        leading = VectorSlicer(
-            inputCol=COORDINATES, outputCol="leading", indices=list(range(self.n_components))
-        )
-        trees = GBTClassifier(
-            featuresCol=leading.getOutputCol(),
+    def _grow(self, rows: DataFrame, available: int) -> list[Transformer]:
+        column, stages = COORDINATES, []
+        if self.n_components < available:
+            column, indices = "leading", list(range(self.n_components))
+            stages = [VectorSlicer(inputCol=COORDINATES, outputCol=column, indices=indices)]
+        learner = GBTClassifier(
+            featuresCol=column,
             labelCol=TARGET,
             predictionCol="",
             maxIter=self.n_trees,
@@ -188,9 +196,9 @@ class LatentTrees(Recipe):
             subsamplingRate=0.5,
             seed=self.seed,
         )
-        trees.setProbabilityCol(_CLASS_PROBABILITIES).setRawPredictionCol("")
-        labeler = SentimentLabeler(inputCol=_CLASS_PROBABILITIES)
-        return [leading, trees.fit(leading.transform(rows)), labeler]
+        learner.setProbabilityCol(_CLASS_PROBABILITIES).setRawPredictionCol("")
+        trees = learner.fit(apply_steps(stages, rows))
+        return [*stages, trees, SentimentLabeler(inputCol=_CLASS_PROBABILITIES)]
 
 
 def _fit_all(

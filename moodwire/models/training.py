@@ -7,6 +7,7 @@ turned into terms once and cached, however many models are fitted to it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -84,7 +85,8 @@ class Comparison:
 
 def train(recipe: Recipe, rows: DataFrame) -> PipelineModel:
     """Fit a recipe. The model takes raw `text` and adds `probability` and `sentiment`."""
-    with cached(_terms([recipe], rows)) as posts:
+    posts = _terms([recipe], rows)
+    with cached(posts) if recipe.rereads_posts else nullcontext():
         return _assemble(recipe, _fit_one(recipe, posts))
 
 

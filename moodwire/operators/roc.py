@@ -25,8 +25,7 @@ from moodwire.operators.running import (
     running_totals,
     totals_within_slices,
 )
-from moodwire.sources.tables import write_table
-from moodwire.workspace import new_folder
+from moodwire.workspace import materialized
 
 MODEL = "model_name"
 
@@ -140,8 +139,7 @@ def thinned_roc_curves(
     rows = scores.where(is_usable() & F.col("label").isin(*task.upper, *task.lower))
     rows = rows.select(MODEL, "probability", F.col("label").isin(*task.upper).alias("is_upper"))
     # Once written, the thresholds have a known size, from which Spark decides how to join them.
-    folder = new_folder(scores.sparkSession, "thresholds")
-    thresholds = write_table(_quantile_thresholds(rows, steps), folder, "thresholds")
+    thresholds = materialized(_quantile_thresholds(rows, steps))
     placed = _with_threshold_reached(rows.join(thresholds, MODEL), 2 * steps)
     counts = placed.groupBy(MODEL, "threshold").agg(
         F.count_if("is_upper").alias("n_upper"), F.count_if(~F.col("is_upper")).alias("n_lower")

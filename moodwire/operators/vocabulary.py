@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
 from moodwire.operators.columns import one_row_each
+from moodwire.workspace import materialized
 
 DEFAULT_VOCABULARY_SIZE = 20_000
 DEFAULT_MIN_POSTS = 3
@@ -38,6 +39,8 @@ def rank_terms(
     is_total = F.col("term").isNull()
     counts = _count_terms(posts, list(sizes), target)
     counts = counts.where(is_total | (F.col("n_posts") >= min_posts))
+    if len(sizes) > 1:
+        counts = materialized(counts)
     order = is_total.desc(), F.desc("n_occurrences"), F.asc("term")
     block = Window.partitionBy("block").orderBy(*order)
     ranking = {
@@ -72,13 +75,10 @@ def _count_terms(posts: DataFrame, blocks: Sequence[str], target: str | None) ->
     measures = {"n_occurrences": F.col("is_occurrence"), "n_posts": F.col("is_post")}
     if target:
         measures |= {f"{name}_1": flag & F.col("in_class") for name, flag in measures.items()}
-    # Naming the block by an aggregate keeps filters on it above the one shuffle of all blocks.
-    block_name = F.lit(list(blocks))[F.max("block_number")]
-    counts = terms.groupBy("block_number", "term").agg(
-        block_name.alias("block"),
-        *(F.count_if(flag).alias(name) for name, flag in measures.items()),
+    counts = terms.groupBy("block", "term").agg(
+        *(F.count_if(flag).alias(name) for name, flag in measures.items())
     )
-    return counts.drop("block_number")
+    return counts.withColumn("block", F.lit(list(blocks))[F.col("block")])
 
 
 def _tallies(number: int, block: str) -> list[dict[str, Column]]:
@@ -92,6 +92,6 @@ def _tallies(number: int, block: str) -> list[dict[str, Column]]:
         (F.array(F.lit(None).cast("string")), no, yes),
     ]
     return [
-        {"block_number": F.lit(number), "terms": items, "is_occurrence": each, "is_post": once}
+        {"block": F.lit(number), "terms": items, "is_occurrence": each, "is_post": once}
         for items, each, once in lists
     ]

@@ -42,10 +42,14 @@ def read_lines(spark: SparkSession, location: str, schema: str = RECEIVED_LINES)
     return spread_small(lines, location)
 
 
-def stream_lines(spark: SparkSession, location: str, per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, location: str, per_batch: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """The lines at a location as a stream of `line_id`, `received_at` and `line`.
 
     `per_batch` limits each micro-batch to that many files, or Kafka records; the rest wait.
+    Without it, `max_bytes` limits the size of a micro-batch's files.
+
     Text files have no line numbers on a stream, so there `line_id` is a hash of file and line,
     which equal lines of one file share.
     """
@@ -55,6 +59,8 @@ def stream_lines(spark: SparkSession, location: str, per_batch: int | None = Non
     reader = spark.readStream
     if per_batch:
         reader = reader.option("maxFilesPerTrigger", per_batch)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The file source watches folders and patterns only, so a single file is named by a pattern.
     single_file = files.is_file(spark, location)
     watched = f"{location[:-1]}[{location[-1]}]" if single_file else location

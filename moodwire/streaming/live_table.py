@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from moodwire.workspace import cached
 
 _DAY = "epoch_day"
 _SECONDS_PER_DAY = 86_400
+# Staged rows count only once Spark has marked them complete, which a cluster may have turned off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -78,23 +81,24 @@ class LiveTable:
 
     def _stage(self, changes: DataFrame, staging: str) -> None:
         """Write the complete new rows of the days that `changes` touches."""
-        spark, report = changes.sparkSession, self._report
-        if not files.exists(spark, self._path):
-            changes.write.parquet(staging, mode="overwrite")
-        else:
-            with cached(changes):
-                days = [day for (day,) in changes.select(_DAY).distinct().collect()]
-                both = self._stored(spark).where(F.col(_DAY).isin(days)).unionByName(changes)
-                merged = both.groupBy(*report.keys, report.time, _DAY).agg(
-                    *(merge(measure).alias(measure) for measure, merge in report.merges.items())
-                )
-                merged.write.parquet(staging, mode="overwrite")
-        # The rows that this same object staged for the batch before are no longer needed.
+        spark = changes.sparkSession
+        has_rows = files.exists(spark, self._path)
+        with cached(changes) if has_rows else nullcontext():
+            rows = self._merged_days(changes) if has_rows else changes
+            rows.write.option(_MARK_SUCCESS, True).parquet(staging, mode="overwrite")
+        # What this same object staged for the batch before can no longer be needed.
         if self._own_staging:
             system, folder = files.resolve(spark, self._own_staging)
             system.delete(folder, True)
         self._own_staging = staging
 
+    def _merged_days(self, changes: DataFrame) -> DataFrame:
+        report = self._report
+        days = [day for (day,) in changes.select(_DAY).distinct().collect()]
+        stored = self._stored(changes.sparkSession).where(F.col(_DAY).isin(days))
+        measures = (merge(name).alias(name) for name, merge in report.merges.items())
+        return stored.unionByName(changes).groupBy(*report.keys, report.time, _DAY).agg(*measures)
+
     def _summarize(self, posts: DataFrame) -> DataFrame:
         day = F.floor(F.unix_seconds(self._report.time) / _SECONDS_PER_DAY)
         return self._report.summarize(posts).withColumn(_DAY, day)

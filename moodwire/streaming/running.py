@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.sources.tables import table_path
+from moodwire.workspace import is_single_machine
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -49,13 +50,18 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def state_layout(spark: SparkSession, max_partitions: int, on_disk: bool = False) -> Iterator[None]:
+def state_layout(
+    spark: SparkSession, partitions: int | None = None, on_disk: bool = False
+) -> Iterator[None]:
     """Shape the state of the streams that are started within the block.
 
-    Every state partition writes files in every micro-batch, so there should be no more than the
-    state needs. State that grows with the input belongs `on_disk` rather than in the heap.
+    Every state partition writes files in every micro-batch, so small state should ask for few
+    `partitions`, and a single machine never gets more than it has cores. State that grows with the
+    input belongs `on_disk` rather than in the heap.
     """
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max_partitions)
+    partitions = partitions or int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if is_single_machine(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     settings = {_SHUFFLE_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}
     before = {name: spark.conf.get(name, None) for name in settings}
     try:

@@ -12,23 +12,27 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.sources import files
+from moodwire.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _TASKS_PER_CORE = 3
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave the setting out, and then uses that machine's
     temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 
@@ -42,6 +46,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def materialized(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and return its scan: no lineage, and a known size."""
+    return write_table(frame, new_folder(frame.sparkSession, "table"), "rows")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage is kept, so lost parts are rebuilt."""
