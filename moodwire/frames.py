@@ -25,6 +25,11 @@ def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def looked_up(key: Column, values: Mapping[object, object]) -> Column:
+    """The value of `key` in a small dictionary; null if it has none."""
+    return F.coalesce(*(F.when(key == known, value) for known, value in values.items()))
+
+
 def quantile_columns(value: str, levels: Mapping[str, float]) -> list[Column]:
     """One aggregate per named level. They share a sketch whose ranks are off by at most 0.05%."""
     sketch = F.percentile_approx(value, list(levels.values()), 2_000)

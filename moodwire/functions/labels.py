@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodwire.frames import looked_up
+
 # Sentiment labels, as models give them.
 NEGATIVE, NEUTRAL, POSITIVE = 0, 1, 2
 SENTIMENT_NAMES = {NEGATIVE: "negative", NEUTRAL: "neutral", POSITIVE: "positive"}
@@ -52,7 +54,7 @@ def sentiment_of(probability: Column, thresholds: Thresholds = DEFAULT_THRESHOLD
 
 def sentiment_symbol(sentiment: Column) -> Column:
     """'-', '0' or '+' for display; null for anything that is no sentiment label."""
-    return F.coalesce(*(F.when(sentiment == key, sign) for key, sign in SENTIMENT_SYMBOLS.items()))
+    return looked_up(sentiment, SENTIMENT_SYMBOLS)
 
 
 def corpus_sentiment(label: Column) -> Column:

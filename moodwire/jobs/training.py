@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds
 from moodwire.models.catalog import COMPARED_RECIPES, GRIDS, recipe_named
 from moodwire.models.store import load_model, save_model, term_table, with_thresholds
 from moodwire.models.subjects import DEFAULT_SUBJECTS, describe_subjects, fit_subjects
 from moodwire.models.training import compare, model_auc, train, tune
-from moodwire.operators.columns import small_frame
 from moodwire.operators.labelling import polar_rows, training_rows
 from moodwire.sources.corpus import TEST_FILE, TRAINING_FILE, read_corpus, read_labelled
 from moodwire.sources.lists import read_stop_words

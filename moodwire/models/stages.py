@@ -15,11 +15,11 @@ from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds, logistic, sentiment_of
 from moodwire.functions.stemming import stem_tokens
 from moodwire.functions.tokens import tokenize
 from moodwire.functions.vectors import Vocabulary, bag_of_terms
-from moodwire.operators.columns import small_frame
 
 Found = TypeVar("Found")
 

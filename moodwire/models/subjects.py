@@ -10,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.models.features import apply_steps, term_steps
 from moodwire.models.stages import ColumnStage, find_stage
 from moodwire.models.vectorizer import FEATURES, TermVectorizer, TermVectorizerModel
-from moodwire.operators.columns import small_frame
 from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
 from moodwire.workspace import cached, cached_for_passes
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.concurrency import map_concurrently
+from moodwire.frames import small_frame
 from moodwire.functions.hashing import is_held_out
 from moodwire.models.features import apply_steps, merge_steps
 from moodwire.models.recipes import Recipe, Setting
-from moodwire.operators.columns import small_frame
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.roc import Task, areas_under_curves
 from moodwire.workspace import cached

@@ -10,9 +10,9 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import looked_up, one_row_each
 from moodwire.functions.vectors import Vocabulary, bag_of_terms, feature_vector, vector_size
 from moodwire.models.stages import Stage, param
-from moodwire.operators.columns import one_row_each
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.vocabulary import DEFAULT_MIN_POSTS, class_association, rank_terms
 
@@ -40,23 +40,29 @@ class TermVectorizerModel(_Vectorizing, Model):
         lists = self.terms, self.idf
         return self.copy({key: [one[:size] for one in self.getOrDefault(key)] for key in lists})
 
-    def cells(self, posts: DataFrame, key: str) -> DataFrame:
-        """The vectors in readable form: `key`, `feature_index`, `block`, `term` and `weight`."""
-        blocks, vocabularies = self.getInputCols(), self.vocabularies
-        fields = "indices", "terms", "weights"
-        bags = [bag_of_terms(F.col(b), v, *fields).alias(b) for b, v in zip(blocks, vocabularies)]
-        each_block = (
-            {"block": F.lit(block), "start": F.lit(start), "bag": F.col(block)}
-            for block, start in zip(blocks, accumulate(map(len, vocabularies), initial=0))
+    def bags(self, posts: DataFrame, key: str, *fields: str) -> DataFrame:
+        """One row per post and `block`: its `key` and the chosen fields of `bag_of_terms`."""
+        blocks = self.getInputCols()
+        bags = (
+            bag_of_terms(F.col(block), vocabulary, *fields).alias(block)
+            for block, vocabulary in zip(blocks, self.vocabularies)
         )
-        each_term = F.inline(F.arrays_zip(*(F.col(f"bag.{name}").alias(name) for name in fields)))
-        rows = posts.select(key, *bags).select(key, one_row_each(each_block))
-        return rows.select(key, "block", "start", each_term).select(
+        each_block = one_row_each({"block": F.lit(name), "bag": F.col(name)} for name in blocks)
+        return posts.select(key, *bags).select(key, each_block).select(key, "block", "bag.*")
+
+    def cells(self, posts: DataFrame, key: str) -> DataFrame:
+        """Per post and known term: `key`, `feature_index`, `block`, `term`, `tf` and `tfidf`."""
+        starts = accumulate(map(len, self.vocabularies), initial=0)
+        start = looked_up(F.col("block"), dict(zip(self.getInputCols(), starts)))
+        lists = "indices", "terms", "counts", "weights"
+        bags = self.bags(posts, key, "n_known", *lists)
+        return bags.select(key, "block", "n_known", F.inline(F.arrays_zip(*lists))).select(
             key,
-            (F.col("start") + F.col("indices")).alias("feature_index"),
+            (start + F.col("indices")).alias("feature_index"),
             "block",
             F.col("terms").alias("term"),
-            F.col("weights").alias("weight"),
+            (F.col("counts") / F.col("n_known")).alias("tf"),
+            F.col("weights").alias("tfidf"),
         )
 
     def _transform(self, posts: DataFrame) -> DataFrame:
@@ -102,6 +108,5 @@ class TermVectorizer(_Vectorizing, Estimator):
 
 def _most_telling(ranked: DataFrame, sizes: dict[str, int]) -> DataFrame:
     by_association = Window.partitionBy("block").orderBy(class_association().desc(), "term")
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("block")]
     placed = ranked.withColumn("place", F.row_number().over(by_association))
-    return placed.where(F.col("place") <= size)
+    return placed.where(F.col("place") <= looked_up(F.col("block"), sizes))

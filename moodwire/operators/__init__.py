@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where data is kept."""
+"""Transformations of DataFrames. None of them knows where its input or its result is kept."""

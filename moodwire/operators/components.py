@@ -1,7 +1,7 @@
 """Principal components of wide sparse vectors.
 
 Spark's `PCA` builds the dense covariance matrix in every task and decomposes all of it on one
-machine: for 15,000 features, 900 MB per task and hours of work. Block Krylov iteration (Musco and
+machine: for 15,000 features, that is 900 MB per task. Block Krylov iteration (Musco and
 Musco, NeurIPS 2015) needs only the product of that matrix with a thin block of directions. Each
 product is one Spark job over the sparse rows, and four or five are enough. What is broadcast and
 collected depends on the numbers of features and components, never on the number of rows.
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.concurrency import one_blas_thread
+from moodwire.frames import small_frame
 from moodwire.functions.sparse import SparseRows
 
 # A block of directions goes to every executor. It may hold this many numbers.
@@ -43,6 +44,13 @@ class Components:
     variances: np.ndarray
     total_variance: float
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Each `component` from 1, with its `variance` and its `explained_share` of the total."""
+        rows = list(enumerate(self.variances.tolist(), start=1))
+        numbered = small_frame(spark, rows, "component INT, variance DOUBLE")
+        share = F.try_divide("variance", F.lit(self.total_variance))
+        return numbered.withColumn("explained_share", share)
+
 
 def principal_components(
     rows: DataFrame, column: str, count: int, tolerance: float = 0.02, seed: int = 0
@@ -60,6 +68,7 @@ def principal_components(
     vectors = rows.select(F.unwrap_udt(column))
     random = np.random.default_rng(seed)
 
+    # `projected` is the lower triangle of the covariance matrix in the coordinates of `basis`.
     basis, projected, leading = np.empty((len(mean), 0)), np.empty((0, 0)), None
     product = _first_block(variance, count, random)
     for passes in range(1, MAX_PASSES + 1):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import one_row_each, quantile_columns
 from moodwire.functions.labels import (
     DEFAULT_THRESHOLDS,
     NEGATIVE,
@@ -20,7 +21,6 @@ from moodwire.functions.labels import (
     sentiment_of,
     sentiment_symbol,
 )
-from moodwire.operators.columns import one_row_each, quantile_columns
 from moodwire.operators.roc import MODEL, is_usable
 
 SCORE_QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
@@ -141,6 +141,7 @@ def _cumulative_histograms(scores: DataFrame) -> DataFrame:
     nearest = F.rint(F.col("probability") * 100)
     percent = nearest.cast("int") + (F.col("probability") > nearest / 100).cast("int")
     bins = _graded(scores).groupBy(MODEL, "true_label", percent.alias("percent")).count()
+    # A model has at most 3 * 101 bins.
     models = bins.groupBy(MODEL).agg(
         F.collect_list(F.struct("true_label", "percent", "count")).alias("bins")
     )

@@ -1,0 +1,24 @@
+"""Joining many rows to a list that is usually short, on keys that may be very uneven."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 1024**2
+
+_SALTS = 64
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The inner join of `rows`, which may be a stream, and the table `lookup`.
+
+    The lookup is measured first, and broadcast only if it is small. Otherwise the rows of each key
+    are split over many tasks, each of which gets a copy of that key's entries.
+    """
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")

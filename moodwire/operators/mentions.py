@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import with_computed
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
 from moodwire.functions.times import hour_start
 from moodwire.functions.tokens import tokenize
-from moodwire.operators.columns import with_computed
+from moodwire.operators.lookup import join_lookup
 
 
 def keyword_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def keyword_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     tokens = tokens.withColumn("wording", _spaced(F.array_join("tokens", " ")))
     candidates = tokens.withColumn("token", F.explode(F.array_distinct("tokens")))
     is_whole = F.col("wording").contains(_spaced(F.col("keyword")))
-    return candidates.join(tracked, "token").where(is_whole).select(*posts.columns, "keyword")
+    mentions = join_lookup(candidates, tracked, "token").where(is_whole)
+    return mentions.select(*posts.columns, "keyword")
 
 
 def keyword_sentiment(posts: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.geo import is_located
 from moodwire.functions.labels import sentiment_counts, summed_counts
 from moodwire.functions.strings import city_of
+from moodwire.operators.lookup import join_lookup
 
 
 def geo_tag_sentiment(posts: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def geo_grid(posts: DataFrame, degrees: float = 1.0) -> DataFrame:
 
 
 def in_cities(posts: DataFrame, cities: DataFrame) -> DataFrame:
-    """The posts from the monitored cities, with their `city`. `posts` may be a stream."""
-    return posts.withColumn("city", city_of(F.col("place_name"))).join(cities, "city", "left_semi")
+    """The posts from the distinct `cities`, with their `city`. `posts` may be a stream."""
+    return join_lookup(posts.withColumn("city", city_of(F.col("place_name"))), cities, "city")
 
 
 def city_sentiment(posts: DataFrame, cities: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import one_row_each
 from moodwire.functions.labels import (
     CORPUS_LABELS,
     CORPUS_NEGATIVE,
@@ -17,7 +18,7 @@ from moodwire.functions.labels import (
     CORPUS_POSITIVE,
     is_probability,
 )
-from moodwire.operators.columns import one_row_each
+from moodwire.operators.lookup import join_lookup
 from moodwire.operators.running import (
     POSITION,
     SLICE,
@@ -138,9 +139,8 @@ def thinned_roc_curves(
     """
     rows = scores.where(is_usable() & F.col("label").isin(*task.upper, *task.lower))
     rows = rows.select(MODEL, "probability", F.col("label").isin(*task.upper).alias("is_upper"))
-    # Once written, the thresholds have a known size, from which Spark decides how to join them.
     thresholds = materialized(_quantile_thresholds(rows, steps))
-    placed = _with_threshold_reached(rows.join(thresholds, MODEL), 2 * steps)
+    placed = _with_threshold_reached(join_lookup(rows, thresholds, MODEL), 2 * steps)
     counts = placed.groupBy(MODEL, "threshold").agg(
         F.count_if("is_upper").alias("n_upper"), F.count_if(~F.col("is_upper")).alias("n_lower")
     )

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.functions.hashing import BUCKET_BITS, BUCKETS, fast_bucket, portable_bucket
 from moodwire.functions.labels import SENTIMENT_NAMES, sentiment_symbol
-from moodwire.operators.columns import small_frame
 
 MAX_ATTENUATION = 15
 # Up to this size, Spark picks each task's best rows before the shuffle.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts, summed_counts
 from moodwire.functions.strings import city_of, fold
 from moodwire.functions.times import hour_start
+from moodwire.operators.lookup import join_lookup
 
 ALL = "All"
 
@@ -64,7 +65,7 @@ def posts_in_views(posts: DataFrame, views: DataFrame) -> DataFrame:
     place, post_city = F.col("place_name"), F.col("post_city")
     folded = posts.withColumns({"post_city": city_of(place), "lower_text": F.lower("text")})
     own_scopes = F.array(_tag_scope(place), _city_scope(post_city), _world_scope())
-    pairs = folded.withColumn("scope", F.explode(own_scopes)).join(scoped_views, "scope")
+    pairs = join_lookup(folded.withColumn("scope", F.explode(own_scopes)), scoped_views, "scope")
     city, keyword = F.col("view_city"), F.col("view_keyword")
     passing = pairs.where(
         (city.isNull() | (post_city == city))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import one_row_each
 from moodwire.functions.labels import (
     COUNT_COLUMNS,
     COUNT_OF,
@@ -17,7 +18,6 @@ from moodwire.functions.labels import (
     summed_counts,
 )
 from moodwire.functions.times import minute_start
-from moodwire.operators.columns import one_row_each
 from moodwire.operators.health import latency
 
 

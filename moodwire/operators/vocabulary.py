@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import one_row_each
+from moodwire.functions.stemming import stem_tokens
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
-from moodwire.operators.columns import one_row_each
 from moodwire.workspace import materialized
 
 DEFAULT_VOCABULARY_SIZE = 20_000
@@ -36,24 +37,21 @@ def rank_terms(
     """
     if not all(0 < size <= MAX_VOCABULARY_SIZE for size in sizes.values()):
         raise ValueError(f"Vocabulary sizes must be from 1 to {MAX_VOCABULARY_SIZE:,}: {sizes}")
-    is_total = F.col("term").isNull()
     counts = _count_terms(posts, list(sizes), target)
-    counts = counts.where(is_total | (F.col("n_posts") >= min_posts))
+    counts = counts.where(_is_total() | (F.col("n_posts") >= min_posts))
     if len(sizes) > 1:
         counts = materialized(counts)
-    order = is_total.desc(), F.desc("n_occurrences"), F.asc("term")
-    block = Window.partitionBy("block").orderBy(*order)
-    ranking = {
-        "term_index": F.row_number().over(block) - 2,
-        "n_corpus": F.first("n_posts").over(block),
-        **({"n_corpus_1": F.first("n_posts_1").over(block)} if target else {}),
-    }
-    vocabularies = [
-        counts.where(F.col("block") == name).orderBy(*order).limit(size + 1).withColumns(ranking)
-        for name, size in sizes.items()
-    ]
+    blocks = (_most_frequent(counts.where(F.col("block") == name), sizes[name]) for name in sizes)
     idf = F.ln((F.col("n_corpus") + 1) / (F.col("n_posts") + 1))
-    return reduce(DataFrame.union, vocabularies).where(~is_total).withColumn("idf", idf)
+    return reduce(DataFrame.union, blocks).withColumn("idf", idf)
+
+
+def token_stems(posts: DataFrame) -> DataFrame:
+    """Each distinct one of the posts' `tokens`, stemmed once: `token`, `stem`, `n_occurrences`."""
+    # A plain explode would add a filter for empty lists, which tokenises every post a second time.
+    tokens = posts.select(F.explode_outer("tokens").alias("token"))
+    counts = tokens.dropna().groupBy("token").agg(F.count("*").alias("n_occurrences"))
+    return counts.select("token", stem_tokens(F.array("token"))[0].alias("stem"), "n_occurrences")
 
 
 def class_association() -> Column:
@@ -65,8 +63,27 @@ def class_association() -> Column:
     return F.coalesce(F.try_divide(corpus * surplus * surplus, spread), F.lit(0.0))
 
 
+def _is_total() -> Column:
+    """True for the one row of each block that counts all posts instead of those with a term."""
+    return F.col("term").isNull()
+
+
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """Number the top terms of one block. Its total rides along in first place, then is dropped."""
+    order = _is_total().desc(), F.desc("n_occurrences"), F.asc("term")
+    kept = Window.partitionBy("block").orderBy(*order)
+    totals = {
+        name.replace("n_posts", "n_corpus"): F.first(name).over(kept)
+        for name in counts.columns
+        if name.startswith("n_posts")
+    }
+    top = counts.orderBy(*order).limit(size + 1)
+    numbered = top.withColumns({"term_index": F.row_number().over(kept) - 2, **totals})
+    return numbered.where(~_is_total())
+
+
 def _count_terms(posts: DataFrame, blocks: Sequence[str], target: str | None) -> DataFrame:
-    """Occurrences and posts per block and term. A block's null term counts all posts."""
+    """Occurrences and posts per block and term, and each block's total."""
     in_class = (F.col(target) == 1) if target else F.lit(False)
     distinct = {block: F.array_distinct(block).alias(f"distinct_{block}") for block in blocks}
     lists = posts.select(in_class.alias("in_class"), *blocks, *distinct.values())

@@ -17,7 +17,7 @@ from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.wire import MESSAGE_COLUMNS
 from moodwire.streaming import reports
 from moodwire.streaming.live_table import LiveTable
-from moodwire.streaming.replay import Backlog, queue_in_portions
+from moodwire.streaming.replay import Backlog, queue_backlog, queue_in_portions
 from moodwire.streaming.running import wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 from moodwire.workspace import new_folder
@@ -61,9 +61,10 @@ def stream_attenuated(spark: SparkSession, data_dir: str, attenuation: int = 3)
     return posts.select("line_id", "event_time", "label")
 
 
-def stream_rate_limited(spark: SparkSession, data_dir: str, portions: int = 4) -> DataFrame:
-    """Work off a backlog in micro-batches of at most one of `portions` shares of its lines."""
-    backlog = _backlog(spark, data_dir, portions)
+def stream_rate_limited(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """Work off a backlog in micro-batches of at most `limit` lines, by default a quarter of all."""
+    lines = read_table(spark, data_dir, "wire_lines")
+    backlog = queue_in_portions(lines, 4) if limit is None else queue_backlog(lines, limit)
     posts = _score(spark, data_dir, backlog.location, per_batch=backlog.per_batch)
     return posts.select("line_id", "label", "batch_id")
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.stemming import stem_tokens
-from moodwire.functions.vectors import bag_of_terms
+from moodwire.frames import looked_up
 from moodwire.models import features
-from moodwire.models.features import apply_steps, stem_steps, term_steps
+from moodwire.models.features import Features, apply_steps, stem_steps, term_steps
 from moodwire.models.latent import COORDINATES, LatentSpace
 from moodwire.models.stages import PostTokenizer
-from moodwire.operators.columns import small_frame
-from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, rank_terms
+from moodwire.models.vectorizer import TermVectorizerModel
+from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, rank_terms, token_stems
 from moodwire.plans.inputs import stop_list
 from moodwire.sources.tables import read_text_table
 
@@ -34,10 +34,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token of the corpus with its Porter stem and its occurrences."""
-    tokens = tokenize_posts(spark, data_dir).select(F.explode_outer("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("n_occurrences")).dropna()
-    stem = stem_tokens(F.array("token"))[0].alias("stem")
-    return counts.select("token", stem, "n_occurrences")
+    return token_stems(tokenize_posts(spark, data_dir))
 
 
 def clean_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,67 +58,63 @@ def unigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20,000 most frequent bigrams and as many trigrams, from one pass over the corpus."""
     sizes = dict.fromkeys(["bigrams", "trigrams"], DEFAULT_VOCABULARY_SIZE)
-    length = F.when(F.col("block") == "bigrams", 2).otherwise(3).alias("n")
+    length = looked_up(F.col("block"), {"bigrams": 2, "trigrams": 3}).alias("n")
     vocabularies = rank_terms(post_ngrams(spark, data_dir), sizes)
     return vocabularies.select(length, F.col("term").alias("ngram"), *_VOCABULARY_COLUMNS)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's sparse bag-of-words counts over the fitted vocabulary."""
-    return _unigram_bags(spark, data_dir, "train_posts", "indices", "counts", "n_unknown")
+    vectorizer, posts = _fit(spark, data_dir, features.unigram_features)
+    return vectorizer.bags(posts, "line_id", "indices", "counts", "n_unknown").drop("block")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length-normalised TF-IDF weight of every vocabulary term in every post."""
-    bags = _unigram_bags(spark, data_dir, "train_posts", "terms", "counts", "weights", "n_known")
-    cells = bags.select("line_id", "n_known", F.inline(F.arrays_zip("terms", "counts", "weights")))
-    tf = F.col("counts") / F.col("n_known")
-    return cells.select("line_id", "terms", tf, "weights").toDF("line_id", "term", "tf", "tfidf")
+    vectorizer, posts = _fit(spark, data_dir, features.unigram_features)
+    return vectorizer.cells(posts, "line_id").select("line_id", "term", "tf", "tfidf")
 
 
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test posts' TF-IDF vectors, by the vocabulary and weights of the training corpus."""
-    return _unigram_bags(spark, data_dir, "test_posts", "indices", "weights", "n_unknown")
+    vectorizer, posts = _fit(spark, data_dir, features.unigram_features, apply_to="test_posts")
+    return vectorizer.bags(posts, "line_id", "indices", "weights", "n_unknown").drop("block")
 
 
 def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-zero cell of the posts' concatenated unigram and trigram TF-IDF vectors."""
-    combined = features.combined_features(stop_list(spark, data_dir))
-    posts = combined.with_terms(_corpus(spark, data_dir))
-    cells = combined.vectorizer.fit(posts).cells(posts, "line_id")
-    return cells.replace({"unigrams": "unigram", "trigrams": "trigram"}, subset="block")
+    """Every cell of the posts' concatenated, sparse unigram and trigram TF-IDF vectors."""
+    vectorizer, posts = _fit(spark, data_dir, features.combined_features)
+    block = looked_up(F.col("block"), {"unigrams": "unigram", "trigrams": "trigram"})
+    return vectorizer.cells(posts, "line_id").select(
+        "line_id", "feature_index", block.alias("block"), "term", F.col("tfidf").alias("weight")
+    )
 
 
 def lsa_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance along each of the 250 leading principal components of the TF-IDF vectors."""
-    found = LatentSpace().components(_latent_input(spark, data_dir))
-    rows = list(enumerate(found.variances.tolist(), start=1))
-    share = F.try_divide("variance", F.lit(found.total_variance))
-    components = small_frame(spark, rows, "component INT, variance DOUBLE")
-    return components.withColumn("explained_share", share)
+    vectorizer, posts = _fit(spark, data_dir, features.latent_input_features)
+    return LatentSpace().components(vectorizer.transform(posts)).to_frame(spark)
 
 
 def lsa_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's standardised coordinates on the 250 leading principal components."""
-    vectors = _latent_input(spark, data_dir)
+    vectorizer, posts = _fit(spark, data_dir, features.latent_input_features)
+    vectors = vectorizer.transform(posts)
     projected = LatentSpace().fit(vectors).transform(vectors)
-    return projected.select("line_id", vector_to_array(F.col(COORDINATES)).alias("features"))
+    return projected.select("line_id", F.unwrap_udt(COORDINATES)["values"].alias("features"))
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "train_posts")
 
 
-def _unigram_bags(spark: SparkSession, data_dir: str, table: str, *fields: str) -> DataFrame:
-    """The chosen fields of `bag_of_terms` for the posts of a table, by the corpus's vocabulary."""
-    unigrams = features.unigram_features(stop_list(spark, data_dir))
-    fitted = unigrams.vectorizer.fit(unigrams.with_terms(_corpus(spark, data_dir)))
-    bag = bag_of_terms(F.col("terms"), *fitted.vocabularies, *fields).alias("bag")
-    posts = unigrams.with_terms(read_text_table(spark, data_dir, table))
-    return posts.select("line_id", bag).select("line_id", "bag.*")
-
-
-def _latent_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = _corpus(spark, data_dir)
-    pipeline = features.latent_input_features(stop_list(spark, data_dir)).pipeline()
-    return pipeline.fit(posts).transform(posts)
+def _fit(
+    spark: SparkSession,
+    data_dir: str,
+    kind: Callable[[list[str]], Features],
+    apply_to: str = "train_posts",
+) -> tuple[TermVectorizerModel, DataFrame]:
+    """A kind of features fitted to the whole corpus, and a table's posts with their terms."""
+    chosen = kind(stop_list(spark, data_dir))
+    vectorizer = chosen.vectorizer.fit(chosen.with_terms(_corpus(spark, data_dir)))
+    return vectorizer, chosen.with_terms(read_text_table(spark, data_dir, apply_to))

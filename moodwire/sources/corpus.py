@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.frames import with_computed
 from moodwire.functions.times import parse_corpus_date
-from moodwire.operators.columns import with_computed
 from moodwire.sources.intake import accepted, skipped_or
 from moodwire.sources.lines import is_parquet, read_lines
 from moodwire.sources.tables import FILE_LINES, LABELLED_POSTS, spread_small

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import with_computed
 from moodwire.functions.geo import LAT, LON, box_centre
 from moodwire.functions.json_fields import object_in, parse_envelope, scalar_text
 from moodwire.functions.times import hour_start
-from moodwire.operators.columns import with_computed
 from moodwire.sources.intake import SKIPPED, accepted, is_accepted, is_quarantined, message_fault
 from moodwire.sources.wire import MESSAGE_COLUMNS
 

@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.columns import small_frame
+from moodwire.frames import small_frame
 from moodwire.sources import files
 from moodwire.sources.lines import is_parquet
 from moodwire.sources.tables import SCHEMAS, spread_small, with_row_key
@@ -26,8 +26,9 @@ from moodwire.sources.tables import SCHEMAS, spread_small, with_row_key
 POSTS, BATCHES, QUARANTINE = "posts", "batches", "quarantine"
 # Columns that a session was stored without are read as null.
 _STORED = {
-    POSTS: SCHEMAS["session_posts"] + ", line_id BIGINT, created_at STRING, "
-    "created_at_unix BIGINT, probability DOUBLE, subject INT, old_label INT, batch_id BIGINT",
+    POSTS: SCHEMAS["session_posts"] + ", line_id BIGINT, received_at TIMESTAMP, post_id BIGINT, "
+    "created_at STRING, created_at_unix BIGINT, probability DOUBLE, subject INT, old_label INT, "
+    "batch_id BIGINT",
     BATCHES: SCHEMAS["session_batches"] + ", latency BIGINT",
     QUARANTINE: "session_id STRING, batch_id BIGINT, line_id BIGINT, received_at TIMESTAMP, "
     "reason STRING, line STRING",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import with_computed
 from moodwire.functions.json_fields import object_in, parse_envelope
 from moodwire.functions.times import parse_feed_time
-from moodwire.operators.columns import with_computed
 from moodwire.sources.intake import accepted, message_fault
 
 # The fields of a flat message.

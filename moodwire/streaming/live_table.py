@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.operators.columns import small_frame
+from moodwire.frames import small_frame
 from moodwire.sources import files
 from moodwire.sources.tables import table_path
 from moodwire.streaming.running import start
@@ -82,6 +82,7 @@ class LiveTable:
     def _stage(self, changes: DataFrame, staging: str) -> None:
         """Write the complete new rows of the days that `changes` touches."""
         spark = changes.sparkSession
+        changes = changes.coalesce(spark.sparkContext.defaultParallelism)
         has_rows = files.exists(spark, self._path)
         with cached(changes) if has_rows else nullcontext():
             rows = self._merged_days(changes) if has_rows else changes

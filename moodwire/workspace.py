@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialized(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and return its scan: no lineage, and a known size."""
+    """Write a frame to the shared folder and return its scan, which repeats no work."""
     return write_table(frame, new_folder(frame.sparkSession, "table"), "rows")
 
 

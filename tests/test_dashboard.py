@@ -7,8 +7,8 @@ from dataclasses import asdict
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.jobs.dashboard import open_session, refresh_dashboard
-from moodwire.operators.columns import small_frame
 from moodwire.operators.health import LATENCY_QUANTILES
 from moodwire.operators.mentions import negative_surges
 from moodwire.operators.sampling import attenuation_advice, draw_splits

@@ -6,10 +6,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.functions.labels import Thresholds
 from moodwire.jobs.scoring import evaluate_model, rescore_sessions
 from moodwire.models import store
-from moodwire.operators.columns import small_frame
 from moodwire.operators.confusion import SCORE_QUANTILES, with_sentiment
 from moodwire.operators.running import running_totals
 from moodwire.plans import evaluation, intake

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from moodwire.operators import lookup
 from moodwire.plans import all_queries
 from moodwire.sources import tables
 from moodwire.workspace import SHARED_FOLDER_SETTING, cached, new_folder, shared_folder
+from tests.rows import assert_same, rows_of
 
 QUERIES = all_queries()
 # The queries that fit nothing and start no stream.
@@ -60,6 +62,16 @@ def test_several_vocabularies_are_chosen_from_counts_that_were_made_once(plan_of
     assert "train_posts" not in plan_of("ngram_vocabulary")
 
 
+@pytest.mark.parametrize(
+    "name", ["view_sentiment", "keyword_sentiment", "roc_curve_thinned", "stream_city_monitor"]
+)
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, small_dir, monkeypatch, name):
+    expected = rows_of(QUERIES[name](spark, small_dir))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.delattr(lookup.F, "broadcast")
+    assert_same(QUERIES[name](spark, small_dir), expected)
+
+
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark, monkeypatch):
     scan = spark.range(1)
     monkeypatch.setattr(tables.files, "size_up_to", lambda *_, **__: 10**12)

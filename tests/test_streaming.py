@@ -8,9 +8,9 @@ from datetime import timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodwire.frames import small_frame
 from moodwire.jobs import streams as jobs
 from moodwire.models.store import label_posts
-from moodwire.operators.columns import small_frame
 from moodwire.plans import intake, streams
 from moodwire.plans.inputs import saved_model
 from moodwire.sources.lines import kafka_lines, kafka_options, stream_lines

@@ -6,8 +6,8 @@ from statistics import mean
 
 import pytest
 
+from moodwire.frames import small_frame
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
-from moodwire.operators.columns import small_frame
 from moodwire.operators.selections import Selection, select_posts
 from moodwire.plans import intake, streams, subjects
 from tests import plain

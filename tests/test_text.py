@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 
+from moodwire.frames import small_frame
 from moodwire.functions.stemming import STEP_2, STEP_3, STEP_4, stem_word
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
 from moodwire.models import features
 from moodwire.models.stages import PostTokenizer
-from moodwire.operators.columns import small_frame
 from moodwire.operators.vocabulary import rank_terms
 from moodwire.plans import text
 from moodwire.sources.lists import read_stop_words

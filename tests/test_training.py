@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.functions.labels import Thresholds
 from moodwire.models.catalog import RECIPE_NAMES, recipe_named
 from moodwire.models.stages import find_stage
@@ -20,7 +21,6 @@ from moodwire.models.store import (
 )
 from moodwire.models.training import Grid, train, tune
 from moodwire.models.vectorizer import TermVectorizerModel
-from moodwire.operators.columns import small_frame
 from moodwire.plans import training
 from moodwire.plans.inputs import stop_list, training_posts
 from moodwire.sources.tables import read_table
