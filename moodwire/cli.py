@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
 from moodwire.jobs import dashboard, intake, scoring, streams, training
+from moodwire.plans import run_query
 from moodwire.session import build_session
 
 JOBS: Sequence[Callable] = (
@@ -29,6 +31,7 @@ JOBS: Sequence[Callable] = (
     streams.deduplicate_feed,
     dashboard.refresh_dashboard,
     dashboard.find_posts,
+    run_query,
 )
 
 
@@ -36,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("moodwire", description="Sentiment analytics on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
+    parser.add_argument("--save", help="a new folder in which to store the result as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
         manual = inspect.getdoc(job)
@@ -55,9 +59,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, n_shown = options.pop("job"), options.pop("show")
-    result = job(build_session(options.pop("master")), **options)
-    if n_shown and result is not None:
+    job, master, n_shown, save_to = map(options.pop, ["job", "master", "show", "save"])
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("moodwire").setLevel(logging.INFO)
+    spark = build_session(master)
+    try:
+        result = job(spark, **options)
+    except KeyboardInterrupt:
+        raise SystemExit("Interrupted") from None
+    if result is None:
+        return
+    if save_to:
+        result.write.parquet(save_to)
+        result = spark.read.parquet(save_to)
+    if n_shown:
         result.show(n_shown, truncate=60)
 
 

@@ -23,7 +23,7 @@ NO_SUBJECT = -1
 
 # Each update learns from at least this many posts. Larger corpora are read about once in all.
 _POSTS_PER_UPDATE = 4_000
-_DRAWN_POSTS_PER_TASK = 900
+_DRAWN_POSTS_PER_TASK = 800
 # On posts of a few words, Spark's defaults learn too slowly and let one subject take most posts.
 # These priors are fixed and even, and the first updates count in full.
 _SHORT_TEXT_SETTINGS = {
@@ -75,6 +75,9 @@ def fit_subjects(
             **_SHORT_TEXT_SETTINGS,
         )
         counts = vectorizer.transform(terms).select(FEATURES)
+        if share > 1 / n_updates:
+            # A corpus this small may be one partition, yet it is learnt from many times over.
+            counts = counts.repartition(_POSTS_PER_UPDATE // _DRAWN_POSTS_PER_TASK)
         with cached_for_passes(counts, int(_DRAWN_POSTS_PER_TASK / share)) as vectors:
             allocation = learner.fit(vectors)
     return PipelineModel([*steps, vectorizer, allocation, MainSubject()])

@@ -6,6 +6,7 @@ turned into terms once and cached, however many models are fitted to it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from moodwire.operators.labelling import TARGET
 from moodwire.operators.roc import Task, areas_under_curves
 from moodwire.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 
 class Grid(NamedTuple):
     """Settings to try, and the share of rows to validate on. Ties go to the earlier setting."""
@@ -104,6 +107,7 @@ def tune(recipe: Recipe, rows: DataFrame, grid: Grid, refit: bool = True) -> Sea
         aucs = _areas(validation, [(stages, recipe.ranking_score()) for stages in own])
         trials = [Trial(_assemble(recipe, [*shared, *s]), auc) for s, auc in zip(own, aucs)]
         best = trials.index(max(trials, key=_merit))
+        logger.info("Best setting %s, with validation AUC %s", grid.settings[best], aucs[best])
         model = trials[best].model
         if refit:
             model = _assemble(recipe, _fit_one(recipe, posts, grid.settings[best]))

@@ -25,3 +25,11 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run the ready-made query `name` on the tables of a data folder."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"Unknown query {name!r}; choose one of {', '.join(sorted(queries))}")
+    return queries[name](spark, data_dir)

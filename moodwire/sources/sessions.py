@@ -64,11 +64,11 @@ class SessionStore:
         With `keyed`, each row has the `row_key` by which samples are drawn.
         """
         folder = f"{self.root}/session=*" if session_id is None else self._folders().get(session_id)
-        path = f"{folder}/table={table}"
-        if folder is None or not files.exists(self.spark, path):
+        paths = files.matching(self.spark, f"{folder}/table={table}") if folder else []
+        if not paths:
             key_field = ", row_key BIGINT" if keyed else ""
             return small_frame(self.spark, [], _STORED[table] + key_field)
-        scan = self.spark.read.schema(_STORED[table]).parquet(path, recursiveFileLookup=True)
+        scan = self.spark.read.schema(_STORED[table]).parquet(*paths, recursiveFileLookup=True)
         return with_row_key(scan) if keyed else scan
 
     def write(self, table: str, rows: DataFrame) -> None:

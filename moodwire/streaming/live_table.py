@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ from moodwire.sources.tables import table_path
 from moodwire.streaming.running import start
 from moodwire.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _DAY = "epoch_day"
 _SECONDS_PER_DAY = 86_400
 # Staged rows count only once Spark has marked them complete, which a cluster may have turned off.
@@ -78,6 +81,7 @@ class LiveTable:
         writer = staged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, mode="overwrite", partitionBy=_DAY)
         self._publish()
+        logger.info("Table %s merged batch %d", self._report.name, batch_id)
 
     def _stage(self, changes: DataFrame, staging: str) -> None:
         """Write the complete new rows of the days that `changes` touches."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.sources.tables import table_path
 from moodwire.workspace import is_single_machine
 
+_POLL_SECONDS = 0.05
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -41,9 +43,14 @@ def append_to_table(
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        # Waiting in Python rather than in the JVM lets an interrupt stop the queries cleanly.
+        while running:
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
     finally:
         for query in queries:
             query.stop()

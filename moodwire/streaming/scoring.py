@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -21,6 +22,8 @@ from moodwire.sources.wire import parse_wire, with_event_time
 from moodwire.streaming.running import start
 from moodwire.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 
 class ScoringSession:
     """One session of a store, fed by a stream of scored lines.
@@ -40,6 +43,7 @@ class ScoringSession:
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             self._store_batch(batch, batch_id)
+            logger.info("Session %s stored batch %d", self.session_id, batch_id)
             if after_batch:
                 after_batch(batch_id)
 
