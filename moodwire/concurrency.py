@@ -7,9 +7,9 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import import_module
 from typing import TypeVar
 
-from numpy.linalg import lapack_lite
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -42,14 +42,19 @@ def one_blas_thread() -> Iterator[None]:
     The threads of a decomposition wait for each other thousands of times. Next to a busy JVM that
     makes several threads many times slower than one.
     """
-    library = ctypes.CDLL(lapack_lite.__file__)
-    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
-        yield
-        return
+    get_threads, set_threads = _blas_controls()
     with _BLAS_LOCK:
-        before = library.scipy_openblas_get_num_threads64_()
-        library.scipy_openblas_set_num_threads64_(1)
+        before = get_threads()
+        set_threads(1)
         try:
             yield
         finally:
-            library.scipy_openblas_set_num_threads64_(before)
+            set_threads(before)
+
+
+def _blas_controls() -> tuple[Callable[[], int], Callable[[int], None]]:
+    try:
+        library = ctypes.CDLL(import_module("numpy.linalg.lapack_lite").__file__)
+        return library.scipy_openblas_get_num_threads64_, library.scipy_openblas_set_num_threads64_
+    except (ImportError, OSError, AttributeError):
+        return lambda: 1, lambda threads: None

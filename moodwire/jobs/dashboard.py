@@ -32,7 +32,7 @@ def refresh_dashboard(spark: SparkSession, sessions: str, reports: str) -> DataF
         "latency": latency_series(batches),
         "samples": classification_sample(posts),
     }
-    return write_tables(spark, tables, reports)["timeline"]
+    return write_tables(spark, tables, reports, replace=True)["timeline"]
 
 
 def open_session(

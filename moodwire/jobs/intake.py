@@ -25,7 +25,7 @@ def flatten_feed(
     path = f"{output}/messages"
     with cached(without_sound_lines(parse_feed(read_lines(spark, feed)))) as parsed:
         messages = feed_messages(parsed, language).select("line_id", *MESSAGE_COLUMNS)
-        messages.write.json(path, mode="overwrite", ignoreNullFields=False)
+        messages.write.json(path, ignoreNullFields=False)
         write_table(quarantined(parsed), output, QUARANTINE)
     return spark.read.schema(messages.schema).json(path)
 
@@ -41,7 +41,7 @@ def emit_wire_lines(
     messages = feed_messages(parse_feed(read_lines(spark, feed)), language)
     lines = messages.select("line_id", wire_line().alias("json_line"))
     index = write_table(lines, output, "wire_index")
-    index.select("json_line").write.mode("overwrite").text(f"{output}/wire")
+    index.select("json_line").write.text(f"{output}/wire")
     return index
 
 

@@ -14,6 +14,7 @@ from moodwire.models.store import load_model, save_model, term_table, with_thres
 from moodwire.models.subjects import DEFAULT_SUBJECTS, describe_subjects, fit_subjects
 from moodwire.models.training import compare, model_auc, train, tune
 from moodwire.operators.labelling import polar_rows, training_rows
+from moodwire.sources import files
 from moodwire.sources.corpus import TEST_FILE, TRAINING_FILE, read_corpus, read_labelled
 from moodwire.sources.lists import read_stop_words
 from moodwire.sources.sessions import read_posts
@@ -38,6 +39,7 @@ def train_model(
     It will call probabilities above `low` and up to `high` neutral. Returns the `probability` that
     the model, loaded again, gives to each post of the test file.
     """
+    _require_unused(spark, model)
     thresholds = Thresholds(low, high)
     rows = training_rows(read_corpus(spark, corpus, training_file))
     fitted = train(recipe_named(recipe, read_stop_words(spark, stop_words)), rows)
@@ -58,6 +60,7 @@ def tune_model(
 
     Returns one row per setting; the best also has its `test_auc`.
     """
+    _require_unused(spark, model)
     rows = training_rows(read_labelled(spark, training))
     search = tune(recipe_named(recipe, read_stop_words(spark, stop_words)), rows, GRIDS[recipe])
     save_model(search.model, model)
@@ -78,6 +81,7 @@ def compare_models(
 
     Under `output` go the table `leaderboard`, which is returned, and the winner as `model`.
     """
+    _require_unused(spark, f"{output}/model")
     words = read_stop_words(spark, stop_words)
     outcome = compare(
         {name: recipe_named(name, words) for name in recipes},
@@ -105,7 +109,14 @@ def discover_subjects(
     n_subjects: int = DEFAULT_SUBJECTS,
 ) -> DataFrame:
     """Fit subjects to stored posts, save them in the new folder `model` and describe them."""
+    _require_unused(spark, model)
     words = read_stop_words(spark, stop_words)
     subjects = fit_subjects(read_posts(spark, posts), words, n_subjects)
     save_model(subjects, model)
     return describe_subjects(spark, subjects)
+
+
+def _require_unused(spark: SparkSession, folder: str) -> None:
+    """Fail before hours of fitting, rather than when the model is saved."""
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists; a model is only ever saved to a new folder")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 POSITION, SLICE = "position", "slice"
 
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 20_000
+# The sketch that every task sends grows with the number of slices.
+_MAX_SLICES = 8_000
 
 
 def running_totals(
@@ -69,6 +70,6 @@ def _sum_up_to(value: str, keys: Sequence[str], order: str) -> Column:
 def _slicer(placed: DataFrame) -> Bucketizer:
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    cuts = placed.approxQuantile(POSITION, [i / slices for i in range(1, slices)], 0.25 / slices)
+    cuts = placed.approxQuantile(POSITION, [i / slices for i in range(1, slices)], 0.5 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=POSITION, outputCol=SLICE)

@@ -78,10 +78,13 @@ def parse_corpus(lines: DataFrame) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, location: str, file_name: str | None = None) -> DataFrame:
-    """The sound records at a location, or only those of the file called `file_name`."""
-    lines = read_lines(spark, location, FILE_LINES)
-    if file_name is not None:
-        lines = lines.where(F.col("file_name") == file_name)
+    """The sound records at a location, or only those of its file or subfolder `file_name`."""
+    if file_name is None:
+        lines = read_lines(spark, location, FILE_LINES)
+    elif is_parquet(location):
+        lines = read_lines(spark, location, FILE_LINES).where(F.col("file_name") == file_name)
+    else:
+        lines = read_lines(spark, f"{location}/{file_name}", FILE_LINES)
     return accepted(parse_corpus(lines)).select(*CORPUS_COLUMNS)
 
 

@@ -59,19 +59,25 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as the table `name` of a folder, replacing that table, and return its scan."""
+def write_table(rows: DataFrame, folder: str, name: str, replace: bool = False) -> DataFrame:
+    """Store `rows` as the table `name` of a folder and return its scan.
+
+    Unless it is to be replaced, a table of that name must not exist yet.
+    """
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, replace: bool = False
 ) -> dict[str, DataFrame]:
     """`write_table` for several tables, side by side."""
-    scans = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
-    return dict(zip(tables, scans))
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], folder, name, replace)
+
+    return dict(zip(tables, map_concurrently(spark, write, tables)))
 
 
 def spread_small(scan: DataFrame, path: str) -> DataFrame:

@@ -98,6 +98,7 @@ class LiveTable:
         self._own_staging = staging
 
     def _merged_days(self, changes: DataFrame) -> DataFrame:
+        """The list of days is bounded by the calendar, and lets the scan skip all other days."""
         report = self._report
         days = [day for (day,) in changes.select(_DAY).distinct().collect()]
         stored = self._stored(changes.sparkSession).where(F.col(_DAY).isin(days))

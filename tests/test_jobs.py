@@ -4,9 +4,12 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from moodwire.cli import JOBS, main
-from moodwire.plans import intake
+from moodwire.functions.labels import DEFAULT_THRESHOLDS
+from moodwire.models.store import load_model, thresholds_of
+from moodwire.plans import dashboard, intake
 from moodwire.sources.lines import read_lines
 from moodwire.sources.sessions import POSTS, SessionStore
 from moodwire.sources.wire import MESSAGE_COLUMNS, wire_messages
@@ -83,6 +86,32 @@ def test_from_csv_and_feed_to_the_dashboard(spark, tiny_dir, files, tmp_path, ca
     assert capsys.readouterr().out.count("demo") == 3
 
 
+def test_jobs_do_not_write_over_what_exists(spark, files, tmp_path):
+    with pytest.raises(FileExistsError):
+        run("train-model", corpus=files / "corpus", model=files / "feed")
+    (tmp_path / "messages").mkdir()
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("flatten-feed", feed=files / "feed", output=tmp_path)
+
+
+def test_tuning_and_comparing_on_csv_files(spark, files, tmp_path):
+    corpora = {"training": files / "corpus/training.csv", "test": files / "corpus/test.csv"}
+    run("tune-model", **corpora, model=tmp_path / "tuned", recipe="naive_bayes")
+    run("compare-models", **corpora, output=tmp_path, recipes="naive_bayes")
+    leaderboard = spark.read.parquet(str(tmp_path / "leaderboard.parquet"))
+    assert_same(leaderboard.select("model_name", "auc_rank"), [("naive_bayes", 1)])
+    for name in ("tuned", "model"):
+        assert thresholds_of(load_model(spark, str(tmp_path / name))) == DEFAULT_THRESHOLDS
+
+
+def test_running_a_query_by_name(spark, tiny_dir, tmp_path):
+    saved = str(tmp_path / "totals")
+    main(["--save", saved, "run-query", "--name", "sentiment_totals", "--data-dir", tiny_dir])
+    assert_same(spark.read.parquet(saved), dashboard.sentiment_totals(spark, tiny_dir))
+    with pytest.raises(ValueError, match="Unknown query"):
+        run("run-query", name="nothing", data_dir=tiny_dir)
+
+
 def test_live_reports_from_text_files(spark, tiny_dir, files, tmp_path):
     run("emit-wire-lines", feed=files / "feed", output=tmp_path)
     (tmp_path / "cities.txt").write_text("Marrowvale\n")

@@ -68,6 +68,15 @@ def test_a_component_spread_over_many_weak_features_is_found(spark):
     assert found.variances == pytest.approx(exact_variances(matrix)[:20], rel=5e-3)
 
 
+def test_a_few_long_texts_span_only_a_few_components(spark):
+    random = np.random.default_rng(2)
+    distinct = random.random((12, 1_500)) * (random.random((12, 1_500)) < 0.3)
+    matrix = distinct[[0] * 40 + list(range(12)) * 5]
+    found = components_of(spark, matrix, 50)
+    assert found.variances[:11] == pytest.approx(exact_variances(matrix)[:11], rel=1e-4)
+    assert not found.variances[11:].any()
+
+
 def test_equal_rows_have_no_variance(spark):
     found = components_of(spark, np.tile([0.0, 0.7, 0.1], (9, 1)), 5)
     assert found.variances.tolist() == [0, 0, 0]

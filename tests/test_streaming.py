@@ -2,6 +2,7 @@
 
 import math
 import re
+import shutil
 from collections import Counter
 from datetime import timedelta, timezone
 
@@ -191,6 +192,19 @@ def test_a_live_table_is_right_after_every_stop_and_replay(spark, awkward_dir, t
         assert_same(table.read(), hourly_places(posts))
 
 
+def test_a_crash_while_a_live_table_is_replaced_loses_nothing(spark, awkward_dir, tmp_path):
+    inbox, model = str(tmp_path / "inbox.parquet"), saved_model(spark, awkward_dir)
+    list(deliveries(inbox, "wire_lines", 2))
+    table = live_geo_tags(stream_lines(spark, inbox, per_batch=1), model, str(tmp_path))
+    wait_for(table.start())
+    # As if the job had died in the second batch, just after removing a day's old rows.
+    shutil.rmtree(tmp_path / f"live_geo_tags.parquet/epoch_day={epoch(awkward.START) // 86_400}")
+    for name in ("1", ".1.crc"):
+        (tmp_path / "live_geo_tags.progress/checkpoint/commits" / name).unlink()
+    wait_for(table.start())
+    assert_same(table.read(), hourly_places(timed(spark, awkward_dir)))
+
+
 def test_closed_minutes(spark, data_dir):
     assert_same(streams.stream_closed_minutes(spark, data_dir), closed_minutes(spark, data_dir))
 
