@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import quantile_columns
 from moodwire.functions.labels import COUNT_OF, sentiment_counts
 from moodwire.functions.times import minute_start, parse_session_id
+from moodwire.operators.joins import join_back
 from moodwire.operators.running import POSITION, running_totals
 from moodwire.sources.intake import is_accepted
 
@@ -32,14 +33,10 @@ def arrival_batches(parsed: DataFrame) -> DataFrame:
 
 
 def latency_series(batches: DataFrame) -> DataFrame:
-    """Each log row's latency, and the posts that its session had processed by then.
-
-    Totals are found per distinct time and joined back. Should very many rows share one time,
-    Spark's adaptive skew join splits them.
-    """
+    """Each log row's latency, and the posts that its session had processed by then."""
     time = F.unix_micros("written_at")
     totals = running_totals(batches, ["session_id"], time, {"posts": F.sum("n_posts")})
-    rows = batches.withColumn(POSITION, time).join(totals, ["session_id", POSITION])
+    rows = join_back(batches.withColumn(POSITION, time), totals, ["session_id", POSITION])
     return rows.select("session_id", "batch_id", "written_at", "posts_so_far", latency())
 
 

@@ -9,7 +9,7 @@ from moodwire.frames import with_computed
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
 from moodwire.functions.times import hour_start
 from moodwire.functions.tokens import tokenize
-from moodwire.operators.lookup import join_lookup
+from moodwire.operators.joins import join_lookup
 
 
 def keyword_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:

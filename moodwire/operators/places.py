@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.geo import is_located
 from moodwire.functions.labels import sentiment_counts, summed_counts
 from moodwire.functions.strings import city_of
-from moodwire.operators.lookup import join_lookup
+from moodwire.operators.joins import join_lookup
 
 
 def geo_tag_sentiment(posts: DataFrame) -> DataFrame:

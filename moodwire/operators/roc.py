@@ -18,7 +18,7 @@ from moodwire.functions.labels import (
     CORPUS_POSITIVE,
     is_probability,
 )
-from moodwire.operators.lookup import join_lookup
+from moodwire.operators.joins import join_lookup
 from moodwire.operators.running import (
     POSITION,
     SLICE,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts, summed_counts
 from moodwire.functions.strings import city_of, fold
 from moodwire.functions.times import hour_start
-from moodwire.operators.lookup import join_lookup
+from moodwire.operators.joins import join_lookup
 
 ALL = "All"
 

@@ -4,8 +4,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from moodwire.operators import lookup
+from moodwire.operators import joins
 from moodwire.plans import all_queries
 from moodwire.sources import tables
 from moodwire.workspace import SHARED_FOLDER_SETTING, cached, new_folder, shared_folder
@@ -67,11 +68,21 @@ def test_several_vocabularies_are_chosen_from_counts_that_were_made_once(plan_of
 )
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, small_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, small_dir))
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.delattr(lookup.F, "broadcast")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.delattr(joins.F, "broadcast")
     assert_same(QUERIES[name](spark, small_dir), expected)
 
 
+def test_a_heavy_key_is_joined_by_several_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300_000, numPartitions=16).withColumn("key", key)
+    joined = joins.join_back(rows, rows.groupBy("key").count(), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    heavy = placed[placed["key"] == 0]
+    assert sorted(placed["id"]) == list(range(300_000)) and set(heavy["count"]) == {100_000}
+    assert heavy["task"].nunique() > 1
+
+
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark, monkeypatch):
     scan = spark.range(1)
     monkeypatch.setattr(tables.files, "size_up_to", lambda *_, **__: 10**12)
