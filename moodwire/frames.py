@@ -19,6 +19,14 @@ def with_computed(frame: DataFrame, name: str, expensive: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(expensive)))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of the frame has it in any letter case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns a row into one row per variant, with the variants' named columns."""
     rows = [F.struct(*(value.alias(name) for name, value in row.items())) for row in variants]

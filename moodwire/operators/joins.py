@@ -1,4 +1,4 @@
-"""Inner joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -13,13 +13,26 @@ _SALTS = 64
 _HEAVY_SHARE = 0.01
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. This runs it once, so store a costly one first."""
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table as the side of a join: broadcast if it is small, and otherwise shuffled.
+
+    A shuffle that starts from a scan is one whose hot partitions adaptive execution can split.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Join `rows`, which may be a stream, to a table that is usually short.
 
     The table is measured first, and broadcast only if it is small. Otherwise every key is salted.
     """
-    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key)
     return _join_salted(rows, lookup, [key], F.lit(True))
 
