@@ -33,12 +33,16 @@ _BLOCK_BYTES = 6 * 1024**2
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str | None = None, max_tokens: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenise every whole text, append `end_id`, and cut what is longer than `max_tokens`.
 
     One row per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`
-    and `ids` (little-endian, four bytes each). Only a document's first piece may be short.
+    and `ids` (little-endian, `id_bytes` each). Only a document's first piece may be short.
 
     `tokenizer_file` is a file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in the
     folder `TOKENIZER_DIR`. It travels with the job, so executors need no copy.
@@ -57,7 +61,10 @@ def token_pieces(
             for rows, block in blocks.text_blocks(batch["text"], _BLOCK_BYTES):
                 ids, lengths = encoder.encode(block)
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
-                yield _pieces(batch["doc_id"][rows], ended, lengths + 1, max_tokens)
+                if ended.max() >= 256**id_bytes:
+                    raise ValueError(f"Token id {ended.max()} does not fit {id_bytes} bytes")
+                stored = ended.astype(f"<u{id_bytes}", copy=False)
+                yield _pieces(batch["doc_id"][rows], stored, lengths + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), blocks.valid_text().alias("text"))
     return texts.mapInArrow(cut, PIECES)
@@ -160,6 +167,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, n_ids: np.ndarray, size: int) ->
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": blocks.binary_rows(ids.astype("<u4", copy=False), blocks.offsets_of(length)),
+            "ids": blocks.binary_rows(ids, blocks.offsets_of(length)),
         }
     )

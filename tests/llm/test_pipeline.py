@@ -38,7 +38,7 @@ def test_every_stage_takes_effect(spark, small_dir, tmp_path):
 
     ids = defaultdict(list)
     for piece in sorted(packed, key=lambda piece: piece["piece"]):
-        ids[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+        ids[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u2").tolist()
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER))
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert {doc_id: texts[doc_id] for doc_id in texts.keys() & planted.keys()} == {
