@@ -63,10 +63,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token `ids` and their place in a sequence of 2,048.
 
-    Every row is packed, and a null or empty text is just the end-of-document token.
+    An id takes two bytes. Every row is packed, and a null or empty text is just the end token.
     """
-    pieces = token_pieces(docs)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack(token_pieces(docs, id_bytes=2))
 
 
 STAGES = [
