@@ -5,27 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 
 def parse_envelope(line: Column, fields: str) -> Column:
     """Parse a line as a JSON object with the given fields; `object_in` takes the result apart.
 
     On its own, `from_json` returns a row of nulls for a broken line and overlooks whatever follows
-    the first value. So the line is placed in an envelope with a closing field, which the parser
-    reaches only after exactly one complete value. Fields of the wrong type become null.
+    the first value. So the line is placed in a list, between two seals made from its own hash,
+    which it cannot forge. The list comes out whole only if the line is exactly one value. Fields of
+    the wrong type become null.
     """
-    envelope = F.concat(F.lit('{"content":'), line, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"content STRUCT<{fields}>, closed BOOLEAN", _STANDARD_JSON)
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"list":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    schema = f"list ARRAY<STRUCT<{fields}, seal BIGINT>>, doubtful STRING"
+    return F.from_json(envelope, schema, _OPTIONS)
 
 
-def object_in(envelope: Column) -> Column:
+def object_in(envelope: Column, line: Column) -> Column:
     """The parsed fields, or null unless the line was one complete JSON object."""
-    return F.when(envelope["closed"], envelope["content"])
+    first, content, last = (F.get(envelope["list"], at) for at in range(3))
+    is_sealed = (first["seal"] == last["seal"]) & (last["seal"] == F.xxhash64(line))
+    # Spark steps over bad syntax within a field just as over a wrong type. The rare lines in which
+    # it had to do either get a second, strict look.
+    is_sound = envelope["doubtful"].isNull() | F.try_parse_json(envelope["doubtful"]).isNotNull()
+    return F.when(is_sealed & is_sound, content)
 
 
-def scalar_text(value: Column) -> Column:
-    """The text of a field that was parsed as VARIANT; null if it holds a list or an object."""
-    text = value.try_cast("string")
-    is_nested = F.substring(text, 1, 1).isin("[", "{") & (F.schema_of_variant(value) != "STRING")
-    return F.when(~is_nested, text)
+def string_value(value: Column) -> Column:
+    """The text of a field that was parsed as VARIANT; null unless it holds a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

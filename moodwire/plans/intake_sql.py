@@ -5,8 +5,8 @@ from __future__ import annotations
 from moodwire.plans.common_sql import WHITE_SPACE, utc
 
 
-def _scalar(value: str) -> str:
-    return f"CASE WHEN json_type({value}) NOT IN ('OBJECT', 'ARRAY') THEN {value} ->> '$' END"
+def _string(value: str) -> str:
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN {value} ->> '$' END"
 
 
 def _number(value: str) -> str:
@@ -32,10 +32,10 @@ FEED = f"""
                try_cast((doc -> '$.place.bounding_box.coordinates[0]') AS DOUBLE[][]) AS ring
         FROM documents),
     flat AS (
-        SELECT *, {_scalar("(doc -> 'created_at')")} AS created_at, {_scalar("chosen")} AS text,
+        SELECT *, {_string("(doc -> 'created_at')")} AS created_at, {_string("chosen")} AS text,
                coalesce((tagged ->> '$.entities.hashtags[*].text'), []) AS hashtags,
-               {_scalar("(doc -> '$.place.full_name')")} || ', '
-                   || {_scalar("(doc -> '$.place.country')")} AS place_name,
+               {_string("(doc -> '$.place.full_name')")} || ', '
+                   || {_string("(doc -> '$.place.country')")} AS place_name,
                if(is_polygon, list_avg([vertex[1] FOR vertex IN ring]), ring[1][1]) AS lon,
                if(is_polygon, list_avg([vertex[2] FOR vertex IN ring]), ring[1][2]) AS lat,
                try_cast((doc ->> 'id') AS BIGINT) AS post_id

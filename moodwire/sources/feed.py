@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import with_computed
 from moodwire.functions.geo import LAT, LON, box_centre
-from moodwire.functions.json_fields import object_in, parse_envelope, scalar_text
+from moodwire.functions.json_fields import object_in, parse_envelope, string_value
 from moodwire.functions.times import hour_start
 from moodwire.sources.intake import SKIPPED, accepted, is_accepted, is_quarantined, message_fault
 from moodwire.sources.wire import MESSAGE_COLUMNS
@@ -15,10 +15,11 @@ from moodwire.sources.wire import MESSAGE_COLUMNS
 DEFAULT_LANGUAGE = "en"
 
 # The fields of a feed message that are used; the parser skips all others. Text is taken as VARIANT
-# because a STRING field would also accept a list or an object and return its JSON.
+# because a STRING field would also accept a number, a list or an object and return its JSON.
 _ENTITIES = "entities STRUCT<hashtags ARRAY<STRUCT<text VARIANT>>>"
 FEED_FIELDS = f"""
     created_at VARIANT, id BIGINT, lang STRING, text VARIANT, {_ENTITIES},
+    user STRUCT<screen_name VARIANT>,
     extended_tweet STRUCT<full_text VARIANT, {_ENTITIES}>,
     place STRUCT<
         full_name VARIANT, country VARIANT,
@@ -28,31 +29,32 @@ FEED_FIELDS = f"""
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
-    """Add the flat message, `post_id`, `lang`, `is_extended` and `reason` to every line.
+    """Add the flat message, `post_id`, `user_name`, `lang`, `is_extended` and `reason`.
 
     Long posts are cut at the top level and complete in an extension. Where there is one, text and
     tags come from it alone.
     """
     parsed = with_computed(lines, "envelope", parse_envelope(F.col("line"), FEED_FIELDS))
-    parsed = parsed.withColumn("message", object_in(F.col("envelope")))
+    parsed = parsed.withColumn("message", object_in(F.col("envelope"), F.col("line")))
     message = F.col("message")
     extension, place = message["extended_tweet"], message["place"]
     is_extended = extension.isNotNull()
     text = F.when(is_extended, extension["full_text"]).otherwise(message["text"])
     entities = F.when(is_extended, extension["entities"]).otherwise(message["entities"])
-    tags = F.transform(entities["hashtags"]["text"], scalar_text)
+    tags = F.transform(entities["hashtags"]["text"], string_value)
     place_name = F.concat(
-        scalar_text(place["full_name"]), F.lit(", "), scalar_text(place["country"])
+        string_value(place["full_name"]), F.lit(", "), string_value(place["country"])
     )
     flat = parsed.withColumns(
         {
-            "created_at": scalar_text(message["created_at"]),
-            "text": scalar_text(text),
+            "created_at": string_value(message["created_at"]),
+            "text": string_value(text),
             "hashtags": F.coalesce(tags, F.array()),
             "place_name": place_name,
             "lon": box_centre(place["bounding_box"], LON),
             "lat": box_centre(place["bounding_box"], LAT),
             "post_id": message["id"],
+            "user_name": string_value(message["user"]["screen_name"]),
             "lang": message["lang"],
             "is_extended": is_extended,
         }

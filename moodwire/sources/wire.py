@@ -31,9 +31,11 @@ def parse_wire(lines: DataFrame) -> DataFrame:
     """Add the message's fields, `reason` and `event_time` to every line."""
     fields = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_FIELDS.items())
     parsed = with_computed(lines, "envelope", parse_envelope(F.col("line"), fields))
-    message = object_in(F.col("envelope"))
+    parsed = parsed.withColumn("message", object_in(F.col("envelope"), F.col("line")))
+    message = F.col("message")
     flat = parsed.withColumns({name: message[name] for name in MESSAGE_COLUMNS})
-    return with_event_time(flat.withColumn("reason", message_fault(message)).drop("envelope"))
+    judged = flat.withColumn("reason", message_fault(message))
+    return with_event_time(judged.drop("envelope", "message"))
 
 
 def wire_messages(lines: DataFrame) -> DataFrame:
