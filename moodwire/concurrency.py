@@ -1,13 +1,9 @@
-"""Threads: more of them for independent Spark jobs, fewer for fine-grained linear algebra."""
+"""Running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-import ctypes
-import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from importlib import import_module
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,45 +12,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Every classifier that is being fitted caches its own copy of the training vectors. Lower this
-# setting where the executors cannot hold that many.
 CONCURRENT_JOBS_SETTING = "spark.moodwire.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 9
 
-_BLAS_LOCK = threading.Lock()
-
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_most: int | None = None,
 ) -> list[Result]:
     """`work` for each item, in order. One job's idle moments are filled by the others."""
     limit = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
-    with ThreadPoolExecutor(limit) as pool:
+    with ThreadPoolExecutor(min(limit, at_most or limit)) as pool:
         # Wrapping once per item gives each thread its own copy of the job group and pool.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]
-
-
-@contextmanager
-def one_blas_thread() -> Iterator[None]:
-    """Keep the OpenBLAS of numpy's wheels to one thread; with any other BLAS, do nothing.
-
-    The threads of a decomposition wait for each other thousands of times. Next to a busy JVM that
-    makes several threads many times slower than one.
-    """
-    get_threads, set_threads = _blas_controls()
-    with _BLAS_LOCK:
-        before = get_threads()
-        set_threads(1)
-        try:
-            yield
-        finally:
-            set_threads(before)
-
-
-def _blas_controls() -> tuple[Callable[[], int], Callable[[int], None]]:
-    try:
-        library = ctypes.CDLL(import_module("numpy.linalg.lapack_lite").__file__)
-        return library.scipy_openblas_get_num_threads64_, library.scipy_openblas_set_num_threads64_
-    except (ImportError, OSError, AttributeError):
-        return lambda: 1, lambda threads: None

@@ -1,4 +1,8 @@
-"""Jobs that end in a saved model."""
+"""Jobs that end in a saved model.
+
+`settings` change fields of a recipe, as in 'n_trees=50' or 'tolerance=1e-4'. With `keep_neutral`,
+neutral posts are learnt as positive instead of being left out.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,14 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds
-from moodwire.models.catalog import COMPARED_RECIPES, GRIDS, recipe_named
+from moodwire.models.catalog import COMPARED_RECIPES, GRIDS, recipes_with
 from moodwire.models.store import load_model, save_model, term_table, with_thresholds
-from moodwire.models.subjects import DEFAULT_SUBJECTS, describe_subjects, fit_subjects
+from moodwire.models.subjects import (
+    DEFAULT_PASSES,
+    DEFAULT_SUBJECTS,
+    describe_subjects,
+    fit_subjects,
+)
 from moodwire.models.training import compare, model_auc, train, tune
 from moodwire.operators.labelling import polar_rows, training_rows
 from moodwire.sources import files
@@ -33,6 +42,8 @@ def train_model(
     test_file: str = TEST_FILE,
     low: float = DEFAULT_THRESHOLDS.low,
     high: float = DEFAULT_THRESHOLDS.high,
+    settings: Sequence[str] = (),
+    keep_neutral: bool = False,
 ) -> DataFrame:
     """Train on one CSV file of a corpus and save the model whole in the new folder `model`.
 
@@ -41,9 +52,9 @@ def train_model(
     """
     _require_unused(spark, model)
     thresholds = Thresholds(low, high)
-    rows = training_rows(read_corpus(spark, corpus, training_file))
-    fitted = train(recipe_named(recipe, read_stop_words(spark, stop_words)), rows)
-    save_model(with_thresholds(fitted, thresholds), model)
+    rows = training_rows(read_corpus(spark, corpus, training_file), keep_neutral)
+    chosen = recipes_with([recipe], read_stop_words(spark, stop_words), settings)[recipe]
+    save_model(with_thresholds(train(chosen, rows), thresholds), model)
     scored = load_model(spark, model).transform(read_corpus(spark, corpus, test_file))
     return scored.select("line_id", "label", "probability")
 
@@ -55,14 +66,17 @@ def tune_model(
     model: str,
     stop_words: str | None = None,
     recipe: str = "unigram",
+    settings: Sequence[str] = (),
+    keep_neutral: bool = False,
 ) -> DataFrame:
     """Search a recipe's grid, refit the best setting and save it in the new folder `model`.
 
     Returns one row per setting; the best also has its `test_auc`.
     """
     _require_unused(spark, model)
-    rows = training_rows(read_labelled(spark, training))
-    search = tune(recipe_named(recipe, read_stop_words(spark, stop_words)), rows, GRIDS[recipe])
+    rows = training_rows(read_labelled(spark, training), keep_neutral)
+    chosen = recipes_with([recipe], read_stop_words(spark, stop_words), settings)[recipe]
+    search = tune(chosen, rows, GRIDS[recipe])
     save_model(search.model, model)
     test_auc = model_auc(search.model, polar_rows(read_labelled(spark, test)))
     only_best = F.when(F.col("is_best"), F.lit(test_auc).cast("double"))
@@ -76,6 +90,8 @@ def compare_models(
     output: str,
     stop_words: str | None = None,
     recipes: Sequence[str] = COMPARED_RECIPES,
+    settings: Sequence[str] = (),
+    keep_neutral: bool = False,
 ) -> DataFrame:
     """Train several recipes on the same posts and rank them on the same test posts.
 
@@ -84,8 +100,8 @@ def compare_models(
     _require_unused(spark, f"{output}/model")
     words = read_stop_words(spark, stop_words)
     outcome = compare(
-        {name: recipe_named(name, words) for name in recipes},
-        training_rows(read_labelled(spark, training)),
+        recipes_with(recipes, words, settings),
+        training_rows(read_labelled(spark, training), keep_neutral),
         polar_rows(read_labelled(spark, test)),
     )
     save_model(outcome.winner, f"{output}/model")
@@ -107,11 +123,12 @@ def discover_subjects(
     model: str,
     stop_words: str | None = None,
     n_subjects: int = DEFAULT_SUBJECTS,
+    n_passes: int = DEFAULT_PASSES,
 ) -> DataFrame:
     """Fit subjects to stored posts, save them in the new folder `model` and describe them."""
     _require_unused(spark, model)
     words = read_stop_words(spark, stop_words)
-    subjects = fit_subjects(read_posts(spark, posts), words, n_subjects)
+    subjects = fit_subjects(read_posts(spark, posts), words, n_subjects, n_passes)
     save_model(subjects, model)
     return describe_subjects(spark, subjects)
 

@@ -86,11 +86,12 @@ def ngram_features(length: int, size: int = DEFAULT_VOCABULARY_SIZE) -> Features
 
 
 def combined_features(
-    stop_words: Sequence[str], n_unigrams: int = 15_000, n_trigrams: int = 5_000
+    stop_words: Sequence[str], n_unigrams: int = 15_000, n_ngrams: int = 5_000, length: int = 3
 ) -> Features:
-    """TF-IDF of unigrams followed by that of trigrams."""
-    vectorizer = TermVectorizer(inputCols=["unigrams", "trigrams"], sizes=[n_unigrams, n_trigrams])
-    return Features([*stem_steps(3), _unigram_step(stop_words)], vectorizer)
+    """TF-IDF of unigrams followed by that of runs of `length` stems."""
+    columns = ["unigrams", ngram_column(length)]
+    vectorizer = TermVectorizer(inputCols=columns, sizes=[n_unigrams, n_ngrams])
+    return Features([*stem_steps(length), _unigram_step(stop_words)], vectorizer)
 
 
 def latent_input_features(
@@ -101,20 +102,10 @@ def latent_input_features(
     return Features([*stem_steps(), _unigram_step(stop_words)], vectorizer)
 
 
-def perceptron_features(
-    stop_words: Sequence[str], n_terms: int = 256, n_bigrams: int = 128
-) -> Features:
-    """The presence of the terms and bigrams that say most about sentiment.
-
-    Spark's perceptron holds every row densely, so its cost grows with the vector's length. A few
-    hundred entries chosen by chi-squared serve it better than thousands chosen by frequency.
-    """
-    vectorizer = TermVectorizer(
-        inputCols=["terms", "bigrams"],
-        sizes=[max(size, DEFAULT_VOCABULARY_SIZE) for size in (n_terms, n_bigrams)],
-        mostTelling=[n_terms, n_bigrams],
-        weighting="presence",
-    )
+def perceptron_features(stop_words: Sequence[str], size: int = DEFAULT_VOCABULARY_SIZE) -> Features:
+    """The presence of terms, followed by that of bigrams."""
+    columns = ["terms", "bigrams"]
+    vectorizer = TermVectorizer(inputCols=columns, sizes=[size, size], weighting="presence")
     return Features(merge_steps(term_steps(stop_words), stem_steps(2)), vectorizer)
 
 

@@ -7,29 +7,27 @@ import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReader, MLReader, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.sparse import SparseRows
-from moodwire.models.stages import Stage, StageWriter, param
+from moodwire.models.passes import cached_for_passes
+from moodwire.models.stages import FittedStage, Stage, param
 from moodwire.models.vectorizer import FEATURES
 from moodwire.operators.components import Components, principal_components
-from moodwire.workspace import cached_for_passes
 
 COORDINATES = "coordinates"
 DEFAULT_COMPONENTS = 250
 
-# A task returns a block of directions however few rows it has, so it should have at least these.
-_ROWS_PER_TASK = 20_000
-_LOADINGS = "component INT, shift DOUBLE, weights ARRAY<DOUBLE>"
+# A task returns a whole block of directions, however few rows it has.
+_TASK_OVERHEAD_BYTES = 2 * 1024**2
 
 
 class _Projecting(Stage, HasInputCol, HasOutputCol):
     DEFAULTS = {"inputCol": FEATURES, "outputCol": COORDINATES}
 
 
-class LatentSpaceModel(_Projecting, Model):
+class LatentSpaceModel(FittedStage, _Projecting, Model):
     """Maps a sparse vector x to the dense vector `x @ weights - shift`."""
 
     def __init__(
@@ -46,12 +44,12 @@ class LatentSpaceModel(_Projecting, Model):
         resized.shift = np.pad(self.shift[:count], (0, missing))
         return resized
 
-    def write(self) -> MLWriter:
-        return _LatentSpaceWriter(self)
+    def to_table(self) -> pa.Table:
+        return pa.table({"shift": self.shift, "weights": _lists(self.weights.T)})
 
-    @classmethod
-    def read(cls) -> MLReader:
-        return _LatentSpaceReader(cls)
+    def restore(self, table: pa.Table) -> None:
+        self.shift = table["shift"].to_numpy()
+        self.weights = np.stack(table["weights"].to_numpy(), axis=1)
 
     def _transform(self, posts: DataFrame) -> DataFrame:
         weights = posts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(self.weights))
@@ -75,7 +73,7 @@ class LatentSpace(_Projecting, Estimator):
 
     def components(self, posts: DataFrame) -> Components:
         column = self.getInputCol()
-        with cached_for_passes(posts.select(column), _ROWS_PER_TASK) as vectors:
+        with cached_for_passes(posts.select(column), _TASK_OVERHEAD_BYTES) as vectors:
             return principal_components(vectors, column, self.getOrDefault(self.k))
 
     def _fit(self, posts: DataFrame) -> LatentSpaceModel:
@@ -86,25 +84,6 @@ class LatentSpace(_Projecting, Estimator):
         return LatentSpaceModel(weights, found.mean @ weights, **columns)
 
 
-class _LatentSpaceWriter(StageWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        shift, weights = self.stage.shift, self.stage.weights
-        loadings = {"component": range(len(shift)), "shift": shift, "weights": _lists(weights.T)}
-        table = self.sparkSession.createDataFrame(pa.table(loadings), _LOADINGS)
-        table.write.parquet(f"{path}/data")
-
-
-class _LatentSpaceReader(DefaultParamsReader):
-    def load(self, path: str) -> LatentSpaceModel:
-        model = super().load(path)
-        loadings = self.sparkSession.read.schema(_LOADINGS).parquet(f"{path}/data").toArrow()
-        loadings = loadings.sort_by("component")
-        model.shift = loadings["shift"].to_numpy()
-        model.weights = np.stack(loadings["weights"].to_numpy(), axis=1)
-        return model
-
-
 def _lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

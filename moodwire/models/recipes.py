@@ -7,7 +7,7 @@ vocabulary, making vectors, finding components) is done once rather than once pe
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
@@ -21,15 +21,14 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.concurrency import map_concurrently
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE, vector_size
 from moodwire.models.bayes import DEFAULT_SMOOTHING, fit_bayes
 from moodwire.models.features import Features, apply_steps
 from moodwire.models.latent import COORDINATES, DEFAULT_COMPONENTS, LatentSpace
+from moodwire.models.passes import cached_for_passes, fit_side_by_side
 from moodwire.models.stages import SentimentLabeler
-from moodwire.models.vectorizer import FEATURES
+from moodwire.models.vectorizer import FEATURES, TermVectorizerModel
 from moodwire.operators.labelling import TARGET
-from moodwire.workspace import cached_for_passes
 
 # New values for some fields of a recipe.
 Setting = Mapping[str, float]
@@ -42,10 +41,10 @@ _COLUMNS = {
     "rawPredictionCol": "",
     "predictionCol": "",
 }
-# The least work that is worth a task in one iteration.
-_SPARSE_ROWS_PER_TASK = 100_000
-_DENSE_ROWS_PER_TASK = 8_000
-_SPLIT_CANDIDATES = 16
+# The bytes of vectors that each learner gets through in the time that a task costs.
+_REGRESSION_OVERHEAD_BYTES = 4 * 1024**2
+_PERCEPTRON_OVERHEAD_BYTES = 128 * 1024
+_TREE_OVERHEAD_BYTES = 4 * 1024**2
 
 
 class Candidates(NamedTuple):
@@ -72,50 +71,44 @@ class Recipe(ABC):
         """What the area under the ROC curve is computed from."""
         return F.col("probability")
 
+    def open_settings(self) -> Mapping[str, Sequence[float]]:
+        """The settings left to validation, each with its values from the cheapest upward."""
+        return {}
+
     def _vary(self, settings: Sequence[Setting]) -> list:
         return [replace(self, **setting) for setting in settings]
 
 
 @dataclass(frozen=True)
 class Logistic(Recipe):
-    """Elastic-net logistic regression. `vocab_size` cuts the features' vocabularies further."""
+    """Elastic-net logistic regression. `vocab_size` is shared among the vocabularies by size."""
 
     reg_param: float = 0.01
     elastic_net: float = 0.5
     max_iterations: int = 150
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
     vocab_size: int = MAX_VOCABULARY_SIZE
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
         whole = self.features.vectorizer.fit(posts)
-        reached = max(map(len, whole.vocabularies))
+        variants, limits = self._vary(settings), self.features.sizes.values()
+
         # Sizes beyond the vocabulary that was reached all come to the same model.
-        variants = [replace(v, vocab_size=min(v.vocab_size, reached)) for v in self._vary(settings)]
-        if len({variant.vocab_size for variant in variants}) == 1:
-            vectorizer = whole.truncated(variants[0].vocab_size)
-            return Candidates([vectorizer], self._regress(variants, vectorizer.transform(posts)))
-
-        def fit_alone(variant: Logistic) -> list[Transformer]:
-            vectorizer = whole.truncated(variant.vocab_size)
-            return [vectorizer, *self._regress([variant], vectorizer.transform(posts))[0]]
-
-        distinct = list(dict.fromkeys(variants))
-        fitted = dict(zip(distinct, map_concurrently(posts.sparkSession, fit_alone, distinct)))
-        return Candidates([], [fitted[variant] for variant in variants])
-
-    @staticmethod
-    def _regress(variants: Sequence[Logistic], vectors: DataFrame) -> list[list[Transformer]]:
-        learners = [
-            LogisticRegression(
-                regParam=variant.reg_param,
-                elasticNetParam=variant.elastic_net,
-                maxIter=variant.max_iterations,
-                tol=variant.tolerance,
-                **_COLUMNS,
-            )
-            for variant in variants
-        ]
-        return _fit_all(learners, vectors, _SPARSE_ROWS_PER_TASK)
+        def sizes_of(variant: Logistic) -> tuple[int, ...]:
+            shares = (variant.vocab_size * limit // sum(limits) for limit in limits)
+            return tuple(map(min, shares, map(len, whole.vocabularies)))
+
+        wanted = [(sizes_of(variant), replace(variant, vocab_size=0)) for variant in variants]
+        return _fit_by_vectorizer(posts, wanted, whole.truncated, _REGRESSION_OVERHEAD_BYTES)
+
+    def learner(self, width: int) -> Estimator:
+        return LogisticRegression(
+            regParam=self.reg_param,
+            elasticNetParam=self.elastic_net,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+            **_COLUMNS,
+        )
 
 
 @dataclass(frozen=True)
@@ -138,25 +131,36 @@ class NaiveBayes(Recipe):
 
 @dataclass(frozen=True)
 class Perceptron(Recipe):
-    """A network with one hidden layer. It has no penalty, so stopping early guards its quality."""
+    """A network with one hidden layer, on the `n_inputs` entries that say most about sentiment.
+
+    Two thirds of them are terms and the rest bigrams, chosen by chi-squared. The network has no
+    penalty, so more inputs or iterations can make it worse. Left as None, validation chooses them.
+    """
 
     hidden_units: int = 8
-    max_iterations: int = 25
+    n_inputs: int | None = None
+    max_iterations: int | None = None
     seed: int = 7
 
+    def open_settings(self) -> Mapping[str, Sequence[float]]:
+        ladders = {"n_inputs": [384 * 2**n for n in range(9)], "max_iterations": [25, 50, 100, 150]}
+        return {name: values for name, values in ladders.items() if getattr(self, name) is None}
+
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
-        vectorizer = self.features.vectorizer.fit(posts)
-        learners = [
-            MultilayerPerceptronClassifier(
-                layers=[vector_size(vectorizer.vocabularies), variant.hidden_units, 2],
-                maxIter=variant.max_iterations,
-                seed=variant.seed,
-                **_COLUMNS,
-            )
-            for variant in self._vary(settings)
-        ]
-        vectors = vectorizer.transform(posts)
-        return Candidates([vectorizer], _fit_all(learners, vectors, _DENSE_ROWS_PER_TASK))
+        def narrowed(n_inputs: int) -> TermVectorizerModel:
+            shares = [n_inputs - n_inputs // 3, n_inputs // 3]
+            return self.features.vectorizer.copy().setParams(mostTelling=shares).fit(posts)
+
+        wanted = [(variant.n_inputs, variant) for variant in self._vary(settings)]
+        return _fit_by_vectorizer(posts, wanted, narrowed, _PERCEPTRON_OVERHEAD_BYTES)
+
+    def learner(self, width: int) -> Estimator:
+        return MultilayerPerceptronClassifier(
+            layers=[width, self.hidden_units, 2],
+            maxIter=self.max_iterations,
+            seed=self.seed,
+            **_COLUMNS,
+        )
 
 
 @dataclass(frozen=True)
@@ -164,9 +168,10 @@ class LatentTrees(Recipe):
     """Gradient-boosted trees on latent coordinates, each grown on a random half of the rows."""
 
     n_components: int = DEFAULT_COMPONENTS
-    n_trees: int = 10
-    depth: int = 4
-    learning_rate: float = 0.3
+    n_trees: int = 20
+    depth: int = 5
+    n_bins: int = 32
+    learning_rate: float = 0.1
     seed: int = 7
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
@@ -176,8 +181,8 @@ class LatentTrees(Recipe):
         # The leading components are the same however many follow, so all settings share one fit.
         shared = [vectorizer, LatentSpace(k=most).fit(vectorizer.transform(posts)).resized(most)]
         coordinates = apply_steps(shared, posts).select(_declared_target(), COORDINATES)
-        with cached_for_passes(coordinates, _DENSE_ROWS_PER_TASK) as rows:
-            own = map_concurrently(posts.sparkSession, lambda one: one._grow(rows, most), variants)
+        with cached_for_passes(coordinates, _TREE_OVERHEAD_BYTES) as rows:
+            own = fit_side_by_side(rows, lambda one: one._grow(rows, most), variants)
         return Candidates(shared, own)
 
     def _grow(self, rows: DataFrame, available: int) -> list[Transformer]:
@@ -192,7 +197,7 @@ class LatentTrees(Recipe):
             maxIter=self.n_trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            maxBins=_SPLIT_CANDIDATES,
+            maxBins=self.n_bins,
             subsamplingRate=0.5,
             seed=self.seed,
         )
@@ -201,13 +206,31 @@ class LatentTrees(Recipe):
         return [*stages, trees, SentimentLabeler(inputCol=_CLASS_PROBABILITIES)]
 
 
-def _fit_all(
-    learners: Sequence[Estimator], vectors: DataFrame, rows_per_task: int
-) -> list[list[Transformer]]:
-    """Fit classifiers side by side to the same cached vectors, and put a labeller after each."""
-    with cached_for_passes(vectors.select(_declared_target(), FEATURES), rows_per_task) as rows:
-        models = map_concurrently(rows.sparkSession, lambda learner: learner.fit(rows), learners)
-    return [[model, SentimentLabeler(inputCol=_CLASS_PROBABILITIES)] for model in models]
+def _fit_by_vectorizer(
+    posts: DataFrame,
+    wanted: Sequence[tuple[Hashable, Logistic | Perceptron]],
+    vectorizer_for: Callable[[Hashable], TermVectorizerModel],
+    overhead_bytes: int,
+) -> Candidates:
+    """Fit each distinct pair of vocabulary size and variant. Those of one size share vectors."""
+    groups: dict[Hashable, list] = {}
+    for size, variant in dict.fromkeys(wanted):
+        groups.setdefault(size, []).append(variant)
+
+    def fit_group(size: Hashable) -> dict[Recipe, list[Transformer]]:
+        vectorizer, variants = vectorizer_for(size), groups[size]
+        width = vector_size(vectorizer.vocabularies)
+        vectors = vectorizer.transform(posts).select(_declared_target(), FEATURES)
+        with cached_for_passes(vectors, overhead_bytes) as rows:
+            models = fit_side_by_side(rows, lambda one: one.learner(width).fit(rows), variants)
+        labeler = SentimentLabeler(inputCol=_CLASS_PROBABILITIES)
+        return {variant: [vectorizer, model, labeler] for variant, model in zip(variants, models)}
+
+    copies_each = 1 + max(map(len, groups.values()))
+    fitted = dict(zip(groups, fit_side_by_side(posts, fit_group, list(groups), copies_each)))
+    stages = [fitted[size][variant] for size, variant in wanted]
+    n_shared = 1 if len(groups) == 1 else 0
+    return Candidates(stages[0][:n_shared], [own[n_shared:] for own in stages])
 
 
 def _declared_target() -> Column:

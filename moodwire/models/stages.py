@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import json
-import time
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.frames import small_frame
 from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds, logistic, sentiment_of
 from moodwire.functions.stemming import stem_tokens
 from moodwire.functions.tokens import tokenize
@@ -37,28 +40,7 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-class StageWriter(MLWriter):
-    """Writes the metadata file of Spark ML, without the Python tasks of Spark's own writer."""
-
-    def __init__(self, stage: Params):
-        super().__init__()
-        self.stage = stage
-
-    def saveImpl(self, path: str) -> None:
-        kind = type(self.stage)
-        metadata = {
-            "class": f"{kind.__module__}.{kind.__name__}",
-            "timestamp": int(time.time() * 1000),
-            "sparkVersion": self.sparkSession.version,
-            "uid": self.stage.uid,
-            "paramMap": {key.name: value for key, value in self.stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        line = small_frame(self.sparkSession, [[json.dumps(metadata)]], "value STRING")
-        line.write.text(f"{path}/metadata")
-
-
-class Stage(Params, DefaultParamsReadable, MLWritable):
+class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that takes its parameters as keywords and is saved as those parameters."""
 
     DEFAULTS: dict[str, object] = {}
@@ -71,8 +53,40 @@ class Stage(Params, DefaultParamsReadable, MLWritable):
     def setParams(self, **params):
         return self._set(**params)
 
-    def write(self) -> MLWriter:
-        return StageWriter(self)
+
+class FittedStage(Stage):
+    """A stage whose fitted values are saved as a Parquet table beside its other parameters."""
+
+    def to_table(self) -> pa.Table:
+        """The fitted values, in rows whose order matters."""
+        raise NotImplementedError
+
+    def restore(self, table: pa.Table) -> None:
+        raise NotImplementedError
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        table = self.instance.to_table()
+        values = {key.name: value for key, value in self.instance.extractParamMap().items()}
+        others = {name: value for name, value in values.items() if name not in table.column_names}
+        self.saveMetadata(self.instance, path, self.sparkSession, paramMap=others)
+        numbered = table.append_column("position", pa.array(range(len(table)), pa.int64()))
+        self.sparkSession.createDataFrame(numbered).coalesce(1).write.parquet(f"{path}/data")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> FittedStage:
+        stage = super().load(path)
+        stage.restore(self.sparkSession.read.parquet(f"{path}/data").toArrow().sort_by("position"))
+        return stage
 
 
 class ColumnStage(Stage, Transformer, HasInputCol, HasOutputCol):
@@ -112,7 +126,7 @@ class PorterStemmer(ColumnStage):
         return posts.withColumn(self.getOutputCol(), stem_tokens(F.col(self.getInputCol())))
 
 
-class TermScorer(ColumnStage):
+class TermScorer(FittedStage, ColumnStage):
     """A linear model given as one weight per term. Adds `n_known` and the log odds of a post.
 
     The log odds are the intercept plus the sum, or with `averaged` the mean, of the weights of all
@@ -126,6 +140,13 @@ class TermScorer(ColumnStage):
     intercept = param("intercept", "the log odds of a post without known terms")
     averaged = param("averaged", "whether weights are divided by the number of known occurrences")
 
+    def to_table(self) -> pa.Table:
+        values = {key.name: self.getOrDefault(key) for key in (self.terms, self.weights)}
+        return pa.table(values, schema=pa.schema({"terms": pa.string(), "weights": pa.float64()}))
+
+    def restore(self, table: pa.Table) -> None:
+        self.setParams(**table.select(["terms", "weights"]).to_pydict())
+
     def _transform(self, posts: DataFrame) -> DataFrame:
         known = Vocabulary(self.getOrDefault(self.terms), self.getOrDefault(self.weights))
         sums = bag_of_terms(F.col(self.getInputCol()), known, "n_known", "weight_sum")

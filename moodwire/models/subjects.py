@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.models.features import apply_steps, term_steps
+from moodwire.models.passes import cached_for_passes
 from moodwire.models.stages import ColumnStage, find_stage
 from moodwire.models.vectorizer import FEATURES, TermVectorizer, TermVectorizerModel
 from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
-from moodwire.workspace import cached, cached_for_passes
+from moodwire.workspace import cached
 
 DEFAULT_SUBJECTS = 10
+DEFAULT_PASSES = 20
 # The subject of a post without any vocabulary term.
 NO_SUBJECT = -1
 
-# Each update learns from at least this many posts. Larger corpora are read about once in all.
-_POSTS_PER_UPDATE = 4_000
-_DRAWN_POSTS_PER_TASK = 800
+# Inference is slow per post, so a task pays for itself on few bytes.
+_TASK_OVERHEAD_BYTES = 16 * 1024
 # On posts of a few words, Spark's defaults learn too slowly and let one subject take most posts.
 # These priors are fixed and even, and the first updates count in full.
 _SHORT_TEXT_SETTINGS = {
@@ -55,47 +56,59 @@ def fit_subjects(
     posts: DataFrame,
     stop_words: Sequence[str],
     n_subjects: int = DEFAULT_SUBJECTS,
-    n_updates: int = 20,
+    n_passes: int = DEFAULT_PASSES,
     seed: int = 7,
 ) -> PipelineModel:
-    """Fit subjects to the `text` of all posts. The model adds `subject` and `shares`."""
+    """Fit subjects to the `text` of all posts. The model adds `subject` and `shares`.
+
+    Each pass draws as many posts as there are, with replacement, so a post is read `n_passes`
+    times on average and never with probability exp(-n_passes). That holds at every size.
+    """
     steps = term_steps(stop_words)
     counter = TermVectorizer(
         inputCols=["terms"], sizes=[DEFAULT_VOCABULARY_SIZE], weighting="count"
     )
     with cached(apply_steps(steps, posts).select("terms")) as terms:
         vectorizer = counter.fit(terms)
-        share = min(max(_POSTS_PER_UPDATE / max(terms.count(), 1), 1 / n_updates), 1.0)
         learner = LDA(
             k=n_subjects,
-            maxIter=n_updates,
-            subsamplingRate=share,
+            maxIter=n_passes,
+            subsamplingRate=1.0,
             seed=seed,
             topicDistributionCol="mixture",
             **_SHORT_TEXT_SETTINGS,
         )
         counts = vectorizer.transform(terms).select(FEATURES)
-        if share > 1 / n_updates:
-            # A corpus this small may be one partition, yet it is learnt from many times over.
-            counts = counts.repartition(_POSTS_PER_UPDATE // _DRAWN_POSTS_PER_TASK)
-        with cached_for_passes(counts, int(_DRAWN_POSTS_PER_TASK / share)) as vectors:
+        with cached_for_passes(counts, _TASK_OVERHEAD_BYTES, repeatable=True) as vectors:
             allocation = learner.fit(vectors)
     return PipelineModel([*steps, vectorizer, allocation, MainSubject()])
 
 
 def describe_subjects(spark: SparkSession, model: PipelineModel, n_terms: int = 10) -> DataFrame:
     """The most probable terms of each subject: `subject`, `term_rank` from 1, `term`, `weight`."""
-    (vocabulary,) = find_stage(model, TermVectorizerModel).vocabularies
-    topics = find_stage(model, LDAModel).describeTopics(n_terms).collect() if vocabulary else []
     rows = [
-        (subject, rank, vocabulary.terms[index], weight)
-        for subject, indices, weights in topics
-        for rank, (index, weight) in enumerate(zip(indices, weights), start=1)
+        (subject, rank, term, weight)
+        for subject, terms in _weighted_terms(model, n_terms).items()
+        for rank, (term, weight) in enumerate(terms.items(), start=1)
     ]
     return small_frame(spark, rows, "subject INT, term_rank INT, term STRING, weight DOUBLE")
 
 
+def top_terms(model: PipelineModel, n_terms: int = 10) -> dict[int, list[str]]:
+    """Every subject's most probable terms, in order."""
+    return {subject: list(terms) for subject, terms in _weighted_terms(model, n_terms).items()}
+
+
 def with_subjects(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """Set `subject` and `shares` from `text`, on a table or a stream, without a shuffle."""
     kept = [name for name in posts.columns if name not in ("subject", "shares")]
     return model.transform(posts).select(*kept, "subject", "shares")
+
+
+def _weighted_terms(model: PipelineModel, n_terms: int) -> dict[int, dict[str, float]]:
+    (vocabulary,) = find_stage(model, TermVectorizerModel).vocabularies
+    topics = find_stage(model, LDAModel).describeTopics(n_terms).collect()
+    return {
+        subject: {vocabulary.terms[at]: weight for at, weight in zip(indices, weights) if vocabulary}
+        for subject, indices, weights in topics
+    }

@@ -9,17 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.concurrency import map_concurrently
 from moodwire.frames import small_frame
-from moodwire.functions.hashing import is_held_out
+from moodwire.functions.hashing import fast_bucket, is_held_out
 from moodwire.models.features import apply_steps, merge_steps
+from moodwire.models.passes import fit_side_by_side
 from moodwire.models.recipes import Recipe, Setting
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.roc import Task, areas_under_curves
@@ -27,6 +27,9 @@ from moodwire.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+# Marks the tenth of the rows on which a recipe's open settings are compared.
+_FOR_CHOICE = "for_choice"
+
 
 class Grid(NamedTuple):
     """Settings to try, and the share of rows to validate on. Ties go to the earlier setting."""
@@ -39,6 +42,9 @@ PENALTY_GRID = Grid(
     [{"reg_param": r, "elastic_net": e} for r in (0.1, 0.01, 0.001) for e in (0.0, 0.5, 1.0)], 5
 )
 VOCABULARY_GRID = Grid([{"vocab_size": n} for n in (1_000, 5_000, 10_000, 15_000, 20_000)], 5)
+VOCABULARY_AND_PENALTY_GRID = Grid(
+    [{**size, "reg_param": r} for size in VOCABULARY_GRID.settings for r in (0.1, 0.01, 0.001)], 5
+)
 SMOOTHING_GRID = Grid([{"smoothing": s} for s in (0.0, 0.5, 1.0, 10.0, 100.0)], 10)
 RANK_GRID = Grid([{"n_components": k} for k in (200, 250, 300)], 10)
 
@@ -102,12 +108,10 @@ def tune(recipe: Recipe, rows: DataFrame, grid: Grid, refit: bool = True) -> Sea
     held_out = is_held_out(F.col("line_id"), grid.held_out_percent).alias("held_out")
     with cached(_terms([recipe], rows, held_out)) as posts:
         n_fit, n_held = posts.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
-        shared, own = recipe.fit(posts.where(~F.col("held_out")), grid.settings)
-        validation = apply_steps(shared, posts.where("held_out"))
-        aucs = _areas(validation, [(stages, recipe.ranking_score()) for stages in own])
-        trials = [Trial(_assemble(recipe, [*shared, *s]), auc) for s, auc in zip(own, aucs)]
+        recipe = _settled(recipe, posts.where(~F.col("held_out")))
+        trials = _try_settings(recipe, posts, grid.settings, F.col("held_out"))
         best = trials.index(max(trials, key=_merit))
-        logger.info("Best setting %s, with validation AUC %s", grid.settings[best], aucs[best])
+        logger.info("Best setting %s, validation AUC %s", grid.settings[best], trials[best].auc)
         model = trials[best].model
         if refit:
             model = _assemble(recipe, _fit_one(recipe, posts, grid.settings[best]))
@@ -123,7 +127,7 @@ def compare(recipes: Mapping[str, Recipe], rows: DataFrame, test_rows: DataFrame
     chosen = [recipes[name] for name in names]
     with cached(_terms(chosen, rows)) as posts:
         n_train = posts.count()
-        fitted = map_concurrently(rows.sparkSession, lambda one: _fit_one(one, posts), chosen)
+        fitted = fit_side_by_side(posts, lambda one: _fit_one(one, posts), chosen)
     scorers = [(stages, recipe.ranking_score()) for stages, recipe in zip(fitted, chosen)]
     aucs = _areas(_terms(chosen, test_rows), scorers)
     trials = zip(names, map(Trial, map(_assemble, chosen, fitted), aucs))
@@ -139,14 +143,48 @@ def model_auc(model: PipelineModel, rows: DataFrame) -> float | None:
 def _terms(recipes: Sequence[Recipe], rows: DataFrame, *extra: Column) -> DataFrame:
     steps = merge_steps(*(recipe.features.text_steps for recipe in recipes))
     columns = dict.fromkeys(column for recipe in recipes for column in recipe.features.sizes)
+    if any(recipe.open_settings() for recipe in recipes):
+        extra = *extra, (fast_bucket(F.col("line_id")) % 10 == 0).alias(_FOR_CHOICE)
     return apply_steps(steps, rows).select(TARGET, *columns, *extra)
 
 
 def _fit_one(recipe: Recipe, posts: DataFrame, setting: Setting | None = None) -> list[Transformer]:
-    shared, (own,) = recipe.fit(posts, [setting or {}])
+    shared, (own,) = _settled(recipe, posts).fit(posts, [setting or {}])
     return [*shared, *own]
 
 
+def _try_settings(
+    recipe: Recipe, posts: DataFrame, settings: Sequence[Setting], is_unseen: Column
+) -> list[Trial]:
+    shared, own = recipe.fit(posts.where(~is_unseen), settings)
+    validation = apply_steps(shared, posts.where(is_unseen))
+    aucs = _areas(validation, [(stages, recipe.ranking_score()) for stages in own])
+    return [Trial(_assemble(recipe, [*shared, *stages]), auc) for stages, auc in zip(own, aucs)]
+
+
+def _settled(recipe: Recipe, posts: DataFrame) -> Recipe:
+    """Fill in a recipe's open settings: raise one at a time for as long as validation improves."""
+    ladders = recipe.open_settings()
+
+    def setting_at(rungs: Mapping[str, int]) -> Setting:
+        return {name: ladders[name][rung] for name, rung in rungs.items()}
+
+    best, best_merit = dict.fromkeys(ladders, 0), None
+    can_climb = bool(ladders) and not posts.where(~F.col(_FOR_CHOICE)).isEmpty()
+    while can_climb:
+        steps = [best | {name: at + 1} for name, at in best.items() if at + 1 < len(ladders[name])]
+        tried = [best, *steps] if best_merit is None else steps
+        if not tried:
+            break
+        trials = _try_settings(recipe, posts, [*map(setting_at, tried)], F.col(_FOR_CHOICE))
+        rungs, merit = max(zip(tried, map(_merit, trials)), key=lambda each: each[1])
+        if best_merit is not None and merit <= best_merit:
+            break
+        can_climb, best, best_merit = rungs != best, rungs, merit
+        logger.info("Validation AUC %s at %s", merit, setting_at(best))
+    return replace(recipe, **setting_at(best))
+
+
 def _assemble(recipe: Recipe, fitted: Sequence[Transformer]) -> PipelineModel:
     return PipelineModel([*recipe.features.text_steps, *fitted])
 
@@ -164,7 +202,7 @@ def _areas(
         names.append(f"score_{len(names)}")
         posts = apply_steps(stages, posts).select(*posts.columns, score.alias(names[-1]))
     each_score = F.posexplode(F.array(*names)).alias("scorer", "score")
-    with cached(posts.select(F.col(TARGET).alias("label"), each_score)) as scores:
-        areas = areas_under_curves(scores, ["scorer"], F.col("score"), {"binary": Task([1], [0])})
-        found = dict(areas.select("scorer", "auc").collect())
+    scores = posts.select(F.col(TARGET).alias("label"), each_score)
+    areas = areas_under_curves(scores, ["scorer"], F.col("score"), {"binary": Task([1], [0])})
+    found = dict(areas.select("scorer", "auc").collect())
     return [found.get(number) for number in range(len(names))]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import looked_up, one_row_each
 from moodwire.functions.vectors import Vocabulary, bag_of_terms, feature_vector, vector_size
-from moodwire.models.stages import Stage, param
+from moodwire.models.stages import FittedStage, Stage, param
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.vocabulary import DEFAULT_MIN_POSTS, class_association, rank_terms
 
@@ -25,7 +27,7 @@ class _Vectorizing(Stage, HasInputCols, HasOutputCol):
     weighting = param("weighting", "'tfidf' (idf times share of the post), 'count' or 'presence'")
 
 
-class TermVectorizerModel(_Vectorizing, Model):
+class TermVectorizerModel(FittedStage, _Vectorizing, Model):
     """Concatenates one separately weighted block per column of terms into a sparse vector."""
 
     terms = param("terms", "for each input column, its terms in index order")
@@ -35,10 +37,21 @@ class TermVectorizerModel(_Vectorizing, Model):
     def vocabularies(self) -> list[Vocabulary]:
         return list(map(Vocabulary, self.getOrDefault(self.terms), self.getOrDefault(self.idf)))
 
-    def truncated(self, size: int) -> TermVectorizerModel:
-        """The model that a fit with the smaller vocabulary `size` would have given."""
-        lists = self.terms, self.idf
-        return self.copy({key: [one[:size] for one in self.getOrDefault(key)] for key in lists})
+    def truncated(self, sizes: Sequence[int]) -> TermVectorizerModel:
+        """The model that a fit with these smaller vocabulary sizes would have given."""
+        lists = {key: zip(self.getOrDefault(key), sizes) for key in (self.terms, self.idf)}
+        return self.copy({key: [one[:size] for one, size in lists[key]] for key in lists})
+
+    def to_table(self) -> pa.Table:
+        blocks = zip(self.getInputCols(), self.getOrDefault(self.terms), self.getOrDefault(self.idf))
+        schema = pa.schema({"block": pa.string(), "terms": pa.string(), "idf": pa.float64()})
+        return pa.concat_tables(
+            pa.table([[block] * len(terms), terms, idf], schema=schema) for block, terms, idf in blocks
+        )
+
+    def restore(self, table: pa.Table) -> None:
+        blocks = [table.filter(pc.field("block") == block) for block in self.getInputCols()]
+        self.setParams(**{key: [rows[key].to_pylist() for rows in blocks] for key in ("terms", "idf")})
 
     def bags(self, posts: DataFrame, key: str, *fields: str) -> DataFrame:
         """One row per post and `block`: its `key` and the chosen fields of `bag_of_terms`."""
@@ -94,16 +107,11 @@ class TermVectorizer(_Vectorizing, Estimator):
         ranked = rank_terms(posts, sizes, self.getOrDefault(self.minPosts), target)
         if narrowed:
             ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
-        entries = ranked.select("block", "term_index", "term", "idf").toArrow()
-        entries = entries.sort_by("term_index")
-        fitted = [entries.filter(pc.field("block") == block).to_pydict() for block in blocks]
-        return TermVectorizerModel(
-            inputCols=blocks,
-            outputCol=self.getOutputCol(),
-            weighting=self.getOrDefault(self.weighting),
-            terms=[block["term"] for block in fitted],
-            idf=[block["idf"] for block in fitted],
-        )
+        entries = ranked.select("block", "term_index", F.col("term").alias("terms"), "idf")
+        weighting = self.getOrDefault(self.weighting)
+        model = TermVectorizerModel(inputCols=blocks, outputCol=self.getOutputCol(), weighting=weighting)
+        model.restore(entries.toArrow().sort_by("term_index"))
+        return model
 
 
 def _most_telling(ranked: DataFrame, sizes: dict[str, int]) -> DataFrame:

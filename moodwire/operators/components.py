@@ -18,12 +18,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.concurrency import one_blas_thread
 from moodwire.frames import small_frame
 from moodwire.functions.sparse import SparseRows
 
 # A block of directions goes to every executor. It may hold this many numbers.
 MAX_BLOCK_CELLS = 50_000_000
+# The basis of all directions so far stays with the application. Before it would outgrow this many
+# numbers, the iteration restarts from its best directions.
+MAX_BASIS_CELLS = 3 * MAX_BLOCK_CELLS
 MAX_PASSES = 15
 
 _FIRST_CHECKED_PASS = 3
@@ -63,29 +65,35 @@ def principal_components(
     moments = Summarizer.metrics("count", "mean", "variance").summary(F.col(column))
     n_rows, mean, variance = rows.select(moments).first()[0]
     mean, variance = mean.toArray(), variance.toArray()
-    count = min(count, len(mean))
+    width, count = len(mean), min(count, len(mean))
     noise = _NO_VARIANCE * (variance.sum() + mean @ mean)
     vectors = rows.select(F.unwrap_udt(column))
     random = np.random.default_rng(seed)
 
+    block = _new_directions(_first_block(variance, count, random), np.empty((width, 0)), random)
+    n_columns = min(width, MAX_PASSES * block.shape[1], MAX_BASIS_CELLS // width)
+    columns, n_used = np.empty((width, n_columns), order="F"), 0
     # `projected` is the lower triangle of the covariance matrix in the coordinates of `basis`.
-    basis, projected, leading = np.empty((len(mean), 0)), np.empty((0, 0)), None
-    product = _first_block(variance, count, random)
+    projected, leading = np.empty((0, 0)), None
     for passes in range(1, MAX_PASSES + 1):
-        block = _new_directions(product, basis, random)
         product = _scatter_times(vectors, mean, block) / max(n_rows - 1, 1)
-        basis = np.hstack([basis, block])
-        projected = np.pad(projected, (0, block.shape[1]))
-        projected[-block.shape[1] :] = product.T @ basis
-        is_exact = basis.shape[1] == len(mean)
-        if passes < _FIRST_CHECKED_PASS and not is_exact:
-            continue
-        with one_blas_thread():
-            values, rotation = np.linalg.eigh(projected)
-        before, leading = leading, np.where(values > noise, values, 0.0)[::-1][:count]
-        if is_exact or (before is not None and np.allclose(before, leading, tolerance, noise)):
-            axes = basis @ np.ascontiguousarray(rotation[:, ::-1][:, :count])
-            return Components(mean, axes, leading, float(variance.sum()))
+        n_new = block.shape[1]
+        columns[:, n_used : n_used + n_new] = block
+        n_used += n_new
+        basis = columns[:, :n_used]
+        projected = np.pad(projected, (0, n_new))
+        projected[-n_new:] = product.T @ basis
+        is_exact, is_full = n_used == width, min(n_used + n_new, width) > n_columns
+        if passes >= _FIRST_CHECKED_PASS or is_exact or is_full:
+            values, rotation = (part[..., ::-1] for part in np.linalg.eigh(projected))
+            before, leading = leading, np.where(values > noise, values, 0.0)[:count]
+            if is_exact or (before is not None and np.allclose(before, leading, tolerance, noise)):
+                axes = basis @ np.ascontiguousarray(rotation[:, :count])
+                return Components(mean, axes, leading, float(variance.sum()))
+        block = _new_directions(product, basis, random)
+        if is_full:
+            columns[:, :n_new] = basis @ np.ascontiguousarray(rotation[:, :n_new])
+            projected, n_used = np.diag(values[:n_new]), n_new
     raise RuntimeError(f"The principal components did not settle in {MAX_PASSES} passes")
 
 
@@ -124,9 +132,7 @@ def _new_directions(
 
 def _orthonormal(block: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     gram = block.T @ block + ridge * np.eye(block.shape[1])
-    with one_blas_thread():
-        rescaling = np.linalg.inv(np.linalg.cholesky(gram)).T
-    return block @ rescaling
+    return block @ np.linalg.inv(np.linalg.cholesky(gram)).T
 
 
 def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.frames import one_row_each
+from moodwire.frames import looked_up, one_row_each
 from moodwire.functions.stemming import stem_tokens
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
 from moodwire.workspace import materialized
@@ -38,9 +38,10 @@ def rank_terms(
     if not all(0 < size <= MAX_VOCABULARY_SIZE for size in sizes.values()):
         raise ValueError(f"Vocabulary sizes must be from 1 to {MAX_VOCABULARY_SIZE:,}: {sizes}")
     counts = _count_terms(posts, list(sizes), target)
-    counts = counts.where(_is_total() | (F.col("n_posts") >= min_posts))
-    if len(sizes) > 1:
-        counts = materialized(counts)
+    counts = materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
+    # Only terms that can make the cut go on to the one task that numbers them.
+    cut_off = looked_up(F.col("block"), _cut_offs(counts, sizes))
+    counts = counts.where(_is_total() | (F.col("n_occurrences") >= cut_off))
     blocks = (_most_frequent(counts.where(F.col("block") == name), sizes[name]) for name in sizes)
     idf = F.ln((F.col("n_corpus") + 1) / (F.col("n_posts") + 1))
     return reduce(DataFrame.union, blocks).withColumn("idf", idf)
@@ -68,6 +69,18 @@ def _is_total() -> Column:
     return F.col("term").isNull()
 
 
+def _cut_offs(counts: DataFrame, sizes: Mapping[str, int]) -> dict[str, int]:
+    """For each block, the occurrences of its last kept term, from a histogram of the counts.
+
+    A corpus of n occurrences has fewer than sqrt(2n) different counts.
+    """
+    histogram = counts.where(~_is_total()).groupBy("block", "n_occurrences").count()
+    falling = Window.partitionBy("block").orderBy(F.desc("n_occurrences"))
+    ranked = histogram.withColumn("n_ahead", F.sum("count").over(falling) - F.col("count"))
+    reached = ranked.where(F.col("n_ahead") < looked_up(F.col("block"), sizes))
+    return dict.fromkeys(sizes, 0) | dict(reached.groupBy("block").min("n_occurrences").collect())
+
+
 def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     """Number the top terms of one block. Its total rides along in first place, then is dropped."""
     order = _is_total().desc(), F.desc("n_occurrences"), F.asc("term")

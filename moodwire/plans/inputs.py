@@ -21,6 +21,6 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return load_model(spark, terms, stop_words)
 
 
-def training_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_posts(spark: SparkSession, data_dir: str, keep_neutral: bool = False) -> DataFrame:
     """The rows of `train_posts` that classifiers learn from."""
-    return training_rows(read_text_table(spark, data_dir, "train_posts"))
+    return training_rows(read_text_table(spark, data_dir, "train_posts"), keep_neutral)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.frames import looked_up
 from moodwire.jobs import training as jobs
 from moodwire.models.bayes import bayes_parameters
 from moodwire.models.catalog import GRIDS, recipe_named
@@ -15,7 +17,13 @@ from moodwire.models.features import apply_steps, ngram_features, term_steps
 from moodwire.models.recipes import Logistic, Recipe
 from moodwire.models.stages import find_stage
 from moodwire.models.store import load_model, save_model, term_table
-from moodwire.models.training import PENALTY_GRID, VOCABULARY_GRID, train, tune
+from moodwire.models.training import (
+    PENALTY_GRID,
+    VOCABULARY_AND_PENALTY_GRID,
+    VOCABULARY_GRID,
+    train,
+    tune,
+)
 from moodwire.models.vectorizer import TermVectorizerModel
 from moodwire.plans.inputs import stop_list, training_posts
 from moodwire.sources.tables import read_text_table, table_path
@@ -57,7 +65,7 @@ def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unigram classifier, fitted to convergence, as a table of terms and weights."""
-    recipe = replace(_recipe(spark, data_dir, "unigram"), max_iterations=1_000, tolerance=1e-6)
+    recipe = replace(_recipe(spark, data_dir, "unigram"), max_iterations=1_000)
     return term_table(spark, train(recipe, training_posts(spark, data_dir)))
 
 
@@ -88,6 +96,15 @@ def train_combined_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tune_and_score(spark, data_dir, _recipe(spark, data_dir, "combined"))
 
 
+def train_unigram_bigram_model(
+    spark: SparkSession, data_dir: str, keep_neutral: bool = False, save_to: str | None = None
+) -> DataFrame:
+    """Train on unigrams and bigrams, save the model, and score the test posts with it reloaded."""
+    rows, folder = training_posts(spark, data_dir, keep_neutral), save_to or _model_folder(spark)
+    save_model(train(_recipe(spark, data_dir, "unigram_bigram"), rows), folder)
+    return _score_test_posts(spark, data_dir, load_model(spark, folder))
+
+
 def train_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test posts' probabilities from a multilayer perceptron on unigrams and bigrams."""
     return _score_test_posts(spark, data_dir, _train(spark, data_dir, "perceptron"))
@@ -112,6 +129,36 @@ def tune_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.to_frame(spark).select("vocab_size", n_terms, "validation_auc", "is_best")
 
 
+def tune_ngram_vocabulary(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
+    """Search vocabulary size together with the penalty for each of three n-gram classifiers.
+
+    Each winner is refitted on all rows, and kept under its name if `save_to` names a folder.
+    """
+
+    def results(name: str) -> DataFrame:
+        recipe, rows = _recipe(spark, data_dir, name), training_posts(spark, data_dir)
+        search = tune(recipe, rows, VOCABULARY_AND_PENALTY_GRID)
+        if save_to:
+            save_model(search.model, f"{save_to}/{name}")
+        vectorizers = (find_stage(trial.model, TermVectorizerModel) for trial in search.trials)
+        reached = {
+            setting["vocab_size"]: sum(map(len, vectorizer.vocabularies))
+            for setting, vectorizer in zip(search.settings, vectorizers)
+        }
+        return search.to_frame(spark).select(
+            F.lit(name).alias("model_name"),
+            "vocab_size",
+            "reg_param",
+            looked_up(F.col("vocab_size"), reached).alias("n_terms"),
+            "validation_auc",
+            "is_best",
+        )
+
+    return reduce(DataFrame.union, map(results, ["bigram", "trigram", "unigram_bigram"]))
+
+
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors and term likelihoods of multinomial naive Bayes."""
     steps = term_steps(stop_list(spark, data_dir))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,8 +15,6 @@ from moodwire.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_TASKS_PER_CORE = 3
-
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -62,18 +59,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-@contextmanager
-def cached_for_passes(frame: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
-    """Cache the rows of an iterative fit, in tasks of about `rows_per_task` rows or more.
-
-    Each task of each iteration returns a whole gradient, so partitions are read together, in at
-    most a few tasks per core. The cache is filled first, at the full parallelism of the input.
-    """
-    with cached(frame):
-        n_rows = frame.count()
-        if not n_rows:
-            raise ValueError("There are no rows to fit a model to")
-        most_tasks = _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
-        yield frame.coalesce(min(math.ceil(n_rows / rows_per_task), most_tasks))
