@@ -35,7 +35,8 @@ def arrival_batches(parsed: DataFrame) -> DataFrame:
 def latency_series(batches: DataFrame) -> DataFrame:
     """Each log row's latency, and the posts that its session had processed by then."""
     time = F.unix_micros("written_at")
-    totals = running_totals(batches, ["session_id"], time, {"posts": F.sum("n_posts")})
+    measures = {"posts": F.sum("n_posts"), "count": F.count("*")}
+    totals = running_totals(batches, ["session_id"], time, measures)
     rows = join_back(batches.withColumn(POSITION, time), totals, ["session_id", POSITION])
     return rows.select("session_id", "batch_id", "written_at", "posts_so_far", latency())
 

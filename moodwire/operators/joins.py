@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
 _SALTS = 64
-_HEAVY_SHARE = 0.01
+_HEAVY_ROWS = 50_000
+_MAX_HEAVY_KEYS = 1_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -40,10 +41,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def join_back(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join `rows` to one summary per key, of which there may be as many as rows.
 
-    Only heavy keys are salted. One pass over the keys finds them, at most a hundred.
+    A summary's `count` says how many rows its key has. Only the heaviest keys are salted.
     """
     key = F.xxhash64(*keys)
-    (heavy,) = rows.select(key.alias("key")).freqItems(["key"], _HEAVY_SHARE).first()
+    heaviest = summaries.where(F.col("count") >= _HEAVY_ROWS).orderBy(F.desc("count"))
+    heavy = [value for (value,) in heaviest.select(key).take(_MAX_HEAVY_KEYS)]
+    if not heavy:
+        return rows.join(summaries, list(keys))
     return _join_salted(rows, summaries, keys, key.isin(heavy))
 
 

@@ -8,12 +8,14 @@ are added. The cuts decide only how evenly the work is shared, never a result.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.workspace import materialized
+
 POSITION, SLICE = "position", "slice"
 
 _SLICES_PER_PARTITION = 4
@@ -28,9 +30,9 @@ def running_totals(
 
     Each measure is an additive aggregate and gives three columns: `<name>` at this position,
     `<name>_so_far` up to and including it, and `<name>_in_all` for the whole group. Ties are merged
-    before the shuffle, so they may be of any size. `rows` is read twice.
+    before the shuffle, so they may be of any size. `rows` is read once.
     """
-    steps = totals_within_slices(rows, keys, position, measures)
+    steps = _sliced_steps(rows, keys, position, measures)
     slices = steps.groupBy(*keys, SLICE).agg(*(F.sum(name).alias(name) for name in measures))
     offsets = slices.select(
         *keys,
@@ -38,7 +40,7 @@ def running_totals(
         *(in_earlier_slices(name, keys).alias(f"{name}_earlier") for name in measures),
         *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_in_all") for name in measures),
     )
-    return steps.join(offsets, [*keys, SLICE]).select(
+    return _with_totals(steps, keys, measures).join(offsets, [*keys, SLICE]).select(
         *keys,
         POSITION,
         *measures,
@@ -51,10 +53,7 @@ def totals_within_slices(
     rows: DataFrame, keys: Sequence[str], position: Column, measures: Mapping[str, Column]
 ) -> DataFrame:
     """The first half of `running_totals`: `<name>_within` runs over the row's `slice` only."""
-    placed = rows.withColumn(POSITION, position)
-    steps = placed.groupBy(*keys, POSITION).agg(*(m.alias(name) for name, m in measures.items()))
-    within = {f"{name}_within": _sum_up_to(name, [*keys, SLICE], POSITION) for name in measures}
-    return _slicer(placed).transform(steps).withColumns(within)
+    return _with_totals(_sliced_steps(rows, keys, position, measures), keys, measures)
 
 
 def in_earlier_slices(total: str, keys: Sequence[str]) -> Column:
@@ -62,14 +61,28 @@ def in_earlier_slices(total: str, keys: Sequence[str]) -> Column:
     return _sum_up_to(total, keys, SLICE) - F.col(total)
 
 
+def _sliced_steps(
+    rows: DataFrame, keys: Sequence[str], position: Column, measures: Mapping[str, Column]
+) -> DataFrame:
+    """The measures at each position, stored: cuts, offsets and totals all come from this table."""
+    positions = rows.groupBy(*keys, position.alias(POSITION))
+    steps = materialized(positions.agg(*(m.alias(name) for name, m in measures.items())))
+    return _slicer(steps).transform(steps)
+
+
+def _with_totals(steps: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    within = {f"{name}_within": _sum_up_to(name, [*keys, SLICE], POSITION) for name in names}
+    return steps.withColumns(within)
+
+
 def _sum_up_to(value: str, keys: Sequence[str], order: str) -> Column:
     frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(value).over(frame)
 
 
-def _slicer(placed: DataFrame) -> Bucketizer:
-    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slicer(steps: DataFrame) -> Bucketizer:
+    partitions = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    cuts = placed.approxQuantile(POSITION, [i / slices for i in range(1, slices)], 0.5 / slices)
+    cuts = steps.approxQuantile(POSITION, [i / slices for i in range(1, slices)], 0.5 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=POSITION, outputCol=SLICE)

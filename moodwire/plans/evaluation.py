@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.functions.labels import DEFAULT_THRESHOLDS, Thresholds
 from moodwire.jobs import scoring as jobs
-from moodwire.operators import confusion, roc
+from moodwire.operators import confusion, gains, roc
 from moodwire.plans.inputs import saved_model
 from moodwire.sources.corpus import TEST_FILE
 from moodwire.sources.tables import read_table, read_text_table, table_path
@@ -65,6 +65,13 @@ def model_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.rank_models(_scores(spark, data_dir))
 
 
+def model_gain_over_baseline(
+    spark: SparkSession, data_dir: str, baseline: str = "unigram"
+) -> DataFrame:
+    """How much area each model gains over the baseline on the same posts, and how surely."""
+    return gains.gains_over_baseline(_scores(spark, data_dir), baseline)
+
+
 def auc_against_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model tells neutral posts from either side, pairwise and against the rest."""
     return roc.model_areas(_scores(spark, data_dir), roc.AGAINST_NEUTRAL | roc.ONE_AGAINST_REST)
