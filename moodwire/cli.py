@@ -26,6 +26,7 @@ JOBS: Sequence[Callable] = (
     scoring.evaluate_model,
     scoring.rescore_sessions,
     streams.score_stream,
+    streams.run_live_dashboard,
     streams.keep_reports_live,
     streams.publish_closed_minutes,
     streams.deduplicate_feed,

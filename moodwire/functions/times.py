@@ -53,3 +53,9 @@ def minute_start(time: str) -> Column:
 def hour_start(time: str) -> Column:
     """The start of the UTC hour of a timestamp column."""
     return _truncate(time, 3600).alias("hour_start")
+
+
+def utc_text(time: str, layout: str) -> Column:
+    """A timestamp column written out as a UTC time."""
+    since_epoch = F.unix_seconds(time).cast("INTERVAL SECOND")
+    return F.date_format(F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch, layout)

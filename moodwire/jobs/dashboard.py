@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.concurrency import map_concurrently
 from moodwire.models.store import load_model
 from moodwire.models.subjects import with_subjects
 from moodwire.operators.health import latency_series
@@ -14,25 +15,32 @@ from moodwire.operators.sampling import classification_sample
 from moodwire.operators.selections import ALL, Selection, select_posts
 from moodwire.operators.timeline import sentiment_totals, session_timeline
 from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
-from moodwire.sources.tables import write_tables
+from moodwire.sources.tables import write_table
 
 
-def refresh_dashboard(spark: SparkSession, sessions: str, reports: str) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, sessions: str, reports: str, shuffles: Sequence[int] = (1, 2)
+) -> DataFrame:
     """Rebuild the dashboard's tables in `reports` from the session folders, replacing the last.
 
     They are `timeline`, which is returned, `sentiment_totals`, `geo_tags`, `latency` and `samples`.
-    Each scans only the columns that it needs, and all are written side by side.
+    Each scans only the columns that it needs. There is one sample for each of the `shuffles`.
     """
     store = SessionStore(spark, sessions)
-    posts, batches = store.read(POSTS, keyed=True), store.read(BATCHES)
+    posts, batches = store.read(POSTS), store.read(BATCHES)
     tables = {
-        "timeline": session_timeline(posts, batches),
-        "sentiment_totals": sentiment_totals(posts),
-        "geo_tags": geo_tag_sentiment(posts),
-        "latency": latency_series(batches),
-        "samples": classification_sample(posts),
+        "timeline": lambda: session_timeline(posts, batches),
+        "sentiment_totals": lambda: sentiment_totals(posts),
+        "geo_tags": lambda: geo_tag_sentiment(posts),
+        "latency": lambda: latency_series(batches),
+        "samples": lambda: classification_sample(posts, shuffles=shuffles),
     }
-    return write_tables(spark, tables, reports, replace=True)["timeline"]
+
+    def rebuild(name: str) -> DataFrame:
+        return write_table(tables[name](), reports, name, replace=True)
+
+    timeline, *_ = map_concurrently(spark, rebuild, tables)
+    return timeline
 
 
 def open_session(

@@ -10,21 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.models.store import load_model
+from moodwire.sources import files
 from moodwire.sources.feed import DEFAULT_LANGUAGE
+from moodwire.sources.intake import accepted
 from moodwire.sources.lines import stream_lines
 from moodwire.sources.lists import read_cities, read_views
 from moodwire.sources.sessions import SessionStore
-from moodwire.streaming import reports
+from moodwire.streaming import reports as live
 from moodwire.streaming.closed_minutes import (
     DEFAULT_GRACE_SECONDS,
     close_minutes,
     read_closed_minutes,
 )
+from moodwire.streaming.dashboard import PANELS, LiveDashboard, hand_sample, panels
+from moodwire.streaming.live_table import LiveTable, keep_live
 from moodwire.streaming.repeats import pass_on_once, read_unique_posts
 from moodwire.streaming.running import wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 
-# A session caches each micro-batch, so a large backlog is taken in steps of about this size.
+# Each scored micro-batch is cached, so a large backlog is taken in steps of about this size.
 _SCORED_BYTES_PER_BATCH = 256 * 1024**3
 
 
@@ -58,6 +62,52 @@ def score_stream(
     return session.read()
 
 
+def run_live_dashboard(
+    spark: SparkSession,
+    feed: str,
+    model: str,
+    sessions: str,
+    reports: str,
+    stop_words: str | None = None,
+    cities: str | None = None,
+    views: str | None = None,
+    subjects: str | None = None,
+    attenuation: int = 0,
+    shuffle: int = 1,
+    interval: str = "1 minute",
+    once: bool = False,
+) -> DataFrame:
+    """Score a raw feed into a session, and refresh the dashboard from it at every `interval`.
+
+    Each refresh reads only what the session has gained. Under `reports` go `live_panels`, which is
+    returned, `live_map`, `live_latency`, `live_sample_<shuffle>` and, with a model of `subjects`,
+    `live_subjects`. With `once`, the job ends when the waiting lines are done. Run again with the
+    same `reports`, it resumes the same session.
+    """
+    store, marker = SessionStore(spark, sessions), f"{reports}/session_id"
+    if not files.exists(spark, marker):
+        files.publish_text(spark, marker, store.new_session_id())
+    subject_model = load_model(spark, subjects) if subjects else None
+    scored = score_lines(
+        stream_lines(spark, feed, max_bytes=_SCORED_BYTES_PER_BATCH),
+        load_model(spark, model, stop_words),
+        raw_feed=True,
+        attenuation=attenuation,
+        subjects=subject_model,
+    )
+    session = ScoringSession(scored, store, files.read_text(spark, marker))
+    monitored = read_cities(spark, cities) if cities else None
+    saved = read_views(spark, views) if views else None
+    wanted = [panels(monitored, saved), live.map_markers(), hand_sample(shuffle)]
+    if subject_model:
+        wanted.append(live.subjects(subject_model))
+    dashboard = LiveDashboard(store, session.session_id, wanted, reports)
+    wait_for(session.start(None if once else interval, after_batch=dashboard.refresh))
+    # A table that is new since the last run has yet to catch up if no line has arrived meanwhile.
+    dashboard.refresh(dashboard.last_batch_id)
+    return dashboard.read(PANELS)
+
+
 def keep_reports_live(
     spark: SparkSession,
     source: str,
@@ -66,21 +116,32 @@ def keep_reports_live(
     stop_words: str | None = None,
     cities: str | None = None,
     views: str | None = None,
+    subjects: str | None = None,
+    raw_feed: bool = False,
     per_batch: int | None = None,
     interval: str | None = None,
 ) -> None:
-    """Merge every micro-batch of wire lines into the dashboard's tables under `output`.
+    """Score each micro-batch once and merge it into the charts' tables under `output`.
 
-    They are `live_activity` and `live_geo_tags`, and, given a list of `cities` or a table of saved
-    `views`, `live_cities` and `live_views`. Each has a stream of its own and can be added later.
+    They are `live_activity`, `live_geo_tags` and `live_map`. A list of `cities`, a table of saved
+    `views` and a model of `subjects` add `live_cities`, `live_views` and `live_subjects`. For a
+    `raw_feed`, the views' keywords also give a `live_reply_queue`.
     """
-    lines, loaded = stream_lines(spark, source, per_batch), load_model(spark, model, stop_words)
-    tables = [reports.live_activity(lines, output), reports.live_geo_tags(lines, loaded, output)]
+    wanted = [live.activity(), live.geo_tags(), live.map_markers()]
+    subject_model = load_model(spark, subjects) if subjects else None
     if cities:
-        tables.append(reports.live_cities(lines, loaded, read_cities(spark, cities), output))
+        wanted.append(live.cities(read_cities(spark, cities)))
     if views:
-        tables.append(reports.live_views(lines, loaded, read_views(spark, views), output))
-    wait_for(*(table.start(interval) for table in tables))
+        wanted.append(live.views(read_views(spark, views)))
+    if views and raw_feed:
+        wanted.append(live.reply_queue(read_views(spark, views)))
+    if subject_model:
+        wanted.append(live.subjects(subject_model))
+    lines = stream_lines(spark, source, per_batch, _SCORED_BYTES_PER_BATCH)
+    loaded = load_model(spark, model, stop_words)
+    posts = accepted(score_lines(lines, loaded, raw_feed, subjects=subject_model))
+    tables = [LiveTable(report, posts, output) for report in wanted]
+    wait_for(keep_live(posts, tables, f"{output}/progress", interval))
 
 
 def publish_closed_minutes(
@@ -96,10 +157,11 @@ def publish_closed_minutes(
     """Append each minute's sentiment to `output` once its wire lines have had time to arrive.
 
     The minutes, which are returned, go to the table `closed_minutes`. Late, early and timeless
-    messages go to `untimely`.
+    messages go to `untimely`, as do those that are read only after their minute has closed.
     """
-    lines, loaded = stream_lines(spark, source, per_batch), load_model(spark, model, stop_words)
-    wait_for(*close_minutes(lines, loaded, output, grace_seconds, interval))
+    lines = stream_lines(spark, source, per_batch, _SCORED_BYTES_PER_BATCH)
+    loaded = load_model(spark, model, stop_words)
+    wait_for(close_minutes(lines, loaded, output, grace_seconds, interval))
     return read_closed_minutes(spark, output)
 
 

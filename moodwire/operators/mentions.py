@@ -10,6 +10,8 @@ from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
 from moodwire.functions.times import hour_start
 from moodwire.functions.tokens import tokenize
 from moodwire.operators.joins import join_lookup
+from moodwire.operators.running import POSITION, running_totals
+from moodwire.workspace import materialized
 
 
 def keyword_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -34,28 +36,35 @@ def keyword_sentiment(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     return mentions.groupBy("keyword", hour_start("event_time")).agg(*sentiment_counts())
 
 
-def negative_surges(hours: DataFrame, min_z_score: float) -> DataFrame:
+def negative_surges(hours: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The rows of `keyword_sentiment` that are far more negative than the keyword's past.
 
-    `z_score` tests the hour's negative share against that of all earlier hours, so a few posts
-    or a short past raise no alarm.
+    Each hour's negative share is tested against that of all earlier hours. `z_score` is the root of
+    the likelihood-ratio statistic, and `p_value` the tail bound exp(-z^2 / 2), which stays cautious
+    for a handful of posts. The procedure of Benjamini and Hochberg then keeps the expected share of
+    false alerts, over all keywords and hours, below `false_discovery_rate`.
     """
     past = Window.partitionBy("keyword").orderBy("hour_start")
     past = past.rowsBetween(Window.unboundedPreceding, -1)
     posts, negative = F.col("n_posts"), F.col("n_negative")
     past_posts, past_negative = F.sum(posts).over(past), F.sum(negative).over(past)
     share, usual_share = negative / posts, past_negative / past_posts
-    pooled = (negative + past_negative) / (posts + past_posts)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / posts + 1 / past_posts))
+    apart = _log_likelihood(negative, posts) + _log_likelihood(past_negative, past_posts)
+    surprise = F.abs(apart - _log_likelihood(negative + past_negative, posts + past_posts))
     tested = hours.select(
         "keyword",
         "hour_start",
         posts,
         share.alias("negative_share"),
         usual_share.alias("usual_share"),
-        F.try_divide(share - usual_share, error).alias("z_score"),
+        F.sqrt(2 * surprise).alias("z_score"),
+        F.when(share > usual_share, F.exp(-surprise)).otherwise(1.0).alias("p_value"),
     )
-    return tested.where(F.col("z_score") >= min_z_score)
+    tested = materialized(tested.dropna(subset="usual_share"))
+    ranks = running_totals(tested, [], F.col("p_value"), {"n": F.count("*")})
+    allowed = false_discovery_rate * F.col("n_so_far") / F.col("n_in_all")
+    (highest,) = ranks.where(F.col(POSITION) <= allowed).agg(F.max(POSITION)).first()
+    return tested.where(F.col("p_value") <= F.lit(highest))
 
 
 def hashtag_sentiment(posts: DataFrame) -> DataFrame:
@@ -82,5 +91,10 @@ def subject_sentiment(posts: DataFrame, subject_terms: DataFrame) -> DataFrame:
     return counts.join(descriptions, "subject", "left").select("subject", top_terms, *COUNT_COLUMNS)
 
 
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    """Of so many hits in so many trials, at the share that fits them best."""
+    return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0.0) for n in (hits, trials - hits))
+
+
 def _spaced(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moodwire.functions.geo import is_located
@@ -21,11 +21,15 @@ def geo_tag_sentiment(posts: DataFrame) -> DataFrame:
     )
 
 
+def grid_cell(degrees: float = 1.0) -> list[Column]:
+    """`cell_lon` and `cell_lat`: a post's square, counted from the prime meridian and equator."""
+    return [F.floor(F.col(a) / degrees).cast("int").alias(f"cell_{a}") for a in ("lon", "lat")]
+
+
 def geo_grid(posts: DataFrame, degrees: float = 1.0) -> DataFrame:
-    """The located posts in square cells, numbered from the equator and the prime meridian."""
-    cell = [F.floor(F.col(a) / degrees).cast("int").alias(f"cell_{a}") for a in ("lon", "lat")]
+    """The counts and the number of geo-tags of each `grid_cell` with a located post."""
     located = posts.where(is_located(F.col("lon"), F.col("lat")))
-    places = located.groupBy(*cell, "place_name").agg(*sentiment_counts())
+    places = located.groupBy(*grid_cell(degrees), "place_name").agg(*sentiment_counts())
     return places.groupBy("cell_lon", "cell_lat").agg(
         *summed_counts(), F.count("place_name").alias("n_places")
     )

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from moodwire.frames import small_frame
 from moodwire.functions.hashing import BUCKET_BITS, BUCKETS, fast_bucket, portable_bucket
 from moodwire.functions.labels import SENTIMENT_NAMES, sentiment_symbol
+from moodwire.operators.joins import broadcast_if_small
+from moodwire.workspace import materialized
 
 MAX_ATTENUATION = 15
-# Up to this size, Spark picks each task's best rows before the shuffle.
 MAX_HAND_SAMPLE = 1_000
 
+# A first draw lets twice the sample through to the sort, and this many posts more.
+_SPARE_TICKETS = 60
+
 
 def draw_splits(posts: DataFrame, n_train: int = 60_000, n_test: int = 5_000) -> DataFrame:
     """Disjoint samples of about these sizes, marked in `split`. A smaller corpus is divided whole.
@@ -81,15 +85,44 @@ def classification_sample(
 ) -> DataFrame:
     """For each session and shuffle number, `size` random classified posts for a person to check.
 
-    Posts are drawn by `row_key`, without replacement; each shuffle number draws anew.
+    Posts are drawn uniformly and without replacement, by a hash of their label, text and number
+    among equal posts. So the draw does not depend on how they are stored. Each shuffle number draws
+    anew. Only hashes are shuffled, and only the few with the lowest tickets are sorted.
     """
     if not 0 < size <= MAX_HAND_SAMPLE:
         raise ValueError(f"The sample size must be from 1 to {MAX_HAND_SAMPLE}, got {size}")
-    shown = posts.withColumn("symbol", sentiment_symbol(F.col("label")))
-    shown = shown.where(F.col("text").isNotNull() & F.col("symbol").isNotNull())
-    tickets = shown.withColumn("shuffle", F.explode(F.lit(list(shuffles))))
-    order = Window.partitionBy("session_id", "shuffle").orderBy(F.xxhash64("shuffle", "row_key"))
-    drawn = tickets.withColumn("sample_no", F.row_number().over(order))
-    return drawn.where(F.col("sample_no") <= size).select(
-        "session_id", "shuffle", "sample_no", "symbol", "text"
-    )
+    shuffles, post = sorted(set(shuffles)), ["session_id", "content"]
+    shown = posts.select("session_id", sentiment_symbol(F.col("label")).alias("symbol"), "text")
+    shown = shown.dropna().withColumn("content", F.xxhash64("session_id", "symbol", "text"))
+    contents = materialized(shown.groupBy(*post).agg(F.count("*").alias("n_copies")))
+    sessions = materialized(contents.groupBy("session_id").agg(F.sum("n_copies").alias("n_posts")))
+    (n_wanted,) = sessions.agg(F.sum(F.least("n_posts", F.lit(size))) * len(shuffles)).first()
+    entries = contents.join(broadcast_if_small(sessions), "session_id")
+    entries = entries.withColumn("shuffle", F.explode(F.lit(shuffles)))
+
+    n_tickets = 2 * size + _SPARE_TICKETS
+    while (drawn := materialized(_draw(entries, size, n_tickets))).count() < (n_wanted or 0):
+        n_tickets *= 16
+    texts = shown.join(broadcast_if_small(drawn), post, "left_semi").dropDuplicates(post)
+    return drawn.join(texts, post).select("session_id", "shuffle", "sample_no", "symbol", "text")
+
+
+def _draw(entries: DataFrame, size: int, n_tickets: int) -> DataFrame:
+    """Number the lowest tickets of each sample, among the about `n_tickets` below a threshold.
+
+    Tickets are exponential, so the lowest few among any number of copies come from their spacings.
+    """
+
+    def spacing(copy: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64("shuffle", "content", copy), 11)
+        return -F.log((bits + 0.5) / 2**53) / (F.col("n_copies") - copy)
+
+    first = F.lit(0).cast("long")
+    copies = F.explode(F.sequence(first, F.least("n_copies", F.lit(size)) - 1))
+    ticket = F.aggregate(F.sequence(first, "copy"), F.lit(0.0), lambda t, copy: t + spacing(copy))
+    # The logarithm is null where the session has no more posts than that, and then all pass.
+    threshold = F.coalesce(-F.log(1 - n_tickets / F.col("n_posts")), F.lit(float("inf")))
+    tickets = entries.where(spacing(first) <= threshold).withColumn("copy", copies)
+    order = Window.partitionBy("session_id", "shuffle").orderBy(ticket, "content")
+    numbered = tickets.where(ticket <= threshold).withColumn("sample_no", F.row_number().over(order))
+    return numbered.where(F.col("sample_no") <= size)

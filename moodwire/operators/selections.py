@@ -6,18 +6,24 @@ City and keyword are compared without padding and case; geo-tags exactly.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import with_computed
 from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts, summed_counts
 from moodwire.functions.strings import city_of, fold
-from moodwire.functions.times import hour_start
-from moodwire.operators.joins import join_lookup
+from moodwire.functions.times import hour_start, minute_start
+from moodwire.operators.joins import broadcast_if_small
 
 ALL = "All"
+# The distinct keywords of the saved views go to every task. They may hold this many bytes.
+MAX_KEYWORD_BYTES = 4 * 1024**2
+
+_UNSET = ""
 
 
 @dataclass(frozen=True)
@@ -46,38 +52,64 @@ def select_posts(posts: DataFrame, selection: Selection) -> DataFrame:
     )
 
 
-def posts_in_views(posts: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per post and saved view that it passes, with the `view_id`. `posts` may be a stream.
+class SavedViews:
+    """Counts posts for any number of saved views without pairing a post with a view.
 
-    Views are looked up by scope: a geo-tag of theirs, else their city, else the whole world. A
-    post lies in three scopes, so it is never tested against views of other places.
+    A post is tested once for each distinct keyword and counted under its place. Those counts are
+    rolled up to cities and to all places, and a view then picks its own by an equality join.
     """
-    city, geo_tags, keyword = _controls(F.col("city"), F.col("geo_tags"), F.col("keyword"))
-    scopes = F.coalesce(
-        F.transform(geo_tags, _tag_scope), F.array(F.coalesce(_city_scope(city), _world_scope()))
-    )
-    scoped_views = views.select(
-        "view_id",
-        city.alias("view_city"),
-        keyword.alias("view_keyword"),
-        F.explode(scopes).alias("scope"),
-    )
-    place, post_city = F.col("place_name"), F.col("post_city")
-    folded = posts.withColumns({"post_city": city_of(place), "lower_text": F.lower("text")})
-    own_scopes = F.array(_tag_scope(place), _city_scope(post_city), _world_scope())
-    pairs = join_lookup(folded.withColumn("scope", F.explode(own_scopes)), scoped_views, "scope")
-    city, keyword = F.col("view_city"), F.col("view_keyword")
-    passing = pairs.where(
-        (city.isNull() | (post_city == city))
-        & (keyword.isNull() | F.col("lower_text").contains(keyword))
-    )
-    return passing.select(*posts.columns, "view_id")
+
+    def __init__(self, views: DataFrame):
+        city, geo_tags, keyword = _controls(F.col("city"), F.col("geo_tags"), F.col("keyword"))
+        keywords = views.select(keyword.alias("keyword")).dropna().distinct()
+        if (keywords.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0) > MAX_KEYWORD_BYTES:
+            raise ValueError(f"The views' keywords may hold at most {MAX_KEYWORD_BYTES:,} bytes")
+        self._keywords = sorted(word for (word,) in keywords.collect())
+        tags_in_city = F.filter(geo_tags, lambda tag: city.isNull() | (city_of(tag) == city))
+        scopes = F.coalesce(
+            F.transform(tags_in_city, _tag_scope),
+            F.array(F.coalesce(_city_scope(city), F.lit(_UNSET))),
+        )
+        wanted = F.explode(scopes).alias("scope"), F.coalesce(keyword, F.lit(_UNSET)).alias("keyword")
+        self._wanted = broadcast_if_small(views.select("view_id", *wanted))
+
+    def counts(self, posts: DataFrame, *keys: str | Column) -> DataFrame:
+        """The sentiment counts of each `view_id` and group of `keys` that has a passing post."""
+        groups, place = posts.select(*keys).columns, F.col("place_name")
+        keywords = F.from_json(F.lit(json.dumps(self._keywords)), "ARRAY<STRING>")
+        mentioned = F.filter(keywords, lambda keyword: F.col("lower_text").contains(keyword))
+        scopes = F.array(_tag_scope(place), _city_scope(city_of(place)), F.lit(_UNSET))
+        lower_text = F.lower("text") if self._keywords else F.lit(_UNSET)
+        return (
+            with_computed(posts, "lower_text", lower_text)
+            .withColumn("keyword", F.explode(F.array_append(mentioned, _UNSET)))
+            .groupBy("place_name", "keyword", *keys)
+            .agg(*sentiment_counts())
+            .withColumn("scope", F.explode(F.array_compact(scopes)))
+            .groupBy("scope", "keyword", *groups)
+            .agg(*summed_counts())
+            .join(self._wanted, ["scope", "keyword"])
+            .groupBy("view_id", *groups)
+            .agg(*summed_counts())
+        )
+
+    def counts_per_minute(self, posts: DataFrame, *keys: str) -> DataFrame:
+        """`counts` by minute of `event_time`; timeless posts are left out."""
+        return self.counts(posts.dropna(subset="event_time"), *keys, minute_start("event_time"))
 
 
 def view_sentiment(posts: DataFrame, views: DataFrame) -> DataFrame:
     """The counts of the posts that pass each view, also of a view that none passes."""
-    counts = posts_in_views(posts, views).groupBy("view_id").agg(*sentiment_counts())
-    return views.select("view_id").join(counts, "view_id", "left").fillna(0, COUNT_COLUMNS)
+    return _for_every_view(SavedViews(views).counts(posts), views)
+
+
+def subject_view_sentiment(posts: DataFrame, views: DataFrame) -> DataFrame:
+    """`view_sentiment` for views that also list `subjects`, by their exact numbers as text."""
+    chosen = F.col("subjects")
+    is_chosen = ~_is_narrowed(chosen) | F.array_contains(chosen, F.col("subject").cast("string"))
+    by_subject = SavedViews(views).counts(posts, "subject")
+    passing = by_subject.join(views.select("view_id", chosen), "view_id").where(is_chosen)
+    return _for_every_view(passing.groupBy("view_id").agg(*summed_counts()), views)
 
 
 def subject_charts(
@@ -87,13 +119,22 @@ def subject_charts(
 
     Posts without a time are counted under a null hour, so that the hours add up to the totals.
     """
-    hours = posts_in_views(posts, views).groupBy("view_id", "subject", hour_start("event_time"))
+    hours = SavedViews(views).counts(posts, "subject", hour_start("event_time"))
     named = {",".join(map(str, choice or [ALL])): _has_subject(choice) for choice in choices}
     passed = F.explode(F.array(*(F.when(passes, name) for name, passes in named.items())))
-    chosen = hours.agg(*sentiment_counts()).withColumn("subjects", passed).dropna(subset="subjects")
+    chosen = hours.withColumn("subjects", passed).dropna(subset="subjects")
     return chosen.groupBy("view_id", "subjects", "hour_start").agg(*summed_counts())
 
 
+def _for_every_view(counts: DataFrame, views: DataFrame) -> DataFrame:
+    return views.select("view_id").join(counts, "view_id", "left").fillna(0, COUNT_COLUMNS)
+
+
+def _is_narrowed(choices: Column) -> Column:
+    is_open = (F.size(choices) <= 0) | F.array_contains(choices, ALL).eqNullSafe(True)
+    return choices.isNotNull() & ~is_open
+
+
 def _has_subject(subjects: Sequence[int | str] | None) -> Column:
     if not subjects or ALL in subjects:
         return F.lit(True)
@@ -102,10 +143,9 @@ def _has_subject(subjects: Sequence[int | str] | None) -> Column:
 
 def _controls(city: Column, geo_tags: Column, keyword: Column) -> tuple[Column, Column, Column]:
     """The controls in the form in which they are compared; null where one is not in use."""
-    is_narrowed = (F.size(geo_tags) > 0) & ~F.array_contains(geo_tags, ALL).eqNullSafe(True)
     return (
         F.when(fold(city) != "", fold(city)),
-        F.when(is_narrowed, F.array_distinct(geo_tags)),
+        F.when(_is_narrowed(geo_tags), F.array_distinct(geo_tags)),
         F.when(fold(keyword) != "", fold(keyword)),
     )
 

@@ -68,9 +68,8 @@ def view_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_river(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's sentiment over time in each stored session, as percentages per minute."""
-    views = read_table(spark, data_dir, "dashboard_views")
-    posts = selections.posts_in_views(_posts(spark, data_dir), views)
-    return timeline.as_percentages(timeline.sentiment_per_minute(posts, "view_id", "session_id"))
+    views = selections.SavedViews(read_table(spark, data_dir, "dashboard_views"))
+    return timeline.as_percentages(views.counts_per_minute(_posts(spark, data_dir), "session_id"))
 
 
 def filtered_posts(
@@ -92,9 +91,11 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.keyword_sentiment(posts, read_table(spark, data_dir, "dashboard_views"))
 
 
-def keyword_alerts(spark: SparkSession, data_dir: str, min_z_score: float = 1.96) -> DataFrame:
+def keyword_alerts(
+    spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05
+) -> DataFrame:
     """The hours in which talk about a tracked keyword turned more negative than chance explains."""
-    return mentions.negative_surges(keyword_sentiment(spark, data_dir), min_z_score)
+    return mentions.negative_surges(keyword_sentiment(spark, data_dir), false_discovery_rate)
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,12 @@ KEYWORD_SENTIMENT = f"""
     WHERE keyword <> '' AND event_time IS NOT NULL GROUP BY ALL
 """
 
+
+def _divergence(share: str) -> str:
+    return f"""(if({share} > 0, {share} * ln({share} / pooled), 0)
+                + if({share} < 1, (1 - {share}) * ln((1 - {share}) / (1 - pooled)), 0))"""
+
+
 KEYWORD_ALERTS = f"""
     WITH hours AS ({KEYWORD_SENTIMENT}),
     compared AS (
@@ -111,10 +117,16 @@ KEYWORD_ALERTS = f"""
                sum(past.n_negative) / sum(past.n_posts) AS usual_share, sum(past.n_posts) AS n_past,
                (now.n_negative + sum(past.n_negative)) / (now.n_posts + n_past) AS pooled
         FROM hours now JOIN hours past USING (keyword) WHERE past.hour_start < now.hour_start
-        GROUP BY keyword, now.hour_start, now.n_posts, now.n_negative)
-    SELECT * EXCLUDE (n_past, pooled), (negative_share - usual_share)
-           / nullif(sqrt(pooled * (1 - pooled) * (1 / n_posts + 1 / n_past)), 0) AS z_score
-    FROM compared WHERE z_score >= 1.96
+        GROUP BY keyword, now.hour_start, now.n_posts, now.n_negative),
+    tested AS (
+        SELECT * EXCLUDE (n_past, pooled),
+               sqrt(2 * abs(n_posts * {_divergence("negative_share")}
+                            + n_past * {_divergence("usual_share")})) AS z_score,
+               if(negative_share > usual_share, exp(-z_score * z_score / 2), 1) AS p_value
+        FROM compared),
+    ranked AS (SELECT p_value, cume_dist() OVER (ORDER BY p_value) AS share FROM tested)
+    SELECT * FROM tested
+    WHERE p_value <= (SELECT max(p_value) FROM ranked WHERE p_value <= 0.05 * share)
 """
 
 ATTENUATION_ADVICE = f"""

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import streams as jobs
 from moodwire.jobs.training import discover_subjects
+from moodwire.models.store import label_posts, load_model
 from moodwire.operators.health import session_audit
+from moodwire.operators.places import in_cities
 from moodwire.operators.timeline import sentiment_per_minute
 from moodwire.plans.inputs import saved_model
+from moodwire.sources.intake import accepted
 from moodwire.sources.lines import stream_lines
 from moodwire.sources.lists import read_cities
 from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
 from moodwire.sources.tables import read_table, table_path
-from moodwire.sources.wire import MESSAGE_COLUMNS
+from moodwire.sources.wire import MESSAGE_COLUMNS, wire_messages
 from moodwire.streaming import reports
-from moodwire.streaming.live_table import LiveTable
-from moodwire.streaming.replay import Backlog, queue_backlog, queue_in_portions
+from moodwire.streaming.live_table import LiveTable, Report
+from moodwire.streaming.replay import Backlog, arrivals, queue_backlog, queue_in_portions
 from moodwire.streaming.running import wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 from moodwire.workspace import new_folder
@@ -71,51 +74,83 @@ def stream_rate_limited(spark: SparkSession, data_dir: str, limit: int | None =
 
 def stream_subject_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save subjects from the stored sessions, then tag the stream's posts with them."""
-    subjects = f"{new_folder(spark, 'subjects')}/model"
-    stored, stop_words = table_path(data_dir, "session_posts"), table_path(data_dir, "stop_words")
-    discover_subjects(spark, stored, subjects, stop_words)
+    subjects = _saved_subjects(spark, data_dir)
     posts = _score(spark, data_dir, table_path(data_dir, "wire_lines"), subjects=subjects)
     return posts.select("line_id", "label", "subject")
 
 
 def stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of posts per minute, with their running total."""
-    return _drain(reports.live_activity(_wire(spark, data_dir), new_folder(spark, "reports")))
+    return _drain(reports.activity(), wire_messages(_wire(spark, data_dir)))
 
 
 def stream_city_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live sentiment per minute for each monitored city."""
-    lines, model = _wire(spark, data_dir), saved_model(spark, data_dir)
+    """Live sentiment per minute for each monitored city. Posts from elsewhere are not scored."""
     cities = read_cities(spark, table_path(data_dir, "city_names"))
-    return _drain(reports.live_cities(lines, model, cities, new_folder(spark, "reports")))
+    local = in_cities(wire_messages(_wire(spark, data_dir)), cities)
+    return _drain(reports.cities(cities), label_posts(local, saved_model(spark, data_dir)))
 
 
 def stream_view_river(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live shares of each sentiment per minute, for every saved view."""
-    lines, model = _wire(spark, data_dir), saved_model(spark, data_dir)
-    views = read_table(spark, data_dir, "dashboard_views")
-    return _drain(reports.live_views(lines, model, views, new_folder(spark, "reports")))
+    report = reports.views(read_table(spark, data_dir, "dashboard_views"))
+    return _drain(report, _posts(_wire(spark, data_dir), data_dir))
 
 
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL table of hourly sentiment per geo-tag, after three or more batches were merged in."""
     lines = stream_lines(spark, *_backlog(spark, data_dir, portions=3))
-    model = saved_model(spark, data_dir)
-    return _drain(reports.live_geo_tags(lines, model, new_folder(spark, "reports")))
+    return _drain(reports.geo_tags(), _posts(lines, data_dir))
+
+
+def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's markers, after three or more batches were merged in."""
+    lines = stream_lines(spark, *_backlog(spark, data_dir, portions=3))
+    return _drain(reports.map_markers(), _posts(lines, data_dir))
+
+
+def stream_subject_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live sentiment per minute for each subject that was learned from the stored sessions."""
+    subjects = load_model(spark, _saved_subjects(spark, data_dir))
+    lines = stream_lines(spark, *_backlog(spark, data_dir, portions=3))
+    return _drain(reports.subjects(subjects), _posts(lines, data_dir, subjects=subjects))
+
+
+def stream_reply_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live list of negative posts about the keywords of the saved views, for a reply."""
+    lines = stream_lines(spark, table_path(data_dir, "feed_lines"))
+    report = reports.reply_queue(read_table(spark, data_dir, "dashboard_views"))
+    return _drain(report, _posts(lines, data_dir, raw_feed=True))
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's panels after the feed arrived in three portions, with a restart for each."""
+    locations = {
+        "model": table_path(data_dir, "model_terms"),
+        "sessions": new_folder(spark, "sessions"),
+        "reports": new_folder(spark, "reports"),
+        "stop_words": table_path(data_dir, "stop_words"),
+        "cities": table_path(data_dir, "city_names"),
+        "views": table_path(data_dir, "dashboard_views"),
+    }
+    for feed in arrivals(read_table(spark, data_dir, "feed_lines"), portions=3):
+        panels = jobs.run_live_dashboard(spark, feed, **locations, once=True)
+    return panels
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's sentiment, published for good once messages have had ten minutes to arrive.
 
-    The recording is taken in as one micro-batch, so no line can overtake an earlier arrival.
+    The recording arrives in three portions, in order of `received_at`.
     """
-    return jobs.publish_closed_minutes(
-        spark,
-        source=table_path(data_dir, "wire_lines"),
-        model=table_path(data_dir, "model_terms"),
-        output=new_folder(spark, "minutes"),
-        stop_words=table_path(data_dir, "stop_words"),
-    )
+    locations = {
+        "model": table_path(data_dir, "model_terms"),
+        "output": new_folder(spark, "minutes"),
+        "stop_words": table_path(data_dir, "stop_words"),
+    }
+    for source in arrivals(read_table(spark, data_dir, "wire_lines"), portions=3):
+        minutes = jobs.publish_closed_minutes(spark, source, **locations)
+    return minutes
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +173,19 @@ def _score(spark: SparkSession, data_dir: str, source: str, **options) -> DataFr
     return jobs.score_stream(spark, source, model, sessions, stop_words, **options)
 
 
-def _drain(table: LiveTable) -> DataFrame:
+def _saved_subjects(spark: SparkSession, data_dir: str) -> str:
+    folder = f"{new_folder(spark, 'subjects')}/model"
+    stored, stop_words = table_path(data_dir, "session_posts"), table_path(data_dir, "stop_words")
+    discover_subjects(spark, stored, folder, stop_words)
+    return folder
+
+
+def _posts(lines: DataFrame, data_dir: str, **options) -> DataFrame:
+    return accepted(score_lines(lines, saved_model(lines.sparkSession, data_dir), **options))
+
+
+def _drain(report: Report, posts: DataFrame) -> DataFrame:
+    table = LiveTable(report, posts, new_folder(posts.sparkSession, "reports"))
     wait_for(table.start())
     return table.read()
 

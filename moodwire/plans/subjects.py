@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
+from moodwire.operators import selections
 from moodwire.operators.mentions import subject_sentiment
-from moodwire.operators.selections import ALL, subject_charts
 from moodwire.plans.inputs import stop_list
 from moodwire.sources.tables import read_table, read_text_table, spread_small, table_path
 
@@ -38,14 +38,20 @@ def sentiment_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_filter(
     spark: SparkSession,
     data_dir: str,
-    choices: Sequence[Sequence[int | str]] = ((ALL,), (0,), (1, 2, 3)),
+    choices: Sequence[Sequence[int | str]] = ((selections.ALL,), (0,), (1, 2, 3)),
 ) -> DataFrame:
     """The hourly sentiment chart of every saved view, under each choice of subjects.
 
     The choice 'All' lifts the restriction, and then a view's counts add up to its plain totals.
     """
     posts = with_subjects(_posts(spark, data_dir), _fit(spark, data_dir))
-    return subject_charts(posts, read_table(spark, data_dir, "dashboard_views"), choices)
+    return selections.subject_charts(posts, read_table(spark, data_dir, "dashboard_views"), choices)
+
+
+def subject_view_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of the posts that pass each saved view that also chooses subjects."""
+    posts = with_subjects(_posts(spark, data_dir), _fit(spark, data_dir))
+    return selections.subject_view_sentiment(posts, read_table(spark, data_dir, "subject_views"))
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:

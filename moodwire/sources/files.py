@@ -1,7 +1,10 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,3 +44,26 @@ def size_up_to(spark: SparkSession, path: str, max_files: int) -> int | None:
             return None
         sizes.append(listing.next().getLen())
     return sum(sizes)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = resolve(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    system, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if exists(spark, path) or not system.rename(draft, resolve(spark, path)[1]):
+        system.delete(draft, False)
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself."""
+    system, located = resolve(spark, path)
+    system.delete(located, True)

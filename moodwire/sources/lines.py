@@ -9,9 +9,12 @@ A location is one of:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,8 +53,8 @@ def stream_lines(
     `per_batch` limits each micro-batch to that many files, or Kafka records; the rest wait.
     Without it, `max_bytes` limits the size of a micro-batch's files.
 
-    Text files have no line numbers on a stream, so there `line_id` is a hash of file and line,
-    which equal lines of one file share.
+    Text files have no line numbers on a stream, so there `line_id` is a hash of the file's path
+    and the line's position. Equal lines have different ids.
     """
     if location.startswith("kafka://"):
         options = kafka_options(location, per_batch)
@@ -67,7 +70,7 @@ def stream_lines(
     if is_parquet(location):
         lines = reader.schema(RECEIVED_LINES).parquet(watched)
     else:
-        line_id = F.xxhash64("file_name", "line").alias("line_id")
+        line_id = F.xxhash64("split", _position_in(F.col("split"))).alias("line_id")
         lines = _describe_text(reader.text(watched)).select(line_id, "received_at", "line")
     return spread_small(lines, location) if single_file else lines
 
@@ -96,5 +99,23 @@ def _describe_text(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
+
+
+def _position_in(split: Column) -> Column:
+    """Number the lines of each split of a file. A task reads them in order, split after split."""
+
+    @F.arrow_udf("BIGINT")
+    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, last_position = None, -1
+        for batch in batches:
+            splits, rows = batch.to_numpy(), np.arange(len(batch))
+            is_first = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+            numbers = rows - np.maximum.accumulate(np.where(is_first, rows, -1 - last_position))
+            last_split, last_position = splits[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    # The result depends on the rows before, so no filter may be moved ahead of it.
+    return positions.asNondeterministic()(split)

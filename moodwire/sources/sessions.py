@@ -12,6 +12,7 @@ Streams and bulk loads share this layout, so the dashboard reads both alike. Eve
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote
 
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 from moodwire.frames import small_frame
 from moodwire.sources import files
 from moodwire.sources.lines import is_parquet
-from moodwire.sources.tables import SCHEMAS, spread_small, with_row_key
+from moodwire.sources.tables import SCHEMAS, spread_small
 
 POSTS, BATCHES, QUARANTINE = "posts", "batches", "quarantine"
 # Columns that a session was stored without are read as null.
 _STORED = {
     POSTS: SCHEMAS["session_posts"] + ", line_id BIGINT, received_at TIMESTAMP, post_id BIGINT, "
     "created_at STRING, created_at_unix BIGINT, probability DOUBLE, subject INT, old_label INT, "
-    "batch_id BIGINT",
+    "user_name STRING, batch_id BIGINT",
     BATCHES: SCHEMAS["session_batches"] + ", latency BIGINT",
     QUARANTINE: "session_id STRING, batch_id BIGINT, line_id BIGINT, received_at TIMESTAMP, "
     "reason STRING, line STRING",
@@ -58,18 +59,15 @@ class SessionStore:
             start += timedelta(seconds=1)
         return session_id
 
-    def read(self, table: str, session_id: str | None = None, keyed: bool = False) -> DataFrame:
-        """One table of all sessions, or of one session from its folder alone.
-
-        With `keyed`, each row has the `row_key` by which samples are drawn.
-        """
+    def read(self, table: str, session_id: str | None = None) -> DataFrame:
+        """One table of all sessions, or of one session from its folder alone."""
         folder = f"{self.root}/session=*" if session_id is None else self._folders().get(session_id)
         paths = files.matching(self.spark, f"{folder}/table={table}") if folder else []
-        if not paths:
-            key_field = ", row_key BIGINT" if keyed else ""
-            return small_frame(self.spark, [], _STORED[table] + key_field)
-        scan = self.spark.read.schema(_STORED[table]).parquet(*paths, recursiveFileLookup=True)
-        return with_row_key(scan) if keyed else scan
+        return self._scan(table, paths)
+
+    def read_batches(self, table: str, session_id: str, batch_ids: Iterable[int]) -> DataFrame:
+        """What some stored micro-batches added to a table, without looking at any other folder."""
+        return self._scan(table, [self._batch_folder(table, session_id, n) for n in batch_ids])
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Store `rows` as this table of their sessions; all other sessions stay as they are.
@@ -85,7 +83,7 @@ class SessionStore:
 
         Each batch has its own folder, so storing it again after a crash doubles nothing.
         """
-        folder = f"{self._stream_folder(session_id)}/table={table}/batch={batch_id}"
+        folder = self._batch_folder(table, session_id, batch_id)
         stamped = rows.withColumns(
             {"session_id": F.lit(session_id), "batch_id": F.lit(batch_id).cast("long")}
         )
@@ -96,6 +94,14 @@ class SessionStore:
         """The checkpoint of the stream that writes this session."""
         return f"{self._stream_folder(session_id)}/progress"
 
+    def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], _STORED[table])
+        return self.spark.read.schema(_STORED[table]).parquet(*paths, recursiveFileLookup=True)
+
+    def _batch_folder(self, table: str, session_id: str, batch_id: int) -> str:
+        return f"{self._stream_folder(session_id)}/table={table}/batch={batch_id}"
+
     def _stream_folder(self, session_id: str) -> str:
         if not re.fullmatch(r"[\w-]+", session_id, re.ASCII):
             raise ValueError(f"A session id may hold only letters, digits, _ and -: {session_id!r}")

@@ -36,6 +36,10 @@ SCHEMAS = {
     "stop_words": "word STRING, list_name STRING",
     "city_names": "line STRING",
     "dashboard_views": "view_id BIGINT, city STRING, geo_tags ARRAY<STRING>, keyword STRING",
+    "subject_views": (
+        "view_id BIGINT, city STRING, geo_tags ARRAY<STRING>, keyword STRING, "
+        "subjects ARRAY<STRING>"
+    ),
 }
 
 # Spark gives a scan task at least 4 MB. Parsing or tokenising that much takes seconds, so a

@@ -1,24 +1,32 @@
-"""Each minute's sentiment, published once and never revised."""
+"""Each minute's sentiment, published once and never revised.
+
+Every message ends up in exactly one of three tables: `closed_minutes`, `open_minutes` or
+`untimely`. Each micro-batch adds a folder of its own to them, so a replay doubles nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
+from moodwire.concurrency import map_concurrently
+from moodwire.frames import small_frame
+from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts, summed_counts
+from moodwire.functions.times import minute_start
 from moodwire.models.store import label_posts
+from moodwire.sources import files
 from moodwire.sources.tables import table_path
 from moodwire.sources.wire import wire_messages
-from moodwire.streaming.running import append_to_table, state_layout
+from moodwire.streaming.running import start
+from moodwire.workspace import cached
 
 DEFAULT_GRACE_SECONDS = 600
-CLOSED, UNTIMELY = "closed_minutes", "untimely"
+CLOSED, OPEN, UNTIMELY = "closed_minutes", "open_minutes", "untimely"
 
 _CLOSED_SCHEMA = ", ".join(["minute_start TIMESTAMP", *(f"{n} BIGINT" for n in COUNT_COLUMNS)])
-# The state is one row per open minute, and tasks add up their posts before it.
-_STATE_PARTITIONS = 2
+_OPEN_SCHEMA = f"{_CLOSED_SCHEMA}, last_event TIMESTAMP"
 
 
 def close_minutes(
@@ -27,33 +35,69 @@ def close_minutes(
     folder: str,
     grace_seconds: int = DEFAULT_GRACE_SECONDS,
     interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the streams that append to the tables `closed_minutes` and `untimely` of a folder.
+) -> StreamingQuery:
+    """Start the stream that appends each minute to `closed_minutes` once its time is up.
+
+    A message is timely if it arrives within `grace_seconds` of being written, and a minute closes
+    when it ends that long before the latest timely message. So a message from the future cannot
+    close minutes early, and for lines in order of arrival, batch boundaries change nothing.
 
-    A message counts if it arrives within `grace_seconds` of being written. That is judged from its
-    own `received_at`, not from the watermark, so results do not depend on batch boundaries, and a
-    message from the future cannot close minutes early. Lines must come in order of arrival.
+    Other messages go to `untimely` as 'timeless', 'early' or 'late'. So does, as 'overtaken', a
+    timely one that is read only after its minute has closed.
     """
-    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    reason = (
-        F.when(delay.isNull(), "timeless")
-        .when(delay < 0, "early")
-        .when(delay > grace_seconds * 1_000_000, "late")
-    )
-    messages = wire_messages(lines).withColumn("reason", reason)
-    minutes = (
-        label_posts(messages.where(F.col("reason").isNull()), model)
-        .withWatermark("event_time", f"{grace_seconds} seconds")
-        .groupBy(F.window("event_time", "1 minute"))
-        .agg(*sentiment_counts())
-        .select(F.col("window.start").alias("minute_start"), *COUNT_COLUMNS)
-    )
-    untimely = messages.where(F.col("reason").isNotNull())
-    with state_layout(lines.sparkSession, _STATE_PARTITIONS):
-        closing = append_to_table(minutes, folder, CLOSED, interval)
-    return [closing, append_to_table(untimely, folder, UNTIMELY, interval)]
+
+    def publish(posts: DataFrame, batch_id: int) -> None:
+        spark = posts.sparkSession
+        was_open = read_open_minutes(spark, folder, batch_id - 1)
+        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+        reason = (
+            F.when(delay.isNull(), "timeless")
+            .when(delay < 0, "early")
+            .when(delay > grace_seconds * 1_000_000, "late")
+            .when(_is_closed(minute_start("event_time"), was_open, grace_seconds), "overtaken")
+        )
+        judged = posts.withColumn("reason", reason)
+        counted = judged.where(F.col("reason").isNull()).groupBy(minute_start("event_time"))
+        gained = counted.agg(*sentiment_counts(), F.max("event_time").alias("last_event"))
+        totals = gained.union(was_open).groupBy("minute_start")
+        minutes = totals.agg(*summed_counts(), F.max("last_event").alias("last_event")).coalesce(1)
+        with cached(judged), cached(minutes):
+            is_closed = _is_closed(F.col("minute_start"), minutes, grace_seconds)
+            tables = {
+                CLOSED: minutes.where(is_closed).drop("last_event"),
+                OPEN: minutes.where(~is_closed),
+                UNTIMELY: judged.dropna(subset="reason").hint("rebalance"),
+            }
+
+            def write(name: str) -> None:
+                tables[name].write.parquet(_batch_folder(folder, name, batch_id), mode="overwrite")
+
+            map_concurrently(spark, write, tables)
+
+    writer = label_posts(wire_messages(lines), model).writeStream.foreachBatch(publish)
+    return start(writer, f"{folder}/{CLOSED}.progress", interval)
 
 
 def read_closed_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes published so far."""
-    return spark.read.schema(_CLOSED_SCHEMA).parquet(table_path(folder, CLOSED))
+    if not files.exists(spark, table_path(folder, CLOSED)):
+        return small_frame(spark, [], _CLOSED_SCHEMA)
+    reader = spark.read.schema(_CLOSED_SCHEMA)
+    return reader.parquet(table_path(folder, CLOSED), recursiveFileLookup=True)
+
+
+def read_open_minutes(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The counts so far of the minutes that were still open after a micro-batch."""
+    if batch_id < 0:
+        return small_frame(spark, [], _OPEN_SCHEMA)
+    return spark.read.schema(_OPEN_SCHEMA).parquet(_batch_folder(folder, OPEN, batch_id))
+
+
+def _batch_folder(folder: str, name: str, batch_id: int) -> str:
+    return f"{table_path(folder, name)}/batch={batch_id}"
+
+
+def _is_closed(minute: Column, minutes: DataFrame, grace_seconds: int) -> Column:
+    """The minute of the latest timely message is always open, so `minutes` knows that message."""
+    (latest,) = minutes.agg(F.max(F.unix_seconds("last_event"))).first()
+    return F.lit(False) if latest is None else F.unix_seconds(minute) + 60 + grace_seconds <= latest

@@ -1,118 +1,171 @@
-"""A report table that a stream keeps current."""
+"""A report table that a stream keeps current, and that readers never see half replaced.
+
+    <folder>/<name>/rows/<batch>-<unique>/   the new rows of the parts that a batch touched
+                   /versions/<batch>.json    for each part, the folder with its current rows
+
+Rows are never overwritten. A batch counts from the moment its small version file appears, so a
+crash at any point neither loses nor doubles a count.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.concurrency import map_concurrently
 from moodwire.frames import small_frame
 from moodwire.sources import files
-from moodwire.sources.tables import table_path
 from moodwire.streaming.running import start
 from moodwire.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-_DAY = "epoch_day"
-_SECONDS_PER_DAY = 86_400
-# Staged rows count only once Spark has marked them complete, which a cluster may have turned off.
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A query may go on reading a version until this many newer ones have been published.
+RETAINED_VERSIONS = 10
+
+# Bounds the version file and the list of touched parts, however wild the event times are.
+_N_PARTS = 1024
+_PART, _ORIGIN = "table_part", "table_origin"
 
 
 @dataclass(frozen=True)
 class Report:
     """An aggregate that can be built up batch by batch.
 
-    `summarize` groups posts by the timestamp `time` and the other `keys`. `merges` names, for each
-    of its measures, the aggregate that joins two partial values. `present` adds what can be derived
-    when the table is read.
+    `summarize` groups posts by the `keys`. `merges` names, for each of its measures, the aggregate
+    that joins partial values. `locality` derives from the keys a value, such as the hour, that rows
+    share if they tend to change together. `present` adds what can be derived when reading.
     """
 
     name: str
     summarize: Callable[[DataFrame], DataFrame]
-    time: str
     keys: Sequence[str]
     merges: Mapping[str, Callable[[str], Column]]
+    locality: Callable[[], Column]
     present: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
 
 
+@dataclass(frozen=True)
+class _Version:
+    batch_id: int
+    schema: str
+    origins: Mapping[str, str]
+
+    def rows(self, spark: SparkSession, root: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all."""
+        chosen = self.origins.keys() & (self.origins if parts is None else parts)
+        if not chosen:
+            return small_frame(spark, [], self.schema)
+        paths = sorted({f"{root}/rows/{self.origins[part]}" for part in chosen})
+        scan = spark.read.schema(f"{self.schema}, {_ORIGIN} STRING").parquet(*paths)
+        current = [f"{self.origins[part]}/{part}" for part in chosen]
+        return scan.where(F.concat_ws("/", _ORIGIN, _PART).isin(current)).drop(_ORIGIN)
+
+
 class LiveTable:
-    """Merges each micro-batch of posts into `<folder>/<name>.parquet` and the SQL view `<name>`.
+    """Merges batches of posts into a report under `folder`, which is also the SQL view `<name>`.
 
-    The table itself is the state: a post may be any amount late, and nothing grows in memory. The
-    table has a partition per day, and a batch rewrites only the days that it touches. Their new
-    rows are staged before they replace the old ones. A replayed batch finds them there and only
-    repeats the replacing, so a crash at any point neither loses nor doubles a count.
+    The table itself is the state: a post may be any amount late, and nothing grows in memory.
+    `posts` is the stream that `start` follows, or any frame with the columns of the batches.
     """
 
     def __init__(self, report: Report, posts: DataFrame, folder: str):
         self._report, self._posts, self._spark = report, posts, posts.sparkSession
-        self._path = table_path(folder, report.name)
-        self._progress = f"{folder}/{report.name}.progress"
-        self._schema = self._summarize(posts).schema.toNullable()
-        self._own_staging: str | None = None
+        self._root = f"{folder}/{report.name}"
+        no_posts = small_frame(self._spark, [], posts.schema.toNullable().toDDL())
+        self._empty = _Version(-1, self._summarize(no_posts).schema.toNullable().toDDL(), {})
+        self._own_versions: deque[_Version] = deque()
+        self._own_origins: set[str] = set()
+
+    @property
+    def last_batch_id(self) -> int:
+        """The last batch that was merged, or -1."""
+        return self._current().batch_id
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped."""
-        self._publish()
-        writer = self._posts.writeStream.foreachBatch(self.merge)
-        return start(writer, f"{self._progress}/checkpoint", interval)
+        """Start a stream for this table alone, or resume it where it stopped."""
+        return keep_live(self._posts, [self], f"{self._root}/progress", interval)
 
     def read(self) -> DataFrame:
         """The report as of the last merged batch."""
-        return self._report.present(self._stored(self._spark).drop(_DAY))
+        return self._report.present(self._current().rows(self._spark, self._root).drop(_PART))
+
+    def register(self) -> None:
+        """Point the SQL view at the current version."""
+        self.read().createOrReplaceTempView(self._report.name)
 
     def merge(self, posts: DataFrame, batch_id: int) -> None:
-        """Insert the new keys of one micro-batch and update the known ones, exactly once."""
-        spark, staging = posts.sparkSession, f"{self._progress}/staged/{batch_id}"
-        markers = files.matching(spark, f"{self._progress}/staged/*/_SUCCESS")
-        last_staged = max((int(marker.split("/")[-2]) for marker in markers), default=-1)
-        if batch_id < last_staged:
+        """Insert the new keys of a batch and update the known ones, unless it was merged before."""
+        report, old = self._report, self._current()
+        if batch_id <= old.batch_id:
             return
-        if batch_id > last_staged:
-            self._stage(self._summarize(posts), staging)
-        staged = spark.read.schema(self._schema).parquet(staging)
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=_DAY)
-        self._publish()
-        logger.info("Table %s merged batch %d", self._report.name, batch_id)
-
-    def _stage(self, changes: DataFrame, staging: str) -> None:
-        """Write the complete new rows of the days that `changes` touches."""
-        spark = changes.sparkSession
-        changes = changes.coalesce(spark.sparkContext.defaultParallelism)
-        has_rows = files.exists(spark, self._path)
-        with cached(changes) if has_rows else nullcontext():
-            rows = self._merged_days(changes) if has_rows else changes
-            rows.write.option(_MARK_SUCCESS, True).parquet(staging, mode="overwrite")
-        # What this same object staged for the batch before can no longer be needed.
-        if self._own_staging:
-            system, folder = files.resolve(spark, self._own_staging)
-            system.delete(folder, True)
-        self._own_staging = staging
-
-    def _merged_days(self, changes: DataFrame) -> DataFrame:
-        """The list of days is bounded by the calendar, and lets the scan skip all other days."""
-        report = self._report
-        days = [day for (day,) in changes.select(_DAY).distinct().collect()]
-        stored = self._stored(changes.sparkSession).where(F.col(_DAY).isin(days))
-        measures = (merge(name).alias(name) for name, merge in report.merges.items())
-        return stored.unionByName(changes).groupBy(*report.keys, report.time, _DAY).agg(*measures)
+        origin = f"{batch_id}-{uuid.uuid4().hex}"
+        summary = self._summarize(posts).coalesce(self._spark.sparkContext.defaultParallelism)
+        with cached(summary) as changes:
+            parts = [str(part) for part in changes.agg(F.collect_set(_PART)).first()[0]]
+            both = changes.unionByName(old.rows(changes.sparkSession, self._root, parts))
+            measures = (merge(name).alias(name) for name, merge in report.merges.items())
+            merged = both.groupBy(*report.keys, _PART).agg(*measures)
+            merged.withColumn(_ORIGIN, F.lit(origin)).write.parquet(f"{self._root}/rows/{origin}")
+        new = _Version(batch_id, old.schema, {**old.origins, **dict.fromkeys(parts, origin)})
+        files.publish_text(self._spark, self._version_file(new), json.dumps(asdict(new)))
+        self.register()
+        self._retire_own_files(new, origin)
+        logger.info("Table %s merged batch %d", report.name, batch_id)
 
     def _summarize(self, posts: DataFrame) -> DataFrame:
-        day = F.floor(F.unix_seconds(self._report.time) / _SECONDS_PER_DAY)
-        return self._report.summarize(posts).withColumn(_DAY, day)
+        part = F.pmod(F.hash(self._report.locality()), F.lit(_N_PARTS))
+        return self._report.summarize(posts).withColumn(_PART, part)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        if not files.exists(spark, self._path):
-            return small_frame(spark, [], self._schema.toDDL())
-        return spark.read.schema(self._schema).parquet(self._path)
+    def _current(self) -> _Version:
+        return _latest_version(self._spark, self._root) or self._empty
 
-    def _publish(self) -> None:
-        self.read().createOrReplaceTempView(self._report.name)
+    def _version_file(self, version: _Version) -> str:
+        return f"{self._root}/versions/{version.batch_id:019d}.json"
+
+    def _retire_own_files(self, version: _Version, origin: str) -> None:
+        """Remove what this object wrote itself, once no retained version refers to it."""
+        self._own_versions.append(version)
+        self._own_origins.add(origin)
+        while len(self._own_versions) > RETAINED_VERSIONS:
+            files.remove(self._spark, self._version_file(self._own_versions.popleft()))
+        in_use = {name for kept in self._own_versions for name in kept.origins.values()}
+        for unused in self._own_origins - in_use:
+            files.remove(self._spark, f"{self._root}/rows/{unused}")
+        self._own_origins &= in_use
+
+
+def keep_live(
+    posts: DataFrame, tables: Sequence[LiveTable], progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start one stream that computes each micro-batch once and merges it into all the tables."""
+
+    def merge_all(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if len(tables) > 1 else nullcontext():
+            map_concurrently(batch.sparkSession, lambda table: table.merge(batch, batch_id), tables)
+
+    for table in tables:
+        table.register()
+    return start(posts.writeStream.foreachBatch(merge_all), progress, interval)
+
+
+def read_live_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The keys and measures of a live table's latest version, from any application."""
+    version = _latest_version(spark, f"{folder}/{name}")
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no published table {name}")
+    return version.rows(spark, f"{folder}/{name}").drop(_PART)
+
+
+def _latest_version(spark: SparkSession, root: str) -> _Version | None:
+    published = files.matching(spark, f"{root}/versions/*.json")
+    return _Version(**json.loads(files.read_text(spark, published[-1]))) if published else None

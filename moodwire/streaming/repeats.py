@@ -23,18 +23,21 @@ _POST_FIELDS = {"post_id": "BIGINT", "created_at": "STRING", "text": "STRING"}
 def drop_repeats(messages: DataFrame, remember_for: str | None = None) -> DataFrame:
     """Of a stream's messages that agree in `post_id`, `created_at` and `text`, only the first.
 
-    Messages without an id cannot be recognised and all pass. The state holds 32 bytes of key per
-    post: for good, or with `remember_for` (such as '2 days') for that long after its arrival.
+    Messages without an id cannot be recognised and bypass the state. That holds 32 bytes of key
+    per post: for good, or with `remember_for` (such as '2 days') for that long after its arrival.
     """
-    unrecognised = F.when(F.col("post_id").isNull(), F.col("line_id"))
-    identity = F.unhex(F.sha2(F.to_json(F.struct(*_POST_FIELDS, unrecognised)), 256))
+    has_id = F.col("post_id").isNotNull()
+    identity = F.unhex(F.sha2(F.to_json(F.struct(*_POST_FIELDS)), 256))
+    known = messages.where(has_id).withColumn("identity", identity)
     # Spark shuffles every copy to the task that holds its key. Thinning them out first keeps a
     # post that was sent a billion times from flooding that task.
-    thinned = messages.withColumn("identity", identity).where(_is_first_nearby(F.col("identity")))
+    thinned = known.where(_is_first_nearby(F.col("identity")))
     if remember_for is None:
-        return thinned.dropDuplicates(["identity"]).drop("identity")
-    recent = thinned.withWatermark("received_at", remember_for)
-    return recent.dropDuplicatesWithinWatermark(["identity"]).drop("identity")
+        firsts = thinned.dropDuplicates(["identity"])
+    else:
+        recent = thinned.withWatermark("received_at", remember_for)
+        firsts = recent.dropDuplicatesWithinWatermark(["identity"])
+    return firsts.drop("identity").union(messages.where(~has_id))
 
 
 def pass_on_once(

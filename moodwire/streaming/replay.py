@@ -7,9 +7,12 @@ file. These functions lay the same lines out anew, in the shared folder, without
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodwire.sources.tables import table_path
 from moodwire.workspace import new_folder
@@ -39,3 +42,17 @@ def queue_backlog(lines: DataFrame, max_lines: int) -> Backlog:
 def queue_in_portions(lines: DataFrame, portions: int) -> Backlog:
     """`queue_backlog` with room for one of `portions` equal shares in each micro-batch."""
     return queue_backlog(lines, max(math.ceil(lines.count() / portions), 1))
+
+
+def arrivals(lines: DataFrame, portions: int) -> Iterator[str]:
+    """Let recorded lines arrive in one location in order of `received_at`, a portion at a time.
+
+    Yields that location after each portion. Portions are ranges of time with similar line counts.
+    """
+    location = table_path(new_folder(lines.sparkSession, "inbox"), "lines")
+    arrival = F.unix_micros("received_at").cast("double")
+    levels = [portion / portions for portion in range(1, portions)]
+    cuts = lines.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.01)
+    for after, up_to in pairwise([-math.inf, *cuts, math.inf]):
+        lines.where((arrival > after) & (arrival <= up_to)).write.parquet(location, mode="append")
+        yield location

@@ -1,86 +1,159 @@
-"""The dashboard's live tables. Each takes a stream of wire lines and a folder for the table."""
+"""The reports that can be kept live. All take labelled posts, so one scored stream feeds them all."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.labels import COUNT_COLUMNS, sentiment_counts
+from moodwire.frames import looked_up
+from moodwire.functions.geo import is_located
+from moodwire.functions.labels import COUNT_COLUMNS, NEGATIVE, sentiment_counts
 from moodwire.functions.times import hour_start, minute_start
-from moodwire.models.store import label_posts
-from moodwire.operators.places import in_cities
-from moodwire.operators.selections import posts_in_views
+from moodwire.models.subjects import NO_SUBJECT, top_terms
+from moodwire.operators.mentions import keyword_mentions
+from moodwire.operators.places import grid_cell, in_cities
+from moodwire.operators.selections import SavedViews
 from moodwire.operators.timeline import as_percentages, sentiment_per_minute, total_so_far
-from moodwire.sources.wire import wire_messages
-from moodwire.streaming.live_table import LiveTable, Report
-
-_SUMMED_COUNTS = dict.fromkeys(COUNT_COLUMNS, F.sum)
-
-
-def _posts_per_minute(posts: DataFrame) -> DataFrame:
-    return posts.groupBy(minute_start("event_time")).agg(F.count("*").alias("n_posts"))
-
-
-def _places_per_hour(posts: DataFrame) -> DataFrame:
-    places = posts.groupBy(hour_start("event_time"), "place_name")
-    return places.agg(*sentiment_counts(), F.max("event_time").alias("last_event"))
-
-
-ACTIVITY = Report(
-    name="live_activity",
-    summarize=_posts_per_minute,
-    time="minute_start",
-    keys=[],
-    merges={"n_posts": F.sum},
-    present=lambda minutes: minutes.withColumn("total_posts", total_so_far("n_posts")),
-)
-CITIES = Report(
-    name="live_cities",
-    summarize=lambda posts: sentiment_per_minute(posts, "city"),
-    time="minute_start",
-    keys=["city"],
-    merges=_SUMMED_COUNTS,
-)
-GEO_TAGS = Report(
-    name="live_geo_tags",
-    summarize=_places_per_hour,
-    time="hour_start",
-    keys=["place_name"],
-    merges={**_SUMMED_COUNTS, "last_event": F.max},
-)
-VIEWS = Report(
-    name="live_views",
-    summarize=lambda posts: sentiment_per_minute(posts, "view_id"),
-    time="minute_start",
-    keys=["view_id"],
-    merges=_SUMMED_COUNTS,
-    present=as_percentages,
-)
-
-
-def live_activity(lines: DataFrame, folder: str) -> LiveTable:
-    """Posts per minute, with their running total."""
-    return LiveTable(ACTIVITY, _timed_messages(lines), folder)
-
-
-def live_cities(
-    lines: DataFrame, model: PipelineModel, cities: DataFrame, folder: str
-) -> LiveTable:
-    """Sentiment per monitored city and minute. Posts from elsewhere are not even scored."""
-    return LiveTable(CITIES, label_posts(in_cities(_timed_messages(lines), cities), model), folder)
-
-
-def live_geo_tags(lines: DataFrame, model: PipelineModel, folder: str) -> LiveTable:
-    """Sentiment per hour and geo-tag; posts without one share a row per hour."""
-    return LiveTable(GEO_TAGS, label_posts(_timed_messages(lines), model), folder)
+from moodwire.streaming.live_table import Report
+
+SUMMED_COUNTS = dict.fromkeys(COUNT_COLUMNS, F.sum)
+
+# The provider's ids begin with the time; ids that agree above these bits are about an hour apart.
+_ID_BITS_PER_HOUR = 44
+
 
+def activity() -> Report:
+    """Posts per minute, with their running total. It needs no labels."""
 
-def live_views(lines: DataFrame, model: PipelineModel, views: DataFrame, folder: str) -> LiveTable:
-    """The percentage of each sentiment per saved view and minute. A post is scored once for all."""
-    posts = label_posts(_timed_messages(lines), model)
-    return LiveTable(VIEWS, posts_in_views(posts, views), folder)
+    def summarize(posts: DataFrame) -> DataFrame:
+        return _timed(posts).groupBy(minute_start("event_time")).agg(F.count("*").alias("n_posts"))
 
+    return Report(
+        "live_activity",
+        summarize,
+        keys=["minute_start"],
+        merges={"n_posts": F.sum},
+        locality=_hour_of("minute_start"),
+        present=lambda minutes: minutes.withColumn("total_posts", total_so_far("n_posts")),
+    )
+
+
+def cities(monitored: DataFrame) -> Report:
+    """Sentiment per monitored city and minute."""
+    return Report(
+        "live_cities",
+        lambda posts: sentiment_per_minute(in_cities(posts, monitored), "city"),
+        keys=["city", "minute_start"],
+        merges=SUMMED_COUNTS,
+        locality=_hour_of("minute_start"),
+    )
+
+
+def geo_tags() -> Report:
+    """Sentiment per hour and geo-tag; posts without one share a row per hour."""
 
-def _timed_messages(lines: DataFrame) -> DataFrame:
-    return wire_messages(lines).where(F.col("event_time").isNotNull())
+    def summarize(posts: DataFrame) -> DataFrame:
+        places = _timed(posts).groupBy(hour_start("event_time"), "place_name")
+        return places.agg(*sentiment_counts(), F.max("event_time").alias("last_event"))
+
+    return Report(
+        "live_geo_tags",
+        summarize,
+        keys=["hour_start", "place_name"],
+        merges={**SUMMED_COUNTS, "last_event": F.max},
+        locality=_hour_of("hour_start"),
+    )
+
+
+def views(saved: DataFrame) -> Report:
+    """The percentage of each sentiment per saved view and minute."""
+    return Report(
+        "live_views",
+        SavedViews(saved).counts_per_minute,
+        keys=["view_id", "minute_start"],
+        merges=SUMMED_COUNTS,
+        locality=_hour_of("minute_start"),
+        present=as_percentages,
+    )
+
+
+def map_markers() -> Report:
+    """One marker per one-degree cell and geo-tag, at the mean position of its located posts."""
+    keys, axes = ["cell_lon", "cell_lat", "place_name"], ["lon", "lat"]
+
+    def summarize(posts: DataFrame) -> DataFrame:
+        located = posts.where(is_located(F.col("lon"), F.col("lat")))
+        return located.groupBy(*grid_cell(), "place_name").agg(
+            *(F.sum(axis).alias(f"{axis}_sum") for axis in axes),
+            *sentiment_counts(),
+            F.max("event_time").alias("last_event"),
+        )
+
+    def present(markers: DataFrame) -> DataFrame:
+        means = ((F.col(f"{axis}_sum") / F.col("n_posts")).alias(axis) for axis in axes)
+        return markers.select(*keys, *means, *COUNT_COLUMNS, "last_event")
+
+    merges = {"lon_sum": F.sum, "lat_sum": F.sum, **SUMMED_COUNTS, "last_event": F.max}
+    return Report("live_map", summarize, keys, merges, lambda: F.col("cell_lon"), present)
+
+
+def subjects(model: PipelineModel) -> Report:
+    """Sentiment per minute for every subject of the model that tagged the posts, and for none."""
+    terms = {NO_SUBJECT: [], **top_terms(model)}
+
+    def present(counts: DataFrame) -> DataFrame:
+        entries = F.collect_list(F.struct("subject", F.struct(*COUNT_COLUMNS)))
+        minutes = counts.groupBy("minute_start").agg(
+            F.sum("n_posts").alias("n_all_subjects"), F.map_from_entries(entries).alias("counts")
+        )
+        subject = F.col("subject")
+        lists = {number: F.lit(words).cast("ARRAY<STRING>") for number, words in terms.items()}
+        return minutes.withColumn("subject", F.explode(F.lit(list(terms)))).select(
+            "minute_start",
+            subject,
+            looked_up(subject, lists).alias("top_terms"),
+            "n_all_subjects",
+            *(F.coalesce(F.col("counts")[subject][n], F.lit(0)).alias(n) for n in COUNT_COLUMNS),
+        )
+
+    return Report(
+        "live_subjects",
+        lambda posts: sentiment_per_minute(posts, "subject"),
+        keys=["subject", "minute_start"],
+        merges=SUMMED_COUNTS,
+        locality=_hour_of("minute_start"),
+        present=present,
+    )
+
+
+def reply_queue(keywords: DataFrame) -> Report:
+    """The negative posts of a raw feed that mention a tracked `keyword`, with their authors.
+
+    A post is listed once per keyword, as it was in the line with the smallest number.
+    """
+    keys, details = ["keyword", "post_id"], ["user_name", "event_time", "text", "probability"]
+
+    def summarize(posts: DataFrame) -> DataFrame:
+        negative = posts.where(F.col("post_id").isNotNull() & (F.col("label") == NEGATIVE))
+        earliest = F.min(F.struct("line_id", *details)).alias("post")
+        return keyword_mentions(negative, keywords).groupBy(*keys).agg(earliest)
+
+    return Report(
+        "live_reply_queue",
+        summarize,
+        keys,
+        merges={"post": F.min},
+        locality=lambda: F.shiftright("post_id", _ID_BITS_PER_HOUR),
+        present=lambda rows: rows.select(*keys, "post.*").drop("line_id"),
+    )
+
+
+def _timed(posts: DataFrame) -> DataFrame:
+    return posts.where(F.col("event_time").isNotNull())
+
+
+def _hour_of(time: str) -> Callable[[], Column]:
+    return lambda: hour_start(time)
