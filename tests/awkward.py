@@ -102,6 +102,12 @@ NO_MESSAGES = [
     feed_line() + " trailing",
     feed_line() + feed_line(),
     feed_line() + "}",
+    feed_line() + ',"x":1',
+    feed_line() + ',"closed":true} any prose',
+    feed_line() + ',{"seal":1}] any prose',
+    f"{feed_line()},{feed_line()}",
+    '1,"content":' + feed_line(),
+    feed_line() + ',"content":' + feed_line(text="smuggled"),
     feed_line().replace('"', "'"),
     '{"delete":{"status":{"id":1,"text":"gone"}}}',
     feed_line(created_at=None),
@@ -126,7 +132,9 @@ FEED = [
     feed_line(extended_tweet={"full_text": None}),
     feed_line(quoted_status=json.loads(feed_line(extended_tweet={"full_text": "quoted"}))),
     feed_line(text={"misshapen": 1}),
-    feed_line(text=["misshapen"]),
+    *(feed_line(text=odd) for odd in (["misshapen"], True, 42)),
+    *(feed_line(7, text=f"bad train {n}", user={"screen_name": n}) for n in ("z", "a", None)),
+    feed_line(id=None, text="bad train"),
     feed_line(text='{"only looks": "nested"}'),
     feed_line(created_at={"misshapen": 1}),
     *(feed_line(entities=odd, after="x") for odd in (None, 1, [], {"hashtags": "x"})),
@@ -276,3 +284,12 @@ TABLES = {
         )
     ],
 }
+TABLES["subject_views"] = [
+    (n, *view[1:], subjects)
+    for n, (view, subjects) in enumerate(
+        product(
+            TABLES["dashboard_views"][::31],
+            [None, [], ["3", "All"], ["all"], [None], ["-1", "-1", "02"], [*"01234", None]],
+        )
+    )
+]

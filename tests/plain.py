@@ -1,9 +1,12 @@
 """Slow, literal versions of the library's computations in plain Python, to compare it with."""
 
 import hashlib
+import json
 import math
+import re
 import string
 from collections import Counter
+from datetime import datetime, timezone
 from functools import cache
 
 from tests.rows import table_rows
@@ -204,10 +207,7 @@ def training_rows(folder):
 
 def counts_by(rows, key):
     """For rows with a `label`: each key, followed by its posts in all and by sentiment."""
-    groups = {}
-    for row in rows:
-        groups.setdefault(key(row), []).append(row["label"])
-    return [(*k, len(labels), *map(labels.count, (0, 1, 2))) for k, labels in groups.items()]
+    return [(*values, *counts(posts)) for values, posts in grouped(rows, key).items()]
 
 
 def fold(text):
@@ -236,3 +236,117 @@ def minute(post):
 
 def hour(post):
     return post["event_time"] and minute(post).replace(minute=0)
+
+
+def epoch(time):
+    return time and math.floor(time.replace(tzinfo=timezone.utc).timestamp())
+
+
+def json_object(line):
+    """The object that a line of standard JSON holds, or None."""
+    try:
+        value = json.loads(line or "", parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def field(value, kind, *path):
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value if type(value) is kind else None
+
+
+def feed_time(text):
+    if not re.fullmatch(r"[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}", text):
+        return None
+    try:
+        time = datetime.strptime(text[4:], "%b %d %H:%M:%S %z %Y")
+    except ValueError:
+        return None
+    return time.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def as_text(value):
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
+@cache
+def wire_messages(folder):
+    """The labelled messages among the wire lines."""
+    found = []
+    for line in table_rows(folder, "wire_lines"):
+        given = json_object(line["line"]) or {}
+        post = {name: as_text(given.get(name)) for name in ("created_at", "text", "place_name")}
+        if post["created_at"] is not None and post["text"] is not None:
+            tags = field(given, list, "hashtags")
+            post["hashtags"] = tags and list(map(as_text, tags))
+            for axis in ("lon", "lat"):
+                post[axis] = float(given[axis]) if type(given.get(axis)) in (int, float) else None
+            post["event_time"] = feed_time(post["created_at"])
+            found.append({**line, **post, "label": label(folder, post["text"])})
+    return found
+
+
+@cache
+def feed_lines(folder):
+    """Every feed line with its `fate` and the fields of its message."""
+    found = []
+    for line in table_rows(folder, "feed_lines"):
+        given = json_object(line["line"])
+        is_extended = field(given, dict, "extended_tweet") is not None
+        place = [field(given, str, "place", part) for part in ("full_name", "country")]
+        created_at = field(given, str, "created_at")
+        text = field(given, str, *(["extended_tweet", "full_text"] if is_extended else ["text"]))
+        fates = {
+            "blank": not (line["line"] or "").strip(),
+            "malformed": given is None,
+            "no_created_at": created_at is None,
+            "no_text": text is None,
+            "other_language": field(given, str, "lang") != "en",
+            "kept": True,
+        }
+        post = {
+            "fate": next(fate for fate, applies in fates.items() if applies),
+            "is_extended": is_extended,
+            "post_id": field(given, int, "id"),
+            "user_name": field(given, str, "user", "screen_name"),
+            "place_name": None if None in place else ", ".join(place),
+            "event_time": feed_time(created_at or ""),
+        }
+        found.append({**line, **post, "text": text, "label": label(folder, text)})
+    return found
+
+
+def feed_messages(folder):
+    return [line for line in feed_lines(folder) if line["fate"] == "kept"]
+
+
+def mentioned(folder, text):
+    """The tracked keywords whose tokens a text holds in a row."""
+    keywords = {" ".join(tokens(view["keyword"])) for view in table_rows(folder, "dashboard_views")}
+    return [word for word in keywords if word and f" {word} " in f" {' '.join(tokens(text))} "]
+
+
+def cell(post):
+    """The one-degree cell of a located post, else None."""
+    lon, lat = post["lon"], post["lat"]
+    is_located = None not in (lon, lat) and abs(lon) <= 180 and abs(lat) <= 90
+    return (math.floor(lon), math.floor(lat)) if is_located else None
+
+
+def grouped(rows, key):
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def counts(posts):
+    labels = [post["label"] for post in posts]
+    return len(labels), *map(labels.count, (0, 1, 2))
+
+
+def time_span(posts):
+    times = [post["event_time"] for post in posts if post["event_time"]]
+    return min(times, default=None), max(times, default=None)

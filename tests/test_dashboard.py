@@ -1,6 +1,7 @@
 """Session folders, samples, filters and the refresh job."""
 
 import math
+import random
 from collections import Counter
 from dataclasses import asdict
 
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.jobs.dashboard import open_session, refresh_dashboard
+from moodwire.operators import sampling
 from moodwire.operators.health import LATENCY_QUANTILES
 from moodwire.operators.mentions import negative_surges
 from moodwire.operators.sampling import attenuation_advice, draw_splits
-from moodwire.operators.selections import Selection, select_posts
+from moodwire.operators.selections import Selection, select_posts, view_sentiment
 from moodwire.plans import dashboard
 from moodwire.sources.lists import read_cities
 from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
-from moodwire.sources.tables import read_table, table_path
+from moodwire.sources.tables import SCHEMAS, read_table, table_path
 from tests import awkward, plain
 from tests.rows import assert_same, rows_of, table_rows
 
@@ -58,6 +60,34 @@ def test_a_second_refresh_leaves_the_same_tables(spark, awkward_dir, store, tmp_
     assert_same(first["sentiment_totals"], dashboard.sentiment_totals(spark, awkward_dir))
     assert_same(first["geo_tags"], dashboard.geo_tag_sentiment(spark, awkward_dir))
     assert_same(first["latency"], dashboard.latency_series(spark, awkward_dir))
+    assert_same(first["samples"], dashboard.classification_sample(spark, awkward_dir))
+
+
+def test_thousands_of_views(spark, tiny_dir):
+    posts, rng = table_rows(tiny_dir, "session_posts"), random.Random(0)
+    places = [post["place_name"] for post in posts if post["place_name"]]
+    words = [word for post in posts for word in (post["text"] or "").split()]
+    views = [
+        {
+            "view_id": n,
+            "city": rng.choice([None, None, rng.choice(places).split(",")[0]]),
+            "geo_tags": rng.sample(places, rng.choice([0, 0, 3])),
+            "keyword": rng.choice([None, *rng.sample(words, 3)]),
+        }
+        for n in range(2_000)
+    ]
+    expected = [(v["view_id"], *plain.counts(p for p in posts if plain.passes(v, p))) for v in views]
+    saved = small_frame(spark, [list(view.values()) for view in views], SCHEMAS["dashboard_views"])
+    assert_same(view_sentiment(read_table(spark, tiny_dir, "session_posts"), saved), expected)
+
+
+def test_copies_are_sampled_as_often_as_other_posts(spark, monkeypatch):
+    rows = [("s", 1, "again" if n % 3 == 0 else f"post {n}") for n in range(900)]
+    posts = small_frame(spark, rows, "session_id STRING, label INT, text STRING")
+    drawn = rows_of(sampling.classification_sample(posts, shuffles=range(60)))
+    assert len(drawn) == 1_200 and 340 < sum(row["text"] == "again" for row in drawn) < 460
+    monkeypatch.setattr(sampling, "_SPARE_TICKETS", -35)
+    assert_same(sampling.classification_sample(posts.repartition(5), shuffles=range(60)), drawn)
 
 
 @pytest.mark.parametrize(
@@ -133,10 +163,21 @@ def test_only_a_well_founded_surge_raises_an_alert(spark):
     counts = [(100, 90), (100, 10), (1, 1), (100, 52), (100, 80)]
     rows = [("brand", awkward.at(3_600 * hour), *pair) for hour, pair in enumerate(counts)]
     schema = "keyword STRING, hour_start TIMESTAMP, n_posts BIGINT, n_negative BIGINT"
-    alerts = negative_surges(small_frame(spark, rows, schema), min_z_score=3)
+    alerts = negative_surges(small_frame(spark, rows, schema), false_discovery_rate=0.05)
     assert_same(alerts.select("negative_share", "usual_share"), [(0.8, 153 / 301)])
 
 
+def test_steady_keywords_raise_no_alert(spark):
+    rng = random.Random(0)
+    rows = [
+        (f"brand{size}", awkward.at(3_600 * hour), size, sum(rng.random() < 0.3 for _ in range(size)))
+        for size in (1, 3, 10, 50, 400)
+        for hour in range(200)
+    ]
+    schema = "keyword STRING, hour_start TIMESTAMP, n_posts BIGINT, n_negative BIGINT"
+    assert negative_surges(small_frame(spark, rows, schema), false_discovery_rate=0.05).isEmpty()
+
+
 def test_splits_of_a_corpus_larger_than_the_samples(spark, small_dir):
     ids = [row["line_id"] for row in table_rows(small_dir, "train_posts")]
     tickets = {line_id: plain.bucket(line_id) * len(ids) for line_id in ids}

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from moodwire.operators import components
 from moodwire.operators.components import principal_components
 from moodwire.plans import text
 from tests import plain
@@ -59,7 +60,9 @@ def test_coordinates_are_standardised_and_explain_the_variance(spark, corpus):
     assert explained == pytest.approx(exact[:count].sum(), rel=1e-3)
 
 
-def test_a_component_spread_over_many_weak_features_is_found(spark):
+@pytest.mark.parametrize("basis_columns", [700, 150])
+def test_a_component_spread_over_many_weak_features_is_found(spark, monkeypatch, basis_columns):
+    monkeypatch.setattr(components, "MAX_BASIS_CELLS", 700 * basis_columns)
     random = np.random.default_rng(1)
     matrix = np.zeros((900, 700))
     matrix[:, :400] = (random.random((900, 400)) < 0.02) * np.linspace(2, 1, 400)

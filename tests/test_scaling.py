@@ -1,12 +1,14 @@
 """The shape of physical plans, and the rules for shared storage, that large inputs depend on."""
 
 import re
+import threading
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators import joins
+from moodwire.models import passes
+from moodwire.operators import health, joins, roc
 from moodwire.plans import all_queries
 from moodwire.sources import tables
 from moodwire.workspace import SHARED_FOLDER_SETTING, cached, new_folder, shared_folder
@@ -83,6 +85,33 @@ def test_a_heavy_key_is_joined_by_several_tasks(spark):
     assert heavy["task"].nunique() > 1
 
 
+@pytest.mark.parametrize(
+    "report, table, n_scans",
+    [(roc.roc_curves, "holdout_scores", 1), (health.latency_series, "session_batches", 2)],
+)
+def test_running_totals_aggregate_their_source_once(spark, tiny_dir, report, table, n_scans):
+    rows, n_read = tables.read_table(spark, tiny_dir, table), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    report(rows.mapInArrow(counted, rows.schema)).collect()
+    assert n_read.value == n_scans * rows.count()
+
+
+def test_fitting_tasks_have_a_bounded_size():
+    for n_bytes in (1, 10**9, 10**14):
+        assert n_bytes / passes.task_count(n_bytes, 4 * 1024**2) <= passes.MAX_TASK_BYTES
+
+
+def test_fits_whose_copies_do_not_fit_together_run_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(passes, "DEFAULT_FIT_CACHE_BYTES", 10)
+    threads = passes.fit_side_by_side(spark.range(1_000), lambda _: threading.get_ident(), range(9))
+    assert len(set(threads)) == 1
+
+
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark, monkeypatch):
     scan = spark.range(1)
     monkeypatch.setattr(tables.files, "size_up_to", lambda *_, **__: 10**12)

@@ -2,46 +2,39 @@
 
 import math
 import re
-import shutil
 from collections import Counter
-from datetime import timedelta, timezone
+from dataclasses import replace
+from datetime import timedelta
+from statistics import mean
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodwire.frames import small_frame
 from moodwire.jobs import streams as jobs
+from moodwire.jobs.training import discover_subjects
 from moodwire.models.store import label_posts
-from moodwire.plans import intake, streams
+from moodwire.plans import streams
 from moodwire.plans.inputs import saved_model
+from moodwire.sources import files
 from moodwire.sources.lines import kafka_lines, kafka_options, stream_lines
 from moodwire.sources.sessions import BATCHES, QUARANTINE, SessionStore
 from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.wire import wire_messages
-from moodwire.streaming.reports import live_geo_tags
-from moodwire.streaming.running import wait_for
+from moodwire.streaming import live_table, reports
+from moodwire.streaming.closed_minutes import read_open_minutes
+from moodwire.streaming.live_table import LiveTable, read_live_table
+from moodwire.streaming.running import append_to_table, wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 from tests import awkward, plain
+from tests.plain import epoch
 from tests.rows import assert_same, rows_of, table_rows
 
 GRACE = timedelta(seconds=600)
 
 
-def messages(spark, folder):
-    """The wire messages with `received_at`, each labelled in plain Python."""
-    arrivals = {line["line_id"]: line["received_at"] for line in table_rows(folder, "wire_lines")}
-    return [
-        {**row, "label": plain.label(folder, row["text"]), "received_at": arrivals[row["line_id"]]}
-        for row in rows_of(intake.parse_wire_lines(spark, folder))
-    ]
-
-
-def timed(spark, folder):
-    return [message for message in messages(spark, folder) if message["event_time"]]
-
-
-def epoch(time):
-    return time and math.floor(time.replace(tzinfo=timezone.utc).timestamp())
+def timed(folder):
+    return [message for message in plain.wire_messages(folder) if message["event_time"]]
 
 
 def is_timely(message):
@@ -49,8 +42,8 @@ def is_timely(message):
     return time is not None and time <= message["received_at"] <= time + GRACE
 
 
-def closed_minutes(spark, folder):
-    timely = list(filter(is_timely, messages(spark, folder)))
+def closed_minutes(folder):
+    timely = list(filter(is_timely, plain.wire_messages(folder)))
     last_start = max(message["event_time"] for message in timely) - GRACE - timedelta(minutes=1)
     closed = [message for message in timely if plain.minute(message) <= last_start]
     return plain.counts_by(closed, lambda message: (plain.minute(message),))
@@ -77,14 +70,14 @@ def test_scored_session(spark, data_dir):
     fields = "line_id created_at text hashtags place_name lon lat label".split()
     expected = [
         (*map(message.get, fields), epoch(message["event_time"]), message["event_time"])
-        for message in messages(spark, data_dir)
+        for message in plain.wire_messages(data_dir)
     ]
     assert_same(streams.stream_score_session(spark, data_dir), expected)
 
 
 def test_restart(spark, data_dir):
-    ((n_posts, *by_label),) = plain.counts_by(messages(spark, data_dir), lambda message: ())
-    earliest = min(epoch(message["event_time"]) for message in timed(spark, data_dir))
+    ((n_posts, *by_label),) = plain.counts_by(plain.wire_messages(data_dir), lambda message: ())
+    earliest = min(epoch(message["event_time"]) for message in timed(data_dir))
     expected = [(n_posts, n_posts, *by_label, n_posts, earliest, 0)]
     assert_same(streams.stream_score_restart(spark, data_dir), expected)
 
@@ -109,7 +102,7 @@ def test_a_batch_that_was_stored_but_not_committed_is_replayed(spark, awkward_di
     assert store.session_ids() == [session.session_id]
     assert re.fullmatch(r"\d{8}-\d{6}", session.session_id)
     posts, log = rows_of(session.read()), rows_of(session.read(BATCHES))
-    assert len(posts) == len(messages(spark, awkward_dir)) and len(log) == 3
+    assert len(posts) == len(plain.wire_messages(awkward_dir)) and len(log) == 3
     for entry in log:
         times = [post["created_at_unix"] for post in posts if post["batch_id"] == entry["batch_id"]]
         assert entry["n_posts"] == len(times)
@@ -122,12 +115,7 @@ def test_a_batch_that_was_stored_but_not_committed_is_replayed(spark, awkward_di
 
 
 def test_feed_to_sentiment(spark, data_dir):
-    lines = intake.emit_wire_json(spark, data_dir).withColumnRenamed("json_line", "line")
-    posts = [
-        {**post, "label": plain.label(data_dir, post["text"])}
-        for post in rows_of(wire_messages(lines))
-        if post["event_time"]
-    ]
+    posts = [post for post in plain.feed_messages(data_dir) if post["event_time"]]
     expected = plain.counts_by(posts, lambda post: (plain.minute(post),))
     assert_same(streams.feed_to_sentiment(spark, data_dir), expected)
 
@@ -136,7 +124,7 @@ def test_feed_to_sentiment(spark, data_dir):
 def test_attenuation(spark, data_dir, attenuation):
     expected = [
         (message["line_id"], message["event_time"], message["label"])
-        for message in messages(spark, data_dir)
+        for message in plain.wire_messages(data_dir)
         if plain.bucket(message["line_id"]) < 2 ** (32 - attenuation)
     ]
     assert_same(streams.stream_attenuated(spark, data_dir, attenuation), expected)
@@ -144,7 +132,7 @@ def test_attenuation(spark, data_dir, attenuation):
 
 def test_rate_limit(spark, data_dir):
     rows = rows_of(streams.stream_rate_limited(spark, data_dir))
-    expected = [(message["line_id"], message["label"]) for message in messages(spark, data_dir)]
+    expected = [(message["line_id"], message["label"]) for message in plain.wire_messages(data_dir)]
     assert_same([(row["line_id"], row["label"]) for row in rows], expected)
     limit = math.ceil(len(table_rows(data_dir, "wire_lines")) / 4)
     assert max(Counter(row["batch_id"] for row in rows).values()) <= limit
@@ -154,7 +142,7 @@ def test_city_monitor(spark, data_dir):
     cities = {plain.fold(row["line"]) for row in table_rows(data_dir, "city_names")} - {""}
     posts = [
         {**post, "city": plain.fold((post["place_name"] or "").split(",")[0])}
-        for post in timed(spark, data_dir)
+        for post in timed(data_dir)
     ]
     monitored = [post for post in posts if post["city"] in cities]
     expected = plain.counts_by(monitored, lambda post: (post["city"], plain.minute(post)))
@@ -164,7 +152,7 @@ def test_city_monitor(spark, data_dir):
 def test_view_river(spark, data_dir):
     passing = [
         {**post, "view_id": view["view_id"]}
-        for post in timed(spark, data_dir)
+        for post in timed(data_dir)
         for view in table_rows(data_dir, "dashboard_views")
         if plain.passes(view, post)
     ]
@@ -174,15 +162,16 @@ def test_view_river(spark, data_dir):
 
 
 def test_report_upsert(spark, data_dir):
-    expected = hourly_places(timed(spark, data_dir))
+    expected = hourly_places(timed(data_dir))
     assert_same(streams.stream_report_upsert(spark, data_dir), expected)
 
 
 def test_a_live_table_is_right_after_every_stop_and_replay(spark, awkward_dir, tmp_path):
     inbox, model = str(tmp_path / "inbox.parquet"), saved_model(spark, awkward_dir)
-    posts = timed(spark, awkward_dir)
+    posts = timed(awkward_dir)
     for arrived in deliveries(inbox, "wire_lines", 3):
-        table = live_geo_tags(stream_lines(spark, inbox), model, str(tmp_path))
+        stream = label_posts(wire_messages(stream_lines(spark, inbox)), model)
+        table = LiveTable(reports.geo_tags(), stream, str(tmp_path))
         wait_for(table.start())
         expected = hourly_places([post for post in posts if post["line_id"] in arrived])
         assert_same(spark.sql("SELECT * FROM live_geo_tags"), expected)
@@ -192,21 +181,109 @@ def test_a_live_table_is_right_after_every_stop_and_replay(spark, awkward_dir, t
         assert_same(table.read(), hourly_places(posts))
 
 
-def test_a_crash_while_a_live_table_is_replaced_loses_nothing(spark, awkward_dir, tmp_path):
+def test_a_crash_while_a_live_table_is_replaced_loses_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     inbox, model = str(tmp_path / "inbox.parquet"), saved_model(spark, awkward_dir)
-    list(deliveries(inbox, "wire_lines", 2))
-    table = live_geo_tags(stream_lines(spark, inbox, per_batch=1), model, str(tmp_path))
+    portions = deliveries(inbox, "wire_lines", 2)
+    next(portions)
+    stream = label_posts(wire_messages(stream_lines(spark, inbox)), model)
+    table = LiveTable(reports.geo_tags(), stream, str(tmp_path))
     wait_for(table.start())
-    # As if the job had died in the second batch, just after removing a day's old rows.
-    shutil.rmtree(tmp_path / f"live_geo_tags.parquet/epoch_day={epoch(awkward.START) // 86_400}")
-    for name in ("1", ".1.crc"):
-        (tmp_path / "live_geo_tags.progress/checkpoint/commits" / name).unlink()
+    reader = table.read()
+    before = rows_of(reader)
+
+    next(portions)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(files, "publish_text")
+        wait_for(table.start())
+    assert_same(read_live_table(spark, str(tmp_path), "live_geo_tags"), before)
     wait_for(table.start())
-    assert_same(table.read(), hourly_places(timed(spark, awkward_dir)))
+    assert_same(table.read(), hourly_places(timed(awkward_dir)))
+    assert_same(reader.select("*"), before)
+
+
+def test_a_live_table_rewrites_only_touched_hours_and_retires_its_files(spark, tmp_path, monkeypatch):
+    def posts(*hours):
+        return small_frame(spark, [[awkward.at(3_600 * n)] for n in hours], "event_time TIMESTAMP")
+
+    monkeypatch.setattr(live_table, "RETAINED_VERSIONS", 1)
+    table = LiveTable(replace(reports.activity(), name="tidy"), posts(), str(tmp_path))
+    for batch_id, hours in enumerate([(0, 1), (1,), (), (1,)]):
+        table.merge(posts(*hours), batch_id)
+    assert_same(table.read().select("n_posts", "total_posts"), [(1, 1), (3, 4)])
+    first, last = sorted((tmp_path / "tidy/rows").iterdir())
+    assert [spark.read.parquet(str(folder)).count() for folder in (first, last)] == [2, 1]
+
+
+def test_live_map(spark, data_dir):
+    located = filter(plain.cell, plain.wire_messages(data_dir))
+    markers = plain.grouped(located, lambda post: (*plain.cell(post), post["place_name"]))
+    expected = [
+        (*key, *(mean(post[axis] for post in posts) for axis in ("lon", "lat")))
+        + (*plain.counts(posts), plain.time_span(posts)[1])
+        for key, posts in markers.items()
+    ]
+    assert_same(streams.stream_live_map(spark, data_dir), expected)
+
+
+def reply_queue(folder):
+    listed = {}
+    for post in sorted(plain.feed_messages(folder), key=lambda post: -post["line_id"]):
+        details = [post[name] for name in ("user_name", "event_time", "text")]
+        for keyword in plain.mentioned(folder, post["text"]):
+            if post["post_id"] is not None and post["label"] == 0:
+                listed[keyword, post["post_id"]] = *details, plain.score(folder, post["text"])[1]
+    return [(*key, *details) for key, details in listed.items()]
+
+
+def test_reply_queue(spark, data_dir):
+    assert reply_queue(data_dir)
+    assert_same(streams.stream_reply_queue(spark, data_dir), reply_queue(data_dir))
+
+
+def test_one_stream_keeps_all_tables_of_a_raw_feed_across_a_restart(spark, awkward_dir, tmp_path):
+    names = "model_terms", "stop_words", "dashboard_views", "session_posts"
+    model, words, views, stored = (table_path(awkward_dir, name) for name in names)
+    inbox, output, subjects = (str(tmp_path / name) for name in ("inbox.parquet", "live", "lda"))
+    discover_subjects(spark, stored, subjects, words, n_subjects=2, n_passes=2)
+    for _ in deliveries(inbox, "feed_lines", 2):
+        options = {"views": views, "subjects": subjects, "raw_feed": True}
+        jobs.keep_reports_live(spark, inbox, model, output, words, **options)
+    assert_same(spark.table("live_reply_queue"), reply_queue(awkward_dir))
+    n_timed = sum(post["event_time"] is not None for post in plain.feed_messages(awkward_dir))
+    for name, n_posts in {"activity": n_timed, "subjects": n_timed, "map": 4}.items():
+        assert_same(spark.sql(f"SELECT sum(n_posts) FROM live_{name}"), [[n_posts]])
+
+
+def test_live_dashboard(spark, data_dir):
+    posts = plain.feed_messages(data_dir)
+    by_city = plain.grouped(posts, lambda post: plain.fold((post["place_name"] or "").split(",")[0]))
+    cities = {plain.fold(row["line"]) for row in table_rows(data_dir, "city_names")} - {""}
+    views = table_rows(data_dir, "dashboard_views")
+    panels = {
+        "total": {"all": posts},
+        "minute": plain.grouped(posts, lambda p: p["event_time"] and f"{p['event_time']:%F %R}"),
+        "geo_tag": plain.grouped(posts, lambda post: post["place_name"]),
+        "city": {city: by_city.get(city, []) for city in cities},
+        "view": {str(v["view_id"]): [p for p in posts if plain.passes(v, p)] for v in views},
+    }
+    expected = [
+        (panel, item, *plain.counts(own))
+        for panel, items in panels.items()
+        for item, own in items.items()
+        if item is not None
+    ]
+    assert_same(streams.live_dashboard(spark, data_dir), expected)
+    assert_same(spark.sql("SELECT count(*), max(posts_so_far) FROM live_latency"), [(3, len(posts))])
+    sample = spark.table("live_sample_1").collect()
+    assert [row.sample_no for row in sample] == list(range(1, 21))
+    eligible = Counter(("-0+"[post["label"]], post["text"]) for post in posts)
+    assert Counter((row.symbol, row.text) for row in sample) <= eligible
 
 
 def test_closed_minutes(spark, data_dir):
-    assert_same(streams.stream_closed_minutes(spark, data_dir), closed_minutes(spark, data_dir))
+    assert_same(streams.stream_closed_minutes(spark, data_dir), closed_minutes(data_dir))
 
 
 def test_closed_minutes_are_only_ever_added(spark, awkward_dir, tmp_path):
@@ -217,11 +294,34 @@ def test_closed_minutes_are_only_ever_added(spark, awkward_dir, tmp_path):
         assert all(row in minutes for row in published[-1])
         published.append(minutes)
     assert 0 < len(published[-2]) < len(published[-1])
-    assert_same(published[-1], closed_minutes(spark, awkward_dir))
-    aside = [[row["line_id"]] for row in messages(spark, awkward_dir) if not is_timely(row)]
+    assert_same(published[-1], closed_minutes(awkward_dir))
+    aside = [[row["line_id"]] for row in plain.wire_messages(awkward_dir) if not is_timely(row)]
     assert_same(spark.read.parquet(table_path(tmp_path, "untimely")).select("line_id"), aside)
 
 
+def test_unordered_files_lose_no_message(spark, awkward_dir, tmp_path):
+    inbox, folder = str(tmp_path / "inbox.parquet"), str(tmp_path)
+    for part in range(3):
+        lines = awkward.TABLES["wire_lines"][part::3]
+        awkward.write_table(f"{inbox}/{part}.parquet", "wire_lines", lines)
+    model = table_path(awkward_dir, "model_terms")
+    closed = jobs.publish_closed_minutes(spark, inbox, model, folder, per_batch=1)
+    minutes = rows_of(closed) + rows_of(read_open_minutes(spark, folder, batch_id=2))
+    aside = [row.reason for row in spark.read.parquet(table_path(folder, "untimely")).collect()]
+    assert "overtaken" in aside and len({row["minute_start"] for row in minutes}) == len(minutes)
+    assert sum(row["n_posts"] for row in minutes) + len(aside) == len(plain.wire_messages(awkward_dir))
+
+
+def test_equal_text_lines_without_an_id_all_pass(spark, tmp_path):
+    for name, n_copies in {"a": 5, "b": 5, "c": 25_000}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "feed.json").write_text(f"{awkward.feed_line(id=None)}\n" * n_copies)
+    source, output = f"{tmp_path}/?/feed.json", str(tmp_path / "output")
+    assert jobs.deduplicate_feed(spark, source, output).count() == 25_010
+    wait_for(append_to_table(stream_lines(spark, source), output, "lines", None))
+    assert spark.read.parquet(table_path(output, "lines")).select("line_id").distinct().count() == 25_010
+
+
 @pytest.mark.parametrize("remember_for", [None, "2 days"])
 def test_repeats_are_recognised_across_restarts(spark, tmp_path, remember_for):
     inbox, anonymous = str(tmp_path / "inbox.parquet"), awkward.feed_line(id=None)
@@ -248,6 +348,8 @@ def test_streams_leave_the_sessions_settings_alone(spark, tiny_dir):
         (streams.stream_report_upsert, []),
         (streams.stream_view_river, []),
         (streams.stream_closed_minutes, []),
+        (streams.stream_reply_queue, []),
+        (streams.live_dashboard, [("total", "all", 0, 0, 0, 0)]),
     ],
 )
 def test_streams_without_lines(spark, empty_dir, query, expected):

@@ -5,11 +5,13 @@ from itertools import combinations, product
 from statistics import mean
 
 import pytest
+from pyspark.ml.clustering import LDAModel
 
 from moodwire.frames import small_frame
+from moodwire.models.stages import find_stage
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
 from moodwire.operators.selections import Selection, select_posts
-from moodwire.plans import intake, streams, subjects
+from moodwire.plans import streams, subjects
 from tests import plain
 from tests.rows import assert_same, rows_of, table_rows
 
@@ -75,9 +77,22 @@ def test_sentiment_by_subject(spark, small_dir, known_terms):
     assert max(shares) - min(shares) >= 0.03
 
 
-def test_charts_by_view_and_choice_of_subjects(spark, awkward_dir):
-    placed = rows_of(subjects.post_subjects(spark, awkward_dir))
-    subject_of = {row["text"]: row["subject"] for row in placed}
+@pytest.fixture(scope="module")
+def subject_of(spark, awkward_dir):
+    return dict(subjects.post_subjects(spark, awkward_dir).select("text", "subject").collect())
+
+
+def test_views_that_choose_subjects(spark, awkward_dir, subject_of):
+    def passes(view, post):
+        chosen, own = view["subjects"], str(subject_of.get(post["text"], -1))
+        return plain.passes(view, post) and (not chosen or "All" in chosen or own in chosen)
+
+    posts, views = (table_rows(awkward_dir, name) for name in ("session_posts", "subject_views"))
+    expected = [(v["view_id"], *plain.counts(p for p in posts if passes(v, p))) for v in views]
+    assert_same(subjects.subject_view_sentiment(spark, awkward_dir), expected)
+
+
+def test_charts_by_view_and_choice_of_subjects(spark, awkward_dir, subject_of):
     chosen = [-1, max(subject_of.values())]
     passing = [
         {**post, "view_id": view["view_id"], "subjects": name}
@@ -92,8 +107,7 @@ def test_charts_by_view_and_choice_of_subjects(spark, awkward_dir):
 
 
 def test_tagging_the_stream(spark, small_dir, known_terms):
-    messages = rows_of(intake.parse_wire_lines(spark, small_dir))
-    texts = {message["line_id"]: message["text"] for message in messages}
+    texts = {message["line_id"]: message["text"] for message in plain.wire_messages(small_dir)}
     rows = rows_of(streams.stream_subject_tagging(spark, small_dir))
     subject_of = {texts[row["line_id"]]: row["subject"] for row in rows}
     expected = [(n, plain.label(small_dir, text), subject_of[text]) for n, text in texts.items()]
@@ -101,6 +115,33 @@ def test_tagging_the_stream(spark, small_dir, known_terms):
     assert_coherent(subject_of, known_terms)
 
 
+def test_live_sentiment_by_subject(spark, small_dir, known_terms):
+    rows = rows_of(streams.stream_subject_sentiment(spark, small_dir))
+    minutes = plain.grouped(rows, lambda row: row["minute_start"])
+    timed = [message for message in plain.wire_messages(small_dir) if message["event_time"]]
+    for minute, posts in plain.grouped(timed, plain.minute).items():
+        own = {row["subject"]: list(row.values())[3:] for row in minutes.pop(minute)}
+        assert sorted(own) == list(range(-1, 10))
+        assert own[-1] == [len(posts), *plain.counts(p for p in posts if not known_terms(p["text"]))]
+        assert tuple(map(sum, zip(*own.values()))) == (11 * len(posts), *plain.counts(posts))
+    assert not minutes
+    assert all(len(row["top_terms"]) == (0 if row["subject"] == -1 else 10) for row in rows)
+
+
+def test_learning_depends_neither_on_the_number_of_posts_nor_on_their_layout(spark):
+    def fit(n_copies, n_partitions):
+        rows = [[text] for text in ("rain cloud wind", "goal team", "team rain") * n_copies]
+        posts = small_frame(spark, rows, "text STRING").repartition(n_partitions)
+        return find_stage(fit_subjects(posts, [], n_subjects=2, n_passes=2), LDAModel)
+
+    def settings(model):
+        return {key.name: value for key, value in model.extractParamMap().items()}
+
+    few, rearranged, many = fit(500, 1), fit(500, 7), fit(30_000, 2)
+    assert settings(few) == settings(many) and many.getSubsamplingRate() == 1
+    assert few.topicsMatrix().toArray() == pytest.approx(rearranged.topicsMatrix().toArray())
+
+
 def test_two_planted_subjects_are_told_apart(spark):
     texts = ["rain cloud wind", "cloud rain", "goal team match", "team goal"]
     rows = [(text, None) for text in texts * 20]

@@ -5,11 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.functions.labels import Thresholds
-from moodwire.models.catalog import RECIPE_NAMES, recipe_named
+from moodwire.jobs.training import train_model
+from moodwire.models.catalog import RECIPE_NAMES, recipe_named, recipes_with
 from moodwire.models.stages import find_stage
 from moodwire.models.store import (
     load_model,
@@ -42,6 +44,7 @@ def only_best(rows):
         (training.train_bigram_model, 0.55),
         (training.train_trigram_model, 0.58),
         (training.train_combined_model, 0.68),
+        (training.train_unigram_bigram_model, 0.70),
         (training.train_perceptron, 0.58),
         (training.train_lsa_boosted_trees, 0.52),
     ],
@@ -75,6 +78,38 @@ def test_vocabulary_search(spark, small_dir):
     assert only_best(rows)["vocab_size"] <= 5_000
 
 
+def test_ngram_vocabulary_search(spark, small_dir, tmp_path):
+    rows = rows_of(training.tune_ngram_vocabulary(spark, small_dir, str(tmp_path)))
+    models = plain.grouped(rows, lambda row: row["model_name"])
+    for name, least_auc in {"bigram": 0.6, "trigram": 0.6, "unigram_bigram": 0.72}.items():
+        assert len({(row["vocab_size"], row["reg_param"]) for row in models[name]}) == 15
+        assert least_auc <= only_best(models[name])["validation_auc"] <= 0.93
+        assert (tmp_path / name / "metadata").exists()
+    texts = [r["text"] for r in plain.training_rows(small_dir) if plain.bucket(r["line_id"]) % 100 >= 5]
+    n_unigrams = len(plain.vocabulary([plain.unigrams(small_dir, text) for text in texts]))
+    n_bigrams = len(plain.vocabulary([plain.ngrams(plain.stems(text), 2) for text in texts]))
+    for row in models["unigram_bigram"]:
+        quarter = row["vocab_size"] // 4
+        assert row["n_terms"] == min(3 * quarter, n_unigrams) + min(quarter, n_bigrams)
+
+
+def test_validation_widens_the_perceptron_when_that_helps(spark):
+    rows = small_frame(spark, [(n, f"#tag{n % 500}", n % 2) for n in range(4_000)], TRAINING_ROWS)
+    (recipe,) = recipes_with(["perceptron"], [], ["max_iterations=10"]).values()
+    network = find_stage(train(recipe, rows), MultilayerPerceptronClassificationModel)
+    assert network.numFeatures >= 500 and network.getMaxIter() == 10
+
+
+def test_settings_and_neutral_posts_are_options_of_the_job(spark, tmp_path):
+    for name in ("training.csv", "test.csv"):
+        (tmp_path / name).write_text("0,1,d,q,u,bad\n2,2,d,q,u,okay\n" * 5)
+    options = {"settings": ["reg_param=0.001"], "keep_neutral": True}
+    scored = train_model(spark, f"{tmp_path}/*.csv", str(tmp_path / "model"), **options)
+    assert all((row.probability > 0.99) == (row.label == 2) for row in scored.collect())
+    with pytest.raises(ValueError, match="Unknown settings"):
+        recipes_with(["unigram"], [], ["n_trees=5"])
+
+
 def test_rank_search(spark, small_dir):
     rows = rows_of(training.tune_lsa_rank(spark, small_dir))
     assert [row["n_components"] for row in rows] == [200, 250, 300]
