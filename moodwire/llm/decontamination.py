@@ -127,7 +127,8 @@ def _search(
         return docs, found
     key, spans = unused_name(docs, "text_key"), unused_name(docs, "more_spans")
     text_key = F.md5(blocks.valid_text())
-    passes = [docs.select(text_key.alias(key), F.explode(f["spans"]).alias("span")) for f in further]
+    each_span = (F.explode(more["spans"]).alias("span") for more in further)
+    passes = [docs.select(text_key.alias(key), span) for span in each_span]
     hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("span").alias(spans))
     joined = docs.join(broadcast_if_small(materialized(hits)), text_key == F.col(key), "left")
     return joined, found.withField("spans", F.concat(found["spans"], F.coalesce(spans, F.array())))
@@ -234,7 +235,8 @@ class _Shard:
         for some in blocks.slices_up_to(blocks.per_row(high - low, bounds), _OCCURRENCES_AT_ONCE):
             rows = slice(bounds[some.start], bounds[some.stop])
             counts = high[rows] - low[rows]
-            start, owner = self._word_at[blocks.ranges(low[rows], counts)], item[rows].repeat(counts)
+            start = self._word_at[blocks.ranges(low[rows], counts)]
+            owner = item[rows].repeat(counts)
             start = start[np.lexsort((start, owner))]
             end = start + self._items.windows[owner]
             is_first = np.append(True, (owner[1:] != owner[:-1]) | (start[1:] >= end[:-1]))

@@ -27,7 +27,9 @@ class Detector:
     def find(self, text: Column) -> Column:
         """The entities in a text, as `located` gives them."""
         found = F.when(text.contains(self.marker), located(text, self.pattern)).otherwise(F.array())
-        return F.filter(found, lambda span: self.is_valid(span["value"])) if self.is_valid else found
+        if self.is_valid is None:
+            return found
+        return F.filter(found, lambda span: self.is_valid(span["value"]))
 
 
 def _n_digits(value: Column) -> Column:

@@ -63,7 +63,7 @@ def scan(numbers: Column, combine: Callable[[Column, Column], Column] = operator
 
 
 def located(text: Column, pattern: str) -> Column:
-    """The matches of a pattern as structs of `start`, `end` (exclusive, code points) and `value`."""
+    """A pattern's matches as structs of `start`, `end` (exclusive, code points) and `value`."""
 
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

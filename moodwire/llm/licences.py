@@ -28,7 +28,7 @@ _SENTENCE_BREAK = r"\n|(?<=[.!?]) ++(?=\p{Lu})"
 def scan_licences(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Per row of `doc_id`, `path` and `text`: the id and path, `licence`, `similarity`, `declared_in`.
+    """For each row of `doc_id`, `path` and `text`: its `licence`, `similarity` and `declared_in`.
 
     A file's own notice counts first; see `recognise`. Otherwise it inherits from the nearest folder
     with a licence file such as `LICENSE` or `COPYING`. If no licence file there is recognised, the
@@ -78,7 +78,8 @@ def recognise(
     nothing is recognised. A licence beats a mere reservation of rights; ties go to the first name.
     """
     if templates is None:
-        templates = small_frame(passages.sparkSession, template_rows(), "licence STRING, text STRING")
+        schema = "licence STRING, text STRING"
+        templates = small_frame(passages.sparkSession, template_rows(), schema)
     templates = templates.select("licence", "text").dropna().distinct()
     n_licences = templates.select("licence").distinct().count()
     template_terms = _term_counts(templates.withColumn("template", F.md5("text")))
@@ -92,7 +93,8 @@ def recognise(
             term_counts.join(spread, "term", "left").select(*keys, "term", weight.alias("weight"))
         )
         norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        return weighted.join(norms, [*keys]).select(*keys, "term", F.expr("weight / norm AS weight"))
+        scaled = (F.col("weight") / F.col("norm")).alias("weight")
+        return weighted.join(norms, [*keys]).select(*keys, "term", scaled)
 
     postings = materialized(unit_vectors(template_terms, "licence", "template"))
     distinct = passages.select(F.md5("text").alias("passage"), "text").distinct()

@@ -70,7 +70,8 @@ def fit_extractor(labelled: DataFrame, max_training_pages: int = MAX_TRAINING_PA
         return pa.ListArray.from_arrays(offsets, nodes)
 
     table = sample.select("draw", labelled_nodes("html", "main_text").alias("nodes")).toArrow()
-    nodes = pa.RecordBatch.from_struct_array(table.sort_by("draw")["nodes"].combine_chunks().flatten())
+    in_order = table.sort_by("draw")["nodes"].combine_chunks()
+    nodes = pa.RecordBatch.from_struct_array(in_order.flatten())
     counts = pc.value_counts(nodes["features"].flatten())
     names = counts.field("values").filter(counts.field("counts").to_numpy() >= _MIN_FEATURE_NODES)
     model = fit_tree_model(_forest(nodes, names), nodes["state"].to_numpy(), len(names))

@@ -64,7 +64,7 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The kept documents of `duplicate_classes` with all their columns; a repeated row stays once."""
+    """The rows that `duplicate_classes` keeps, with all columns. A repeated row stays once."""
     classes = duplicate_classes(docs, method)
     dropped = broadcast_if_small(materialized(classes.where(~F.col("kept")).select("doc_id")))
     kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
@@ -125,7 +125,8 @@ def _links(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     known = broadcast_if_small(classes.toDF("doc_id", "class_id"))
-    return rows.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    joined = rows.join(known, "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _unsettled(

@@ -1,4 +1,4 @@
-"""What can be observed about each node of a page. The model learns what each observation is worth."""
+"""What can be observed about each node of a page. The model learns what that is worth."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
 
 
 def _regions(nodes: list[Node], prose: list[int], headlines: list[int]) -> list[str]:
-    """`article`, `story`, `lead` (an article's own header), `furniture` or `plain` for each node."""
+    """Each node's region: article, story, lead (an article's own header), furniture or plain."""
     mains = _subtree_sums(nodes, [node.tag == "main" for node in nodes])
     regions = ["plain"]
     for at, node in enumerate(nodes[1:], 1):

@@ -111,7 +111,7 @@ def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         _key(text).alias("text_key"),
         _terms(text, policy).alias("terms"),
-        let(padded, lambda p: F.transform("found", lambda span: mention(span, p))).alias("mentions"),
+        let(padded, lambda p: F.transform("found", lambda s: mention(s, p))).alias("mentions"),
     )
     return materialized(holders)
 
@@ -124,14 +124,17 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
         mentions.join(broadcast_if_small(entities), "entity")
         .withColumns({"context_key": F.xxhash64("context"), "term": F.explode("context")})
         .groupBy("entity", "n_entity", "term")
-        .agg(F.count_distinct("row").alias("n_both"), F.count_distinct("context_key").alias("n_ways"))
+        .agg(
+            F.count_distinct("row").alias("n_both"), F.count_distinct("context_key").alias("n_ways")
+        )
     )
     pairs = materialized(pairs.where(F.least("n_both", "n_ways") >= policy.min_support))
 
     # Terms are counted in every document, but only those of some pair reach the shuffle.
     wanted = broadcast_if_small(materialized(pairs.select("term").distinct()))
     terms = docs.select(F.explode(_terms(text_or_empty(), policy)).alias("term"))
-    counts = terms.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    paired = terms.join(wanted, "term", "left_semi")
+    counts = paired.groupBy("term").agg(F.count("*").alias("n_term"))
 
     # One is added so that an entity in every document keeps some information.
     information = F.log((docs.count() + 1) / F.col("n_entity"))
@@ -186,7 +189,8 @@ def _spans(text: Column, risky: Column, policy: Policy) -> Column:
     def replacement(term: Column) -> Column:
         is_vague = ~F.array_contains(risky, _general_form(F.lower(term), policy))
         is_shortened = F.length(term) > policy.kept_chars
-        return F.when(is_vague & is_shortened, _general_form(term, policy)).otherwise(_mask(TERM_KIND))
+        general = F.when(is_vague & is_shortened, _general_form(term, policy))
+        return general.otherwise(_mask(TERM_KIND))
 
     def published(span: Column, covered: Column) -> Column:
         fields = (span[name].alias(name) for name in ("kind", "start", "end", "replacement"))

@@ -54,11 +54,13 @@ def quality_scores(
 
     Merit depends on the whole text and nothing else, and tied documents share their verdict. A null
     text counts as empty. Every row gives a row, also if its id is null or repeated. Without both
-    labels all merits are 0 and all documents are kept. Other columns are ignored; no rows give none.
+    labels all merits are 0 and everything is kept. Other columns are ignored; no rows give none.
     """
     features, sample = describe(docs), label_sample(labels, label, max_training_rows)
     ranked = merits(features, fit_weights(features, preference_pairs(sample)))
-    return cut_at_quantile(ranked, fitting_quantile(ranked, sample) if quantile is None else quantile)
+    if quantile is None:
+        quantile = fitting_quantile(ranked, sample)
+    return cut_at_quantile(ranked, quantile)
 
 
 def describe(docs: DataFrame) -> DataFrame:

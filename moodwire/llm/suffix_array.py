@@ -16,7 +16,9 @@ class SuffixArray:
         self.tokens = tokens
         self.suffixes = _sorted_suffixes(tokens)
 
-    def narrow(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def narrow(
+        self, queries: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Binary-search every suffix of `queries`, which also end with a separator, word by word.
 
         For each length from 1, yields that length, the query positions whose next words still

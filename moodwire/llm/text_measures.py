@@ -82,7 +82,8 @@ def _n_repeated(found: Column) -> Column:
 
     def n_covered(starts: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
-        return total(F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, width)))
+        steps = F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, width))
+        return total(steps)
 
     def count(keys: Column) -> Column:
         placed = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("start")))

@@ -75,7 +75,8 @@ def fit_toxicity(
     @F.arrow_udf("ARRAY<DOUBLE>")
     def describe(texts: pa.Array, labels: pa.Array) -> pa.Array:
         parts = blocks.text_blocks(texts)
-        return pa.concat_arrays([_vectors(b, lexicon, labels[rows].to_numpy()) for rows, b in parts])
+        vectors = [_vectors(block, lexicon, labels[rows].to_numpy()) for rows, block in parts]
+        return pa.concat_arrays(vectors)
 
     # A fixed order of the rows makes the trees the same on any cluster.
     vectors = materialized(examples.withColumn("text", describe("text", "label")))

@@ -94,7 +94,8 @@ def term_votes(block: TextBlock, labels: np.ndarray) -> pa.Table:
     terms = np.concatenate([reading.hashes, reading.stems]).view(np.int64)
     held = pa.table({"term": terms, "text": text, "label": labels[text]})
     held = held.group_by(held.column_names, use_threads=False).aggregate([])
-    votes = held.group_by("term", use_threads=False).aggregate([("label", "sum"), ([], "count_all")])
+    sums = [("label", "sum"), ([], "count_all")]
+    votes = held.group_by("term", use_threads=False).aggregate(sums)
     return votes.rename_columns({"label_sum": "n_toxic", "count_all": "n_docs"})
 
 
@@ -140,7 +141,7 @@ def _is_among(reading: Reading, words: Sequence[str]) -> np.ndarray:
 
 
 def _closeness(is_insult: np.ndarray, is_address: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """One over the distance in words, where an insult and an address follow each other in a text."""
+    """One over the distance in words, where an insult and an address follow each other."""
     marked = np.flatnonzero(is_insult | is_address)
     left, right = marked[:-1], marked[1:]
     is_pair = (is_insult[left] != is_insult[right]) & (text[left] == text[right])

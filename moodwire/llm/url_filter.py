@@ -61,11 +61,11 @@ def judge_urls(
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains if the path
     starts with its own, and is named by both, as in `example.org/en/`. The longest name wins, and
-    on a tie a blocking rule. A null path fits every path; a rule with no host or verdict is ignored.
+    on a tie a blocking rule. A null path fits all paths; a rule without host or verdict is ignored.
     Where no rule fits, a score of `threshold` or more blocks.
 
     A null URL, or one without `://`, has an empty host and path; long ones count whole. Every row
-    gives a row, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
+    gives a row, also if its id is null or repeated. Other columns are ignored; no rows give none.
     """
     urls = _split(pages, "page_id")
     if model.regression is None:

@@ -42,7 +42,8 @@ def odd_rows(first_id=9_000):
 def frame(spark, rows, schema=DOCUMENTS):
     """The rows in three partitions, with extra columns whose names clash."""
     table = small_frame(spark, rows, schema).repartition(3)
-    return table.withColumns({name: F.lit("mine") for name in CLASHING if name not in table.columns})
+    extra = [name for name in CLASHING if name not in table.columns]
+    return table.withColumns(dict.fromkeys(extra, F.lit("mine")))
 
 
 def assert_columns_survive(result):

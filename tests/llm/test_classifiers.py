@@ -97,7 +97,8 @@ def test_quality_of_odd_rows(spark):
     assert len(scores) == 90 + len(corpus.odd_rows()) and all(0 <= r.score <= 1 for r in scores)
     assert all(by_id[n].kept == (n % 3 == 0) for n in range(90))
     assert by_id[9_000].score == by_id[9_001].score
-    no_rows = quality_ranking.quality_scores(corpus.frame(spark, []), corpus.frame(spark, [], LABELS))
+    no_labels = corpus.frame(spark, [], LABELS)
+    no_rows = quality_ranking.quality_scores(corpus.frame(spark, []), no_labels)
     assert no_rows.isEmpty()
 
 
@@ -107,7 +108,7 @@ def test_preferences_recover_the_weights_behind_them(spark):
     margin = (features[pairs[:, 0]] - features[pairs[:, 1]]) @ weights
     ordered = np.where((rng.logistic(size=len(pairs)) < margin)[:, None], pairs, pairs[:, ::-1])
     found = quality_ranking.fit_weights(
-        small_frame(spark, list(enumerate(features.tolist())), "doc_id BIGINT, features ARRAY<DOUBLE>"),
+        small_frame(spark, [*enumerate(features.tolist())], "doc_id INT, features ARRAY<DOUBLE>"),
         small_frame(spark, [*ordered.tolist(), (None, 1), (1, 999)], "winner_id INT, loser_id INT"),
     )
     assert found == pytest.approx(weights, abs=0.15)

@@ -90,7 +90,8 @@ def test_texts_of_very_few_words(spark):
     rng = random.Random(0)
 
     def texts(count, fewest, most):
-        return [(n, " ".join(rng.choices("abc", k=rng.randint(fewest, most)))) for n in range(count)]
+        lengths = (rng.randint(fewest, most) for _ in range(count))
+        return [(n, " ".join(rng.choices("abc", k=k))) for n, k in enumerate(lengths)]
 
     docs, items = texts(200, 0, 30), texts(12, 3, 9)
     found = contamination(corpus.frame(spark, docs), corpus.frame(spark, items, ITEMS), window=5)

@@ -12,7 +12,8 @@ from tests.llm import corpus
 from tests.rows import assert_same
 
 FILES = "doc_id BIGINT, path STRING, text STRING"
-MIT = f"Copyright (c) 2020 Ada Example. All rights reserved.\n\n{textwrap.fill(TEMPLATES['MIT'][2])}"
+MIT = f"Copyright 2020 Ada Example. All rights reserved.\n\n{textwrap.fill(TEMPLATES['MIT'][2])}"
+GPL = "This work is licensed under the GNU General Public License, version 3."
 
 
 def header(notice):
@@ -36,9 +37,9 @@ def test_notices_and_the_nearest_licence_file(spark):
         ("b/LICENSE-1", "Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "b/LICENSE-1"),
         ("b/tied", "text", "CC-BY-SA-4.0", "b/LICENSE-1"),
         ("ab/news", "My driving license has expired.", None, None),
-        ("long", f"{corpus.prose(1, 50_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "long"),
+        ("big", f"{corpus.prose(1, 50_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "big"),
         ("closed", "x\nAll rights reserved.", "LicenseRef-All-Rights-Reserved", "closed"),
-        (None, "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", None),
+        (None, GPL, "GPL-3.0", None),
         (None, None, None, None),
     ]
     found = scan_licences(corpus.frame(spark, [(None, *case[:2]) for case in cases], FILES))
@@ -49,7 +50,8 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
     def terms(text):
         return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
 
-    spread = Counter(term for _, term in {(n, t) for n, text in template_rows() for t in terms(text)})
+    uses = {(name, term) for name, text in template_rows() for term in terms(text)}
+    spread = Counter(term for _, term in uses)
 
     def vector(text):
         weights = {
@@ -66,14 +68,17 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
         return max(cosines, key=lambda cosine: cosine[1])
 
     texts = ["Apache License 2.0, see the license file", "GNU Affero license version 3 or later"]
-    found = recognise(small_frame(spark, [[text] for text in texts], "text STRING"), min_similarity=0)
+    passages = small_frame(spark, [[text] for text in texts], "text STRING")
+    found = recognise(passages, min_similarity=0)
     assert_same(found.drop("passage"), [best(text) for text in texts], tolerance=1e-7)
 
 
 def test_own_templates_and_a_licence_at_the_top(spark):
-    templates = small_frame(spark, [("House", "house rules apply"), (None, "x")], "licence STRING, text STRING")
+    rows = [("House", "house rules apply"), (None, "x")]
+    templates = small_frame(spark, rows, "licence STRING, text STRING")
     files = corpus.frame(spark, [(1, "LICENSE.md", "House rules apply!"), (2, "x/y", MIT)], FILES)
-    assert_same(scan_licences(files, templates).select("licence", "similarity"), [("House", 1.0)] * 2)
+    found = scan_licences(files, templates)
+    assert_same(found.select("licence", "similarity"), [("House", 1.0)] * 2)
 
 
 def test_no_files(spark):

@@ -16,7 +16,7 @@ from tests.llm import corpus
 from tests.rows import assert_same
 
 PAGES, LABELLED = "page_id BIGINT, url STRING, html STRING", "html STRING, main_text STRING"
-MARKUP = "<p> </p> <div> </div> <li> <td> <a href=x> </a> <script> <svg> <!-- --> <![ <? < & &# text"
+MARKUP = "<p> </p> <div> </div> <li> <td> <a href=x> </a> <script> <svg> <!-- --> <![ <? < & &# a"
 
 
 def page(seed):
@@ -45,7 +45,8 @@ def extractor(spark):
 
 def test_marginals_equal_a_sum_over_all_states():
     rng, parents = np.random.default_rng(0), np.array([-1, 0, 1, 1, 0, 4, 5, -1, 7])
-    depths, kinds, nodes = np.array([0, 1, 2, 2, 1, 2, 3, 0, 1]), rng.integers(2, size=9), np.arange(9)
+    depths, kinds = np.array([0, 1, 2, 2, 1, 2, 3, 0, 1]), rng.integers(2, size=9)
+    nodes = np.arange(9)
     model = TreeModel(rng.normal(size=9), 2 * rng.normal(size=(2, 2, 2)))
     states, children = np.array(list(product([0, 1], repeat=9))), nodes[parents >= 0]
     of_edges = model.edges[kinds[children], states[:, parents[children]], states[:, children]]
@@ -53,7 +54,8 @@ def test_marginals_equal_a_sum_over_all_states():
     weights /= weights.sum()
     marginal, joint = model.marginals(Forest(parents, depths, kinds, nodes, nodes))
     assert marginal == pytest.approx(weights @ states)
-    assert joint[children, 1, 1] == pytest.approx(weights @ (states * states[:, parents])[:, children])
+    with_parent = (states * states[:, parents])[:, children]
+    assert joint[children, 1, 1] == pytest.approx(weights @ with_parent)
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,7 @@ def brute_force(rows, method):
         if 100 * (shared := len(a & b)) >= method.min_percent * (len(a) + len(b) - shared)
     ]
     smallest = components([doc_id for doc_id, _ in sets], links)
-    return [(doc_id, len(own), smallest[doc_id], smallest[doc_id] == doc_id) for doc_id, own in sets]
+    return [(n, len(own), smallest[n], smallest[n] == n) for n, own in sets]
 
 
 def edited(words, n_edits, rng):
@@ -61,7 +61,7 @@ def families():
 
 
 def test_families_and_odd_rows(spark):
-    short = [(500, "One"), (501, "one  TWO"), (502, "one\ntwo"), (503, "äb"), (504, "Äb"), (505, "")]
+    short = list(enumerate(["One", "one  TWO", "one\ntwo", "äb", "Äb", ""], 500))
     rows = [*families(), *corpus.odd_rows(), *short, (-1, corpus.prose("long", 59_000))]
     found = duplicate_classes(corpus.frame(spark, rows), CLOSE_COPIES)
     assert_same(found, brute_force(rows, CLOSE_COPIES))

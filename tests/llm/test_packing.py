@@ -105,7 +105,8 @@ def test_unfit_pieces_have_no_place_and_other_columns_stay(spark):
     rows = [(1, 0, 6, 7), (2, 0, 4, 7), (3, 0, None, 7), (4, 0, 11, 7), (5, 0, 0, 7)]
     pieces = corpus.frame(spark, rows, "doc_id BIGINT, piece INT, length BIGINT, offset BIGINT")
     packed = pack(pieces, capacity=10).select("doc_id", "offset", "rank", "salt", "row")
-    assert_same(packed, [(n, at, *["mine"] * 3) for n, at in enumerate([0, 6, None, None, None], 1)])
+    offsets = enumerate([0, 6, None, None, None], 1)
+    assert_same(packed, [(n, offset, "mine", "mine", "mine") for n, offset in offsets])
 
 
 def test_no_documents(spark):

@@ -7,7 +7,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from moodwire.llm import queries
-from moodwire.llm.quality_rules import Rule, Step, drop_rejected, first_rejection, judge, plan_cascade
+from moodwire.llm.quality_rules import (
+    Rule,
+    Step,
+    drop_rejected,
+    first_rejection,
+    judge,
+    plan_cascade,
+)
 from moodwire.sources.tables import write_table
 from tests.llm import corpus
 from tests.rows import assert_same, rows_of, table_rows
@@ -46,7 +53,7 @@ def test_each_standard_rule_rejects_its_kind(spark):
         "symbols": " | ".join(words),
         "capitals": " ".join(words).upper(),
         "digits": " ".join(str(10**5 + n) for n in range(80)),
-        "repeated_lines": "".join(f"{word}{n}\nAccept our cookies\n" for n, word in enumerate(words)),
+        "repeated_lines": "".join(f"{w}{n}\nAccept our cookies\n" for n, w in enumerate(words)),
         "filler": "Lorem ipsum " + " ".join(words),
         "word_length": " ".join(word * 9 for word in words),
         None: " ".join(words),
@@ -85,7 +92,8 @@ def test_odd_rows_and_no_rows(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, small_dir):
-    verdicts = {row["doc_id"]: row for row in rows_of(queries.quality_rule_report(spark, small_dir))}
-    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in table_rows(small_dir, "labels")]
+    report = rows_of(queries.quality_rule_report(spark, small_dir))
+    verdicts, labels = {row["doc_id"]: row for row in report}, table_rows(small_dir, "labels")
+    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in labels]
     agreement = [row["kept"] == label for row, label in labelled if not row["base_failed"]]
     assert sum(agreement) >= 0.97 * len(agreement)

@@ -39,7 +39,7 @@ def test_rules_and_odd_urls(spark, model):
     long_path = "/en/" + "x" * 100_000
     cases = [
         ("http://A.Example.NET/en/1?q=/#f", "a.example.net", "/en/1", "example.net/en/", "allow"),
-        ("http://x-casino.example.net/en/", "x-casino.example.net", "/en/", "example.net/en/", "allow"),
+        ("http://casino.example.net/en/", "casino.example.net", "/en/", "example.net/en/", "allow"),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("x://net/?u=http://b.org/", "net", "/", "net/", "block"),
@@ -56,7 +56,9 @@ def test_rules_and_odd_urls(spark, model):
 
 
 def test_empty_tables(spark, model):
-    no_rules, untrained = small_frame(spark, [], RULES), fit_url_model(small_frame(spark, [], LABELLED))
+    no_rules = small_frame(spark, [], RULES)
+    untrained = fit_url_model(small_frame(spark, [], LABELLED))
     assert judge_urls(corpus.frame(spark, [], PAGES), model, no_rules).isEmpty()
-    (row,) = rows_of(judge_urls(corpus.frame(spark, [(1, "http://a/")], PAGES), untrained, no_rules))
+    page = corpus.frame(spark, [(1, "http://a/")], PAGES)
+    (row,) = rows_of(judge_urls(page, untrained, no_rules))
     assert (row["score"], row["rule"], row["verdict"]) == (0, None, "allow")
