@@ -109,6 +109,6 @@ def _weighted_terms(model: PipelineModel, n_terms: int) -> dict[int, dict[str, f
     (vocabulary,) = find_stage(model, TermVectorizerModel).vocabularies
     topics = find_stage(model, LDAModel).describeTopics(n_terms).collect()
     return {
-        subject: {vocabulary.terms[at]: weight for at, weight in zip(indices, weights) if vocabulary}
+        subject: {vocabulary.terms[at]: w for at, w in zip(indices, weights) if vocabulary}
         for subject, indices, weights in topics
     }

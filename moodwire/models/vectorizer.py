@@ -43,15 +43,17 @@ class TermVectorizerModel(FittedStage, _Vectorizing, Model):
         return self.copy({key: [one[:size] for one, size in lists[key]] for key in lists})
 
     def to_table(self) -> pa.Table:
-        blocks = zip(self.getInputCols(), self.getOrDefault(self.terms), self.getOrDefault(self.idf))
+        blocks = zip(self.getInputCols(), *map(self.getOrDefault, [self.terms, self.idf]))
         schema = pa.schema({"block": pa.string(), "terms": pa.string(), "idf": pa.float64()})
         return pa.concat_tables(
-            pa.table([[block] * len(terms), terms, idf], schema=schema) for block, terms, idf in blocks
+            pa.table([[block] * len(terms), terms, idf], schema=schema)
+            for block, terms, idf in blocks
         )
 
     def restore(self, table: pa.Table) -> None:
         blocks = [table.filter(pc.field("block") == block) for block in self.getInputCols()]
-        self.setParams(**{key: [rows[key].to_pylist() for rows in blocks] for key in ("terms", "idf")})
+        terms, idf = ([rows[name].to_pylist() for rows in blocks] for name in ("terms", "idf"))
+        self.setParams(terms=terms, idf=idf)
 
     def bags(self, posts: DataFrame, key: str, *fields: str) -> DataFrame:
         """One row per post and `block`: its `key` and the chosen fields of `bag_of_terms`."""
@@ -109,7 +111,8 @@ class TermVectorizer(_Vectorizing, Estimator):
             ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
         entries = ranked.select("block", "term_index", F.col("term").alias("terms"), "idf")
         weighting = self.getOrDefault(self.weighting)
-        model = TermVectorizerModel(inputCols=blocks, outputCol=self.getOutputCol(), weighting=weighting)
+        columns = {"inputCols": blocks, "outputCol": self.getOutputCol()}
+        model = TermVectorizerModel(**columns, weighting=weighting)
         model.restore(entries.toArrow().sort_by("term_index"))
         return model
 

@@ -9,8 +9,9 @@ collected depends on the numbers of features and components, never on the number
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _BANDS = 64
 # A variance below this share of the rows' mean squared length is floating-point noise.
 _NO_VARIANCE = 1e-12
 
+Factors = TypeVar("Factors")
+
 
 @dataclass(frozen=True)
 class Components:
@@ -68,9 +71,10 @@ def principal_components(
     width, count = len(mean), min(count, len(mean))
     noise = _NO_VARIANCE * (variance.sum() + mean @ mean)
     vectors = rows.select(F.unwrap_udt(column))
-    random = np.random.default_rng(seed)
+    spark, random = rows.sparkSession, np.random.default_rng(seed)
 
-    block = _new_directions(_first_block(variance, count, random), np.empty((width, 0)), random)
+    start = _first_block(variance, count, random)
+    block = _new_directions(spark, start, np.empty((width, 0)), random)
     n_columns = min(width, MAX_PASSES * block.shape[1], MAX_BASIS_CELLS // width)
     columns, n_used = np.empty((width, n_columns), order="F"), 0
     # `projected` is the lower triangle of the covariance matrix in the coordinates of `basis`.
@@ -85,12 +89,13 @@ def principal_components(
         projected[-n_new:] = product.T @ basis
         is_exact, is_full = n_used == width, min(n_used + n_new, width) > n_columns
         if passes >= _FIRST_CHECKED_PASS or is_exact or is_full:
-            values, rotation = (part[..., ::-1] for part in np.linalg.eigh(projected))
+            rising = _decompose(spark, np.linalg.eigh, projected)
+            values, rotation = (part[..., ::-1] for part in rising)
             before, leading = leading, np.where(values > noise, values, 0.0)[:count]
             if is_exact or (before is not None and np.allclose(before, leading, tolerance, noise)):
                 axes = basis @ np.ascontiguousarray(rotation[:, :count])
                 return Components(mean, axes, leading, float(variance.sum()))
-        block = _new_directions(product, basis, random)
+        block = _new_directions(spark, product, basis, random)
         if is_full:
             columns[:, :n_new] = basis @ np.ascontiguousarray(rotation[:, :n_new])
             projected, n_used = np.diag(values[:n_new]), n_new
@@ -112,7 +117,7 @@ def _first_block(variance: np.ndarray, count: int, random: np.random.Generator)
 
 
 def _new_directions(
-    candidates: np.ndarray, basis: np.ndarray, random: np.random.Generator
+    spark: SparkSession, candidates: np.ndarray, basis: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
     """Orthonormal columns for what the candidates add to the basis, as many as there is room for.
 
@@ -124,15 +129,26 @@ def _new_directions(
     block = block / np.where(lengths > 0, lengths, 1.0)
     block += random.uniform(-_JITTER, _JITTER, block.shape)
     block -= basis @ (basis.T @ block)
-    block = _orthonormal(block, ridge=_RIDGE)
+    block = _orthonormal(spark, block, ridge=_RIDGE)
     # Rescaling magnifies what was left of the basis, so it is removed once more.
     block -= basis @ (basis.T @ block)
-    return _orthonormal(block).astype(np.float32)
+    return _orthonormal(spark, block).astype(np.float32)
 
 
-def _orthonormal(block: np.ndarray, ridge: float = 0.0) -> np.ndarray:
+def _orthonormal(spark: SparkSession, block: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     gram = block.T @ block + ridge * np.eye(block.shape[1])
-    return block @ np.linalg.inv(np.linalg.cholesky(gram)).T
+    return block @ _decompose(spark, lambda g: np.linalg.inv(np.linalg.cholesky(g)), gram).T
+
+
+def _decompose(
+    spark: SparkSession, method: Callable[[np.ndarray], Factors], square: np.ndarray
+) -> Factors:
+    """Decompose a small matrix in a task, where Spark holds numpy to one thread.
+
+    The threads of a decomposition wait for each other thousands of times. Next to a busy JVM that
+    makes several threads many times slower than one.
+    """
+    return spark.sparkContext.parallelize([square], 1).map(method).collect()[0]
 
 
 def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:

@@ -55,14 +55,18 @@ def _shared_posts(scores: DataFrame, baseline: str) -> DataFrame:
     best = posts.agg(F.max(F.abs("probability")).alias("own"))
     of_baseline = best.where(F.col(MODEL) == baseline).select(*_POST, F.col("own").alias("other"))
     shared = materialized(best.where(F.col(MODEL) != baseline).join(of_baseline, _POST))
-    sides = ({"is_baseline": F.lit(name != "own"), POSITION: F.col(name)} for name in ("own", "other"))
+    sides = [
+        {"is_baseline": F.lit(False), POSITION: F.col("own")},
+        {"is_baseline": F.lit(True), POSITION: F.col("other")},
+    ]
     return shared.select(MODEL, *_POST, one_row_each(sides))
 
 
 def _placements(rows: DataFrame) -> DataFrame:
     """Add the share of each post's pairs with the other class that are in order, ties as half."""
     keys, is_positive = [MODEL, "is_baseline"], F.col("is_positive")
-    counts = {"up": F.count_if(is_positive), "down": F.count_if(~is_positive), "count": F.count("*")}
+    counts = {"up": F.count_if(is_positive), "down": F.count_if(~is_positive)}
+    counts["count"] = F.count("*")
 
     def share_below(side: str) -> Column:
         return F.try_divide(F.col(f"{side}_so_far") - F.col(side) / 2, F.col(f"{side}_in_all"))

@@ -124,5 +124,6 @@ def _draw(entries: DataFrame, size: int, n_tickets: int) -> DataFrame:
     threshold = F.coalesce(-F.log(1 - n_tickets / F.col("n_posts")), F.lit(float("inf")))
     tickets = entries.where(spacing(first) <= threshold).withColumn("copy", copies)
     order = Window.partitionBy("session_id", "shuffle").orderBy(ticket, "content")
-    numbered = tickets.where(ticket <= threshold).withColumn("sample_no", F.row_number().over(order))
+    lowest = tickets.where(ticket <= threshold)
+    numbered = lowest.withColumn("sample_no", F.row_number().over(order))
     return numbered.where(F.col("sample_no") <= size)

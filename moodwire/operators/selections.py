@@ -70,7 +70,8 @@ class SavedViews:
             F.transform(tags_in_city, _tag_scope),
             F.array(F.coalesce(_city_scope(city), F.lit(_UNSET))),
         )
-        wanted = F.explode(scopes).alias("scope"), F.coalesce(keyword, F.lit(_UNSET)).alias("keyword")
+        sought = F.coalesce(keyword, F.lit(_UNSET))
+        wanted = F.explode(scopes).alias("scope"), sought.alias("keyword")
         self._wanted = broadcast_if_small(views.select("view_id", *wanted))
 
     def counts(self, posts: DataFrame, *keys: str | Column) -> DataFrame:

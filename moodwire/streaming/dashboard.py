@@ -28,7 +28,9 @@ _HOUR_CHARS = len("yyyy-MM-dd HH")
 class LiveDashboard:
     """Live tables under `folder` for reports on a session's posts, and one for its latency."""
 
-    def __init__(self, store: SessionStore, session_id: str, reports: Sequence[Report], folder: str):
+    def __init__(
+        self, store: SessionStore, session_id: str, reports: Sequence[Report], folder: str
+    ):
         self._store, self._session_id = store, session_id
         sources = [*((POSTS, report) for report in reports), (BATCHES, latency_log())]
         self._tables = {
@@ -85,7 +87,8 @@ def panels(cities: DataFrame | None = None, views: DataFrame | None = None) -> R
         return _summed(parts)
 
     def present(counts: DataFrame) -> DataFrame:
-        parts = [counts, small_frame(counts.sparkSession, [("total", "all")], "panel STRING, item STRING")]
+        total = small_frame(counts.sparkSession, [("total", "all")], "panel STRING, item STRING")
+        parts = [counts, total]
         for rows, panel, column in [(cities, "city", "city"), (views, "view", "view_id")]:
             if rows is not None:
                 parts.append(_as_panel(rows.select(column), panel, column))
@@ -112,10 +115,12 @@ def hand_sample(shuffle: int, size: int = 20) -> Report:
 
     def present(rows: DataFrame) -> DataFrame:
         drawn = rows.select("shuffle", F.posexplode("drawn").alias("at", "post"))
-        return drawn.select("shuffle", (F.col("at") + 1).alias("sample_no"), "post.symbol", "post.text")
+        number = (F.col("at") + 1).alias("sample_no")
+        return drawn.select("shuffle", number, "post.symbol", "post.text")
 
     merges = {"drawn": lambda name: lowest(F.flatten(F.collect_list(name)))}
-    return Report(f"live_sample_{shuffle}", summarize, ["shuffle"], merges, lambda: F.lit(0), present)
+    name = f"live_sample_{shuffle}"
+    return Report(name, summarize, ["shuffle"], merges, lambda: F.lit(0), present)
 
 
 def latency_log() -> Report:

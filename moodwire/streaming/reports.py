@@ -1,4 +1,4 @@
-"""The reports that can be kept live. All take labelled posts, so one scored stream feeds them all."""
+"""The reports that can be kept live. They take labelled posts, so one stream feeds them all."""
 
 from __future__ import annotations
 

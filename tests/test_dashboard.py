@@ -76,7 +76,10 @@ def test_thousands_of_views(spark, tiny_dir):
         }
         for n in range(2_000)
     ]
-    expected = [(v["view_id"], *plain.counts(p for p in posts if plain.passes(v, p))) for v in views]
+    expected = [
+        (view["view_id"], *plain.counts(post for post in posts if plain.passes(view, post)))
+        for view in views
+    ]
     saved = small_frame(spark, [list(view.values()) for view in views], SCHEMAS["dashboard_views"])
     assert_same(view_sentiment(read_table(spark, tiny_dir, "session_posts"), saved), expected)
 
@@ -170,7 +173,7 @@ def test_only_a_well_founded_surge_raises_an_alert(spark):
 def test_steady_keywords_raise_no_alert(spark):
     rng = random.Random(0)
     rows = [
-        (f"brand{size}", awkward.at(3_600 * hour), size, sum(rng.random() < 0.3 for _ in range(size)))
+        (f"b{size}", awkward.at(3_600 * hour), size, sum(rng.random() < 0.3 for _ in range(size)))
         for size in (1, 3, 10, 50, 400)
         for hour in range(200)
     ]

@@ -28,7 +28,7 @@ TASKS = {
 
 
 def check(result, schema, expected):
-    assert result.dtypes == [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
+    assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
     assert expected
     assert_same(result, expected)
 
@@ -74,7 +74,8 @@ def test_a_line_is_malformed_exactly_if_a_strict_parser_says_so(spark, parse):
     once = [corrupted(rng.choice(sound)) for _ in range(2_000)]
     lines = small_frame(spark, [[line] for line in [*once, *map(corrupted, once)]], "line STRING")
     verdicts = parse(lines).select("line", "reason").collect()
-    assert not [v for v in verdicts if (v.reason == "malformed") != (plain.json_object(v.line) is None)]
+    for line, reason in verdicts:
+        assert (reason == "malformed") == (plain.json_object(line) is None), line
 
 
 def test_wire_messages(spark, data_dir):
@@ -94,7 +95,8 @@ def test_intake_counts(spark, data_dir):
         n, kept = Counter(x["fate"] for x in lines), [x for x in lines if x["fate"] == "kept"]
         n_bad = n["malformed"] + n["no_created_at"] + n["no_text"]
         details = sum(x["is_extended"] for x in kept), sum(bool(x["place_name"]) for x in kept)
-        expected.append((start, n.total(), n["blank"], n_bad, n["other_language"], len(kept), *details))
+        fates = n["blank"], n_bad, n["other_language"], len(kept)
+        expected.append((start, n.total(), *fates, *details))
     names = "lines blank quarantined other_language kept extended placed".split()
     schema = ", ".join(["hour_start TIMESTAMP", *(f"n_{name} BIGINT" for name in names)])
     check(intake.feed_intake_counts(spark, data_dir), schema, expected)
@@ -108,7 +110,8 @@ def test_batch_diagnostics(spark, awkward_dir):
     for number, time in enumerate(sorted(set(map(end, table_rows(awkward_dir, "wire_lines"))))):
         own = batches.get(time, [])
         earliest = plain.epoch(plain.time_span(own)[0])
-        expected.append((number, time, len(own), earliest, earliest and plain.epoch(time) - earliest))
+        latency = earliest and plain.epoch(time) - earliest
+        expected.append((number, time, len(own), earliest, latency))
     schema = "batch_id BIGINT, written_at TIMESTAMP, n_posts BIGINT, created_at_unix BIGINT"
     check(intake.batch_diagnostics(spark, awkward_dir), f"{schema}, latency BIGINT", expected)
 
@@ -117,7 +120,8 @@ def test_live_activity(spark, awkward_dir):
     minutes = Counter(filter(None, map(plain.minute, plain.wire_messages(awkward_dir))))
     starts, sizes = zip(*sorted(minutes.items()))
     schema = "minute_start TIMESTAMP, n_posts BIGINT, total_posts BIGINT"
-    check(streams.stream_activity(spark, awkward_dir), schema, [*zip(starts, sizes, accumulate(sizes))])
+    expected = list(zip(starts, sizes, accumulate(sizes)))
+    check(streams.stream_activity(spark, awkward_dir), schema, expected)
 
 
 def test_areas(spark, data_dir):
@@ -152,7 +156,9 @@ def test_gain_over_a_baseline(spark, request, folder, baseline):
         up, down = ([post for post in own if post in other and post[1] == n] for n in (4, 0))
         if not up or not down:
             return len(up), len(down), None, None, None, None
-        wins = [[[(p[a] > p[b]) + (p[a] == p[b]) / 2 for b in down] for a in up] for p in (own, other)]
+        wins = [
+            [[(p[a] > p[b]) + (p[a] == p[b]) / 2 for b in down] for a in up] for p in (own, other)
+        ]
         areas = [sum(map(sum, table)) / (len(up) * len(down)) for table in wins]
         gains = [[a - b for a, b in zip(*rows)] for rows in zip(*wins)]
         sides = [[sum(row) / len(row) for row in table] for table in (gains, zip(*gains))]
@@ -170,7 +176,7 @@ def test_gain_over_a_baseline(spark, request, folder, baseline):
 
 def test_confusion_and_thresholds(spark, awkward_dir):
     def cells(rows, low, high):
-        said = ((row["probability"] > low / 100) + (row["probability"] > high / 100) for row in rows)
+        said = (sum(row["probability"] > limit / 100 for limit in (low, high)) for row in rows)
         found = Counter(zip((row["label"] // 2 for row in rows), said))
         return [[found[true, predicted] for predicted in range(3)] for true in range(3)]
 
@@ -234,7 +240,7 @@ def test_geo_grid(spark, awkward_dir, posts):
 
 
 def test_keywords_and_hashtags(spark, awkward_dir, posts, timed):
-    mentions = [{**p, "word": word} for p in timed for word in plain.mentioned(awkward_dir, p["text"])]
+    mentions = [{**p, "word": w} for p in timed for w in plain.mentioned(awkward_dir, p["text"])]
     check(
         dashboard.keyword_sentiment(spark, awkward_dir),
         f"keyword STRING, hour_start TIMESTAMP, {COUNTS}",
@@ -257,7 +263,8 @@ def test_session_overview(spark, awkward_dir, posts):
     sessions = plain.grouped(posts, lambda post: post["session_id"])
     # Distinct batches, replayed batches and logged posts, counted by hand in the awkward log.
     logged = {"20240309-220000": (3, 2, 14), "20240101-000000": (1, 0, 0)}
-    rows = {row.pop("session_id"): row for row in rows_of(dashboard.session_overview(spark, awkward_dir))}
+    overview = rows_of(dashboard.session_overview(spark, awkward_dir))
+    rows = {row.pop("session_id"): row for row in overview}
     assert rows.keys() == sessions.keys() | logged.keys()
     for name, row in rows.items():
         own, log, start = sessions.get(name, []), logged.get(name, (0, 0, 0)), row.pop("started_at")

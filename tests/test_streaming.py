@@ -203,7 +203,7 @@ def test_a_crash_while_a_live_table_is_replaced_loses_nothing(
     assert_same(reader.select("*"), before)
 
 
-def test_a_live_table_rewrites_only_touched_hours_and_retires_its_files(spark, tmp_path, monkeypatch):
+def test_a_live_table_rewrites_only_touched_hours_and_tidies_up(spark, tmp_path, monkeypatch):
     def posts(*hours):
         return small_frame(spark, [[awkward.at(3_600 * n)] for n in hours], "event_time TIMESTAMP")
 
@@ -258,7 +258,7 @@ def test_one_stream_keeps_all_tables_of_a_raw_feed_across_a_restart(spark, awkwa
 
 def test_live_dashboard(spark, data_dir):
     posts = plain.feed_messages(data_dir)
-    by_city = plain.grouped(posts, lambda post: plain.fold((post["place_name"] or "").split(",")[0]))
+    by_city = plain.grouped(posts, lambda p: plain.fold((p["place_name"] or "").split(",")[0]))
     cities = {plain.fold(row["line"]) for row in table_rows(data_dir, "city_names")} - {""}
     views = table_rows(data_dir, "dashboard_views")
     panels = {
@@ -275,7 +275,8 @@ def test_live_dashboard(spark, data_dir):
         if item is not None
     ]
     assert_same(streams.live_dashboard(spark, data_dir), expected)
-    assert_same(spark.sql("SELECT count(*), max(posts_so_far) FROM live_latency"), [(3, len(posts))])
+    latencies = spark.sql("SELECT count(*), max(posts_so_far) FROM live_latency")
+    assert_same(latencies, [(3, len(posts))])
     sample = spark.table("live_sample_1").collect()
     assert [row.sample_no for row in sample] == list(range(1, 21))
     eligible = Counter(("-0+"[post["label"]], post["text"]) for post in posts)
@@ -309,7 +310,8 @@ def test_unordered_files_lose_no_message(spark, awkward_dir, tmp_path):
     minutes = rows_of(closed) + rows_of(read_open_minutes(spark, folder, batch_id=2))
     aside = [row.reason for row in spark.read.parquet(table_path(folder, "untimely")).collect()]
     assert "overtaken" in aside and len({row["minute_start"] for row in minutes}) == len(minutes)
-    assert sum(row["n_posts"] for row in minutes) + len(aside) == len(plain.wire_messages(awkward_dir))
+    n_counted = sum(row["n_posts"] for row in minutes)
+    assert n_counted + len(aside) == len(plain.wire_messages(awkward_dir))
 
 
 def test_equal_text_lines_without_an_id_all_pass(spark, tmp_path):
@@ -319,7 +321,8 @@ def test_equal_text_lines_without_an_id_all_pass(spark, tmp_path):
     source, output = f"{tmp_path}/?/feed.json", str(tmp_path / "output")
     assert jobs.deduplicate_feed(spark, source, output).count() == 25_010
     wait_for(append_to_table(stream_lines(spark, source), output, "lines", None))
-    assert spark.read.parquet(table_path(output, "lines")).select("line_id").distinct().count() == 25_010
+    lines = spark.read.parquet(table_path(output, "lines"))
+    assert lines.select("line_id").distinct().count() == 25_010
 
 
 @pytest.mark.parametrize("remember_for", [None, "2 days"])

@@ -122,7 +122,8 @@ def test_live_sentiment_by_subject(spark, small_dir, known_terms):
     for minute, posts in plain.grouped(timed, plain.minute).items():
         own = {row["subject"]: list(row.values())[3:] for row in minutes.pop(minute)}
         assert sorted(own) == list(range(-1, 10))
-        assert own[-1] == [len(posts), *plain.counts(p for p in posts if not known_terms(p["text"]))]
+        without_terms = [post for post in posts if not known_terms(post["text"])]
+        assert own[-1] == [len(posts), *plain.counts(without_terms)]
         assert tuple(map(sum, zip(*own.values()))) == (11 * len(posts), *plain.counts(posts))
     assert not minutes
     assert all(len(row["top_terms"]) == (0 if row["subject"] == -1 else 10) for row in rows)

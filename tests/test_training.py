@@ -85,7 +85,8 @@ def test_ngram_vocabulary_search(spark, small_dir, tmp_path):
         assert len({(row["vocab_size"], row["reg_param"]) for row in models[name]}) == 15
         assert least_auc <= only_best(models[name])["validation_auc"] <= 0.93
         assert (tmp_path / name / "metadata").exists()
-    texts = [r["text"] for r in plain.training_rows(small_dir) if plain.bucket(r["line_id"]) % 100 >= 5]
+    given = plain.training_rows(small_dir)
+    texts = [row["text"] for row in given if plain.bucket(row["line_id"]) % 100 >= 5]
     n_unigrams = len(plain.vocabulary([plain.unigrams(small_dir, text) for text in texts]))
     n_bigrams = len(plain.vocabulary([plain.ngrams(plain.stems(text), 2) for text in texts]))
     for row in models["unigram_bigram"]:
