@@ -50,44 +50,53 @@ def is_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
     return 100 * n_repeat_words > 30 * n_words
 
 
-def standard_rules() -> list[Rule]:
-    """Rules for prose in any language that separates its words by white space."""
-    text = text_or_empty()
-    n_words = measure.n_words(text)
-    per_window = _PER_TEXT + _PER_WINDOW * n_words
-    return [
-        Rule("too_short", is_too_short(n_words), _PER_TEXT + _PER_WORD * n_words),
-        Rule("repeated_passages", is_repetitive(measure.n_repeat_words(text), n_words), per_window),
-        *surface_rules(),
-    ]
+def standard_measures() -> dict[str, Column]:
+    """Counts to report beside a verdict: the struct `word_counts`, `n_symbols`, `n_dup_lines`."""
+    counters = measure.word_counts, measure.n_symbols, measure.n_dup_lines
+    return {counter.__name__: counter(text_or_empty()) for counter in counters}
 
 
-def surface_rules() -> list[Rule]:
-    """The `standard_rules` that look at characters and lines."""
+def standard_rules(is_measured: bool = False) -> list[Rule]:
+    """Rules for prose in any language that separates its words by white space.
+
+    If a document `is_measured` by the `standard_measures` anyway, rules read those at no cost.
+    """
     text = text_or_empty()
-    n_chars, n_words = F.length(text).cast("long"), measure.n_words(text)
-    per_byte = _PER_TEXT + _PER_BYTE * F.octet_length(text).cast("long")
-    per_word = per_byte + _PER_WORD * n_words
+    n_chars, n_bytes = F.length(text).cast("long"), F.octet_length(text).cast("long")
+    per_byte = _PER_TEXT + _PER_BYTE * n_bytes
+    if is_measured:
+        counts, n_symbols = F.col("word_counts"), F.col("n_symbols")
+        n_words, n_repeat_words = counts["n_words"], counts["n_repeat_words"]
+        word_length = F.try_divide(counts["word_chars"], n_words)
+        per_word = per_window = per_symbol = F.lit(_PER_TEXT)
+    else:
+        n_words, n_repeat_words = measure.n_words(text), measure.n_repeat_words(text)
+        word_length, n_symbols = measure.mean_word_length(text), measure.n_symbols(text)
+        per_word, per_window = (per_byte + price * n_words for price in (_PER_WORD, _PER_WINDOW))
+        per_symbol = per_byte
     return [
-        Rule("symbols", 100 * measure.n_symbols(text) > 4 * n_chars, per_byte),
+        Rule("too_short", is_too_short(n_words), per_word),
+        Rule("repeated_passages", is_repetitive(n_repeat_words, n_words), per_window),
+        Rule("word_length", ~word_length.between(2, 15), per_word),
+        Rule("symbols", 100 * n_symbols > 4 * n_chars, per_symbol),
         Rule("capitals", 100 * measure.n_chars_in(text, r"\p{Lu}") > 40 * n_chars, per_byte),
         Rule("digits", 100 * measure.n_chars_in(text, "[0-9]") > 40 * n_chars, per_byte),
         Rule("repeated_lines", 100 * measure.dup_line_chars(text) > 30 * n_chars, per_byte),
         Rule("filler", text.rlike("[Ll]orem [Ii]psum"), per_byte),
-        Rule("word_length", ~measure.mean_word_length(text).between(2, 15), per_word),
     ]
 
 
-def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS
-) -> list[Step]:
-    """Order the rules by rejections per cost on about `sample_rows` documents, drawn by a hash.
+def draw_sample(docs: DataFrame, n_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About `n_rows` documents, drawn by a hash of the id."""
+    return docs.where(fast_bucket(F.col("doc_id")) < n_rows / max(docs.count(), 1) * BUCKETS)
+
+
+def plan_cascade(sample: DataFrame, rules: Sequence[Rule]) -> list[Step]:
+    """Order the rules by their rejections per cost on a sample of documents.
 
     Rules overlap, so each choice is made among the sampled documents that pass the earlier ones.
     Ties keep the given order, and so does an empty table.
     """
-    share = sample_rows / max(docs.count(), 1)
-    sample = docs.where(fast_bucket(F.col("doc_id")) < share * BUCKETS)
     verdicts = F.array(*(rule.rejects for rule in rules)).alias("verdicts")
     costs = F.array(*(F.sum(rule.cost.cast("double")) for rule in rules)).alias("costs")
     groups = sample.groupBy(verdicts).agg(F.count("*").alias("n"), costs).collect()
@@ -109,7 +118,7 @@ def plan_cascade(
 
 
 def first_rejection(cascade: Sequence[Step]) -> Column:
-    """The name of the first rule that rejects a document, or null. Later rules are not evaluated."""
+    """The name of the first rule that rejects a document, or null. Later rules are not run."""
     verdicts = (F.when(step.rule.rejects, step.rule.name) for step in cascade)
     return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
@@ -126,13 +135,17 @@ def judge(
     that gives null does not reject. Without `rules`, the `standard_rules` apply.
 
     A null text counts as empty and is too short; a long one is measured whole. Every row gets its
-    own verdict, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
+    own verdict, also if its id is null or repeated. Other columns are ignored; no rows give none.
     """
-    measured = docs.select("doc_id", "text")
-    for name, value in (measures or {}).items():
-        measured = with_computed(measured, name, value)
-    cascade = plan_cascade(measured, standard_rules() if rules is None else rules, sample_rows)
-    judged = with_computed(measured, "rejected_by", first_rejection(cascade))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        for name, value in (measures or {}).items():
+            rows = with_computed(rows, name, value)
+        return rows
+
+    texts, rules = docs.select("doc_id", "text"), standard_rules() if rules is None else rules
+    cascade = plan_cascade(measured(draw_sample(texts, sample_rows)), rules)
+    judged = with_computed(measured(texts), "rejected_by", first_rejection(cascade))
     return judged.drop("text").withColumn("kept", F.col("rejected_by").isNull())
 
 
@@ -140,5 +153,6 @@ def drop_rejected(
     docs: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """The rows that `judge` keeps, with all their columns."""
-    cascade = plan_cascade(docs, standard_rules() if rules is None else rules, sample_rows)
+    rules = standard_rules() if rules is None else rules
+    cascade = plan_cascade(draw_sample(docs, sample_rows), rules)
     return docs.where(first_rejection(cascade).isNull())

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import quality_rules, text_measures
+from moodwire.llm import quality_rules
 from moodwire.llm.decontamination import contamination
 from moodwire.llm.detectors import DETECTORS
-from moodwire.llm.expressions import text_or_empty
 from moodwire.llm.labelled import is_in_fold
 from moodwire.llm.minhash import MinHash
 from moodwire.llm.near_duplicates import duplicate_classes
 from moodwire.llm.packing import pack
 from moodwire.llm.personal_data import TERM_KIND, find_personal_data
 from moodwire.llm.quality_ranking import quality_scores
-from moodwire.llm.quality_rules import Rule
 from moodwire.llm.tables import read_documents, read_table
 from moodwire.llm.tokens import token_pieces
 from moodwire.llm.toxicity import fit_toxicity, toxicity_scores
@@ -38,7 +36,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(spans, lambda span: span["kind"] == kind)
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        places = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
 
     entities = F.filter(spans, lambda span: span["kind"] != TERM_KIND)
     return find_personal_data(read_documents(spark, data_dir)).select(
@@ -52,27 +51,21 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and the verdict of the rules.
 
-    `base_failed` marks documents that are too short or repeat their own passages. Since the report
-    needs those counts anyway, the two rules read them and cost next to nothing.
+    `base_failed` marks the documents that are too short or repeat their own passages.
     """
-    text, n_words = text_or_empty(), F.col("words.n_words")
-    too_short = quality_rules.is_too_short(n_words)
-    repetitive = quality_rules.is_repetitive(F.col("words.n_repeat_words"), n_words)
-    rules = [Rule("too_short", too_short, F.lit(1)), Rule("repeated_passages", repetitive, F.lit(1))]
-    measures = {
-        "words": text_measures.word_counts(text),
-        "n_symbols": text_measures.n_symbols(text),
-        "n_dup_lines": text_measures.n_dup_lines(text),
-    }
-    docs = read_documents(spark, data_dir)
-    return quality_rules.judge(docs, [*rules, *quality_rules.surface_rules()], measures).select(
+    measures = quality_rules.standard_measures()
+    rules = quality_rules.standard_rules(is_measured=True)
+    n_words, n_repeat_words = F.col("word_counts.n_words"), F.col("word_counts.n_repeat_words")
+    is_repetitive = quality_rules.is_repetitive(n_repeat_words, n_words)
+    failed = quality_rules.is_too_short(n_words) | is_repetitive
+    return quality_rules.judge(read_documents(spark, data_dir), rules, measures).select(
         "doc_id",
-        "words.n_words",
-        "words.word_chars",
+        n_words,
+        "word_counts.word_chars",
         "n_symbols",
         "n_dup_lines",
-        "words.n_repeat_words",
-        (too_short | repetitive).alias("base_failed"),
+        n_repeat_words,
+        failed.alias("base_failed"),
         "kept",
         "rejected_by",
     )
@@ -84,7 +77,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of test items, and of which."""
     found = contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -112,4 +105,5 @@ def quality_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(scores: DataFrame, is_held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = is_held_out.alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted.alias("predicted"))
