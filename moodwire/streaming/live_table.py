@@ -109,12 +109,12 @@ class LiveTable:
         if batch_id <= old.batch_id:
             return
         origin = f"{batch_id}-{uuid.uuid4().hex}"
-        summary = self._summarize(posts).coalesce(self._spark.sparkContext.defaultParallelism)
-        with cached(summary) as changes:
+        n_tasks = self._spark.sparkContext.defaultParallelism
+        with cached(self._summarize(posts).coalesce(n_tasks)) as changes:
             parts = [str(part) for part in changes.agg(F.collect_set(_PART)).first()[0]]
-            both = changes.unionByName(old.rows(changes.sparkSession, self._root, parts))
+            both = changes.unionByName(old.rows(self._spark, self._root, parts))
             measures = (merge(name).alias(name) for name, merge in report.merges.items())
-            merged = both.groupBy(*report.keys, _PART).agg(*measures)
+            merged = both.groupBy(*report.keys, _PART).agg(*measures).coalesce(n_tasks)
             merged.withColumn(_ORIGIN, F.lit(origin)).write.parquet(f"{self._root}/rows/{origin}")
         new = _Version(batch_id, old.schema, {**old.origins, **dict.fromkeys(parts, origin)})
         files.publish_text(self._spark, self._version_file(new), json.dumps(asdict(new)))

@@ -357,6 +357,7 @@ def test_streams_leave_the_sessions_settings_alone(spark, tiny_dir):
 )
 def test_streams_without_lines(spark, empty_dir, query, expected):
     assert_same(query(spark, empty_dir), expected)
+    assert spark.getActiveSession() is spark
 
 
 def test_kafka_locations(spark):

@@ -105,7 +105,7 @@ def test_settings_and_neutral_posts_are_options_of_the_job(spark, tmp_path):
     for name in ("training.csv", "test.csv"):
         (tmp_path / name).write_text("0,1,d,q,u,bad\n2,2,d,q,u,okay\n" * 5)
     options = {"settings": ["reg_param=0.001"], "keep_neutral": True}
-    scored = train_model(spark, f"{tmp_path}/*.csv", str(tmp_path / "model"), **options)
+    scored = train_model(spark, str(tmp_path), str(tmp_path / "model"), **options)
     assert all((row.probability > 0.99) == (row.label == 2) for row in scored.collect())
     with pytest.raises(ValueError, match="Unknown settings"):
         recipes_with(["unigram"], [], ["n_trees=5"])
