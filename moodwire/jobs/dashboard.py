@@ -16,6 +16,7 @@ from moodwire.operators.selections import ALL, Selection, select_posts
 from moodwire.operators.timeline import sentiment_totals, session_timeline
 from moodwire.sources.sessions import BATCHES, POSTS, SessionStore
 from moodwire.sources.tables import write_table
+from moodwire.workspace import scratch_space
 
 
 def refresh_dashboard(
@@ -39,7 +40,8 @@ def refresh_dashboard(
     def rebuild(name: str) -> DataFrame:
         return write_table(tables[name](), reports, name, replace=True)
 
-    timeline, *_ = map_concurrently(spark, rebuild, tables)
+    with scratch_space(spark):
+        timeline, *_ = map_concurrently(spark, rebuild, tables)
     return timeline
 
 

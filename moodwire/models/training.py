@@ -23,7 +23,7 @@ from moodwire.models.passes import fit_side_by_side
 from moodwire.models.recipes import Recipe, Setting
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.roc import Task, areas_under_curves
-from moodwire.workspace import cached
+from moodwire.workspace import cached, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -203,6 +203,7 @@ def _areas(
         posts = apply_steps(stages, posts).select(*posts.columns, score.alias(names[-1]))
     each_score = F.posexplode(F.array(*names)).alias("scorer", "score")
     scores = posts.select(F.col(TARGET).alias("label"), each_score)
-    areas = areas_under_curves(scores, ["scorer"], F.col("score"), {"binary": Task([1], [0])})
-    found = dict(areas.select("scorer", "auc").collect())
+    with scratch_space(posts.sparkSession):
+        areas = areas_under_curves(scores, ["scorer"], F.col("score"), {"binary": Task([1], [0])})
+        found = dict(areas.select("scorer", "auc").collect())
     return [found.get(number) for number in range(len(names))]

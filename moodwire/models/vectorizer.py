@@ -17,6 +17,7 @@ from moodwire.functions.vectors import Vocabulary, bag_of_terms, feature_vector,
 from moodwire.models.stages import FittedStage, Stage, param
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.vocabulary import DEFAULT_MIN_POSTS, class_association, rank_terms
+from moodwire.workspace import scratch_space
 
 FEATURES = "features"
 
@@ -106,14 +107,16 @@ class TermVectorizer(_Vectorizing, Estimator):
         blocks, narrowed = self.getInputCols(), self.getOrDefault(self.mostTelling)
         sizes = dict(zip(blocks, self.getOrDefault(self.sizes), strict=True))
         target = TARGET if narrowed else None
-        ranked = rank_terms(posts, sizes, self.getOrDefault(self.minPosts), target)
-        if narrowed:
-            ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
-        entries = ranked.select("block", "term_index", F.col("term").alias("terms"), "idf")
+        with scratch_space(posts.sparkSession):
+            ranked = rank_terms(posts, sizes, self.getOrDefault(self.minPosts), target)
+            if narrowed:
+                ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
+            terms = F.col("term").alias("terms")
+            entries = ranked.select("block", "term_index", terms, "idf").toArrow()
         weighting = self.getOrDefault(self.weighting)
         columns = {"inputCols": blocks, "outputCol": self.getOutputCol()}
         model = TermVectorizerModel(**columns, weighting=weighting)
-        model.restore(entries.toArrow().sort_by("term_index"))
+        model.restore(entries.sort_by("term_index"))
         return model
 
 

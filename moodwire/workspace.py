@@ -15,6 +15,8 @@ from moodwire.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PROPERTY = "moodwire.scratch"
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -45,7 +47,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialized(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and return its scan, which repeats no work."""
-    return write_table(frame, new_folder(frame.sparkSession, "table"), "rows")
+    spark = frame.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or new_folder(spark, "table")
+    return write_table(frame, folder, uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what is `materialized` within a block at its end, not only with the application."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        files.remove(spark, folder)
 
 
 @contextmanager

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from moodwire.models import passes
 from moodwire.operators import health, joins, roc
 from moodwire.plans import all_queries
-from moodwire.sources import tables
-from moodwire.workspace import SHARED_FOLDER_SETTING, cached, new_folder, shared_folder
+from moodwire.sources import files, tables
+from moodwire.workspace import (
+    SHARED_FOLDER_SETTING,
+    cached,
+    materialized,
+    new_folder,
+    scratch_space,
+    shared_folder,
+)
 from tests.rows import assert_same, rows_of
 
 QUERIES = all_queries()
@@ -122,6 +129,14 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get(SHARED_FOLDER_SETTING) + "/")
 
 
+def test_a_scratch_space_removes_only_the_tables_made_within_it(spark):
+    before = materialized(spark.range(1))
+    with scratch_space(spark):
+        within = materialized(spark.range(1))
+    stored = [before, within, materialized(spark.range(1))]
+    assert [files.exists(spark, table.inputFiles()[0]) for table in stored] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
