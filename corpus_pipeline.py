@@ -21,7 +21,8 @@ from moodwire.llm.personal_data import sanitise
 from moodwire.llm.tables import read_documents, read_table
 from moodwire.llm.tokens import token_pieces
 from moodwire.llm.toxicity import drop_toxic, fit_toxicity
-from moodwire.workspace import materialized
+from moodwire.sources.tables import write_table
+from moodwire.workspace import new_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    docs, results = read_documents(spark, sf_dir), new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), results, name)
     return docs
