@@ -7,8 +7,10 @@ many sequences. Spark numbers the pieces of each length, and that number is a pl
 
 from __future__ import annotations
 
+import json
+import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,6 @@ from moodwire.frames import small_frame
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.workspace import materialized
 
-_SALTS = 1024
 _SLOTS = (
     "length BIGINT, first_rank BIGINT, end_rank BIGINT, per_sequence BIGINT, "
     "first_sequence BIGINT, first_offset BIGINT"
@@ -41,23 +42,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     depend on partitioning. Repeated rows and null ids each get a place of their own, and no pieces
     give no rows. A piece whose length is null or not from 1 to `capacity` gets nulls for a place.
     """
-    rows = F.struct("*").alias("row")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS)).alias("salt")
-    stored = materialized(pieces.drop("sequence_id", "offset")).select("length", salt, rows)
-
-    # A length may hold most of the pieces, so it is numbered in parts whose sizes are summed first.
-    earlier_parts = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    parts = stored.groupBy("length", "salt").count()
-    parts = materialized(parts.withColumn("before", earlier_parts - F.col("count")))
-    in_part = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    ranked = (
-        stored.withColumn("rank", F.row_number().over(in_part) - 1)
-        .join(parts, ["length", "salt"], "left")
-        .select("row", (F.col("before") + F.col("rank")).alias("rank"))
-    )
-
-    histogram = parts.where(F.col("length").between(1, capacity)).groupBy("length").sum("count")
-    plan = plan_sequences(dict(histogram.collect()), capacity)
+    stored = materialized(pieces.drop("sequence_id", "offset"))
+    fitting = stored.where(F.col("length").between(1, capacity))
+    counts = dict(fitting.groupBy("length").count().collect())
+    ranked, plan = _ranked(stored, counts, capacity), plan_sequences(counts, capacity)
     slots = broadcast_if_small(small_frame(pieces.sparkSession, list(_slots(plan)), _SLOTS))
     place = F.col("rank") - F.col("first_rank")
     is_own = (F.col("row.length") == F.col("length")) & (F.col("rank") < F.col("end_rank"))
@@ -85,16 +73,38 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     Longest first, a piece takes the one piece that fills its gap exactly; in a second sweep, two
     or three pieces. What finds no exact complement is placed by best fit.
 
-    Partners of even length save the short pieces, and uneven ones use up the awkward long pieces.
-    Which matters more depends on the corpus, so both plans are made and the shorter one is kept.
+    Partners of even length save the short pieces and uneven ones use up awkward long pieces, while
+    a small corpus may be better off without the second sweep. The shortest of those plans is kept.
     """
-    plans = [_plan(_Stock(counts, capacity, prefers_even)) for prefers_even in (True, False)]
+    variants = [((1, 3), True), ((1, 3), False), ((1,), True)]
+    plans = [_plan(_Stock(counts, capacity, even), sweeps) for sweeps, even in variants]
     return min(plans, key=lambda plan: sum(pattern.n_sequences for pattern in plan))
 
 
-def _plan(stock: _Stock) -> list[Pattern]:
+def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
+    """Each piece as `row`, with its `rank` from 0 among the pieces of its length.
+
+    One length may hold most of the pieces. So its n pieces are numbered within sqrt(n) parts whose
+    sizes are summed first, and neither window sees more than about sqrt(n) rows.
+    """
+    roots = [math.isqrt(counts.get(length, 0)) + 1 for length in range(capacity + 1)]
+    by_length = F.from_json(F.lit(json.dumps(roots)), "ARRAY<INT>")
+    n_parts = F.get(by_length, F.col("length").try_cast("int"))
+    part = F.pmod(F.xxhash64("doc_id", "piece"), n_parts)
+    rows = pieces.select("length", part.alias("part"), F.struct("*").alias("row"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
+    parts = rows.groupBy("length", "part").count().withColumn("before", so_far - F.col("count"))
+    in_part = Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece")
+    return (
+        rows.withColumn("place", F.row_number().over(in_part) - 1)
+        .join(parts, ["length", "part"], "left")
+        .select("row", (F.col("before") + F.col("place")).alias("rank"))
+    )
+
+
+def _plan(stock: _Stock, sweeps: Sequence[int]) -> list[Pattern]:
     plan = []
-    for most_partners in (1, 3):
+    for most_partners in sweeps:
         for length in np.flatnonzero(stock.counts)[::-1].tolist():
             while lengths := stock.full_sequence(length, most_partners):
                 runs = tuple((n, lengths.count(n)) for n in sorted(set(lengths), reverse=True))
