@@ -13,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.expressions import text_or_empty
 
 # The working arrays of a block are some tens of times its size and should stay in the CPU cache.
 BLOCK_BYTES = 512 * 1024
+BATCH_BYTES = 4 * 1024**2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
-_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def byte_class(characters: str, beyond_ascii: bool = False) -> np.ndarray:
@@ -173,13 +174,13 @@ class TextBlock:
         return len(self.offsets) - 1
 
     def ascii_lower(self) -> TextBlock:
-        return TextBlock(_ASCII_LOWER.take(self.data), self.offsets)
+        return TextBlock(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
 
     def unicode_lower(self) -> TextBlock:
         return TextBlock.of(pc.utf8_lower(binary_rows(self.data, self.offsets).view(pa.string())))
 
     def is_in(self, byte_table: np.ndarray) -> np.ndarray:
-        return byte_table.take(self.data)
+        return np.frombuffer(bytearray(self.data.data).translate(byte_table.tobytes()), bool)
 
     def byte_counts(self, *byte_tables: np.ndarray) -> list[np.ndarray]:
         """For each `byte_class`, how many of each text's bytes belong to it."""
@@ -202,13 +203,32 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python `BATCH_BYTES` at a time, unless the session has chosen a size itself.
+
+    A batch exists several times outside the heap, in the JVM and in the worker. At Spark's default
+    size, that costs an executor hundreds of megabytes for whole documents.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker that is reused would otherwise sit on it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def over_texts(
     compute: Callable[[TextBlock], pa.Array], returns: str, max_bytes: int = BLOCK_BYTES
 ) -> Column:
     """The column that `compute` derives from the column `text`, one value per text of a block."""
 
     @F.arrow_udf(returns)
-    def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for _, block in text_blocks(texts, max_bytes)])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(block) for _, block in text_blocks(texts, max_bytes)])
+        release_memory()
 
+    use_small_batches(SparkSession.active())
     return by_block(valid_text())

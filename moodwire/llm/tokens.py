@@ -28,8 +28,6 @@ _NEVER_SPACE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1),
 _SPACE = ord(" ")
 _FIRST_THREE_BYTE_LEAD = 0xE0
 _LONGEST_PLAIN_WORD = 200
-# The larger a block, the smaller the share of its words that are distinct.
-_BLOCK_BYTES = 6 * 1024**2
 
 
 def token_pieces(
@@ -58,14 +56,17 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or BlockEncoder(*shipped.value)
-            for rows, block in blocks.text_blocks(batch["text"], _BLOCK_BYTES):
+            # The larger a block, the smaller the share of its words that are distinct.
+            for rows, block in blocks.text_blocks(batch["text"], blocks.BATCH_BYTES):
                 ids, lengths = encoder.encode(block)
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 if ended.max() >= 256**id_bytes:
                     raise ValueError(f"Token id {ended.max()} does not fit {id_bytes} bytes")
                 stored = ended.astype(f"<u{id_bytes}", copy=False)
                 yield _pieces(batch["doc_id"][rows], stored, lengths + 1, max_tokens)
+            blocks.release_memory()
 
+    blocks.use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), blocks.valid_text().alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
@@ -94,7 +95,8 @@ class BlockEncoder:
         """The ids of all texts, one text after the other, and how many each text has."""
         is_cut = np.zeros(len(block.data) + 1, bool)
         if self._merger:
-            is_cut[:-2] = (block.data[:-1] == _SPACE) & block.is_in(_NEVER_SPACE)[1:]
+            spaces = np.flatnonzero(block.data[:-1] == _SPACE)
+            is_cut[spaces] = _NEVER_SPACE[block.data[spaces + 1]]
         is_cut[block.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = blocks.binary_rows(block.data, cuts).dictionary_encode()
