@@ -135,11 +135,13 @@ class Perceptron(Recipe):
 
     Two thirds of them are terms and the rest bigrams, chosen by chi-squared. The network has no
     penalty, so more inputs or iterations can make it worse. Left as None, validation chooses them.
+    Each step up doubles the cost, and is taken only if it adds `min_gain` to the validation AUC.
     """
 
     hidden_units: int = 8
     n_inputs: int | None = None
     max_iterations: int | None = None
+    min_gain: float = 0.01
     seed: int = 7
 
     def open_settings(self) -> Mapping[str, Sequence[float]]:

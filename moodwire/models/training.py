@@ -163,25 +163,27 @@ def _try_settings(
 
 
 def _settled(recipe: Recipe, posts: DataFrame) -> Recipe:
-    """Fill in a recipe's open settings: raise one at a time for as long as validation improves."""
+    """Fill in a recipe's open settings: raise one at a time while validation rewards it.
+
+    A step must gain more than the recipe's `min_gain`. A setting whose step does not is left alone.
+    """
     ladders = recipe.open_settings()
 
     def setting_at(rungs: Mapping[str, int]) -> Setting:
         return {name: ladders[name][rung] for name, rung in rungs.items()}
 
     best, best_merit = dict.fromkeys(ladders, 0), None
-    can_climb = bool(ladders) and not posts.where(~F.col(_FOR_CHOICE)).isEmpty()
-    while can_climb:
-        steps = [best | {name: at + 1} for name, at in best.items() if at + 1 < len(ladders[name])]
-        tried = [best, *steps] if best_merit is None else steps
-        if not tried:
-            break
+    rising = [] if not ladders or posts.where(~F.col(_FOR_CHOICE)).isEmpty() else list(ladders)
+    while rising := [name for name in rising if best[name] + 1 < len(ladders[name])]:
+        steps = {name: best | {name: best[name] + 1} for name in rising}
+        tried = [*steps.values(), best] if best_merit is None else steps.values()
         trials = _try_settings(recipe, posts, [*map(setting_at, tried)], F.col(_FOR_CHOICE))
-        rungs, merit = max(zip(tried, map(_merit, trials)), key=lambda each: each[1])
-        if best_merit is not None and merit <= best_merit:
-            break
-        can_climb, best, best_merit = rungs != best, rungs, merit
-        logger.info("Validation AUC %s at %s", merit, setting_at(best))
+        merits = dict(zip(rising, map(_merit, trials)))
+        needed = (_merit(trials[-1]) if best_merit is None else best_merit) + recipe.min_gain
+        if rising := [name for name in rising if merits[name] > needed]:
+            raised = max(rising, key=merits.get)
+            best, best_merit = steps[raised], merits[raised]
+            logger.info("Validation AUC %s at %s", best_merit, setting_at(best))
     return replace(recipe, **setting_at(best))
 
 
