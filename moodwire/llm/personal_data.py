@@ -11,7 +11,7 @@ which the term stands near the entity. At 1 the term tells all that the entity i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,9 @@ class Policy:
     risky if it discloses more than `max_disclosure` of some entity, as shown by `min_support`
     documents with different contexts: a passage that was merely copied is one observation. Its
     general form keeps `kept_chars` characters, as in `90*`. If that is risky too, the term goes.
+
+    Risky terms are sanitised in the texts that hold an entity. With `all_texts`, they also are in
+    all others, so a name goes even where its address is absent. That costs one more pass.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -44,6 +47,7 @@ class Policy:
     max_disclosure: float = 0.9
     min_support: int = 2
     kept_chars: int = 2
+    all_texts: bool = False
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -51,7 +55,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has `kind`, `start` and `end` (code points, exclusive) and its `replacement`; they are
     ordered by start, then by the order of the detectors. Every detected entity is a span. In texts
-    that hold one, so is every risky term outside the entities; other texts stay as they are.
+    that hold one, so is every risky term outside the entities; other texts stay as they are,
+    unless the policy covers `all_texts`.
 
     A null text has no spans and stays null, an empty one stays empty, and long ones are searched
     whole. Every row counts as a document and gives a row, also if its id is null or repeated.
@@ -77,14 +82,16 @@ def _with_spans(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     holders = _holders(docs, policy)
     risky = broadcast_if_small(materialized(_risky_terms(docs, holders, policy)))
     key, terms, spans = (unused_name(docs, name) for name in ("text_key", "risky", "spans"))
+    text, covered = text_or_empty(), holders
+    if policy.all_texts:
+        covered = docs.select(_key(text).alias("text_key"), _terms(text, policy).alias("terms"))
     by_text = (
-        holders.select("text_key", F.explode("terms").alias("term"))
+        covered.select("text_key", F.explode("terms").alias("term"))
         .join(risky, "term", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set("term"))
         .toDF(key, terms)
     )
-    text = text_or_empty()
     joined = docs.join(broadcast_if_small(materialized(by_text)), _key(text) == F.col(key), "left")
     return with_computed(joined, spans, _spans(text, F.col(terms), policy)), F.col(spans)
 

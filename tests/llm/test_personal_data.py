@@ -77,6 +77,14 @@ def test_disclosure_counts_the_whole_corpus(spark):
     assert found["xqell"] == found["xq*"] == 1 and not {"clerk", "ka*"} & found.keys()
 
 
+@pytest.mark.parametrize("all_texts, name", [(False, "Xqell"), (True, "[TERM]")])
+def test_the_policy_decides_about_texts_without_an_entity(spark, all_texts, name):
+    others = [*letters()[4:], (101, None), (102, "")]
+    docs = corpus.frame(spark, [*letters()[:4], *others, (100, "Ask Xqell")])
+    cleaned = sanitise(docs, Policy(all_texts=all_texts)).where("doc_id >= 4")
+    assert_same(corpus.assert_columns_survive(cleaned), [*others, (100, f"Ask {name}")])
+
+
 def test_long_runs_and_copies_add_nothing(spark):
     runs = ["7" * 300_000, "a" * 300_000 + " @", "1-" * 100_000, "+1" + " " * 200_000]
     rows = list(enumerate([*runs, *["Unheard words by a@b.example"] * 30, "a@b" + ".c" * 50_000]))
