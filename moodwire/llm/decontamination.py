@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays, and removing those documents.
 
 Each task cuts its documents into shards, builds the suffix array of a shard and binary-searches
-every suffix of every test item in it. The corpus is never shuffled. A benchmark too large to
-broadcast is searched block by block, with one pass over the corpus for each.
+every suffix of every test item in it. A suffix that matches for a whole window is followed to the
+end of its verbatim match. The corpus is never shuffled. A benchmark too large to broadcast is
+searched block by block, with one pass over the corpus for each.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased, and are compared
 exactly. A window is `window` consecutive words of an item, or all words of a shorter item.
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.frames import unused_name
+from moodwire.frames import unused_name, with_computed
 from moodwire.llm import blocks
 from moodwire.llm.blocks import TextBlock, Words
 from moodwire.llm.expressions import scan, total
@@ -36,7 +37,10 @@ BENCHMARK_BLOCK_BYTES = 8 * 1024**2
 _SHARD_BYTES = 4 * 1024**2
 _OCCURRENCES_AT_ONCE = 1_000_000
 _WORD_BYTES = blocks.LETTERS | blocks.DIGITS
-_FOUND = "n_words BIGINT, spans ARRAY<STRUCT<start: INT, end: INT, item_id: STRING>>"
+_FOUND = (
+    "n_words BIGINT, spans ARRAY<STRUCT<start: INT, end: INT, item_id: STRING>>, "
+    "longest STRUCT<length: BIGINT, start: BIGINT, item_id: STRING, item_start: BIGINT>"
+)
 _LONGEST = "item_id STRING, length BIGINT, item_start BIGINT, doc_id BIGINT, doc_start BIGINT"
 
 
@@ -46,10 +50,12 @@ def contamination(
     window: int = WINDOW,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_words`, `spans`, `n_hit` and `item_ids`.
+    """Per row: `doc_id`, `n_words`, `spans`, `longest`, `n_hit` and `item_ids`.
 
     `spans` are the stretches of words (`start` from 0, `end` exclusive) that the windows of one
     `item_id` cover. `n_hit` counts the words in any span, and `item_ids` lists the items in order.
+    `longest` is the document's longest verbatim match of at least a window, or null: its `length`,
+    `start`, `item_id` and `item_start`. Ties go to the smallest of the last three, in that order.
 
     `benchmark` has `item_id` and `text`. Its rows with one id are one item, an item with a null id
     hits words without being listed, and one without words hits nothing. A null or empty document
@@ -63,7 +69,10 @@ def contamination(
         spans, covered_before, lambda s, done: F.greatest(s.end, done) - F.greatest(s.start, done)
     )
     return marked.select(
-        "doc_id", found["n_words"].alias("n_words"), F.sort_array(found["spans"]).alias("spans")
+        "doc_id",
+        found["n_words"].alias("n_words"),
+        F.sort_array(found["spans"]).alias("spans"),
+        found["longest"].alias("longest"),
     ).withColumns(
         {
             "n_hit": total(newly_hit),
@@ -125,13 +134,30 @@ def _search(
     found, *further = map(found_in, _item_blocks(benchmark, window, block_bytes))
     if not further:
         return docs, found
-    key, spans = unused_name(docs, "text_key"), unused_name(docs, "more_spans")
+    key, others = unused_name(docs, "text_key"), unused_name(docs, "found")
     text_key = F.md5(blocks.valid_text())
-    each_span = (F.explode(more["spans"]).alias("span") for more in further)
-    passes = [docs.select(text_key.alias(key), span) for span in each_span]
-    hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("span").alias(spans))
+    passes = (with_computed(docs.select("text"), "found", more) for more in further)
+    hits = (
+        reduce(DataFrame.union, passes)
+        .where(F.size("found.spans") > 0)
+        .groupBy(text_key.alias(key))
+        .agg(F.collect_set("found").alias(others))
+    )
     joined = docs.join(broadcast_if_small(materialized(hits)), text_key == F.col(key), "left")
-    return joined, found.withField("spans", F.concat(found["spans"], F.coalesce(spans, F.array())))
+    return joined, _merged(F.concat(F.array(found), F.coalesce(others, F.array())))
+
+
+def _merged(by_block: Column) -> Column:
+    """What is `_FOUND` in a text, from an array of what each block of the benchmark found."""
+    ranked = F.transform(
+        F.array_compact(by_block["longest"]),
+        lambda match: F.struct((-match["length"]).alias("rank"), match.alias("match")),
+    )
+    return F.struct(
+        by_block[0]["n_words"].alias("n_words"),
+        F.flatten(by_block["spans"]).alias("spans"),
+        F.array_min(ranked)["match"].alias("longest"),
+    )
 
 
 def _item_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
@@ -154,6 +180,7 @@ class _Items:
     """Test items as numbers in their own vocabulary, with a separator after each item."""
 
     ids: pa.Array
+    id_ranks: np.ndarray
     vocabulary: pa.Array
     tokens: np.ndarray
     offsets: np.ndarray
@@ -165,8 +192,11 @@ class _Items:
         words = _words(TextBlock.of(table["text"].to_pylist()))
         numbered, n_words = words.spellings().dictionary_encode(), np.diff(words.offsets)
         offsets = blocks.offsets_of(n_words + 1)
+        ids = pa.array(table["item_id"].to_pylist(), pa.string())
+        ranks = pc.rank(ids, tiebreaker="dense").cast(pa.int64())
         return cls(
-            ids=pa.array(table["item_id"].to_pylist(), pa.string()),
+            ids=ids,
+            id_ranks=pc.if_else(ids.is_null(), 0, ranks).to_numpy(),
             vocabulary=numbered.dictionary,
             tokens=np.insert(numbered.indices.to_numpy(), words.offsets[1:], SEPARATOR),
             offsets=offsets,
@@ -195,7 +225,9 @@ class _Shard:
 
     def found(self) -> pa.Array:
         """What is `_FOUND` in each document."""
-        start, end, item = np.hstack([np.zeros((3, 0), np.int64), *self._spans()])
+        matching, low, high = self._window_ranges()
+        stretches = self._spans(self._items.item_at[matching], low, high)
+        start, end, item = np.hstack([np.zeros((3, 0), np.int64), *stretches])
         order = np.argsort(start)
         start, end, item = start[order], end[order], item[order]
         first_word = self._offsets[self._document(start)]
@@ -206,7 +238,8 @@ class _Shard:
         }
         offsets = np.searchsorted(start, self._offsets).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, pa.record_batch(spans).to_struct_array())
-        return pa.StructArray.from_arrays([np.diff(self._offsets), lists], ["n_words", "spans"])
+        fields = [np.diff(self._offsets), lists, self._longest_by_document(matching)]
+        return pa.StructArray.from_arrays(fields, ["n_words", "spans", "longest"])
 
     def longest(self, doc_ids: np.ndarray) -> pa.RecordBatch:
         """The `_LONGEST` match of each item that has a window in this shard."""
@@ -228,9 +261,45 @@ class _Shard:
             }
         )
 
-    def _spans(self) -> Iterator[np.ndarray]:
+    def _longest_by_document(self, matching: np.ndarray) -> pa.Array:
+        """Each document's longest match with the test suffixes that start at `matching`."""
+        lengths, sources = np.zeros((2, len(self._word_at)), np.int64)
+        for length, ranges in self._last_ranges(matching):
+            for source, low, high in ranges.T.tolist():
+                lengths[low:high], sources[low:high] = length, source
+        suffix = np.flatnonzero(lengths)
+        suffix = suffix[np.lexsort((self._word_at[suffix], -lengths[suffix]))]
+        document, first = np.unique(self._document(self._word_at[suffix]), return_index=True)
+        suffix = suffix[first]
+        item = self._items.item_at[sources[suffix]]
+        matches = {
+            "length": lengths[suffix],
+            "start": self._word_at[suffix] - self._offsets[document],
+            "item_id": self._items.ids.take(item),
+            "item_start": sources[suffix] - self._items.offsets[item],
+        }
+        rows = pc.index_in(np.arange(len(self._offsets) - 1), pa.array(document))
+        return pa.record_batch(matches).to_struct_array().take(rows)
+
+    def _last_ranges(self, matching: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """By rising length: test position and bounds of the ranges that one more word narrows.
+
+        A range is given once and not at every length, so a long match gives one for each word.
+        """
+        items, before = self._items, np.zeros((3, 0), np.int64)
+        as_key = np.array([0, len(self._word_at) + 1, 1])
+        for length, starts, low, high in self._index.narrow(items.tokens, matching):
+            item = items.item_at[starts]
+            order = np.lexsort((starts - items.offsets[item], items.id_ranks[item]))
+            order = order[items.windows[item[order]] <= length]
+            firsts = order[np.unique(low[order], return_index=True)[1]]
+            ranges = np.stack([starts, low, high])[:, firsts]
+            yield length - 1, before[:, ~np.isin(as_key @ before, as_key @ ranges)]
+            before = ranges
+
+    def _spans(self, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[np.ndarray]:
         """First word, end and item of the stretches that overlapping windows of one item cover."""
-        item, low, high = self._window_ranges()
+        item, low, high = np.unique(np.stack([item, low, high]), axis=1)
         bounds = np.append(np.unique(item, return_index=True)[1], len(item))
         for some in blocks.slices_up_to(blocks.per_row(high - low, bounds), _OCCURRENCES_AT_ONCE):
             rows = slice(bounds[some.start], bounds[some.stop])
@@ -243,14 +312,14 @@ class _Shard:
             yield np.stack([start[is_first], end[np.roll(is_first, -1)], owner[is_first]])
 
     def _window_ranges(self) -> np.ndarray:
-        """Item and range of suffixes of each distinct window that occurs, sorted by item."""
+        """Test position and range of suffixes of each window that occurs."""
         found, widest = [np.zeros((3, 0), np.int64)], self._items.windows.max(initial=0)
         for length, starts, low, high in self._index.narrow(self._items.tokens):
             item = self._items.item_at[starts]
-            found.append(np.stack([item, low, high])[:, self._items.windows[item] == length])
+            found.append(np.stack([starts, low, high])[:, self._items.windows[item] == length])
             if length == widest:
                 break
-        return np.unique(np.hstack(found), axis=1)
+        return np.hstack(found)
 
     def _first_place(self, low: int, high: int, doc_ids: np.ndarray) -> int:
         words = self._word_at[low:high]

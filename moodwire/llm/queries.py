@@ -77,7 +77,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of test items, and of which."""
+    """How many words of each document lie in ten-word windows of test items, and of which.
+
+    The `match_` columns locate the longest verbatim match; they are null in a clean document.
+    """
     found = contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -86,6 +89,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        *(
+            F.col("longest")[field].alias(f"match_{field}")
+            for field in ("length", "start", "item_id", "item_start")
+        ),
     )
 
 

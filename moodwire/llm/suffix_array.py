@@ -17,14 +17,16 @@ class SuffixArray:
         self.suffixes = _sorted_suffixes(tokens)
 
     def narrow(
-        self, queries: np.ndarray
+        self, queries: np.ndarray, starts: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Binary-search every suffix of `queries`, which also end with a separator, word by word.
 
         For each length from 1, yields that length, the query positions whose next words still
-        occur, and for each of them the range of `suffixes` at which they do.
+        occur, and for each of them the range of `suffixes` at which they do. With `starts`, only
+        the suffixes at those positions are searched.
         """
-        starts = np.flatnonzero(queries != SEPARATOR)
+        if starts is None:
+            starts = np.flatnonzero(queries != SEPARATOR)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
         depth = 0
         while len(starts):

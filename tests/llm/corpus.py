@@ -10,7 +10,7 @@ from moodwire.frames import small_frame
 DOCUMENTS = "doc_id BIGINT, text STRING"
 # Names that the operators use for their own columns.
 CLASHING = """
-    score features label row spans risky text_key more_spans kept rank salt count bucket sketch
+    score features label row spans risky text_key longest kept rank salt count bucket sketch
     probability prediction found rejected_by host folder words
 """.split()
 

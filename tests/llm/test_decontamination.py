@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -42,19 +43,35 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", corpus.ascii_lower(text))
 
 
+def best_match(matches):
+    def rank(match):
+        length, start, item_id, item_start = match
+        return -length, start, item_id or "", item_start
+
+    best = min(matches, key=rank, default=None)
+    return best or (None,) * 4
+
+
+def flat(found):
+    return found.select("doc_id", "n_words", "n_hit", "item_ids", "longest.*")
+
+
 def brute_force(docs, items, window=10):
-    holders = defaultdict(set)
+    holders = defaultdict(list)
     for item_id, text in items:
-        own = words(text)
+        own, name = words(text), None if item_id is None else str(item_id)
         for at in range(max(len(own) - window + 1, bool(own))):
-            holders[tuple(own[at : at + window])].add(item_id)
+            holders[tuple(own[at : at + window])].append((name, at, own[at:]))
     for doc_id, text in docs:
-        own, hit, found = words(text), set(), set()
+        own, hit, matches = words(text), set(), []
         for width in set(map(len, holders)):
             for at in range(len(own) - width + 1):
-                if ids := holders.get(tuple(own[at : at + width])):
-                    hit, found = hit | set(range(at, at + width)), found | ids
-        yield doc_id, len(own), len(hit), sorted(str(n) for n in found - {None})
+                for name, item_start, rest in holders.get(tuple(own[at : at + width]), ()):
+                    hit.update(range(at, at + width))
+                    length = len(commonprefix([rest, own[at : at + len(rest)]]))
+                    matches.append((length, at, name, item_start))
+        names = sorted({name for _, _, name, _ in matches} - {None})
+        yield doc_id, len(own), len(hit), names, *best_match(matches)
 
 
 @given(*[st.lists(st.integers(SEPARATOR, 2), max_size=25)] * 2)
@@ -80,13 +97,14 @@ def test_the_search_finds_every_occurrence_of_every_prefix(text, query):
 def test_odd_documents_and_items(spark, block_bytes):
     docs, items = corpus.frame(spark, DOCS), corpus.frame(spark, BENCHMARK * 2, ITEMS)
     expected = list(brute_force(DOCS, BENCHMARK))
-    assert_same(contamination(docs, items, block_bytes=block_bytes).drop("spans"), expected)
+    assert_same(flat(contamination(docs, items, block_bytes=block_bytes)), expected)
     clean = [row for row, result in zip(DOCS, expected) if not result[2]]
     kept = drop_contaminated(docs, items, block_bytes=block_bytes)
     assert_same(corpus.assert_columns_survive(kept), clean)
 
 
-def test_texts_of_very_few_words(spark):
+@pytest.mark.parametrize("block_bytes", [10**6, 70])
+def test_texts_of_very_few_words(spark, block_bytes):
     rng = random.Random(0)
 
     def texts(count, fewest, most):
@@ -94,8 +112,9 @@ def test_texts_of_very_few_words(spark):
         return [(n, " ".join(rng.choices("abc", k=k))) for n, k in enumerate(lengths)]
 
     docs, items = texts(200, 0, 30), texts(12, 3, 9)
-    found = contamination(corpus.frame(spark, docs), corpus.frame(spark, items, ITEMS), window=5)
-    assert_same(found.drop("spans"), list(brute_force(docs, items, window=5)))
+    tables = corpus.frame(spark, docs), corpus.frame(spark, items, ITEMS)
+    found = contamination(*tables, window=5, block_bytes=block_bytes)
+    assert_same(flat(found), list(brute_force(docs, items, window=5)))
 
 
 def test_longest_matches_and_their_places(spark):
@@ -114,9 +133,9 @@ def test_empty_tables(spark):
 def test_the_report_on_a_corpus(spark, small_dir):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")]
     items = [tuple(row.values()) for row in table_rows(small_dir, "benchmark")]
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), counts[2] > 0)
-        for *counts, ids in brute_force(docs, items)
-    ]
-    assert any(row[-1] for row in expected)
+    expected = []
+    for doc_id, n_words, n_hit, ids, *longest in brute_force(docs, items):
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n_words, n_hit, len(ids), digest, n_hit > 0, *longest))
+    assert any(row[2] for row in expected)
     assert_same(queries.contamination_report(spark, small_dir), expected)
