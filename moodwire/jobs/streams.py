@@ -7,6 +7,9 @@ lines are done. Run again with the same output, it resumes where it stopped.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.models.store import load_model
@@ -23,6 +26,7 @@ from moodwire.streaming.closed_minutes import (
     read_closed_minutes,
 )
 from moodwire.streaming.dashboard import PANELS, LiveDashboard, hand_sample, panels
+from moodwire.streaming.line_queue import LineQueue
 from moodwire.streaming.live_table import LiveTable, keep_live
 from moodwire.streaming.repeats import pass_on_once, read_unique_posts
 from moodwire.streaming.running import wait_for
@@ -43,22 +47,37 @@ def score_stream(
     attenuation: int = 0,
     subjects: str | None = None,
     per_batch: int | None = None,
+    max_lines: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Score the lines at `source` into a session under `sessions`, and return its posts.
 
     `model` and `subjects` are the locations of saved models. `per_batch` limits a micro-batch to
-    that many files or Kafka records; the rest wait. Give the `session_id` to resume a session.
+    that many files or Kafka records; the rest wait. `max_lines` limits it to that many lines, even
+    of one large file, by way of a copy that the session keeps. To resume a session, give its
+    `session_id` and the `max_lines` that it was begun with.
     """
-    scored = score_lines(
-        stream_lines(spark, source, per_batch, _SCORED_BYTES_PER_BATCH),
-        load_model(spark, model, stop_words),
+    score = partial(
+        score_lines,
+        model=load_model(spark, model, stop_words),
         raw_feed=raw_feed,
         attenuation=attenuation,
         subjects=load_model(spark, subjects) if subjects else None,
     )
-    session = ScoringSession(scored, SessionStore(spark, sessions), session_id)
-    wait_for(session.start(interval))
+    store = SessionStore(spark, sessions)
+    session_id = session_id or store.new_session_id()
+    lines, feeders = stream_lines(spark, source, per_batch, _SCORED_BYTES_PER_BATCH), []
+    with ExitStack() as started:
+        if max_lines is not None:
+            queue = LineQueue(store.queue_folder(session_id), max_lines)
+            filling = queue.fill(lines, interval)
+            started.callback(filling.stop)
+            # A run that ends by itself scores only the lines that are queued when it starts.
+            if not interval:
+                wait_for(filling)
+            lines, feeders = queue.lines(spark), [filling]
+        session = ScoringSession(score(lines), store, session_id)
+        wait_for(*feeders, session.start(interval))
     return session.read()
 
 

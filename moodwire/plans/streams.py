@@ -20,7 +20,7 @@ from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.wire import MESSAGE_COLUMNS, wire_messages
 from moodwire.streaming import reports
 from moodwire.streaming.live_table import LiveTable, Report
-from moodwire.streaming.replay import Backlog, arrivals, queue_backlog, queue_in_portions
+from moodwire.streaming.replay import Backlog, arrivals, portion_size, queue_in_portions
 from moodwire.streaming.running import wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
 from moodwire.workspace import new_folder
@@ -66,9 +66,9 @@ def stream_attenuated(spark: SparkSession, data_dir: str, attenuation: int = 3)
 
 def stream_rate_limited(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Work off a backlog in micro-batches of at most `limit` lines, by default a quarter of all."""
-    lines = read_table(spark, data_dir, "wire_lines")
-    backlog = queue_in_portions(lines, 4) if limit is None else queue_backlog(lines, limit)
-    posts = _score(spark, data_dir, backlog.location, per_batch=backlog.per_batch)
+    if limit is None:
+        limit = portion_size(read_table(spark, data_dir, "wire_lines"), 4)
+    posts = _score(spark, data_dir, table_path(data_dir, "wire_lines"), max_lines=limit)
     return posts.select("line_id", "label", "batch_id")
 
 

@@ -4,6 +4,7 @@
                                   /table=batches/...       the log of its micro-batches
                                   /table=quarantine/...    the lines that were no messages
                                   /progress/               the stream's checkpoint
+                                  /queue/                  its input, under a limit on lines
 
 Streams and bulk loads share this layout, so the dashboard reads both alike. Every row carries its
 `session_id`; nothing is inferred from folder names.
@@ -94,6 +95,10 @@ class SessionStore:
         """The checkpoint of the stream that writes this session."""
         return f"{self._stream_folder(session_id)}/progress"
 
+    def queue_folder(self, session_id: str) -> str:
+        """Where the lines of this session wait, if its micro-batches are limited by lines."""
+        return f"{self._stream_folder(session_id)}/queue"
+
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], _STORED[table])

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.sources.tables import table_path
+from moodwire.streaming.line_queue import files_per_batch
 from moodwire.workspace import new_folder
 
-# Fewer lines than this are not worth a task of their own.
-_LINES_PER_TASK = 5_000
-
 
 class Backlog(NamedTuple):
     """A `location` of lines to stream, and how many of its files make a micro-batch."""
@@ -28,20 +26,18 @@ class Backlog(NamedTuple):
     per_batch: int
 
 
-def queue_backlog(lines: DataFrame, max_lines: int) -> Backlog:
-    """Lay out recorded lines so that no micro-batch holds more than `max_lines`."""
-    if max_lines < 1:
-        raise ValueError(f"A micro-batch must have room for at least one line, got {max_lines}")
-    spark = lines.sparkSession
-    per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(max_lines / _LINES_PER_TASK))
-    location = table_path(new_folder(spark, "backlog"), "lines")
-    lines.write.option("maxRecordsPerFile", max_lines // per_batch).parquet(location)
-    return Backlog(location, per_batch)
+def portion_size(lines: DataFrame, portions: int) -> int:
+    """The lines in one of `portions` equal shares, rounded up and at least one."""
+    return max(math.ceil(lines.count() / portions), 1)
 
 
 def queue_in_portions(lines: DataFrame, portions: int) -> Backlog:
-    """`queue_backlog` with room for one of `portions` equal shares in each micro-batch."""
-    return queue_backlog(lines, max(math.ceil(lines.count() / portions), 1))
+    """Lay out recorded lines so that no micro-batch holds more than `portion_size` of them."""
+    max_lines = portion_size(lines, portions)
+    per_batch = files_per_batch(max_lines)
+    location = table_path(new_folder(lines.sparkSession, "backlog"), "lines")
+    lines.write.option("maxRecordsPerFile", max_lines // per_batch).parquet(location)
+    return Backlog(location, per_batch)
 
 
 def arrivals(lines: DataFrame, portions: int) -> Iterator[str]:

@@ -34,10 +34,12 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
 
 
 def append_to_table(
-    rows: DataFrame, folder: str, name: str, interval: str | None
+    rows: DataFrame, folder: str, name: str, interval: str | None, rows_per_file: int | None = None
 ) -> StreamingQuery:
     """`start` a stream that appends its rows to the table `name` of a folder, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", table_path(folder, name))
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     return start(writer, f"{folder}/{name}.progress", interval)
 
 

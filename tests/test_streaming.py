@@ -138,6 +138,34 @@ def test_rate_limit(spark, data_dir):
     assert max(Counter(row["batch_id"] for row in rows).values()) <= limit
 
 
+def test_a_limit_on_lines_holds_for_large_files_and_restarts(spark, awkward_dir, tmp_path):
+    inbox, model = tmp_path / "inbox", table_path(awkward_dir, "model_terms")
+    inbox.mkdir()
+    options = {"sessions": str(tmp_path / "sessions"), "session_id": "limited", "raw_feed": True}
+    for name, n_lines in {"first": 25, "second": 7}.items():
+        (inbox / name).write_text(f"{awkward.feed_line()}\n" * n_lines)
+        posts = rows_of(jobs.score_stream(spark, str(inbox), model, max_lines=10, **options))
+    assert len({post["line_id"] for post in posts}) == 32
+    assert sorted(Counter(post["batch_id"] for post in posts).values()) == [5, 7, 10, 10]
+    with pytest.raises(ValueError, match="at least one line"):
+        jobs.score_stream(spark, str(inbox), model, max_lines=0, **options)
+
+
+def test_a_running_queue_feeds_the_scorer_and_stops_with_it(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def crash(session, batch, batch_id):
+        raise OSError(f"made-up crash at {batch.count()} lines")
+
+    monkeypatch.setattr(ScoringSession, "_store_batch", crash)
+    feed, model = tmp_path / "feed.json", table_path(awkward_dir, "model_terms")
+    feed.write_text(f"{awkward.feed_line()}\n" * 20)
+    options = {"raw_feed": True, "max_lines": 10, "interval": "1 second"}
+    with pytest.raises(StreamingQueryException, match="at 10 lines"):
+        jobs.score_stream(spark, str(feed), model, str(tmp_path / "sessions"), **options)
+    assert not spark.streams.active
+
+
 def test_city_monitor(spark, data_dir):
     cities = {plain.fold(row["line"]) for row in table_rows(data_dir, "city_names")} - {""}
     posts = [
