@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import unused_name
+
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
 _SALTS = 64
@@ -44,13 +46,50 @@ def join_back(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> Dat
     A summary's `count` says how many rows its key has. Only the heaviest keys are salted.
     """
     key = F.xxhash64(*keys)
-    heaviest = summaries.where(F.col("count") >= _HEAVY_ROWS).orderBy(F.desc("count"))
-    heavy = [value for (value,) in heaviest.select(key).take(_MAX_HEAVY_KEYS)]
+    heavy = _heaviest(summaries, key)
     if not heavy:
         return rows.join(summaries, list(keys))
     return _join_salted(rows, summaries, keys, key.isin(heavy))
 
 
+def join_skewed(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", by: Column | None = None
+) -> DataFrame:
+    """Join `rows`, most of which may share one key, to a stored table with few rows per `key`.
+
+    The rows' key is the expression `by`, or else their column `key`. `how` is inner, left,
+    left_semi or left_anti. The table's other columns follow those of the rows.
+
+    A small table is broadcast. Otherwise the rows' keys are counted first, and the rows of the
+    heaviest, null included, are spread over all tasks, each with a copy of their partners.
+    """
+    partner, salt, copy = (unused_name(rows, f"{key}_{end}") for end in ("partner", "salt", "copy"))
+    own, partners = F.col(key) if by is None else by, table.withColumnRenamed(key, partner)
+    is_match = own == F.col(partner)
+    if is_small(table):
+        return rows.join(F.broadcast(partners), is_match, how).drop(partner)
+
+    own_hash = F.xxhash64(own.try_cast(table.schema[key].dataType))
+    heavy = _heaviest(rows.groupBy(own_hash.alias("hash")).count(), F.col("hash"))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def n_salts(key_hash: Column) -> Column:
+        return F.when(key_hash.isin(heavy), n_tasks).otherwise(1)
+
+    if heavy:
+        every_salt = F.sequence(F.lit(0), n_salts(F.xxhash64(partner)) - 1)
+        rows = rows.withColumn(salt, F.spark_partition_id() % n_salts(own_hash))
+        partners = partners.withColumn(copy, F.explode(every_salt))
+        is_match &= F.col(salt) == F.col(copy)
+    return rows.join(partners.hint("merge"), is_match, how).drop(partner, salt, copy)
+
+
+def _heaviest(counts: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the keys with the greatest `count`, as far as they are worth splitting."""
+    heaviest = counts.where(F.col("count") >= _HEAVY_ROWS).orderBy(F.desc("count"))
+    return [value for (value,) in heaviest.select(key_hash).take(_MAX_HEAVY_KEYS)]
+
+
 def _join_salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], is_split: Column
 ) -> DataFrame:
