@@ -1,8 +1,8 @@
 """Heuristic quality rules as a short-circuit cascade, with DataFrame functions only.
 
 A document goes if any rule rejects it, so the order of the rules decides the cost and never the
-verdict. A sample shows what each rule costs and rejects; the rule with the most rejections per
-cost runs first, and later ones see only the documents that are left.
+verdict. Each rule is timed on a sample, which also shows what it rejects. The rule with the most
+rejections per cost runs first, and later ones see only the documents that are left.
 """
 
 from __future__ import annotations
@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from moodwire.frames import with_computed
 from moodwire.functions.hashing import BUCKETS, fast_bucket
 from moodwire.llm import text_measures as measure
-from moodwire.llm.expressions import text_or_empty
+from moodwire.llm.expressions import let, text_or_empty
 
 SAMPLE_ROWS = 2_000
 
-# Rough prices of visiting one element of a text, in nanoseconds. Only their ratios matter.
-_PER_TEXT, _PER_BYTE, _PER_WORD, _PER_WINDOW = 50, 5, 150, 600
-
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """`rejects` is true for a bad document. `cost` is the work of finding that out for this one."""
+    """`rejects` is true for a bad document.
+
+    What it costs to find that out is measured, unless `cost` states it in nanoseconds for each
+    document. Stated costs give the same order of rules in every run.
+    """
 
     name: str
     rejects: Column
-    cost: Column
+    cost: Column | None = None
 
 
 class Step(NamedTuple):
@@ -63,26 +64,22 @@ def standard_rules(is_measured: bool = False) -> list[Rule]:
     """
     text = text_or_empty()
     n_chars, n_bytes = F.length(text).cast("long"), F.octet_length(text).cast("long")
-    per_byte = _PER_TEXT + _PER_BYTE * n_bytes
     if is_measured:
         counts, n_symbols = F.col("word_counts"), F.col("n_symbols")
         n_words, n_repeat_words = counts["n_words"], counts["n_repeat_words"]
         word_length = F.try_divide(counts["word_chars"], n_words)
-        per_word = per_window = per_symbol = F.lit(_PER_TEXT)
     else:
         n_words, n_repeat_words = measure.n_words(text), measure.n_repeat_words(text)
         word_length, n_symbols = measure.mean_word_length(text), measure.n_symbols(text)
-        per_word, per_window = (per_byte + price * n_words for price in (_PER_WORD, _PER_WINDOW))
-        per_symbol = per_byte
     return [
-        Rule("too_short", is_too_short(n_words), per_word),
-        Rule("repeated_passages", is_repetitive(n_repeat_words, n_words), per_window),
-        Rule("word_length", ~word_length.between(2, 15), per_word),
-        Rule("symbols", 100 * n_symbols > 4 * n_chars, per_symbol),
-        Rule("capitals", 100 * measure.n_chars_in(text, r"\p{Lu}") > 40 * n_chars, per_byte),
-        Rule("digits", 100 * measure.n_chars_in(text, "[0-9]") > 40 * n_chars, per_byte),
-        Rule("repeated_lines", 100 * measure.dup_line_chars(text) > 30 * n_chars, per_byte),
-        Rule("filler", text.rlike("[Ll]orem [Ii]psum"), per_byte),
+        Rule("too_short", is_too_short(n_words)),
+        Rule("repeated_passages", is_repetitive(n_repeat_words, n_words)),
+        Rule("word_length", ~word_length.between(2, 15)),
+        Rule("symbols", 100 * n_symbols > 4 * n_chars),
+        Rule("capitals", 100 * measure.n_chars_in(text, r"\p{Lu}") > 40 * n_chars),
+        Rule("digits", 100 * measure.n_chars_in(text, "[0-9]") > 40 * n_chars),
+        Rule("repeated_lines", 100 * measure.dup_line_chars(text) > 30 * n_chars),
+        Rule("filler", text.rlike("[Ll]orem [Ii]psum")),
     ]
 
 
@@ -97,9 +94,10 @@ def plan_cascade(sample: DataFrame, rules: Sequence[Rule]) -> list[Step]:
     Rules overlap, so each choice is made among the sampled documents that pass the earlier ones.
     Ties keep the given order, and so does an empty table.
     """
-    verdicts = F.array(*(rule.rejects for rule in rules)).alias("verdicts")
-    costs = F.array(*(F.sum(rule.cost.cast("double")) for rule in rules)).alias("costs")
-    groups = sample.groupBy(verdicts).agg(F.count("*").alias("n"), costs).collect()
+    tried = sample.select(*(_trial(rule).alias(f"trial_{at}") for at, rule in enumerate(rules)))
+    verdicts = F.array(*(f"{trial}.rejects" for trial in tried.columns)).alias("verdicts")
+    costs = F.array(*(F.sum(f"{trial}.cost") for trial in tried.columns)).alias("costs")
+    groups = tried.groupBy(verdicts).agg(F.count("*").alias("n"), costs).collect()
 
     def estimate(at: int) -> Step:
         n_docs = max(sum(group.n for group in groups), 1)
@@ -132,7 +130,8 @@ def judge(
     """Per row: `doc_id`, the named `measures`, `rejected_by` and `kept`.
 
     `measures` are computed once for every document, and rules may refer to them by name. A rule
-    that gives null does not reject. Without `rules`, the `standard_rules` apply.
+    that gives null does not reject. Without `rules`, the `standard_rules` apply. If several rules
+    reject a document, the timings decide which is named; `kept` is the same in every run.
 
     A null text counts as empty and is too short; a long one is measured whole. Every row gets its
     own verdict, also if its id is null or repeated. Other columns are ignored; no rows give none.
@@ -156,3 +155,17 @@ def drop_rejected(
     rules = standard_rules() if rules is None else rules
     cascade = plan_cascade(draw_sample(docs, sample_rows), rules)
     return docs.where(first_rejection(cascade).isNull())
+
+
+def _trial(rule: Rule) -> Column:
+    """Whether a rule `rejects` a document, and at what `cost`. Nesting orders the clock's reads."""
+
+    def outcome(start: Column, rejects: Column) -> Column:
+        cost = _nanoseconds() - start if rule.cost is None else rule.cost
+        return F.struct(rejects.alias("rejects"), cost.cast("double").alias("cost"))
+
+    return let(_nanoseconds(), lambda start: let(rule.rejects, lambda found: outcome(start, found)))
+
+
+def _nanoseconds() -> Column:
+    return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")

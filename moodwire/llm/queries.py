@@ -67,7 +67,6 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n_repeat_words,
         failed.alias("base_failed"),
         "kept",
-        "rejected_by",
     )
 
 

@@ -14,6 +14,7 @@ from moodwire.llm.quality_rules import (
     first_rejection,
     judge,
     plan_cascade,
+    standard_rules,
 )
 from moodwire.sources.tables import write_table
 from tests.llm import corpus
@@ -79,6 +80,18 @@ def test_rules_are_ordered_by_rejections_per_cost_among_the_survivors(spark):
     ]
 
 
+def test_costs_are_measured_on_the_sample(spark):
+    rules = [rule for rule in standard_rules() if rule.name in ("repeated_passages", "filler")]
+    rows = [(n, f"Lorem ipsum {corpus.prose(n, 4_000)} " * 2) for n in range(90)]
+    first, second = plan_cascade(corpus.frame(spark, rows), rules)
+    assert (first.rule.name, first.selectivity) == ("filler", 1.0) and first.cost > 0
+    assert second.rule is rules[0]
+
+
+def test_without_rules_everything_is_kept(spark):
+    assert_same(judge(corpus.frame(spark, [(1, None)]), []), [(1, None, True)])
+
+
 def test_later_rules_are_not_evaluated(spark):
     rules = [Rule("first", F.col("id") >= 0, F.lit(1)), Rule("trap", 1 / F.col("id") > 0, F.lit(1))]
     verdicts = spark.range(2).select(first_rejection([Step(rule, 1, 1) for rule in rules]))
