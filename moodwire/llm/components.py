@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.frames import one_row_each
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import join_skewed
 from moodwire.workspace import materialized
 
 
@@ -22,9 +22,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = _stored(links, F.col("node"), F.col("parent"))
     while not _are_stars(links):
-        least = links.groupBy("node").agg(F.min("parent"))
-        least = broadcast_if_small(materialized(least.toDF("node", "least")))
-        both = links.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
+        least = materialized(links.groupBy("node").agg(F.min("parent").alias("least")))
+        hung = join_skewed(links, least, "node")
+        both = join_skewed(hung, least.toDF("parent", "above"), "parent", "left")
         is_own = F.col("parent") == F.col("least")
         lower_end = F.when(is_own, F.col("node")).otherwise(F.col("least"))
         links = _stored(both, lower_end, F.coalesce("above", "parent"))

@@ -28,7 +28,7 @@ from moodwire.llm import blocks
 from moodwire.llm.blocks import TextBlock, Words
 from moodwire.llm.expressions import scan, total
 from moodwire.llm.suffix_array import SEPARATOR, SuffixArray
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import join_skewed
 from moodwire.workspace import materialized
 
 WINDOW = 10
@@ -143,7 +143,7 @@ def _search(
         .groupBy(text_key.alias(key))
         .agg(F.collect_set("found").alias(others))
     )
-    joined = docs.join(broadcast_if_small(materialized(hits)), text_key == F.col(key), "left")
+    joined = join_skewed(docs, materialized(hits), key, "left", by=text_key)
     return joined, _merged(F.concat(F.array(found), F.coalesce(others, F.array())))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import small_frame
 from moodwire.llm.expressions import matches, text_or_empty
 from moodwire.llm.licence_templates import RESERVATIONS, template_rows
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import broadcast_if_small, join_skewed
 from moodwire.workspace import materialized
 
 MIN_SIMILARITY = 0.65
@@ -47,20 +47,21 @@ def scan_licences(
     notices = F.md5(F.to_json("passages"))
     passages = listing.select(notices.alias("notices"), F.explode("passages").alias("text"))
     passages = materialized(passages.distinct())
+    recognised = recognise(passages, templates, min_similarity)
     own = (
-        passages.withColumn("passage", F.md5("text"))
-        .join(broadcast_if_small(recognise(passages, templates, min_similarity)), "passage")
+        join_skewed(passages, recognised, "passage", by=F.md5("text"))
         .groupBy("notices")
         .agg(_best("licence", "similarity").alias("own"))
     )
     listing = listing.select(
         "doc_id", "path", notices.alias("notices"), _folder_of(path).alias("folder")
-    ).join(broadcast_if_small(materialized(own)), "notices", "left")
+    )
+    listing = join_skewed(listing, materialized(own), "notices", "left")
 
     declaring = listing.where(is_licence_file).select("folder", "path", "own.*")
     inherited = _inherited(listing.select("folder").distinct(), declaring)
     decision = F.coalesce(F.col("own").withField("path", path), "inherited")
-    return listing.join(broadcast_if_small(inherited), "folder", "left").select(
+    return join_skewed(listing, inherited, "folder", "left").select(
         "doc_id",
         "path",
         decision["licence"].alias("licence"),
@@ -141,11 +142,13 @@ def _inherited(folders: DataFrame, declaring: DataFrame) -> DataFrame:
     declared = declaring.groupBy(F.col("folder").alias("ancestor")).agg(
         _best("licence", "similarity", "path").alias("declaration")
     )
-    return materialized(
+    ancestors = (
         folders.dropna()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))
         .withColumn("ancestor", F.slice("folder", 1, "depth"))
-        .join(broadcast_if_small(materialized(declared)), "ancestor")
+    )
+    return materialized(
+        join_skewed(ancestors, materialized(declared), "ancestor")
         .groupBy("folder")
         .agg(F.max_by("declaration", "depth").alias("inherited"))
     )

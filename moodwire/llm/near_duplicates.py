@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.blocks import over_texts
 from moodwire.llm.components import smallest_reachable
 from moodwire.llm.minhash import FULL_SET, LINKS, SKETCH, MinHash
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import broadcast_if_small, join_skewed
 from moodwire.workspace import materialized
 
 TILE_MEMBERS = 512
@@ -66,8 +66,8 @@ def duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that `duplicate_classes` keeps, with all columns. A repeated row stays once."""
     classes = duplicate_classes(docs, method)
-    dropped = broadcast_if_small(materialized(classes.where(~F.col("kept")).select("doc_id")))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = materialized(classes.where(~F.col("kept")).select("doc_id").distinct())
+    kept = join_skewed(docs, dropped, "doc_id", "left_anti")
     # Texts are shuffled only if the ids alone cannot tell all rows apart.
     n_rows, n_ids = classes.agg(F.count("*"), F.count_distinct("doc_id")).first()
     return kept if n_rows == n_ids else kept.dropDuplicates(["doc_id", "text"])
@@ -78,8 +78,8 @@ def _exact_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     groups = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("n")
     )
-    shared = broadcast_if_small(materialized(groups.where(F.col("n") > 1).drop("n")))
-    marked = sketches.join(shared, "fingerprint", "left")
+    shared = materialized(groups.where(F.col("n") > 1).drop("n"))
+    marked = join_skewed(sketches, shared, "fingerprint", "left")
     is_first = F.col("doc_id") == F.coalesce("first", "doc_id")
     links = marked.where(~is_first).select("doc_id", "first").toDF("node", "parent")
     return links, marked.where(is_first)
@@ -106,8 +106,8 @@ def _bucket_members(sketches: DataFrame, tile_members: int) -> DataFrame:
         .groupBy("id_sum", "id_mix", "n_tiles", own_key)
         .agg(F.min("bucket").alias("bucket"))
     )
-    chosen = broadcast_if_small(materialized(distinct.select("bucket", "n_tiles")))
-    return materialized(entries.join(chosen, "bucket").select(*_MEMBER, "n_tiles").distinct())
+    members = join_skewed(entries, materialized(distinct.select("bucket", "n_tiles")), "bucket")
+    return materialized(members.select(*_MEMBER, "n_tiles").distinct())
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
@@ -144,7 +144,7 @@ def _unsettled(
         F.min("n_shingles").alias("smallest"),
         (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
     )
-    members = members.join(broadcast_if_small(materialized(buckets.where("is_mixed"))), "bucket")
+    members = join_skewed(members, materialized(buckets.where("is_mixed")), "bucket")
 
     set_key = F.xxhash64("fingerprint")
     private = (
@@ -176,12 +176,12 @@ def _outsider_tiles(members: DataFrame, tile_members: int) -> DataFrame:
         F.ceil((F.sum("room") - F.max("room")) / tile_members).alias("n_outer"),
     )
     n_outer, n_inner, block = F.col("n_outer"), F.col("n_inner"), F.col("block")
-    mixed = broadcast_if_small(materialized(buckets.where(n_outer > 0)))
+    mixed = materialized(buckets.where(n_outer > 0))
     is_outsider, draw = F.col("class_id") != F.col("largest"), F.xxhash64("doc_id")
     own = F.when(is_outsider, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     n_met = F.when(is_outsider, n_outer + n_inner).otherwise(n_outer)
     return (
-        members.join(mixed, "bucket")
+        join_skewed(members, mixed, "bucket")
         .withColumn("block", own)
         .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumn("tile", F.greatest(block, "met") * n_outer + F.least(block, "met"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import unused_name, with_computed
 from moodwire.llm.detectors import DETECTORS, Detector
 from moodwire.llm.expressions import chunked, excerpt, let, located, matches, scan, text_or_empty
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import join_skewed
 from moodwire.workspace import materialized
 
 TERM_KIND = "term"
@@ -80,19 +80,19 @@ def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _with_spans(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     holders = _holders(docs, policy)
-    risky = broadcast_if_small(materialized(_risky_terms(docs, holders, policy)))
+    risky = materialized(_risky_terms(docs, holders, policy))
     key, terms, spans = (unused_name(docs, name) for name in ("text_key", "risky", "spans"))
     text, covered = text_or_empty(), holders
     if policy.all_texts:
         covered = docs.select(_key(text).alias("text_key"), _terms(text, policy).alias("terms"))
+    used = covered.select("text_key", F.explode("terms").alias("term"))
     by_text = (
-        covered.select("text_key", F.explode("terms").alias("term"))
-        .join(risky, "term", "left_semi")
+        join_skewed(used, risky, "term", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set("term"))
         .toDF(key, terms)
     )
-    joined = docs.join(broadcast_if_small(materialized(by_text)), _key(text) == F.col(key), "left")
+    joined = join_skewed(docs, materialized(by_text), key, "left", by=_key(text))
     return with_computed(joined, spans, _spans(text, F.col(terms), policy)), F.col(spans)
 
 
@@ -128,7 +128,7 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     entities = materialized(entities.where(F.col("n_entity") >= policy.min_support))
     pairs = (
-        mentions.join(broadcast_if_small(entities), "entity")
+        join_skewed(mentions, entities, "entity")
         .withColumns({"context_key": F.xxhash64("context"), "term": F.explode("context")})
         .groupBy("entity", "n_entity", "term")
         .agg(
@@ -138,16 +138,16 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
     pairs = materialized(pairs.where(F.least("n_both", "n_ways") >= policy.min_support))
 
     # Terms are counted in every document, but only those of some pair reach the shuffle.
-    wanted = broadcast_if_small(materialized(pairs.select("term").distinct()))
+    wanted = materialized(pairs.select("term").distinct())
     terms = docs.select(F.explode(_terms(text_or_empty(), policy)).alias("term"))
-    paired = terms.join(wanted, "term", "left_semi")
+    paired = join_skewed(terms, wanted, "term", "left_semi")
     counts = paired.groupBy("term").agg(F.count("*").alias("n_term"))
 
     # One is added so that an entity in every document keeps some information.
     information = F.log((docs.count() + 1) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     return (
-        pairs.join(broadcast_if_small(materialized(counts)), "term")
+        join_skewed(pairs, materialized(counts), "term")
         .groupBy("term")
         .agg(F.max(mutual_information / information).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)

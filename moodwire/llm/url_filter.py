@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.expressions import ascii_lower, matches, text_or_empty
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import join_skewed
 from moodwire.workspace import materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -122,7 +122,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> tuple[DataFrame, Column]:
         key, found = f"domain_{depth}", f"rules_{depth}"
         level = by_domain.where(F.col("depth") == depth).select("domain", "rules").toDF(key, found)
         own_domain = F.substring_index("host", ".", -depth)
-        urls = urls.join(broadcast_if_small(level), own_domain == F.col(key), "left")
+        urls = join_skewed(urls, level, key, "left", by=own_domain)
         candidates.append(F.coalesce(found, candidates[0]))
     fitting = F.filter(F.concat(*candidates), lambda rule: F.col("path").startswith(rule["prefix"]))
     return urls, F.array_max(fitting)
