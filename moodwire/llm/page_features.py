@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from moodwire.llm.page_tree import HEADINGS, ROOT, TEXT, Node
-
-# Tags and words in class names that authors use for the parts around an article, and for itself.
-_FURNITURE_TAGS = frozenset("nav aside footer header form menu dialog search address".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright discussion disqus
-    foot footer gdpr header hidden legal login masthead menu meta modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond
-    responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar widget""".split()
+import re
+
+from moodwire.llm.page_names import FURNITURE_WORDS, STORY_WORDS
+from moodwire.llm.page_tree import CONTAINERS, HEADINGS, ROOT, TEXT, Node
+
+# Tags that authors use for the parts around an article, and the titles that they give those parts.
+_FURNITURE_TAGS = frozenset("nav aside footer header form label menu dialog search address".split())
+_FURNITURE_TITLE = re.compile(
+    r"(?:(?:\d+ |reader |user )?comments|\d+ (?:comment|responses?|repl(?:y|ies))|advertisement"
+    r"|leave a (?:comment|reply)|(?:related|sponsored) (?:articles|content|links|posts|stories))"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
 )
-_STORY_WORDS = frozenset("article content entry main post prose story".split())
-_CONTAINERS = frozenset([ROOT, *"body div section article main td center form".split()])
 _MIN_PARAGRAPH_CHARS = 40
 
 
@@ -65,26 +64,37 @@ def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
 def _regions(nodes: list[Node], prose: list[int], headlines: list[int]) -> list[str]:
     """Each node's region: article, story, lead (an article's own header), furniture or plain."""
     mains = _subtree_sums(nodes, [node.tag == "main" for node in nodes])
-    regions = ["plain"]
+    regions, titled = ["plain"], _titled_as_furniture(nodes)
     for at, node in enumerate(nodes[1:], 1):
         region = regions[node.parent]
         if region != "furniture" and node.tag not in (TEXT, "body"):
             # A name such as `has-sidebar` does not make furniture of what holds the whole story.
             holds_story = mains[at] or (headlines[at] and 3 * prose[at] > prose[0])
             is_header = node.tag == "header" or "header" in node.names
-            is_aside = node.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(node.names)
+            is_aside = node.tag in _FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(node.names)
             if is_header and region != "plain":
                 region = "lead"
-            elif is_aside and (node.tag == "header" or not holds_story):
+            elif (is_aside or at in titled) and (node.tag == "header" or not holds_story):
                 region = "furniture"
             elif node.tag == "article":
                 region = "article"
-            elif region == "plain" and (node.tag == "main" or _STORY_WORDS & {*node.names}):
+            elif region == "plain" and (node.tag == "main" or STORY_WORDS & {*node.names}):
                 region = "story"
         regions.append(region)
     return regions
 
 
+def _titled_as_furniture(nodes: list[Node]) -> set[int]:
+    """The elements that open with a title such as `3 comments`, directly or in a heading."""
+    titled = set()
+    for at, node in enumerate(nodes):
+        if node.parent == at - 1 and _FURNITURE_TITLE.fullmatch(node.text):
+            holder = nodes[node.parent]
+            heads_a_part = holder.tag in HEADINGS - {"h1"} and holder.parent == at - 2
+            titled.add(holder.parent if heads_a_part else node.parent)
+    return titled
+
+
 def _places(nodes: list[Node], regions: list[str], headlines: list[int]) -> list[str]:
     """Whether a node lies `around`, `inside`, in a `twin` of, `before` or `after` the page's core.
 
@@ -114,7 +124,7 @@ def _core(nodes: list[Node], regions: list[str], headlines: list[int]) -> int:
     """The container with the most running text. A headline or an article around it counts extra."""
     container, weight = [0] * len(nodes), [0.0] * len(nodes)
     for at, node in enumerate(nodes[1:], 1):
-        container[at] = at if node.tag in _CONTAINERS else container[node.parent]
+        container[at] = at if node.tag in CONTAINERS else container[node.parent]
         if node.text and regions[at] != "furniture":
             n_chars = len(node.text) - node.link_chars
             factor = (3 if headlines[container[at]] else 1) * (3 if regions[at] == "article" else 1)

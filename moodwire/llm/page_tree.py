@@ -7,8 +7,11 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from moodwire.llm.page_names import FURNITURE_WORDS, HIDDEN, element_names
+
 ROOT, TEXT = "#root", "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset([ROOT, *"body div section article main td center form".split()])
 
 # The elements of HTML that start a block, and those whose content is not shown as text.
 _BLOCKS = HEADINGS | frozenset(
@@ -24,9 +27,10 @@ _UNSHOWN = frozenset(
 _ENDED_BY = {"li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["dd", "dt"], {"dd", "dt"}) | dict.fromkeys(["td", "th"], {"td", "th"})
 _SCOPES = frozenset("ul ol menu dl table".split())
-_NAMING_ATTRIBUTES = frozenset("class id role itemprop".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements without content, and those around the whole page.
+_NEVER_INLINE = frozenset(
+    "area base br col embed head hr html img input link meta param source track wbr".split()
+)
 
 
 @dataclass
@@ -62,6 +66,7 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
         self._link_depth = 0
         self._unshown, self._unshown_depth = "", 0
+        self._hidden, self._hidden_depth = "", 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unshown_depth:
@@ -69,30 +74,31 @@ class _TreeBuilder(HTMLParser):
         elif tag in _UNSHOWN:
             self._unshown, self._unshown_depth = tag, 1
         elif tag in _BLOCKS:
-            self.end_block()
-            self._end_implied(tag)
-            self.nodes.append(Node(tag, self._open[-1], len(self._open), _names(attrs)))
-            self._open.append(len(self.nodes) - 1)
-            self._n_open[tag] += 1
-        elif tag == "a" and any(name == "href" for name, _ in attrs):
-            self._link_depth = len(self._open)
+            self._start_element(tag, element_names(tag, attrs))
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self.end_block()
+        elif tag not in _NEVER_INLINE:
+            self._start_inline(tag, element_names(tag, attrs))
+            if tag == "a" and any(name == "href" for name, _ in attrs):
+                self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unshown_depth:
             self._unshown_depth -= tag == self._unshown
-        elif tag == "a":
-            self._link_depth = 0
         elif self._n_open[tag]:
             self.end_block()
             while self._close_innermost() != tag:
                 pass
+        else:
+            if self._hidden_depth and tag == self._hidden:
+                self._hidden_depth -= 1
+            if tag == "a":
+                self._link_depth = 0
 
     def handle_data(self, data: str) -> None:
-        if not self._unshown_depth:
+        if not self._unshown_depth and not self._hidden_depth:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
@@ -100,7 +106,32 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             link_chars = min(self._link_chars, len(text))
             self.nodes.append(Node(TEXT, self._open[-1], len(self._open), (), text, link_chars))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._hidden_depth = [], 0, 0
+
+    def _start_element(self, tag: str, names: tuple[str, ...]) -> None:
+        self.end_block()
+        self._end_implied(tag)
+        self.nodes.append(Node(tag, self._open[-1], len(self._open), names))
+        self._open.append(len(self.nodes) - 1)
+        self._n_open[tag] += 1
+
+    def _start_inline(self, tag: str, names: tuple[str, ...]) -> None:
+        """Between blocks, a label or an element named as furniture gets a node of its own.
+
+        Within running text it is part of the block. There a hidden one mutes text up to its end
+        tag, or that of the block, so a missing end tag never swallows the page.
+        """
+        is_furniture = tag == "label" or not FURNITURE_WORDS.isdisjoint(names)
+        if self._hidden_depth:
+            self._hidden_depth += tag == self._hidden
+        elif self._n_open[tag] or (is_furniture and self._is_between_blocks()):
+            self._start_element(tag, names)
+        elif HIDDEN in names:
+            self._hidden, self._hidden_depth = tag, 1
+
+    def _is_between_blocks(self) -> bool:
+        has_text = any(piece.strip() for piece in reversed(self._pieces))
+        return not has_text and self.nodes[self._open[-1]].tag in CONTAINERS
 
     def _end_implied(self, tag: str) -> None:
         innermost = self.nodes[self._open[-1]].tag
@@ -119,13 +150,3 @@ class _TreeBuilder(HTMLParser):
         if self._link_depth > len(self._open):
             self._link_depth = 0
         return tag
-
-
-def _names(attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
-    names = []
-    for attribute, value in attributes:
-        if attribute in _NAMING_ATTRIBUTES:
-            names += (word.lower() for word in _NAME_WORD.findall(value or ""))
-        elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value or "")):
-            names.append("hidden")
-    return tuple(dict.fromkeys(names))

@@ -17,6 +17,7 @@ from tests.rows import assert_same
 
 PAGES, LABELLED = "page_id BIGINT, url STRING, html STRING", "html STRING, main_text STRING"
 MARKUP = "<p> </p> <div> </div> <li> <td> <a href=x> </a> <script> <svg> <!-- --> <![ <? < & &# a"
+MARKUP += " <label> </label> <ad-slot> </ad-slot> <h2> Comments"
 
 
 def page(seed):
@@ -65,6 +66,8 @@ def test_marginals_equal_a_sum_over_all_states():
         ('<title>t</title><script>x="</p><p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<div>a<ul><li>b<li>c</ul>d</span></div></div>1 < 2", ["a", "b", "c", "d", "1 < 2"]),
         ('<P title="a>b">x<svg><svg></svg>y</svg><button>z</button><![odd]>', ["x"]),
+        ("<p>a <i hidden>b<i>c</i>d</i>e <img hidden>f<p>g<b hidden>h<p>i", ["a e f", "g", "i"]),
+        ('<pre><span class="comment"># a</span> b</pre><div>c <b class=ad>d</b>', ["# a b", "c d"]),
     ],
 )
 def test_blocks_of_untidy_markup(html, blocks):
@@ -92,6 +95,26 @@ def test_unseen_and_odd_pages(spark, extractor):
     assert_same(extract_main_text(pages, extractor), [(None, None, text) for _, text in cases])
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        '<div class="cookiebar">{}</div>',
+        '<ol id="commentlist"><li><p>{}</ol>',
+        '<span class="ad"><span>Ad</span> {}</span>',
+        "<consent-banner>{}</consent-banner>",
+        '<div aria-label="Advertisement">{}</div>',
+        '<div role="alertdialog">{}</div>',
+        "<label>{}</label><input>",
+        "<div><h3>2 Comments</h3><p>{}</div>",
+    ],
+)
+def test_furniture_within_an_article_goes(extractor, furniture):
+    title, first, last, other = (corpus.prose(n, n) for n in (5, 60, 40, 25))
+    body = f"<h1>{title}</h1><p>{first}</p>{furniture.format(other)}<p>{last}</p>"
+    html = f'<article class="tag-social comments-open">{body}</article><aside>{other * 20}</aside>'
+    assert list(extractor.main_texts([html])) == ["\n\n".join([title, first, last])]
+
+
 def test_empty_tables(spark, extractor):
     assert extract_main_text(corpus.frame(spark, [], PAGES), extractor).isEmpty()
     untrained = fit_extractor(corpus.frame(spark, [], LABELLED))
