@@ -38,8 +38,8 @@ class Policy:
     documents with different contexts: a passage that was merely copied is one observation. Its
     general form keeps `kept_chars` characters, as in `90*`. If that is risky too, the term goes.
 
-    Risky terms are sanitised in the texts that hold an entity. With `all_texts`, they also are in
-    all others, so a name goes even where its address is absent. That costs one more pass.
+    Risky terms are sanitised in all texts, so a name goes even where its address is absent.
+    Turning `all_texts` off leaves them in the texts that hold no entity.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -47,16 +47,15 @@ class Policy:
     max_disclosure: float = 0.9
     min_support: int = 2
     kept_chars: int = 2
-    all_texts: bool = False
+    all_texts: bool = True
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: `doc_id`, `spans` and the `sanitised` text.
 
     A span has `kind`, `start` and `end` (code points, exclusive) and its `replacement`; they are
-    ordered by start, then by the order of the detectors. Every detected entity is a span. In texts
-    that hold one, so is every risky term outside the entities; other texts stay as they are,
-    unless the policy covers `all_texts`.
+    ordered by start, then by the order of the detectors. Every detected entity is a span. So is
+    every risky term outside the entities, in all texts unless the policy turns `all_texts` off.
 
     A null text has no spans and stays null, an empty one stays empty, and long ones are searched
     whole. Every row counts as a document and gives a row, also if its id is null or repeated.

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from moodwire.llm import queries
 from moodwire.llm.personal_data import Policy, find_personal_data, risky_terms, sanitise
 from tests.llm import corpus
@@ -85,6 +86,14 @@ def test_the_policy_decides_about_texts_without_an_entity(spark, all_texts, name
     assert_same(corpus.assert_columns_survive(cleaned), [*others, (100, f"Ask {name}")])
 
 
+def test_a_revealing_name_also_goes_where_its_address_is_absent(spark, tmp_path):
+    docs = corpus.frame(spark, [*letters(), (100, "Ask Xqell")])
+    found = find_personal_data(docs).where("doc_id = 100").first()
+    assert [tuple(span) for span in found.spans] == [("term", 4, 9, "[TERM]")]
+    masked = corpus_pipeline.mask_personal_data(spark, docs, str(tmp_path))
+    assert masked.where("doc_id = 100").first().text == "Ask [TERM]"
+
+
 def test_long_runs_and_copies_add_nothing(spark):
     runs = ["7" * 300_000, "a" * 300_000 + " @", "1-" * 100_000, "+1" + " " * 200_000]
     rows = list(enumerate([*runs, *["Unheard words by a@b.example"] * 30, "a@b" + ".c" * 50_000]))
