@@ -5,8 +5,8 @@ Masking an address is not enough if the name beside it gives it away. So, after
 
     disclosure = PMI(c; t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
 
-N counts all documents, n(c) and n(t) those holding the entity or the term, and n(c, t) those in
-which the term stands near the entity. At 1 the term tells all that the entity itself would.
+N counts all documents, n(c) and n(t) those holding the entity or the term, and n(c, t) those
+holding both, however far apart. At 1 the term tells all that the entity itself would.
 """
 
 from __future__ import annotations
@@ -33,17 +33,16 @@ _TERM = f"{_TERM_CHARACTER}++"
 class Policy:
     """What is protected, and how much a remaining term may disclose.
 
-    Terms are runs of letters and digits, lower-cased; near means within `context_chars`. A term is
-    risky if it discloses more than `max_disclosure` of some entity, as shown by `min_support`
-    documents with different contexts: a passage that was merely copied is one observation. Its
-    general form keeps `kept_chars` characters, as in `90*`. If that is risky too, the term goes.
+    Terms are runs of letters and digits, lower-cased. A term is risky if it discloses more than
+    `max_disclosure` of some entity, as shown by `min_support` differently worded documents: copies
+    of a document are one observation. Its general form keeps `kept_chars` characters, as in `90*`.
+    If that is risky too, the term goes.
 
     Risky terms are sanitised in all texts, so a name goes even where its address is absent.
     Turning `all_texts` off leaves them in the texts that hold no entity.
     """
 
     detectors: Sequence[Detector] = DETECTORS
-    context_chars: int = 60
     max_disclosure: float = 0.9
     min_support: int = 2
     kept_chars: int = 2
@@ -100,41 +99,53 @@ def _key(text: Column) -> Column:
 
 
 def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The documents with an entity: their `terms`, and each of the `mentions` with its context."""
-    text, reach = F.col("text"), policy.context_chars + 1
-
-    def mention(span: Column, padded: Column) -> Column:
-        before = excerpt(padded, span["start"], span["start"] + reach)
-        after = excerpt(padded, span["end"] + reach, span["end"] + 2 * reach)
-        around = F.concat_ws(" ", before, after)
-        whole_terms = F.regexp_replace(around, rf"\A{_TERM}|(?<!{_TERM_CHARACTER}){_TERM}\z", "")
-        entity = F.xxhash64(span["kind"], F.lower(span["value"]))
-        return F.struct(entity.alias("entity"), _terms(whole_terms, policy).alias("context"))
-
+    """The documents with an entity: their distinct `terms` and `entities`."""
+    text = F.col("text")
+    entities = F.transform("found", lambda span: F.xxhash64(span["kind"], F.lower(span["value"])))
     found = with_computed(docs.select("text").dropna(), "found", _entities(text, policy))
-    padded = chunked(F.concat(F.lit(" " * reach), text, F.lit(" " * reach)))
     holders = found.where(F.size("found") > 0).select(
         F.monotonically_increasing_id().alias("row"),
         _key(text).alias("text_key"),
         _terms(text, policy).alias("terms"),
-        let(padded, lambda p: F.transform("found", lambda s: mention(s, p))).alias("mentions"),
+        F.array_distinct(entities).alias("entities"),
     )
     return materialized(holders)
 
 
-def _risky_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    mentions = holders.select("row", F.inline("mentions"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    entities = materialized(entities.where(F.col("n_entity") >= policy.min_support))
-    pairs = (
+def _pairs(holders: DataFrame, policy: Policy) -> DataFrame:
+    """`n_entity` and `n_both` of each entity and `term` that enough documents hold together."""
+    holders = holders.withColumn("wording", F.xxhash64("terms"))
+    n_ways = F.count_distinct("wording").alias("n_ways")
+    is_supported = F.col("n_ways") >= policy.min_support
+    mentions = holders.select("row", "wording", F.explode("entities").alias("entity"))
+
+    # Entities of the very same documents, as in a list of addresses, have the same counts with
+    # every term, so one stands for them all.
+    entities = materialized(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), n_ways, F.bit_xor(F.xxhash64("row")).alias("rows_key"))
+        .where(is_supported)
+        .groupBy("rows_key", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("rows_key")
+    )
+    held = (
         join_skewed(mentions, entities, "entity")
-        .withColumns({"context_key": F.xxhash64("context"), "term": F.explode("context")})
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("entity", "n_entity")).alias("held"))
+    )
+    return materialized(
+        join_skewed(holders, materialized(held), "row")
+        .select("wording", "terms", F.inline("held"))
+        .withColumn("term", F.explode("terms"))
         .groupBy("entity", "n_entity", "term")
-        .agg(
-            F.count_distinct("row").alias("n_both"), F.count_distinct("context_key").alias("n_ways")
-        )
+        .agg(F.count("*").alias("n_both"), n_ways)
+        .where(is_supported)
     )
-    pairs = materialized(pairs.where(F.least("n_both", "n_ways") >= policy.min_support))
+
+
+def _risky_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    pairs = _pairs(holders, policy)
 
     # Terms are counted in every document, but only those of some pair reach the shuffle.
     wanted = materialized(pairs.select("term").distinct())

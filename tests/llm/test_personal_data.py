@@ -94,6 +94,42 @@ def test_a_revealing_name_also_goes_where_its_address_is_absent(spark, tmp_path)
     assert masked.where("doc_id = 100").first().text == "Ask [TERM]"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["{name} {body} {email}", "{body} " + "clerk " * 12 + "{name} {email}"],
+    ids=["far from the address", "in a fixed signature"],
+)
+def test_a_name_reveals_an_address_from_anywhere_in_the_document(spark, layout):
+    def rows(**fields):
+        signed = [(n, layout.format(body=corpus.prose(n), **fields)) for n in range(4)]
+        return [*signed, *letters()[4:]]
+
+    cleaned = sanitise(corpus.frame(spark, rows(name="Xqell", email="xk@mail.example")))
+    assert_same(corpus.assert_columns_survive(cleaned), rows(name="[TERM]", email="[EMAIL]"))
+
+
+def test_disclosure_equals_a_plain_count_over_whole_documents(spark):
+    rng = random.Random(2)
+    addresses = ["a@x.example b@x.example", *(f"{n}@y.example" for n in range(12))]
+    texts = [" ".join([corpus.prose(n), *rng.sample(addresses, n % 3)]) for n in range(40)]
+    texts += texts[:9]
+    words = [tuple(dict.fromkeys(re.findall(r"\w+", text))) for text in texts]
+    terms = [{*own, *(f"{word[:2]}*" for word in own)} for own in words]
+    expected = {}
+    for address in " ".join(addresses).split():
+        holders = [n for n, text in enumerate(texts) if address in text.split()]
+        information = math.log((len(texts) + 1) / len(holders))
+        for term in set().union(*terms):
+            both = [words[n] for n in holders if term in terms[n]]
+            if len(set(both)) >= 2:
+                share = len(both) / sum(term in own for own in terms)
+                disclosure = 1 + math.log(share) / information
+                expected[term] = max(disclosure, expected.get(term, disclosure))
+    docs = corpus.frame(spark, list(enumerate(texts)))
+    found = risky_terms(docs, Policy(max_disclosure=-math.inf))
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_long_runs_and_copies_add_nothing(spark):
     runs = ["7" * 300_000, "a" * 300_000 + " @", "1-" * 100_000, "+1" + " " * 200_000]
     rows = list(enumerate([*runs, *["Unheard words by a@b.example"] * 30, "a@b" + ".c" * 50_000]))
