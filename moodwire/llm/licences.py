@@ -6,19 +6,22 @@ computed by a join on their terms. A term's weight says how well it tells the li
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
-from moodwire.llm.expressions import matches, text_or_empty
+from moodwire.llm.expressions import let, matches, text_or_empty
 from moodwire.llm.licence_templates import RESERVATIONS, template_rows
 from moodwire.operators.joins import broadcast_if_small, join_skewed
 from moodwire.workspace import materialized
 
 MIN_SIMILARITY = 0.65
 
+_DIGITS = 9
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/]*|\.(?:md|txt|rst|lesser))?\z"
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 # A line without letters or digits, such as a bare comment sign, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -41,13 +44,13 @@ def scan_licences(
     """
     path, text = F.col("path"), text_or_empty()
     is_licence_file = F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False))
-    listing = materialized(
-        files.select("doc_id", "path", _passages(text, is_licence_file).alias("passages"))
-    )
+    index = _TemplateIndex(files.sparkSession, templates)
+    candidates = _passages(text, is_licence_file, index.may_reach(min_similarity))
+    listing = materialized(files.select("doc_id", "path", candidates.alias("passages")))
     notices = F.md5(F.to_json("passages"))
     passages = listing.select(notices.alias("notices"), F.explode("passages").alias("text"))
     passages = materialized(passages.distinct())
-    recognised = recognise(passages, templates, min_similarity)
+    recognised = index.recognise(passages, min_similarity)
     own = (
         join_skewed(passages, recognised, "passage", by=F.md5("text"))
         .groupBy("notices")
@@ -78,50 +81,92 @@ def recognise(
     `templates` has `licence` and `text`, and defaults to the built-in ones. Below `min_similarity`
     nothing is recognised. A licence beats a mere reservation of rights; ties go to the first name.
     """
-    if templates is None:
-        schema = "licence STRING, text STRING"
-        templates = small_frame(passages.sparkSession, template_rows(), schema)
-    templates = templates.select("licence", "text").dropna().distinct()
-    n_licences = templates.select("licence").distinct().count()
-    template_terms = _term_counts(templates.withColumn("template", F.md5("text")))
-    spread = template_terms.groupBy("term").agg(F.count_distinct("licence").alias("n_licences"))
-    spread = broadcast_if_small(materialized(spread))
-    idf = 1 + F.log((1 + n_licences) / (1 + F.coalesce("n_licences", F.lit(0))))
-    weight = (1 + F.log("count")) * idf
-
-    def unit_vectors(term_counts: DataFrame, *keys: str) -> DataFrame:
+    return _TemplateIndex(passages.sparkSession, templates).recognise(passages, min_similarity)
+
+
+class _TemplateIndex:
+    """The templates as unit vectors, and the weights that their terms have in a passage."""
+
+    def __init__(self, spark: SparkSession, templates: DataFrame | None):
+        if templates is None:
+            templates = small_frame(spark, template_rows(), "licence STRING, text STRING")
+        templates = templates.select("licence", "text").dropna().distinct()
+        n_licences = templates.select("licence").distinct().count()
+        terms = _term_counts(templates.withColumn("template", F.md5("text")))
+        spread = terms.groupBy("term").agg(F.count_distinct("licence").alias("n_licences"))
+        self._spread = broadcast_if_small(materialized(spread))
+        self._idf = 1 + F.log((1 + n_licences) / (1 + F.coalesce("n_licences", F.lit(0))))
+        self._unknown_idf = 1 + math.log(1 + n_licences)
+        self._postings = materialized(self._unit_vectors(terms, "licence", "template"))
+
+    def may_reach(self, min_similarity: float) -> Callable[[Column], Column]:
+        """A test that a passage fails only if no template can be that similar to it.
+
+        It bounds the cosine from above: each term meets its greatest weight in any template, and
+        the passage's norm counts only the terms that no template has, each once.
+        """
+        greatest = self._postings.join(self._spread, "term").groupBy("term")
+        gains = dict(greatest.agg(F.max(F.col("weight") * self._idf)).collect())
+        if not gains:
+            return lambda passage: F.lit(False)
+        gain = F.map_from_arrays(F.lit(list(gains)), F.lit(list(gains.values())))
+        needed = (min_similarity - 10**-_DIGITS) * self._unknown_idf
+
+        def is_enough(terms: Column, known: Column) -> Column:
+            def add(product: Column, term: Column) -> Column:
+                count = F.size(known) - F.size(F.array_remove(known, term))
+                return product + (1 + F.log(count)) * gain[term]
+
+            product = F.aggregate(F.array_distinct(known), F.lit(0.0), add)
+            n_unknown = F.size(F.array_except(terms, known))
+            return (F.size(known) > 0) & (product >= needed * F.sqrt(n_unknown))
+
+        def test(terms: Column) -> Column:
+            known = F.filter(terms, lambda term: term.isin(*gains))
+            return let(known, lambda known: is_enough(terms, known))
+
+        return lambda passage: let(_terms(passage), test)
+
+    def recognise(self, passages: DataFrame, min_similarity: float) -> DataFrame:
+        postings = broadcast_if_small(self._postings.withColumnRenamed("weight", "template_weight"))
+        distinct = passages.select(F.md5("text").alias("passage"), "text").distinct()
+        return materialized(
+            self._unit_vectors(_term_counts(distinct), "passage")
+            .join(postings, "term")
+            .groupBy("passage", "licence", "template")
+            .agg(F.round(F.expr("sum(weight * template_weight)"), _DIGITS).alias("similarity"))
+            .where(F.col("similarity") >= min_similarity)
+            .groupBy("passage")
+            .agg(_best("licence", "similarity").alias("best"))
+            .select("passage", "best.*")
+        )
+
+    def _unit_vectors(self, term_counts: DataFrame, *keys: str) -> DataFrame:
+        weight = ((1 + F.log("count")) * self._idf).alias("weight")
         weighted = materialized(
-            term_counts.join(spread, "term", "left").select(*keys, "term", weight.alias("weight"))
+            term_counts.join(self._spread, "term", "left").select(*keys, "term", weight)
         )
         norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
         scaled = (F.col("weight") / F.col("norm")).alias("weight")
         return weighted.join(norms, [*keys]).select(*keys, "term", scaled)
 
-    postings = materialized(unit_vectors(template_terms, "licence", "template"))
-    distinct = passages.select(F.md5("text").alias("passage"), "text").distinct()
-    return materialized(
-        unit_vectors(_term_counts(distinct), "passage")
-        .join(broadcast_if_small(postings.withColumnRenamed("weight", "template_weight")), "term")
-        .groupBy("passage", "licence", "template")
-        .agg(F.round(F.expr("sum(weight * template_weight)"), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage")
-        .agg(_best("licence", "similarity").alias("best"))
-        .select("passage", "best.*")
-    )
-
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
-    """The paragraphs and sentences that speak of licensing, and all of a licence file."""
-    parts = F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    notices = F.when(text.rlike(_CUE), F.filter(parts, lambda part: part.rlike(_CUE)))
+def _passages(
+    text: Column, is_licence_file: Column, may_match: Callable[[Column], Column]
+) -> Column:
+    """The paragraphs and sentences that may match a template, and all of a licence file."""
+    parts = F.array_union(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
     whole = F.when(is_licence_file, F.array(text))
-    return F.array_union(F.coalesce(notices, F.array()), F.coalesce(whole, F.array()))
+    return F.array_union(F.filter(parts, may_match), F.coalesce(whole, F.array()))
+
+
+def _terms(text: Column) -> Column:
+    return matches(F.lower(text), _TERM)
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
     keys = texts.drop("text").columns
-    terms = texts.select(*keys, F.explode(matches(F.lower("text"), _TERM)).alias("term"))
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*keys, "term").count()
 
 

@@ -1,10 +1,13 @@
 """Licence notices and their inheritance. Files and copyright holders are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from moodwire.frames import small_frame
 from moodwire.llm.licence_templates import TEMPLATES, template_rows
 from moodwire.llm.licences import recognise, scan_licences
@@ -81,5 +84,26 @@ def test_own_templates_and_a_licence_at_the_top(spark):
     assert_same(found.select("licence", "similarity"), [("House", 1.0)] * 2)
 
 
+def test_a_notice_of_an_own_template_needs_no_keyword(spark):
+    templates = small_frame(spark, [("House", "house rules apply")], "licence STRING, text STRING")
+    files = corpus.frame(spark, [(1, "x.py", header("House rules apply."))], FILES)
+    assert_same(scan_licences(files, templates).select("licence", "similarity"), [("House", 1.0)])
+
+
+def test_the_scan_finds_all_that_scoring_every_passage_would(spark):
+    # Made-up notices: wrapped, or with words dropped, repeated and added.
+    rng = random.Random(1)
+    texts = ["# All rights\n# reserved.", TEMPLATES["Unlicense"][0].replace(" domain", "\ndomain")]
+    for n, (_, wording) in enumerate(template_rows() * 5):
+        kept = [word for word in wording.lower().split() for _ in range(rng.choice([0, 1, 1, 3]))]
+        texts.append(" ".join([*kept, *corpus.words(n, rng.randrange(12))]))
+    files = corpus.frame(spark, [(n, f"{n}.py", text) for n, text in enumerate(texts)], FILES)
+    scored = files.join(recognise(files), F.md5("text") == F.col("passage"), "left")
+    columns = ["doc_id", "licence", "similarity"]
+    expected = sorted(map(tuple, scored.select(columns).collect()))
+    assert expected[:2] == [(0, "LicenseRef-All-Rights-Reserved", 1.0), (1, "Unlicense", 1.0)]
+    assert_same(scan_licences(files).select(columns), expected, tolerance=1e-7)
+
+
 def test_no_files(spark):
     assert scan_licences(corpus.frame(spark, [], FILES)).isEmpty()
