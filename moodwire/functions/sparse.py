@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,21 @@ import pyarrow as pa
 
 # How many rows of the dense factor are gathered at a time; so many stay in a processor's cache.
 _GATHERED_ROWS = 256
+# The most values that are worked on together, unless a single row has more.
+_GROUP_CELLS = 150_000
+
+
+class EvenRows(NamedTuple):
+    """Some `rows` with equally many values. The last axis of each array runs over those rows."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def column_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each list of one weight per row, the weighted sums of the `width` columns."""
+        columns = self.columns.ravel().astype(np.intp)
+        return np.stack([np.bincount(columns, (self.values * w).ravel(), width) for w in weights])
 
 
 class SparseRows(NamedTuple):
@@ -26,6 +42,22 @@ class SparseRows(NamedTuple):
         offsets = indices.offsets.to_numpy()
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
+    def by_length(self, padded: bool = False) -> Iterator[EvenRows]:
+        """All rows, the empty ones too, in groups of bounded size.
+
+        With `padded`, zeros fill up the others to a power of two, which makes for fewer groups.
+        """
+        sizes = lengths = np.diff(self.offsets)
+        if padded:
+            sizes = np.sign(lengths) << np.ceil(np.log2(np.maximum(lengths, 8))).astype(int)
+        for size in np.unique(sizes):
+            alike, places = np.flatnonzero(sizes == size), np.arange(size)[:, None]
+            step = max(_GROUP_CELLS // (size + 1), 1)
+            for rows in np.split(alike.astype(np.int32), range(step, len(alike), step)):
+                cells = self.offsets[rows] + np.minimum(places, lengths[rows] - 1)
+                values = np.where(places < lengths[rows], self.values[cells], 0)
+                yield EvenRows(rows, self.columns[cells], values)
+
     def transposed(self, width: int) -> SparseRows:
         order = np.argsort(self.columns, kind="stable")
         rows = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
@@ -43,3 +75,18 @@ class SparseRows(NamedTuple):
                 cells = self.offsets[rows, None] + np.arange(length)
                 product[rows] = (self.values[cells][:, None] @ dense[self.columns[cells]])[:, 0]
         return product
+
+
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def dense_vectors(matrix: np.ndarray) -> pa.Array:
+    parts = {
+        "type": np.ones(len(matrix), np.int8),
+        "size": pa.nulls(len(matrix), pa.int32()),
+        "indices": pa.nulls(len(matrix), pa.list_(pa.int32())),
+        "values": row_lists(matrix),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), names=list(parts))

@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.sparse import SparseRows
+from moodwire.functions.sparse import SparseRows, dense_vectors, row_lists
 from moodwire.models.passes import cached_for_passes
 from moodwire.models.stages import FittedStage, Stage, param
 from moodwire.models.vectorizer import FEATURES
@@ -45,7 +45,7 @@ class LatentSpaceModel(FittedStage, _Projecting, Model):
         return resized
 
     def to_table(self) -> pa.Table:
-        return pa.table({"shift": self.shift, "weights": _lists(self.weights.T)})
+        return pa.table({"shift": self.shift, "weights": row_lists(self.weights.T)})
 
     def restore(self, table: pa.Table) -> None:
         self.shift = table["shift"].to_numpy()
@@ -57,7 +57,7 @@ class LatentSpaceModel(FittedStage, _Projecting, Model):
 
         @F.arrow_udf(VectorUDT())
         def latent_coordinates(vectors: pa.Array) -> pa.Array:
-            return _dense_vectors(SparseRows.from_vectors(vectors).times(weights.value) - shift)
+            return dense_vectors(SparseRows.from_vectors(vectors).times(weights.value) - shift)
 
         output, metadata = self.getOutputCol(), {"ml_attr": {"num_attrs": len(shift)}}
         coordinates = latent_coordinates(self.getInputCol()).alias(output, metadata=metadata)
@@ -82,18 +82,3 @@ class LatentSpace(_Projecting, Estimator):
         weights = found.axes[:, varying] / np.sqrt(found.variances[varying])
         columns = {"inputCol": self.getInputCol(), "outputCol": self.getOutputCol()}
         return LatentSpaceModel(weights, found.mean @ weights, **columns)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _dense_vectors(matrix: np.ndarray) -> pa.Array:
-    parts = {
-        "type": np.ones(len(matrix), np.int8),
-        "size": pa.nulls(len(matrix), pa.int32()),
-        "indices": pa.nulls(len(matrix), pa.list_(pa.int32())),
-        "values": _lists(matrix),
-    }
-    return pa.StructArray.from_arrays(list(parts.values()), names=list(parts))

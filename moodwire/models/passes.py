@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from operator import add
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +27,11 @@ MAX_TASK_BYTES = 128 * 1024**2
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ENTRY = 12
 _COPIES_PER_BUNDLE = 100
+# Beyond this many bytes in all, the tasks' partial sums are first added up on the executors.
+_MAX_COLLECTED_BYTES = 128 * 1024**2
+
+# Some rows, as the arrays that a pass works on.
+Block = tuple[np.ndarray, ...]
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -64,6 +74,37 @@ def cached_for_passes(
         yield laid_out
 
 
+@contextmanager
+def cached_blocks(rows: DataFrame, prepare: Callable[..., Iterable[Block]]) -> Iterator[RDD[Block]]:
+    """Cache what `prepare` makes of each task's Arrow columns, so that no pass decodes rows again.
+
+    The rows should come from `cached_for_passes`, which bounds a task.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if columns := list(zip(*(batch.columns for batch in batches))):
+            for block in prepare(*map(pa.concat_arrays, columns)):
+                yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+    blocks = rows.mapInArrow(pack, "block BINARY").rdd.map(lambda row: pickle.loads(row.block))
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def sum_over(
+    blocks: RDD[Block], term: Callable[[Block, np.ndarray], np.ndarray], weights: np.ndarray
+) -> np.ndarray:
+    """One pass: the sum over all blocks of `term`, which is about as large as the `weights`."""
+    shared = blocks.context.broadcast(weights)
+    depth = 1 if blocks.getNumPartitions() * weights.nbytes <= _MAX_COLLECTED_BYTES else 2
+    try:
+        return blocks.map(lambda block: term(block, shared.value)).treeReduce(add, depth)
+    finally:
+        shared.destroy()
+
+
 def fit_side_by_side(
     rows: DataFrame, fit: Callable[[Item], Result], items: Sequence[Item], copies_each: int = 1
 ) -> list[Result]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
+from moodwire.models.allocation import BatchedMixtures, fit_allocation
 from moodwire.models.features import apply_steps, term_steps
 from moodwire.models.passes import cached_for_passes
 from moodwire.models.stages import ColumnStage, find_stage
@@ -24,7 +25,7 @@ DEFAULT_PASSES = 20
 NO_SUBJECT = -1
 
 # Inference is slow per post, so a task pays for itself on few bytes.
-_TASK_OVERHEAD_BYTES = 16 * 1024
+_TASK_OVERHEAD_BYTES = 512 * 1024
 # On posts of a few words, Spark's defaults learn too slowly and let one subject take most posts.
 # These priors are fixed and even, and the first updates count in full.
 _SHORT_TEXT_SETTINGS = {
@@ -61,8 +62,7 @@ def fit_subjects(
 ) -> PipelineModel:
     """Fit subjects to the `text` of all posts. The model adds `subject` and `shares`.
 
-    Each pass draws as many posts as there are, with replacement, so a post is read `n_passes`
-    times on average and never with probability exp(-n_passes). That holds at every size.
+    Each of the `n_passes` reads every post exactly once. That holds at every size.
     """
     steps = term_steps(stop_words)
     counter = TermVectorizer(
@@ -80,7 +80,7 @@ def fit_subjects(
         )
         counts = vectorizer.transform(terms).select(FEATURES)
         with cached_for_passes(counts, _TASK_OVERHEAD_BYTES, repeatable=True) as vectors:
-            allocation = learner.fit(vectors)
+            allocation = fit_allocation(learner, vectors)
     return PipelineModel([*steps, vectorizer, allocation, MainSubject()])
 
 
@@ -102,7 +102,8 @@ def top_terms(model: PipelineModel, n_terms: int = 10) -> dict[int, list[str]]:
 def with_subjects(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """Set `subject` and `shares` from `text`, on a table or a stream, without a shuffle."""
     kept = [name for name in posts.columns if name not in ("subject", "shares")]
-    return model.transform(posts).select(*kept, "subject", "shares")
+    steps = [BatchedMixtures(one) if isinstance(one, LDAModel) else one for one in model.stages]
+    return apply_steps(steps, posts).select(*kept, "subject", "shares")
 
 
 def _weighted_terms(model: PipelineModel, n_terms: int) -> dict[int, dict[str, float]]:

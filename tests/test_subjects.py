@@ -143,6 +143,31 @@ def test_learning_depends_neither_on_the_number_of_posts_nor_on_their_layout(spa
     assert few.topicsMatrix().toArray() == pytest.approx(rearranged.topicsMatrix().toArray())
 
 
+def test_a_pass_counts_every_post_exactly_once(spark):
+    occurrences = {f"#tag{n}": n + 3 for n in range(40)}
+    rows = [[tag] for tag, count in occurrences.items() for _ in range(count)]
+    posts = small_frame(spark, rows, "text STRING")
+    start, after = (
+        find_stage(fit_subjects(posts, [], n_passes=n), LDAModel).topicsMatrix().toArray()
+        for n in (0, 1)
+    )
+    rate = 2**-0.51
+    counted = ((after - (1 - rate) * start) / rate - 0.5).sum(axis=1)
+    assert counted == pytest.approx(sorted(occurrences.values(), reverse=True), rel=1e-5)
+
+
+def test_mixtures_agree_with_the_models_own_and_ignore_their_batch(spark):
+    texts = ["rain cloud wind", "cloud rain", "goal team match", "team goal"]
+    model = fit_subjects(small_frame(spark, [[t] for t in texts * 20], "text STRING"), [], 2)
+    texts += ["rain team cloud", "wind " * 900 + "goal " * 300, "unknown", None]
+    posts = small_frame(spark, [[text] for text in texts], "text STRING")
+    together = dict(with_subjects(posts.coalesce(1), model).select("text", "shares").collect())
+    apart = with_subjects(posts.repartitionByRange(len(texts), "text"), model)
+    assert dict(apart.select("text", "shares").collect()) == together
+    for text, shares in model.transform(posts).select("text", "shares").collect():
+        assert together[text] == pytest.approx(shares, abs=1e-3)
+
+
 def test_two_planted_subjects_are_told_apart(spark):
     texts = ["rain cloud wind", "cloud rain", "goal team match", "team goal"]
     rows = [(text, None) for text in texts * 20]
