@@ -25,6 +25,7 @@ from moodwire.functions.vectors import MAX_VOCABULARY_SIZE, vector_size
 from moodwire.models.bayes import DEFAULT_SMOOTHING, fit_bayes
 from moodwire.models.features import Features, apply_steps
 from moodwire.models.latent import COORDINATES, DEFAULT_COMPONENTS, LatentSpace
+from moodwire.models.network import SparsePerceptron
 from moodwire.models.passes import cached_for_passes, fit_side_by_side
 from moodwire.models.stages import SentimentLabeler
 from moodwire.models.vectorizer import FEATURES, TermVectorizerModel
@@ -157,12 +158,13 @@ class Perceptron(Recipe):
         return _fit_by_vectorizer(posts, wanted, narrowed, _PERCEPTRON_OVERHEAD_BYTES)
 
     def learner(self, width: int) -> Estimator:
-        return MultilayerPerceptronClassifier(
+        network = MultilayerPerceptronClassifier(
             layers=[width, self.hidden_units, 2],
             maxIter=self.max_iterations,
             seed=self.seed,
             **_COLUMNS,
         )
+        return SparsePerceptron(network)
 
 
 @dataclass(frozen=True)
