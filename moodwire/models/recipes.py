@@ -150,12 +150,10 @@ class Perceptron(Recipe):
         return {name: values for name, values in ladders.items() if getattr(self, name) is None}
 
     def fit(self, posts: DataFrame, settings: Sequence[Setting]) -> Candidates:
-        def narrowed(n_inputs: int) -> TermVectorizerModel:
-            shares = [n_inputs - n_inputs // 3, n_inputs // 3]
-            return self.features.vectorizer.copy().setParams(mostTelling=shares).fit(posts)
-
         wanted = [(variant.n_inputs, variant) for variant in self._vary(settings)]
-        return _fit_by_vectorizer(posts, wanted, narrowed, _PERCEPTRON_OVERHEAD_BYTES)
+        shares = {n_inputs: [n_inputs - n_inputs // 3, n_inputs // 3] for n_inputs, _ in wanted}
+        narrowed = dict(zip(shares, self.features.vectorizer.fit_each(posts, [*shares.values()])))
+        return _fit_by_vectorizer(posts, wanted, narrowed.get, _PERCEPTRON_OVERHEAD_BYTES)
 
     def learner(self, width: int) -> Estimator:
         network = MultilayerPerceptronClassifier(

@@ -104,15 +104,24 @@ class TermVectorizer(_Vectorizing, Estimator):
     )
 
     def _fit(self, posts: DataFrame) -> TermVectorizerModel:
-        blocks, narrowed = self.getInputCols(), self.getOrDefault(self.mostTelling)
-        sizes = dict(zip(blocks, self.getOrDefault(self.sizes), strict=True))
-        target = TARGET if narrowed else None
+        return self.fit_each(posts, [self.getOrDefault(self.mostTelling)])[0]
+
+    def fit_each(
+        self, posts: DataFrame, narrowings: Sequence[Sequence[int] | None]
+    ) -> list[TermVectorizerModel]:
+        """One model for each value of `mostTelling`, all from one count of the terms."""
+        sizes = dict(zip(self.getInputCols(), self.getOrDefault(self.sizes), strict=True))
+        target = TARGET if any(narrowings) else None
         with scratch_space(posts.sparkSession):
             ranked = rank_terms(posts, sizes, self.getOrDefault(self.minPosts), target)
-            if narrowed:
-                ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
-            terms = F.col("term").alias("terms")
-            entries = ranked.select("block", "term_index", terms, "idf").toArrow()
+            return [self._model(ranked, narrowed) for narrowed in narrowings]
+
+    def _model(self, ranked: DataFrame, narrowed: Sequence[int] | None) -> TermVectorizerModel:
+        blocks = self.getInputCols()
+        if narrowed:
+            ranked = _most_telling(ranked, dict(zip(blocks, narrowed, strict=True)))
+        terms = F.col("term").alias("terms")
+        entries = ranked.select("block", "term_index", terms, "idf").toArrow()
         weighting = self.getOrDefault(self.weighting)
         columns = {"inputCols": blocks, "outputCol": self.getOutputCol()}
         model = TermVectorizerModel(**columns, weighting=weighting)
