@@ -4,6 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from moodwire.frames import small_frame
+from moodwire.models import passes
+from moodwire.models.catalog import recipes_with
+from moodwire.models.latent import COORDINATES
+from moodwire.models.training import train
 from moodwire.operators import components
 from moodwire.operators.components import principal_components
 from moodwire.plans import text
@@ -89,3 +94,14 @@ def test_a_block_too_large_to_broadcast_is_refused(spark):
     wide = spark.createDataFrame([(Vectors.sparse(200_000, [1], [1.0]),)], ["x"])
     with pytest.raises(ValueError, match="too many"):
         principal_components(wide, "x", 250)
+
+
+def test_trees_are_grown_without_storing_the_coordinates(spark, monkeypatch):
+    stored, cached = [], passes.cached
+    monkeypatch.setattr(passes, "cached", lambda rows: stored.extend(rows.columns) or cached(rows))
+    posts = [(n, ("bad day", "good day")[n % 2], n % 2) for n in range(40)]
+    rows = small_frame(spark, posts, "line_id BIGINT, text STRING, is_positive INT")
+    (recipe,) = recipes_with(["latent_trees"], [], ["n_trees=2"]).values()
+    scored = rows_of(train(recipe, rows).transform(rows).select("is_positive", "probability"))
+    assert all((row["probability"] > 0.5) == row["is_positive"] for row in scored)
+    assert stored and COORDINATES not in stored
