@@ -23,6 +23,8 @@ from moodwire.workspace import cached
 FIT_CACHE_SETTING = "spark.moodwire.fitCacheBytesPerCore"
 DEFAULT_FIT_CACHE_BYTES = 256 * 1024**2
 MAX_TASK_BYTES = 128 * 1024**2
+# The n-grams of a text take ten times its size in the cache, and thirty times while being counted.
+MAX_TASK_TEXT_BYTES = 8 * 1024**2
 
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ENTRY = 12
@@ -57,6 +59,19 @@ def task_count(n_bytes: int, overhead_bytes: int) -> int:
     return math.ceil(max(math.sqrt(n_bytes / overhead_bytes), n_bytes / MAX_TASK_BYTES))
 
 
+def in_bounded_tasks(posts: DataFrame) -> DataFrame:
+    """The same posts, shared out anew if a task would have over `MAX_TASK_TEXT_BYTES` of `text`.
+
+    A scan is split by compressed bytes, which says little about the terms that a task will hold.
+    """
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_FIELD).alias("size")
+    tasks = posts.groupBy(F.spark_partition_id().alias("task")).agg(size)
+    largest, total = tasks.agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) <= MAX_TASK_TEXT_BYTES:
+        return posts
+    return posts.repartition(math.ceil(total / MAX_TASK_TEXT_BYTES))
+
+
 @contextmanager
 def cached_for_passes(
     rows: DataFrame, overhead_bytes: int, repeatable: bool = False, row_bytes: int | None = None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import small_frame
 from moodwire.models.allocation import BatchedMixtures, fit_allocation
 from moodwire.models.features import apply_steps, term_steps
-from moodwire.models.passes import cached_for_passes
+from moodwire.models.passes import cached_for_passes, in_bounded_tasks
 from moodwire.models.stages import ColumnStage, find_stage
 from moodwire.models.vectorizer import FEATURES, TermVectorizer, TermVectorizerModel
 from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
@@ -68,7 +68,7 @@ def fit_subjects(
     counter = TermVectorizer(
         inputCols=["terms"], sizes=[DEFAULT_VOCABULARY_SIZE], weighting="count"
     )
-    with cached(apply_steps(steps, posts).select("terms")) as terms:
+    with cached(apply_steps(steps, in_bounded_tasks(posts)).select("terms")) as terms:
         vectorizer = counter.fit(terms)
         learner = LDA(
             k=n_subjects,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import small_frame
 from moodwire.functions.hashing import fast_bucket, is_held_out
 from moodwire.models.features import apply_steps, merge_steps
-from moodwire.models.passes import fit_side_by_side
+from moodwire.models.passes import fit_side_by_side, in_bounded_tasks
 from moodwire.models.recipes import Recipe, Setting
 from moodwire.operators.labelling import TARGET
 from moodwire.operators.roc import Task, areas_under_curves
@@ -145,7 +145,7 @@ def _terms(recipes: Sequence[Recipe], rows: DataFrame, *extra: Column) -> DataFr
     columns = dict.fromkeys(column for recipe in recipes for column in recipe.features.sizes)
     if any(recipe.open_settings() for recipe in recipes):
         extra = *extra, (fast_bucket(F.col("line_id")) % 10 == 0).alias(_FOR_CHOICE)
-    return apply_steps(steps, rows).select(TARGET, *columns, *extra)
+    return apply_steps(steps, in_bounded_tasks(rows)).select(TARGET, *columns, *extra)
 
 
 def _fit_one(recipe: Recipe, posts: DataFrame, setting: Setting | None = None) -> list[Transformer]:

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.models import passes
+from moodwire.models import passes, training
+from moodwire.models.catalog import recipe_named
 from moodwire.operators import health, joins, roc
 from moodwire.plans import all_queries
 from moodwire.sources import files, tables
@@ -113,6 +114,15 @@ def test_fitting_tasks_have_a_bounded_size():
         assert n_bytes / passes.task_count(n_bytes, 4 * 1024**2) <= passes.MAX_TASK_BYTES
 
 
+@pytest.mark.parametrize("n_posts", [2_000, 8_000])
+def test_the_terms_of_one_task_do_not_grow_with_the_corpus(spark, n_posts):
+    long_text = F.concat(F.repeat(F.lit("7"), 4_096), "id").alias("text")
+    posts = spark.range(n_posts, numPartitions=1).select(long_text, F.lit(1).alias("is_positive"))
+    terms = training._terms([recipe_named("combined", [])], posts)
+    sizes = [size for _, size in terms.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_posts and max(sizes) <= 2_048
+
+
 def test_fits_whose_copies_do_not_fit_together_run_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(passes, "DEFAULT_FIT_CACHE_BYTES", 10)
     threads = passes.fit_side_by_side(spark.range(1_000), lambda _: threading.get_ident(), range(9))
