@@ -11,6 +11,7 @@ from moodwire.frames import looked_up
 from moodwire.models import features
 from moodwire.models.features import Features, apply_steps, stem_steps, term_steps
 from moodwire.models.latent import COORDINATES, LatentSpace
+from moodwire.models.passes import in_bounded_tasks
 from moodwire.models.stages import PostTokenizer
 from moodwire.models.vectorizer import TermVectorizerModel
 from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, rank_terms, token_stems
@@ -51,7 +52,8 @@ def post_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20,000 most frequent terms, with their inverse document frequencies."""
-    vocabulary = rank_terms(clean_terms(spark, data_dir), {"terms": DEFAULT_VOCABULARY_SIZE})
+    posts = apply_steps(term_steps(stop_list(spark, data_dir)), _corpus_to_count(spark, data_dir))
+    vocabulary = rank_terms(posts, {"terms": DEFAULT_VOCABULARY_SIZE})
     return vocabulary.select("term", *_VOCABULARY_COLUMNS)
 
 
@@ -59,7 +61,8 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20,000 most frequent bigrams and as many trigrams, from one pass over the corpus."""
     sizes = dict.fromkeys(["bigrams", "trigrams"], DEFAULT_VOCABULARY_SIZE)
     length = looked_up(F.col("block"), {"bigrams": 2, "trigrams": 3}).alias("n")
-    vocabularies = rank_terms(post_ngrams(spark, data_dir), sizes)
+    posts = apply_steps(stem_steps(2, 3), _corpus_to_count(spark, data_dir))
+    vocabularies = rank_terms(posts, sizes)
     return vocabularies.select(length, F.col("term").alias("ngram"), *_VOCABULARY_COLUMNS)
 
 
@@ -108,6 +111,10 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "train_posts")
 
 
+def _corpus_to_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_bounded_tasks(_corpus(spark, data_dir))
+
+
 def _fit(
     spark: SparkSession,
     data_dir: str,
@@ -116,5 +123,5 @@ def _fit(
 ) -> tuple[TermVectorizerModel, DataFrame]:
     """A kind of features fitted to the whole corpus, and a table's posts with their terms."""
     chosen = kind(stop_list(spark, data_dir))
-    vectorizer = chosen.vectorizer.fit(chosen.with_terms(_corpus(spark, data_dir)))
+    vectorizer = chosen.vectorizer.fit(chosen.with_terms(_corpus_to_count(spark, data_dir)))
     return vectorizer, chosen.with_terms(read_text_table(spark, data_dir, apply_to))

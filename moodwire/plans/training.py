@@ -14,6 +14,7 @@ from moodwire.jobs import training as jobs
 from moodwire.models.bayes import bayes_parameters
 from moodwire.models.catalog import GRIDS, recipe_named
 from moodwire.models.features import apply_steps, ngram_features, term_steps
+from moodwire.models.passes import in_bounded_tasks
 from moodwire.models.recipes import Logistic, Recipe
 from moodwire.models.stages import find_stage
 from moodwire.models.store import load_model, save_model, term_table
@@ -162,7 +163,7 @@ def tune_ngram_vocabulary(
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors and term likelihoods of multinomial naive Bayes."""
     steps = term_steps(stop_list(spark, data_dir))
-    return bayes_parameters(apply_steps(steps, training_posts(spark, data_dir)))
+    return bayes_parameters(apply_steps(steps, in_bounded_tasks(training_posts(spark, data_dir))))
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.models import passes, training
 from moodwire.models.catalog import recipe_named
 from moodwire.operators import health, joins, roc
-from moodwire.plans import all_queries
+from moodwire.plans import all_queries, text
 from moodwire.sources import files, tables
 from moodwire.workspace import (
     SHARED_FOLDER_SETTING,
@@ -123,6 +123,19 @@ def test_the_terms_of_one_task_do_not_grow_with_the_corpus(spark, n_posts):
     assert sum(sizes) == n_posts and max(sizes) <= 2_048
 
 
+def test_ngrams_are_counted_in_bounded_tasks_with_the_same_result(spark, tiny_dir, monkeypatch):
+    expected, n_tasks, rank = rows_of(text.ngram_vocabulary(spark, tiny_dir)), [], text.rank_terms
+
+    def counted(posts, sizes):
+        n_tasks.append(posts.rdd.getNumPartitions())
+        return rank(posts, sizes)
+
+    monkeypatch.setattr(passes, "MAX_TASK_TEXT_BYTES", 16_000)
+    monkeypatch.setattr(text, "rank_terms", counted)
+    assert_same(text.ngram_vocabulary(spark, tiny_dir), expected)
+    assert n_tasks[0] > 2
+
+
 def test_fits_whose_copies_do_not_fit_together_run_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(passes, "DEFAULT_FIT_CACHE_BYTES", 10)
     threads = passes.fit_side_by_side(spark.range(1_000), lambda _: threading.get_ident(), range(9))
