@@ -60,17 +60,18 @@ def close_minutes(
         counted = judged.where(F.col("reason").isNull()).groupBy(minute_start("event_time"))
         gained = counted.agg(*sentiment_counts(), F.max("event_time").alias("last_event"))
         totals = gained.union(was_open).groupBy("minute_start")
-        minutes = totals.agg(*summed_counts(), F.max("last_event").alias("last_event")).coalesce(1)
+        minutes = totals.agg(*summed_counts(), F.max("last_event").alias("last_event"))
         with cached(judged), cached(minutes):
             is_closed = _is_closed(F.col("minute_start"), minutes, grace_seconds)
             tables = {
                 CLOSED: minutes.where(is_closed).drop("last_event"),
                 OPEN: minutes.where(~is_closed),
-                UNTIMELY: judged.dropna(subset="reason").hint("rebalance"),
+                UNTIMELY: judged.dropna(subset="reason"),
             }
 
             def write(name: str) -> None:
-                tables[name].write.parquet(_batch_folder(folder, name, batch_id), mode="overwrite")
+                rows = tables[name].hint("rebalance")
+                rows.write.parquet(_batch_folder(folder, name, batch_id), mode="overwrite")
 
             map_concurrently(spark, write, tables)
 

@@ -22,7 +22,7 @@ from moodwire.sources.sessions import BATCHES, QUARANTINE, SessionStore
 from moodwire.sources.tables import read_table, table_path
 from moodwire.sources.wire import wire_messages
 from moodwire.streaming import live_table, reports
-from moodwire.streaming.closed_minutes import read_open_minutes
+from moodwire.streaming.closed_minutes import _is_closed, read_open_minutes
 from moodwire.streaming.live_table import LiveTable, read_live_table
 from moodwire.streaming.running import append_to_table, wait_for
 from moodwire.streaming.scoring import ScoringSession, score_lines
@@ -342,6 +342,20 @@ def test_unordered_files_lose_no_message(spark, awkward_dir, tmp_path):
     assert n_counted + len(aside) == len(plain.wire_messages(awkward_dir))
 
 
+def test_minutes_are_totalled_by_several_tasks(spark, awkward_dir, tmp_path, monkeypatch):
+    n_tasks = []
+
+    def counted(minute, minutes, grace_seconds):
+        if minutes.is_cached:
+            n_tasks.append(minutes.rdd.getNumPartitions())
+        return _is_closed(minute, minutes, grace_seconds)
+
+    monkeypatch.setattr("moodwire.streaming.closed_minutes._is_closed", counted)
+    lines, model = (table_path(awkward_dir, name) for name in ("wire_lines", "model_terms"))
+    assert not jobs.publish_closed_minutes(spark, lines, model, str(tmp_path)).isEmpty()
+    assert min(n_tasks) > 1
+
+
 def test_equal_text_lines_without_an_id_all_pass(spark, tmp_path):
     for name, n_copies in {"a": 5, "b": 5, "c": 25_000}.items():
         (tmp_path / name).mkdir()
