@@ -2,6 +2,7 @@
 
 1. One pass sketches every text. Documents with equal sets are linked to one representative.
 2. Representatives that share a band fall into a bucket. Only their texts are read a second time.
+   Small buckets that overlap are pooled, so that a set is shuffled once and not once per band.
 3. Buckets are cut into tiles of bounded size. A task screens a tile by signatures, confirms on
    the full sets and returns a spanning forest, never the pairs.
 4. A crowded bucket has several tiles. If it still holds several classes, the members outside its
@@ -11,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm.blocks import over_texts
@@ -44,16 +45,20 @@ def duplicate_classes(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     copies, representatives = _exact_copies(linkable)
-    members = _bucket_members(representatives, tile_members)
+    members = _pooled(_bucket_members(representatives, tile_members), tile_members)
     sets = _candidate_sets(texts, members, method)
     tile = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n_tiles"))
     tiles = members.withColumns({"class_id": F.col("doc_id"), "tile": tile})
     classes = smallest_reachable(copies.union(_links(tiles, sets, method)))
 
-    unsettled = _unsettled(members.where(F.col("n_tiles") > 1), classes, sets, method)
-    if not unsettled.isEmpty():
-        tiles = _outsider_tiles(unsettled, tile_members)
-        classes = smallest_reachable(classes.union(_links(tiles, sets, method)))
+    crowded = members.where(F.col("n_tiles") > 1)
+    if not crowded.isEmpty():
+        wanted = broadcast_if_small(materialized(crowded.select("fingerprint").distinct()))
+        sets = materialized(sets.join(wanted, "fingerprint", "left_semi"))
+        unsettled = _unsettled(crowded, classes, sets, method)
+        if not unsettled.isEmpty():
+            tiles = _outsider_tiles(unsettled, tile_members)
+            classes = smallest_reachable(classes.union(_links(tiles, sets, method)))
 
     return _with_class(sketches, classes).select(
         "doc_id",
@@ -110,6 +115,28 @@ def _bucket_members(sketches: DataFrame, tile_members: int) -> DataFrame:
     return materialized(members.select(*_MEMBER, "n_tiles").distinct())
 
 
+def _pooled(members: DataFrame, tile_members: int) -> DataFrame:
+    """The members, after uncrowded buckets with the same smallest id nearby have become one.
+
+    A group of near copies falls apart differently in every band. Its pool holds each member once
+    and still every pair that shared a bucket. Where a pool would be larger than two tiles, which is
+    as much as outsiders meet in, its buckets stay as they are.
+    """
+    bucket, document = Window.partitionBy("bucket"), Window.partitionBy("fingerprint")
+    placed = materialized(
+        members.where(F.col("n_tiles") == 1)
+        .withColumn("first", F.min("doc_id").over(bucket))
+        .withColumn("nearby", F.min("first").over(document))
+        .select(*members.columns, F.xxhash64(F.min("nearby").over(bucket)).alias("pool"))
+    )
+    pools = placed.select("pool", "fingerprint", "n_shingles").distinct().groupBy("pool")
+    sizes = pools.agg((F.sum(_room()) > 2 * tile_members).alias("is_large"))
+    marked = join_skewed(placed, materialized(sizes.where("is_large")), "pool", "left")
+    home = F.when(F.col("is_large"), F.col("bucket")).otherwise(F.col("pool"))
+    pooled = marked.withColumn("bucket", home).select(*members.columns).distinct()
+    return materialized(pooled.union(members.where(F.col("n_tiles") > 1)))
+
+
 def _candidate_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
     wanted = broadcast_if_small(materialized(members.select("doc_id").distinct()))
     candidates = texts.join(wanted, "doc_id", "left_semi").distinct()
@@ -137,8 +164,6 @@ def _unsettled(
     A shingle that no other such member has cannot be shared. That bounds a member's similarity to
     all others at once, and empties the buckets that only a common passage brought together.
     """
-    if crowded.isEmpty():
-        return crowded
     members = _with_class(crowded, classes)
     buckets = members.groupBy("bucket").agg(
         F.min("n_shingles").alias("smallest"),

@@ -78,6 +78,21 @@ def test_crowded_buckets_lose_no_link_even_without_broadcasts(spark, monkeypatch
     assert calls
 
 
+def test_the_sets_of_a_group_are_shuffled_once_and_not_once_per_band(spark, monkeypatch):
+    n_sent, links = [], near_duplicates._links
+
+    def counted(tiles, *others):
+        n_sent.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    rng, words = random.Random(5), corpus.words("base", 150)
+    rows = [(n, " ".join(edited(words, 1 + n % 4, rng))) for n in range(60)]
+    found = duplicate_classes(corpus.frame(spark, rows), CLOSE_COPIES)
+    assert_same(found, brute_force(rows, CLOSE_COPIES))
+    assert sum(n_sent) == len(rows)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(24)]
     rows = [(7, " ".join(words)), (3, " ".join(words[:20])), (5, " ".join(words[5:]))]
