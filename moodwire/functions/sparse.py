@@ -42,17 +42,19 @@ class SparseRows(NamedTuple):
         offsets = indices.offsets.to_numpy()
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
-    def by_length(self, padded: bool = False) -> Iterator[EvenRows]:
+    def by_length(self, padded: bool = False, n_cells: int = _GROUP_CELLS) -> Iterator[EvenRows]:
         """All rows, the empty ones too, in groups of bounded size.
 
         With `padded`, zeros fill up the others to a power of two, which makes for fewer groups.
+        The shorter rows of a group come first.
         """
         sizes = lengths = np.diff(self.offsets)
         if padded:
             sizes = np.sign(lengths) << np.ceil(np.log2(np.maximum(lengths, 8))).astype(int)
         for size in np.unique(sizes):
             alike, places = np.flatnonzero(sizes == size), np.arange(size)[:, None]
-            step = max(_GROUP_CELLS // (size + 1), 1)
+            alike = alike[np.argsort(lengths[alike], kind="stable")]
+            step = max(n_cells // (size + 1), 1)
             for rows in np.split(alike.astype(np.int32), range(step, len(alike), step)):
                 cells = self.offsets[rows] + np.minimum(places, lengths[rows] - 1)
                 values = np.where(places < lengths[rows], self.values[cells], 0)

@@ -26,6 +26,9 @@ from moodwire.workspace import new_folder
 _SETTLED = 1e-3
 # Single precision resolves such a step in posts of up to this many occurrences.
 _SHORT_POST = 256
+# A group's last few posts take hundreds of steps, so groups are large. They are worked through in
+# tiles of so few terms that a tile stays in a processor's cache from one step to the next.
+_GROUP_CELLS, _TILE_CELLS = 600_000, 64_000
 
 
 def fit_allocation(learner: LDA, counts: DataFrame) -> LocalLDAModel:
@@ -36,9 +39,11 @@ def fit_allocation(learner: LDA, counts: DataFrame) -> LocalLDAModel:
 
     def expected_counts(block: Block, affinity: np.ndarray) -> np.ndarray:
         posts = EvenRows(*block)
-        own = affinity.astype(posts.values.dtype).take(posts.columns, axis=1)
-        mixture = _exp_digamma(_infer(own, posts.values, prior))
-        scaled = posts.values / np.einsum("stp,sp->tp", own, mixture)
+        mixture = _exp_digamma(_infer(affinity, posts, prior))
+        columns, totals = posts.columns.astype(np.intp), np.zeros_like(posts.values)
+        for own, shares in zip(affinity.astype(mixture.dtype), mixture):
+            totals += own.take(columns) * shares
+        scaled = posts.values / totals
         return posts._replace(values=scaled).column_sums(mixture, affinity.shape[1]) * affinity
 
     vectors = counts.select(F.unwrap_udt(learner.getFeaturesCol()))
@@ -67,8 +72,7 @@ class BatchedMixtures(Transformer):
         def subject_mixtures(vectors: pa.Array) -> pa.Array:
             shares = np.zeros((len(vectors), len(prior)))
             for alike in _alike_posts(vectors):
-                own = affinity.value.take(alike.columns, axis=1).astype(alike.values.dtype)
-                shares[alike.rows] = _infer(own, alike.values, prior).T
+                shares[alike.rows] = _infer(affinity.value, alike, prior).T
             totals = shares.sum(axis=1, keepdims=True)
             return dense_vectors(shares / np.where(totals > 0, totals, 1))
 
@@ -78,7 +82,8 @@ class BatchedMixtures(Transformer):
 
 def _alike_posts(vectors: pa.StructArray) -> Iterator[EvenRows]:
     """The posts that have terms, grouped by their number of terms and the precision they need."""
-    for rows, columns, counts in SparseRows.from_vectors(vectors).by_length(padded=True):
+    groups = SparseRows.from_vectors(vectors).by_length(padded=True, n_cells=_GROUP_CELLS)
+    for rows, columns, counts in groups:
         is_short = counts.sum(axis=0) <= _SHORT_POST
         for chosen, precision in ((is_short, np.float32), (~is_short, np.float64)):
             if len(columns) and chosen.any():
@@ -86,29 +91,43 @@ def _alike_posts(vectors: pa.StructArray) -> Iterator[EvenRows]:
                 yield EvenRows(rows[chosen], columns.compress(chosen, axis=1), values)
 
 
-def _infer(affinity: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The weights by subject and post, from `affinity` by subject, term and post.
+def _infer(affinity: np.ndarray, posts: EvenRows, prior: np.ndarray) -> np.ndarray:
+    """The weights by subject and post, from `affinity` by subject and term.
 
-    Each post stops on its own, so its result does not depend on the posts beside it.
+    Each post stops on its own, so its result does not depend on the posts beside it. The slow
+    posts of a tile go to the back of the queue, where they fill new tiles with their like.
     """
-    n_subjects, _, n_posts = affinity.shape
-    prior = prior.astype(counts.dtype)[:, None]
-    weights, settled = np.ones((2, n_subjects, n_posts), counts.dtype)
-    posts, is_moving = np.arange(n_posts), np.ones(n_posts, bool)
-    while n_moving := np.count_nonzero(is_moving):
+    _, columns, counts = posts
+    affinity, prior = affinity.astype(counts.dtype), prior.astype(counts.dtype)[:, None]
+    lengths = np.count_nonzero(counts, axis=0)
+    weights, queue = np.ones((len(prior), len(lengths)), counts.dtype), np.arange(len(lengths))
+    while len(queue):
+        tile, queue = np.split(queue, [max(_TILE_CELLS // len(counts), 2)])
         # A lone post is doubled, as numpy would add up its terms in another order.
-        n_kept = max(n_moving, 2)
-        if not 0.75 * len(posts) < n_kept <= len(posts):
-            kept = np.resize(np.flatnonzero(is_moving), n_kept)
-            state = affinity, counts, weights, posts, is_moving
-            affinity, counts, weights, posts, is_moving = (one.take(kept, axis=-1) for one in state)
+        chosen, n_terms = np.resize(tile, max(len(tile), 2)), lengths[tile].max()
+        own = affinity.take(columns[:n_terms].take(chosen, axis=1), axis=1, mode="wrap")
+        state = counts[:n_terms].take(chosen, axis=1), weights.take(chosen, axis=1)
+        weights[:, chosen], is_moving = _settle_most(own, *state, prior)
+        queue = np.concatenate([queue, tile[is_moving[: len(tile)]]])
+    return weights
+
+
+def _settle_most(
+    affinity: np.ndarray, counts: np.ndarray, weights: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Update a tile until most posts have settled: their weights, and which are still moving."""
+    settled, is_moving = np.empty_like(weights), np.ones(weights.shape[1], bool)
+    while np.count_nonzero(is_moving) > 0.4 * len(is_moving):
         mixture = _exp_digamma(weights)
-        scaled = counts / np.einsum("stp,sp->tp", affinity, mixture)
-        before, weights = weights, mixture * np.einsum("stp,tp->sp", affinity, scaled) + prior
-        has_moved = np.abs(weights - before).sum(axis=0) > _SETTLED * n_subjects
-        stopped = np.flatnonzero(is_moving & ~has_moved)
-        settled[:, posts[stopped]], is_moving[stopped] = weights[:, stopped], False
-    return settled
+        scaled = np.einsum("stp,sp->tp", affinity, mixture)
+        mixture *= np.einsum("stp,tp->sp", affinity, np.divide(counts, scaled, out=scaled))
+        mixture += prior
+        weights, change = mixture, np.subtract(mixture, weights, out=weights)
+        has_moved = np.abs(change, out=change).sum(axis=0) > _SETTLED * len(prior)
+        (stopped,) = (is_moving & ~has_moved).nonzero()
+        if len(stopped):
+            settled[:, stopped], is_moving[stopped] = weights.take(stopped, axis=1), False
+    return np.where(is_moving, weights, settled), is_moving
 
 
 def _affinity(topics: np.ndarray) -> np.ndarray:

@@ -4,10 +4,13 @@ from collections import Counter
 from itertools import combinations, product
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.ml.clustering import LDAModel
 
 from moodwire.frames import small_frame
+from moodwire.functions.sparse import SparseRows
+from moodwire.models import allocation
 from moodwire.models.stages import find_stage
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
 from moodwire.operators.selections import Selection, select_posts
@@ -183,3 +186,21 @@ def test_posts_without_a_vocabulary_have_no_subject(spark):
     model = fit_subjects(posts, [])
     assert_same(with_subjects(posts, model), [(None, -1, []), ("once", -1, [])])
     assert describe_subjects(spark, model).isEmpty()
+
+
+def test_posts_are_inferred_in_bounded_tiles_whose_size_changes_nothing(monkeypatch):
+    random = np.random.default_rng(0)
+    offsets = np.cumsum([0, *random.integers(1, 9, 3_000)])
+    rows = SparseRows(offsets, random.integers(0, 50, offsets[-1]), np.ones(offsets[-1], "float32"))
+    (posts,), affinity, prior = rows.by_length(padded=True), random.random((4, 50)), np.full(4, 0.3)
+    expected, shapes = allocation._infer(affinity, posts, prior), []
+    settle = allocation._settle_most
+
+    def recorded(affinity, counts, *state):
+        shapes.append(counts.shape)
+        return settle(affinity, counts, *state)
+
+    monkeypatch.setattr(allocation, "_TILE_CELLS", 800)
+    monkeypatch.setattr(allocation, "_settle_most", recorded)
+    assert np.array_equal(allocation._infer(affinity, posts, prior), expected)
+    assert shapes[0] == (1, 100) and max(n_posts for _, n_posts in shapes) == 100
