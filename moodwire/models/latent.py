@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.sparse import SparseRows, dense_vectors, row_lists
-from moodwire.models.passes import cached_for_passes
+from moodwire.models.passes import cached_for_sums
 from moodwire.models.stages import FittedStage, Stage, param
 from moodwire.models.vectorizer import FEATURES
 from moodwire.operators.components import Components, principal_components
@@ -73,7 +73,7 @@ class LatentSpace(_Projecting, Estimator):
 
     def components(self, posts: DataFrame) -> Components:
         column = self.getInputCol()
-        with cached_for_passes(posts.select(column), _TASK_OVERHEAD_BYTES) as vectors:
+        with cached_for_sums(posts.select(column), _TASK_OVERHEAD_BYTES) as vectors:
             return principal_components(vectors, column, self.getOrDefault(self.k))
 
     def _fit(self, posts: DataFrame) -> LatentSpaceModel:

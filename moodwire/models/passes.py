@@ -23,6 +23,8 @@ from moodwire.workspace import cached
 FIT_CACHE_SETTING = "spark.moodwire.fitCacheBytesPerCore"
 DEFAULT_FIT_CACHE_BYTES = 256 * 1024**2
 MAX_TASK_BYTES = 128 * 1024**2
+# A task that only adds up its rows never holds them, so it may read more.
+MAX_SUMMED_BYTES = 512 * 1024**2
 # The n-grams of a text take ten times its size in the cache, and thirty times while being counted.
 MAX_TASK_TEXT_BYTES = 8 * 1024**2
 
@@ -40,14 +42,7 @@ def size_in_bytes(rows: DataFrame, each: int | None = None) -> int:
     """About how much memory some rows of numbers, term lists and vectors take, or `each` a row."""
     if each:
         return rows.count() * each
-
-    def n_entries(field: StructField) -> Column:
-        if isinstance(field.dataType, VectorUDT):
-            return F.size(F.unwrap_udt(field.name)["values"])
-        return F.size(field.name) if isinstance(field.dataType, ArrayType) else F.lit(0)
-
-    row_bytes = sum(_BYTES_PER_FIELD + _BYTES_PER_ENTRY * n_entries(f) for f in rows.schema)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
 
 
 def task_count(n_bytes: int, overhead_bytes: int) -> int:
@@ -92,6 +87,29 @@ def cached_for_passes(
         yield laid_out
 
 
+@contextmanager
+def cached_for_sums(rows: DataFrame, overhead_bytes: int) -> Iterator[DataFrame]:
+    """Cache rows for passes in which each task streams through its rows and returns a large sum.
+
+    There is at most one task per core, until each reads `MAX_SUMMED_BYTES`. The rows are shuffled
+    only if one partition holds twice a task's share or more.
+    """
+    with cached(rows):
+        size = F.sum(_row_bytes(rows)).alias("size")
+        tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(size)
+        largest, n_bytes = tasks.agg(F.max("size"), F.sum("size")).first()
+        if not n_bytes:
+            raise ValueError("There are no rows to fit a model to")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_waves = math.ceil(n_bytes / (cores * MAX_SUMMED_BYTES))
+        n_tasks = min(task_count(n_bytes, overhead_bytes), cores * n_waves)
+        if largest < 2 * n_bytes / n_tasks:
+            yield rows.coalesce(n_tasks)
+        else:
+            with cached(rows.repartition(n_tasks)) as laid_out:
+                yield laid_out
+
+
 @contextmanager
 def cached_blocks(
     rows: DataFrame, prepare: Callable[..., Iterable[Block]], merged: int = 1
@@ -99,7 +117,7 @@ def cached_blocks(
     """Cache what `prepare` makes of each task's Arrow columns, so that no pass decodes rows again.
 
     The rows should come from `cached_for_passes`, which bounds a task. Where blocks are much
-    smaller than rows, those of about `merged` tasks are kept together, if that leaves no core idle.
+    smaller than rows, those of about `merged` tasks are kept together, if no core goes idle.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +168,15 @@ def fit_side_by_side(
     return map_concurrently(spark, fit, items, at_most)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    def n_entries(field: StructField) -> Column:
+        if isinstance(field.dataType, VectorUDT):
+            return F.size(F.unwrap_udt(field.name)["values"])
+        return F.size(field.name) if isinstance(field.dataType, ArrayType) else F.lit(0)
+
+    return sum(_BYTES_PER_FIELD + _BYTES_PER_ENTRY * n_entries(f) for f in rows.schema)
+
+
 def _dealt_by_content(rows: DataFrame, n_tasks: int) -> DataFrame:
     """Equal rows are counted and dealt in bundles, so a much-copied one does not fill one task."""
     first_copies = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BUNDLE))

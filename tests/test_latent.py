@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from moodwire.frames import small_frame
-from moodwire.models import passes
+from moodwire.models import latent, passes
 from moodwire.models.catalog import recipes_with
 from moodwire.models.latent import COORDINATES
 from moodwire.models.training import train
@@ -105,3 +105,16 @@ def test_trees_are_grown_without_storing_the_coordinates(spark, monkeypatch):
     scored = rows_of(train(recipe, rows).transform(rows).select("is_positive", "probability"))
     assert all((row["probability"] > 0.5) == row["is_positive"] for row in scored)
     assert stored and COORDINATES not in stored
+
+
+@pytest.mark.parametrize("is_even", [True, False])
+def test_a_pass_shuffles_one_product_per_core_and_only_uneven_rows(spark, monkeypatch, is_even):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(300 * cores, numPartitions=3 * cores if is_even else 1)
+    monkeypatch.setattr(latent, "_TASK_OVERHEAD_BYTES", 1)
+    monkeypatch.setattr(latent, "principal_components", lambda own, *_: own.rdd.glom().collect())
+    tasks = latent.LatentSpace(inputCol="id").components(rows)
+    assert len(tasks) == cores
+    assert sorted(row.id for task in tasks for row in task) == list(range(300 * cores))
+    if is_even:
+        assert sum(len({row.id // 100 for row in task}) for task in tasks) == 3 * cores
