@@ -28,7 +28,9 @@ _SETTLED = 1e-3
 _SHORT_POST = 256
 # A group's last few posts take hundreds of steps, so groups are large. They are worked through in
 # tiles of so few terms that a tile stays in a processor's cache from one step to the next.
-_GROUP_CELLS, _TILE_CELLS = 600_000, 64_000
+_GROUP_CELLS, _TILE_CELLS = 600_000, 32_000
+# A tile is broken up once no more than this share of its posts is still moving.
+_SLOW_SHARE = 0.55
 
 
 def fit_allocation(learner: LDA, counts: DataFrame) -> LocalLDAModel:
@@ -95,39 +97,58 @@ def _infer(affinity: np.ndarray, posts: EvenRows, prior: np.ndarray) -> np.ndarr
     """The weights by subject and post, from `affinity` by subject and term.
 
     Each post stops on its own, so its result does not depend on the posts beside it. The slow
-    posts of a tile go to the back of the queue, where they fill new tiles with their like.
+    posts of a tile wait for the next sweep, where they fill new tiles with their like.
     """
     _, columns, counts = posts
     affinity, prior = affinity.astype(counts.dtype), prior.astype(counts.dtype)[:, None]
-    lengths = np.count_nonzero(counts, axis=0)
+    lengths, width = np.count_nonzero(counts, axis=0), max(_TILE_CELLS // len(counts), 2)
     weights, queue = np.ones((len(prior), len(lengths)), counts.dtype), np.arange(len(lengths))
+    room, settled = np.empty(len(prior) * counts[:, :width].size * 2, counts.dtype), []
     while len(queue):
-        tile, queue = np.split(queue, [max(_TILE_CELLS // len(counts), 2)])
-        # A lone post is doubled, as numpy would add up its terms in another order.
-        chosen, n_terms = np.resize(tile, max(len(tile), 2)), lengths[tile].max()
-        own = affinity.take(columns[:n_terms].take(chosen, axis=1), axis=1, mode="wrap")
-        state = counts[:n_terms].take(chosen, axis=1), weights.take(chosen, axis=1)
-        weights[:, chosen], is_moving = _settle_most(own, *state, prior)
-        queue = np.concatenate([queue, tile[is_moving[: len(tile)]]])
-    return weights
+        slow = []
+        for start in range(0, len(queue), width):
+            tile, own_weights = queue[start : start + width], weights[:, start : start + width]
+            # A lone post is doubled, as numpy would add up its terms in another order.
+            chosen = tile.repeat(2) if len(tile) == 1 else tile
+            n_terms = lengths[tile].max()
+            own = room[: len(prior) * n_terms * len(chosen)].reshape(len(prior), n_terms, -1)
+            affinity.take(columns[:n_terms].take(chosen, axis=1), axis=1, out=own, mode="wrap")
+            own_weights = np.broadcast_to(own_weights, (len(prior), len(chosen))).copy()
+            state = counts[:n_terms].take(chosen, axis=1), own_weights
+            *stopped, moving = _settle_most(own, *state, prior, tile)
+            settled += stopped
+            slow.append(moving)
+        queue, weights = map(np.hstack, zip(*slow))
+    order, weights = map(np.hstack, zip(*settled))
+    return weights.take(order.argsort(), axis=1)
 
 
 def _settle_most(
-    affinity: np.ndarray, counts: np.ndarray, weights: np.ndarray, prior: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Update a tile until most posts have settled: their weights, and which are still moving."""
-    settled, is_moving = np.empty_like(weights), np.ones(weights.shape[1], bool)
-    while np.count_nonzero(is_moving) > 0.4 * len(is_moving):
-        mixture = _exp_digamma(weights)
-        scaled = np.einsum("stp,sp->tp", affinity, mixture)
-        mixture *= np.einsum("stp,tp->sp", affinity, np.divide(counts, scaled, out=scaled))
+    affinity: np.ndarray,
+    counts: np.ndarray,
+    weights: np.ndarray,
+    prior: np.ndarray,
+    ids: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Update a tile until most posts have settled. Every step reuses the same few arrays.
+
+    Yields the ids and weights of posts as they settle, and last of those that are still moving.
+    """
+    is_moving, n_moving = np.arange(weights.shape[1]) < len(ids), len(ids)
+    (mixture, *spare), scaled = np.empty((3, *weights.shape), weights.dtype), np.empty_like(counts)
+    while n_moving > _SLOW_SHARE * len(ids):
+        _exp_digamma(weights, mixture, *spare)
+        np.divide(counts, np.einsum("stp,sp->tp", affinity, mixture, out=scaled), out=scaled)
+        mixture *= np.einsum("stp,tp->sp", affinity, scaled, out=spare[0])
         mixture += prior
-        weights, change = mixture, np.subtract(mixture, weights, out=weights)
-        has_moved = np.abs(change, out=change).sum(axis=0) > _SETTLED * len(prior)
-        (stopped,) = (is_moving & ~has_moved).nonzero()
+        change = np.abs(np.subtract(mixture, weights, out=weights), out=weights).sum(axis=0)
+        weights, mixture = mixture, weights
+        (stopped,) = (is_moving & ~(change > _SETTLED * len(prior))).nonzero()
         if len(stopped):
-            settled[:, stopped], is_moving[stopped] = weights.take(stopped, axis=1), False
-    return np.where(is_moving, weights, settled), is_moving
+            is_moving[stopped], n_moving = False, n_moving - len(stopped)
+            yield ids[stopped], weights.take(stopped, axis=1)
+    (moving,) = is_moving.nonzero()
+    yield ids[moving], weights.take(moving, axis=1)
 
 
 def _affinity(topics: np.ndarray) -> np.ndarray:
@@ -136,10 +157,22 @@ def _affinity(topics: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(_exp_digamma(topics) / _exp_digamma(totals))
 
 
-def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) to about five digits: a rational fit at x + 2, then two steps down."""
-    y = x + 1.5
-    return (y + y / (24 * y * y + 3.4)) * np.exp(-1 / x - 1 / (x + 1))
+def _exp_digamma(x: np.ndarray, *room: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to about five digits: a rational fit at x + 2, then two steps down.
+
+    With y = x + 1.5, that is (y + y / (24 y^2 + 3.4)) * exp(-1 / x - 1 / (x + 1)). `room` may give
+    three arrays like `x` to work in, the first of them for the result.
+    """
+    fit, y, steps = room or np.empty((3, *x.shape), x.dtype)
+    np.multiply(np.add(x, 1.5, out=y), 24, out=fit)
+    fit *= y
+    fit += 3.4
+    np.divide(y, fit, out=fit)
+    fit += y
+    np.divide(-1, x, out=steps)
+    steps -= np.divide(1, np.add(x, 1, out=y), out=y)
+    fit *= np.exp(steps, out=steps)
+    return fit
 
 
 def _with_topics(spark: SparkSession, model: LocalLDAModel, topics: np.ndarray) -> LocalLDAModel:

@@ -204,3 +204,33 @@ def test_posts_are_inferred_in_bounded_tiles_whose_size_changes_nothing(monkeypa
     monkeypatch.setattr(allocation, "_settle_most", recorded)
     assert np.array_equal(allocation._infer(affinity, posts, prior), expected)
     assert shapes[0] == (1, 100) and max(n_posts for _, n_posts in shapes) == 100
+
+
+def random_posts(n_posts):
+    """Made-up posts of up to eight of 50 terms, with the affinities and priors of four subjects."""
+    random = np.random.default_rng(1)
+    offsets = np.cumsum([0, *random.integers(1, 9, n_posts)])
+    rows = SparseRows(offsets, random.integers(0, 50, offsets[-1]), np.ones(offsets[-1]))
+    (posts,) = rows.by_length(padded=True)
+    return posts, random.random((4, 50)), np.full(4, 0.3)
+
+
+def test_the_steps_of_a_tile_share_their_arrays_and_equal_plain_updates(monkeypatch):
+    (posts, affinity, prior), exp_digamma, results = random_posts(60), allocation._exp_digamma, []
+
+    def plain_weights(columns, counts):
+        own, weights, before = affinity[:, columns], np.ones(4), np.zeros(4)
+        while np.abs(weights - before).mean() > 1e-3:
+            mixture = exp_digamma(weights)
+            before, weights = weights, prior + mixture * (own @ (counts / (mixture @ own)))
+        return weights
+
+    def recorded(*arrays):
+        results.append(exp_digamma(*arrays))
+        return results[-1]
+
+    expected = np.array(list(map(plain_weights, posts.columns.T, posts.values.T)))
+    monkeypatch.setattr(allocation, "_exp_digamma", recorded)
+    assert allocation._infer(affinity, posts, prior).T == pytest.approx(expected, rel=1e-9)
+    addresses = [result.ctypes.data for result in results if result.shape[1] == 60]
+    assert len(addresses) > 5 and len(set(addresses)) == 2
