@@ -40,13 +40,7 @@ def fit_allocation(learner: LDA, counts: DataFrame) -> LocalLDAModel:
     topics, prior = start.topicsMatrix().toArray().T, start.estimatedDocConcentration().toArray()
 
     def expected_counts(block: Block, affinity: np.ndarray) -> np.ndarray:
-        posts = EvenRows(*block)
-        mixture = _exp_digamma(_infer(affinity, posts, prior))
-        columns, totals = posts.columns.astype(np.intp), np.zeros_like(posts.values)
-        for own, shares in zip(affinity.astype(mixture.dtype), mixture):
-            totals += own.take(columns) * shares
-        scaled = posts.values / totals
-        return posts._replace(values=scaled).column_sums(mixture, affinity.shape[1]) * affinity
+        return _expected_counts(affinity, EvenRows(*block), prior)
 
     vectors = counts.select(F.unwrap_udt(learner.getFeaturesCol()))
     with cached_blocks(vectors, _alike_posts) as blocks:
@@ -93,6 +87,27 @@ def _alike_posts(vectors: pa.StructArray) -> Iterator[EvenRows]:
                 yield EvenRows(rows[chosen], columns.compress(chosen, axis=1), values)
 
 
+def _expected_counts(affinity: np.ndarray, posts: EvenRows, prior: np.ndarray) -> np.ndarray:
+    """How many of the posts' occurrences of each term fall to each subject.
+
+    They are shared out a tile at a time, leaving out the padding that all its posts have.
+    """
+    weights, sums = _infer(affinity, posts, prior), np.zeros_like(affinity)
+    rounded, width = affinity.astype(weights.dtype), max(_TILE_CELLS // len(posts.values), 1)
+    for start in range(0, len(posts.rows), width):
+        tile = slice(start, start + width)
+        n_terms = np.count_nonzero(posts.values[:, tile].any(axis=1))
+        counts = posts.values[:n_terms, tile]
+        columns = posts.columns[:n_terms, tile].astype(np.intp)
+        mixture, totals = _exp_digamma(weights[:, tile]), np.zeros_like(counts)
+        for own, shares in zip(rounded, mixture):
+            totals += own.take(columns, mode="wrap") * shares
+        scaled = counts / totals
+        for own, shares in zip(sums, mixture):
+            np.add.at(own, columns.ravel(), (scaled * shares).ravel().astype(sums.dtype))
+    return sums * affinity
+
+
 def _infer(affinity: np.ndarray, posts: EvenRows, prior: np.ndarray) -> np.ndarray:
     """The weights by subject and post, from `affinity` by subject and term.
 

@@ -1,5 +1,6 @@
 """Subjects: their quality on the stored posts, and the bookkeeping around them."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 from statistics import mean
@@ -234,3 +235,20 @@ def test_the_steps_of_a_tile_share_their_arrays_and_equal_plain_updates(monkeypa
     assert allocation._infer(affinity, posts, prior).T == pytest.approx(expected, rel=1e-9)
     addresses = [result.ctypes.data for result in results if result.shape[1] == 60]
     assert len(addresses) > 5 and len(set(addresses)) == 2
+
+
+def test_occurrences_are_shared_out_without_a_copy_of_the_whole_group(monkeypatch):
+    posts, affinity, prior = random_posts(10_000)
+    weights = allocation._infer(affinity, posts, prior)
+    shares = affinity[:, posts.columns] * allocation._exp_digamma(weights)[:, None]
+    shares *= posts.values / shares.sum(axis=0)
+    expected = np.array([np.bincount(posts.columns.ravel(), own.ravel()) for own in shares])
+    monkeypatch.setattr(allocation, "_TILE_CELLS", 1_000)
+    monkeypatch.setattr(allocation, "_infer", lambda *_: weights)
+    tracemalloc.start()
+    try:
+        counted = allocation._expected_counts(affinity, posts, prior)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == pytest.approx(expected, rel=1e-12) and peak < posts.values.nbytes / 2
