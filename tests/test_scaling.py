@@ -4,9 +4,11 @@ import re
 import threading
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.functions import stemming
 from moodwire.models import passes, training
 from moodwire.models.catalog import recipe_named
 from moodwire.operators import health, joins, roc
@@ -172,3 +174,16 @@ def test_only_whoever_cached_a_frame_releases_it(spark):
             pass
         assert outer.storageLevel.useMemory
     assert not outer.storageLevel.useMemory
+
+
+def test_a_worker_stems_a_word_once_for_all_its_models_and_batches(monkeypatch):
+    stemmed, stem = [], stemming.stem_word
+    monkeypatch.setattr(stemming, "stem_word", lambda word: stemmed.append(word) or stem(word))
+    monkeypatch.setattr(stemming.F, "arrow_udf", lambda _: lambda function: function)
+    others = ["#tags", "@names", "is", "cafés", "lines\n", "", None]
+    for _ in range(3):
+        stems = stemming.stem_tokens(pa.array([["zorbings", *others], [], ["zorbings"]]))
+        assert stems.to_pylist() == [["zorb", *others], [], ["zorb"]]
+    assert stemmed == ["zorbings"]
+    assert stemming.stem_tokens(pa.array([["ab" * 30 + "s"]])).to_pylist() == [["ab" * 30]]
+    assert stemming.stem_tokens(pa.array([[]], pa.list_(pa.string()))).to_pylist() == [[]]
