@@ -54,6 +54,16 @@ def task_count(n_bytes: int, overhead_bytes: int) -> int:
     return math.ceil(max(math.sqrt(n_bytes / overhead_bytes), n_bytes / MAX_TASK_BYTES))
 
 
+def in_whole_waves(n_tasks: int, n_bytes: int, cores: int) -> int:
+    """Round down to a multiple of `cores`, unless a task would then exceed `MAX_TASK_BYTES`.
+
+    Otherwise every pass ends in a wave of a few tasks, for which all the other cores wait.
+    """
+    if n_tasks <= cores:
+        return n_tasks
+    return cores * max(n_tasks // cores, math.ceil(n_bytes / (cores * MAX_TASK_BYTES)))
+
+
 def in_bounded_tasks(posts: DataFrame) -> DataFrame:
     """The same posts, shared out anew if a task would have over `MAX_TASK_TEXT_BYTES` of `text`.
 
@@ -69,18 +79,26 @@ def in_bounded_tasks(posts: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached_for_passes(
-    rows: DataFrame, overhead_bytes: int, repeatable: bool = False, row_bytes: int | None = None
+    rows: DataFrame,
+    overhead_bytes: int,
+    repeatable: bool = False,
+    row_bytes: int | None = None,
+    whole_waves: bool = False,
 ) -> Iterator[DataFrame]:
     """Cache the rows of an iterative fit, in `task_count` partitions whatever the cluster's size.
 
     Seeded draws follow the order of the rows. With `repeatable`, their content alone decides it.
     `row_bytes` is the size of a row in the fit, where that is not its size in the cache.
+    A fit that draws no rows can ask for `whole_waves`, which do follow the cluster's size.
     """
     with ExitStack() as lasting, ExitStack() as first:
         n_bytes = size_in_bytes(first.enter_context(cached(rows)), row_bytes)
         if not n_bytes:
             raise ValueError("There are no rows to fit a model to")
         n_tasks = task_count(n_bytes, overhead_bytes)
+        if whole_waves:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            n_tasks = in_whole_waves(n_tasks, n_bytes, cores)
         laid_out = _dealt_by_content(rows, n_tasks) if repeatable else rows.repartition(n_tasks)
         lasting.enter_context(cached(laid_out)).count()
         first.close()

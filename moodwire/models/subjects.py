@@ -79,7 +79,9 @@ def fit_subjects(
             **_SHORT_TEXT_SETTINGS,
         )
         counts = vectorizer.transform(terms).select(FEATURES)
-        with cached_for_passes(counts, _TASK_OVERHEAD_BYTES, repeatable=True) as vectors:
+        with cached_for_passes(
+            counts, _TASK_OVERHEAD_BYTES, repeatable=True, whole_waves=True
+        ) as vectors:
             allocation = fit_allocation(learner, vectors)
     return PipelineModel([*steps, vectorizer, allocation, MainSubject()])
 

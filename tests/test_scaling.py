@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.functions import stemming
-from moodwire.models import passes, training
+from moodwire.models import passes, subjects, training
 from moodwire.models.catalog import recipe_named
 from moodwire.operators import health, joins, roc
 from moodwire.plans import all_queries, text
@@ -187,3 +187,18 @@ def test_a_worker_stems_a_word_once_for_all_its_models_and_batches(monkeypatch):
     assert stemmed == ["zorbings"]
     assert stemming.stem_tokens(pa.array([["ab" * 30 + "s"]])).to_pylist() == [["ab" * 30]]
     assert stemming.stem_tokens(pa.array([[]], pa.list_(pa.string()))).to_pylist() == [[]]
+
+
+def test_no_pass_over_the_subjects_ends_in_a_part_filled_wave(spark, monkeypatch):
+    cores, n_tasks, fit = spark.sparkContext.defaultParallelism, [], subjects.fit_allocation
+
+    def counted(learner, vectors):
+        n_tasks.append((vectors.rdd.getNumPartitions(), vectors.count()))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(passes, "task_count", lambda *_: cores + 1)
+    monkeypatch.setattr(subjects, "fit_allocation", counted)
+    posts = spark.range(500).select((F.col("id") % 50).cast("string").alias("text"))
+    subjects.fit_subjects(posts, [], n_passes=0)
+    assert [(n % cores, n_posts) for n, n_posts in n_tasks] == [(0, 500)]
+    assert passes.in_whole_waves(13, 13 * passes.MAX_TASK_BYTES, cores=12) == 24
