@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,9 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS_SETTING = "spark.moodwire.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 9
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.RLock()
+
 
 def map_concurrently(
     spark: SparkSession,
@@ -28,3 +33,27 @@ def map_concurrently(
         # Wrapping once per item gives each thread its own copy of the job group and pool.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]
+
+
+@contextmanager
+def wide_shuffles(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Give the shuffles that run within a block at least `n_partitions`.
+
+    Unlike `repartition`, this lets an aggregation add up each task's rows before they are sent.
+    The setting belongs to the whole session, so blocks that raise it take turns and put it back.
+    Where the session has enough partitions already, nothing is changed.
+    """
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        if n_partitions > int(spark.conf.get(_PARTITIONS_SETTING)):
+            _set_until(undo, spark, _PARTITIONS_SETTING, n_partitions)
+            yield
+            return
+    yield
+
+
+def _set_until(undo: ExitStack, spark: SparkSession, setting: str, value: int) -> None:
+    if (before := spark.conf.get(setting, None)) is None:
+        undo.callback(spark.conf.unset, setting)
+    else:
+        undo.callback(spark.conf.set, setting, before)
+    spark.conf.set(setting, value)

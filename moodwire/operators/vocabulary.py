@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.concurrency import wide_shuffles
 from moodwire.frames import looked_up, one_row_each
 from moodwire.functions.stemming import stem_tokens
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
@@ -38,7 +39,9 @@ def rank_terms(
     if not all(0 < size <= MAX_VOCABULARY_SIZE for size in sizes.values()):
         raise ValueError(f"Vocabulary sizes must be from 1 to {MAX_VOCABULARY_SIZE:,}: {sizes}")
     counts = _count_terms(posts, list(sizes), target)
-    counts = materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
+    # Most n-grams occur once, so adding up the counts needs as many tasks as making them.
+    with wide_shuffles(posts.sparkSession, posts.select().rdd.getNumPartitions()):
+        counts = materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
     # Only terms that can make the cut go on to the one task that numbers them.
     cut_off = looked_up(F.col("block"), _cut_offs(counts, sizes))
     counts = counts.where(_is_total() | (F.col("n_occurrences") >= cut_off))

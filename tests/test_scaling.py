@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import stemming
 from moodwire.models import passes, subjects, training
 from moodwire.models.catalog import recipe_named
-from moodwire.operators import health, joins, roc
+from moodwire.operators import health, joins, roc, vocabulary
 from moodwire.plans import all_queries, text
 from moodwire.sources import files, tables
 from moodwire.workspace import (
@@ -202,3 +202,29 @@ def test_no_pass_over_the_subjects_ends_in_a_part_filled_wave(spark, monkeypatch
     subjects.fit_subjects(posts, [], n_passes=0)
     assert [(n % cores, n_posts) for n, n_posts in n_tasks] == [(0, 500)]
     assert passes.in_whole_waves(13, 13 * passes.MAX_TASK_BYTES, cores=12) == 24
+
+
+def terms_per_summing_task(spark, monkeypatch, n_tasks):
+    """Rank 2,000 made-up terms from each of `n_tasks`: how many each task then has to add up."""
+    sizes, term = [], F.sha2(F.col("id").cast("string"), 256)
+
+    def recorded(counts):
+        stored = materialized(counts.withColumn("task", F.spark_partition_id()))
+        sizes.extend(n for _, n in stored.dropna(subset="term").groupBy("task").count().collect())
+        return stored.drop("task")
+
+    monkeypatch.setattr(vocabulary, "materialized", recorded)
+    posts = spark.range(2_000 * n_tasks, numPartitions=n_tasks).select(F.array(term).alias("terms"))
+    assert vocabulary.rank_terms(posts, {"terms": 10}, min_posts=1).count() == 10
+    assert sum(sizes) == 2_000 * n_tasks
+    return sizes
+
+
+@pytest.mark.parametrize("n_tasks", [6, 24])
+def test_the_terms_that_one_task_adds_up_do_not_grow_with_the_corpus(spark, monkeypatch, n_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings = session.conf.getAll
+    assert max(terms_per_summing_task(session, monkeypatch, n_tasks)) < 2_500
+    assert session.conf.getAll == settings
