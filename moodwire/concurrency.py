@@ -18,6 +18,7 @@ CONCURRENT_JOBS_SETTING = "spark.moodwire.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 9
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -36,16 +37,18 @@ def map_concurrently(
 
 
 @contextmanager
-def wide_shuffles(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+def wide_shuffles(spark: SparkSession, n_partitions: int, task_bytes: int) -> Iterator[None]:
     """Give the shuffles that run within a block at least `n_partitions`.
 
     Unlike `repartition`, this lets an aggregation add up each task's rows before they are sent.
-    The setting belongs to the whole session, so blocks that raise it take turns and put it back.
+    Spark merges small partitions again, but only until a task reads `task_bytes`.
+    Settings belong to the whole session, so blocks that change them take turns and put them back.
     Where the session has enough partitions already, nothing is changed.
     """
     with _SETTINGS_LOCK, ExitStack() as undo:
         if n_partitions > int(spark.conf.get(_PARTITIONS_SETTING)):
             _set_until(undo, spark, _PARTITIONS_SETTING, n_partitions)
+            _set_until(undo, spark, _TASK_BYTES_SETTING, task_bytes)
             yield
             return
     yield

@@ -22,6 +22,9 @@ from moodwire.workspace import materialized
 DEFAULT_VOCABULARY_SIZE = 20_000
 DEFAULT_MIN_POSTS = 3
 
+# The shuffled counts that one task adds up. They take several times as much in its hash table.
+_TASK_COUNT_BYTES = 16 * 1024**2
+
 
 def rank_terms(
     posts: DataFrame,
@@ -40,7 +43,8 @@ def rank_terms(
         raise ValueError(f"Vocabulary sizes must be from 1 to {MAX_VOCABULARY_SIZE:,}: {sizes}")
     counts = _count_terms(posts, list(sizes), target)
     # Most n-grams occur once, so adding up the counts needs as many tasks as making them.
-    with wide_shuffles(posts.sparkSession, posts.select().rdd.getNumPartitions()):
+    n_tasks = posts.select().rdd.getNumPartitions()
+    with wide_shuffles(posts.sparkSession, n_tasks, _TASK_COUNT_BYTES):
         counts = materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
     # Only terms that can make the cut go on to the one task that numbers them.
     cut_off = looked_up(F.col("block"), _cut_offs(counts, sizes))

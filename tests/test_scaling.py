@@ -228,3 +228,13 @@ def test_the_terms_that_one_task_adds_up_do_not_grow_with_the_corpus(spark, monk
     settings = session.conf.getAll
     assert max(terms_per_summing_task(session, monkeypatch, n_tasks)) < 2_500
     assert session.conf.getAll == settings
+
+
+def test_partitions_of_counts_are_not_merged_into_large_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    settings = session.conf.getAll
+    monkeypatch.setattr(vocabulary, "_TASK_COUNT_BYTES", 200_000, raising=False)
+    assert max(terms_per_summing_task(session, monkeypatch, 24)) < 2_500
+    assert session.conf.getAll == settings
