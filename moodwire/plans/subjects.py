@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.models.passes import in_bounded_tasks
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
 from moodwire.operators import selections
 from moodwire.operators.mentions import subject_sentiment
@@ -31,7 +32,7 @@ def post_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sentiment differs between the subjects; -1 holds the posts that have none."""
     model = _fit(spark, data_dir)
-    posts = with_subjects(_posts(spark, data_dir), model)
+    posts = with_subjects(in_bounded_tasks(_posts(spark, data_dir)), model)
     return subject_sentiment(posts, describe_subjects(spark, model))
 
 
@@ -44,13 +45,13 @@ def subject_filter(
 
     The choice 'All' lifts the restriction, and then a view's counts add up to its plain totals.
     """
-    posts = with_subjects(_posts(spark, data_dir), _fit(spark, data_dir))
+    posts = with_subjects(in_bounded_tasks(_posts(spark, data_dir)), _fit(spark, data_dir))
     return selections.subject_charts(posts, read_table(spark, data_dir, "dashboard_views"), choices)
 
 
 def subject_view_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the posts that pass each saved view that also chooses subjects."""
-    posts = with_subjects(_posts(spark, data_dir), _fit(spark, data_dir))
+    posts = with_subjects(in_bounded_tasks(_posts(spark, data_dir)), _fit(spark, data_dir))
     return selections.subject_view_sentiment(posts, read_table(spark, data_dir, "subject_views"))
 
 

@@ -4,14 +4,16 @@ import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 from statistics import mean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml.clustering import LDAModel
+from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.functions.sparse import SparseRows
-from moodwire.models import allocation
+from moodwire.models import allocation, passes
 from moodwire.models.stages import find_stage
 from moodwire.models.subjects import describe_subjects, fit_subjects, with_subjects
 from moodwire.operators.selections import Selection, select_posts
@@ -252,3 +254,19 @@ def test_occurrences_are_shared_out_without_a_copy_of_the_whole_group(monkeypatc
     finally:
         tracemalloc.stop()
     assert counted == pytest.approx(expected, rel=1e-12) and peak < posts.values.nbytes / 2
+
+
+@pytest.mark.parametrize("name", ["subject_filter", "subject_view_sentiment"])
+def test_posts_are_tagged_in_bounded_tasks_however_the_table_is_split(spark, monkeypatch, name):
+    posts, sizes = spark.range(1_000, numPartitions=1).select(F.lit("rain " * 20).alias("text")), []
+
+    def recorded(rows, model):
+        sizes.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(passes, "MAX_TASK_TEXT_BYTES", 12_000)
+    monkeypatch.setattr(subjects, "read_text_table", lambda *_: posts)
+    monkeypatch.setattr(subjects, "with_subjects", recorded)
+    for other_step in ("_fit", "read_table", "selections"):
+        monkeypatch.setattr(subjects, other_step, Mock())
+    getattr(subjects, name)(spark, "tables")
+    assert sum(sizes) == 1_000 and max(sizes) <= 120
