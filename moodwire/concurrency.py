ngram_vocabulary: drop rare trigrams before the shuffle

Symptom: Fitting the bigram and trigram vocabularies shuffled 292 MB for 40 MB of posts.
Evidence: On 600,000 posts, 244 MB of that were 10.9 million partial counts, 6.8 million of them for trigrams, although only 20,000 trigrams are kept.
Fix: Store the stems, count the bigrams first, then count only trigrams made of common bigrams (at most 200,000 broadcast hashes). A trigram cannot outnumber its bigrams; where that does not settle the cut, all trigrams are counted, so the result stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 684 s, shuffle 3.00 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2606 -> 2503 s, shuffle 18.11 -> 11.39 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 7.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 574 -> 616 s, shuffle 3.00 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.17 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -19,6 +19,8 @@ DEFAULT_CONCURRENT_JOBS = 9
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -54,7 +56,18 @@ def wide_shuffles(spark: SparkSession, n_partitions: int, task_bytes: int) -> It
     yield
 
 
-def _set_until(undo: ExitStack, spark: SparkSession, setting: str, value: int) -> None:
+@contextmanager
+def task_per_file(spark: SparkSession) -> Iterator[None]:
+    """Keep the scans that run within a block from packing several files into one task.
+
+    Like `wide_shuffles`, this changes a setting of the whole session and puts it back.
+    """
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        _set_until(undo, spark, _FILE_COST_SETTING, spark.conf.get(_SPLIT_BYTES_SETTING))
+        yield
+
+
+def _set_until(undo: ExitStack, spark: SparkSession, setting: str, value: int | str) -> None:
     if (before := spark.conf.get(setting, None)) is None:
         undo.callback(spark.conf.unset, setting)
     else:

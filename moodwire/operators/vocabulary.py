@@ -2,13 +2,14 @@
 
 Spark's `CountVectorizer` breaks ties by partition order and needs a second pass for the inverse
 document frequencies. Here one pass and one pre-aggregated shuffle give both, for any number of
-term columns, and the result does not depend on how the rows are laid out.
+term columns, and the result does not depend on how the rows are laid out. Trigrams that are
+`linked_to_bigrams` take a second pass, in return for a much smaller shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ DEFAULT_MIN_POSTS = 3
 
 # The shuffled counts that one task adds up. They take several times as much in its hash table.
 _TASK_COUNT_BYTES = 16 * 1024**2
+# How many of the commonest bigrams are broadcast for each entry of a vocabulary of trigrams.
+# This decides only the cost: more of them rule out less, and too few lead to a recount.
+_BIGRAMS_PER_ENTRY = 10
+# In the metadata of a column of trigrams, the name of the column with the same words' bigrams.
+_BIGRAM_COLUMN = "bigram_column"
 
 
 def rank_terms(
@@ -41,17 +47,24 @@ def rank_terms(
     """
     if not all(0 < size <= MAX_VOCABULARY_SIZE for size in sizes.values()):
         raise ValueError(f"Vocabulary sizes must be from 1 to {MAX_VOCABULARY_SIZE:,}: {sizes}")
-    counts = _count_terms(posts, list(sizes), target)
-    # Most n-grams occur once, so adding up the counts needs as many tasks as making them.
-    n_tasks = posts.select().rdd.getNumPartitions()
-    with wide_shuffles(posts.sparkSession, n_tasks, _TASK_COUNT_BYTES):
-        counts = materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
-    # Only terms that can make the cut go on to the one task that numbers them.
-    cut_off = looked_up(F.col("block"), _cut_offs(counts, sizes))
-    counts = counts.where(_is_total() | (F.col("n_occurrences") >= cut_off))
-    blocks = (_most_frequent(counts.where(F.col("block") == name), sizes[name]) for name in sizes)
+    count = partial(_stored_counts, posts, min_posts=min_posts, target=target)
+    links = {field.name: field.metadata.get(_BIGRAM_COLUMN) for field in posts.schema}
+    later = [block for block in sizes if links.get(block) in sizes]
+    first = {block: size for block, size in sizes.items() if block not in later}
+    counts = count(list(first))
+    ranked = [_vocabularies(counts, first, _cut_offs(counts, first))]
+    ranked += [_rank_trigrams(count, block, sizes[block], counts, links[block]) for block in later]
     idf = F.ln((F.col("n_corpus") + 1) / (F.col("n_posts") + 1))
-    return reduce(DataFrame.union, blocks).withColumn("idf", idf)
+    return reduce(DataFrame.union, ranked).withColumn("idf", idf)
+
+
+def linked_to_bigrams(posts: DataFrame, trigrams: str, bigrams: str) -> DataFrame:
+    """Tell `rank_terms` that two columns hold all trigrams and all bigrams of the same words.
+
+    The words must be joined by one space and hold none. Ranking both columns then reads the posts
+    more than once, so store costly ones first.
+    """
+    return posts.withMetadata(trigrams, {_BIGRAM_COLUMN: bigrams})
 
 
 def token_stems(posts: DataFrame) -> DataFrame:
@@ -76,16 +89,47 @@ def _is_total() -> Column:
     return F.col("term").isNull()
 
 
+def _rank_trigrams(
+    count: Callable[..., DataFrame], block: str, size: int, earlier: DataFrame, bigram_block: str
+) -> DataFrame:
+    """The vocabulary of a block of trigrams whose bigrams are among the `earlier` counts.
+
+    A trigram occurs no more often, and in no more posts, than either of its bigrams. So only those
+    of two common bigrams are counted. If the last one kept occurs more often than any bigram that
+    was left out, no other trigram can displace it. Otherwise all trigrams are counted.
+    """
+    bigrams = earlier.where(F.col("block") == bigram_block)
+    n_common = min(_BIGRAMS_PER_ENTRY * size, MAX_VOCABULARY_SIZE)
+    most_left_out = _cut_offs(bigrams, {bigram_block: n_common + 1})[bigram_block]
+    common = bigrams.where(_is_total() | (F.col("n_occurrences") > most_left_out))
+    counts = count([block], bigrams=common)
+    cut_offs = _cut_offs(counts, {block: size})
+    if most_left_out and cut_offs[block] <= most_left_out:
+        counts = count([block])
+        cut_offs = _cut_offs(counts, {block: size})
+    return _vocabularies(counts, {block: size}, cut_offs)
+
+
 def _cut_offs(counts: DataFrame, sizes: Mapping[str, int]) -> dict[str, int]:
-    """For each block, the occurrences of its last kept term, from a histogram of the counts.
+    """For each block, the occurrences of the term that fills its size; 0 if it has fewer terms.
 
-    A corpus of n occurrences has fewer than sqrt(2n) different counts.
+    They come from a histogram. A corpus of n occurrences has fewer than sqrt(2n) different counts.
     """
     histogram = counts.where(~_is_total()).groupBy("block", "n_occurrences").count()
     falling = Window.partitionBy("block").orderBy(F.desc("n_occurrences"))
-    ranked = histogram.withColumn("n_ahead", F.sum("count").over(falling) - F.col("count"))
-    reached = ranked.where(F.col("n_ahead") < looked_up(F.col("block"), sizes))
-    return dict.fromkeys(sizes, 0) | dict(reached.groupBy("block").min("n_occurrences").collect())
+    ranked = histogram.withColumn("n_so_far", F.sum("count").over(falling))
+    filled = ranked.where(F.col("n_so_far") >= looked_up(F.col("block"), sizes))
+    return dict.fromkeys(sizes, 0) | dict(filled.groupBy("block").max("n_occurrences").collect())
+
+
+def _vocabularies(
+    counts: DataFrame, sizes: Mapping[str, int], cut_offs: Mapping[str, int]
+) -> DataFrame:
+    """Only terms that can make the cut go on to the one task that numbers them."""
+    cut_off = looked_up(F.col("block"), cut_offs)
+    counts = counts.where(_is_total() | (F.col("n_occurrences") >= cut_off))
+    blocks = (_most_frequent(counts.where(F.col("block") == name), sizes[name]) for name in sizes)
+    return reduce(DataFrame.union, blocks)
 
 
 def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
@@ -102,13 +146,35 @@ def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     return numbered.where(~_is_total())
 
 
-def _count_terms(posts: DataFrame, blocks: Sequence[str], target: str | None) -> DataFrame:
-    """Occurrences and posts per block and term, and each block's total."""
+def _stored_counts(
+    posts: DataFrame,
+    blocks: Sequence[str],
+    min_posts: int,
+    target: str | None,
+    bigrams: DataFrame | None = None,
+) -> DataFrame:
+    """One pass over the posts: the totals, and the counts of the terms in enough posts."""
+    counts = _count_terms(posts, blocks, target, bigrams)
+    # Most n-grams occur once, so adding up the counts needs as many tasks as making them.
+    n_tasks = posts.select().rdd.getNumPartitions()
+    with wide_shuffles(posts.sparkSession, n_tasks, _TASK_COUNT_BYTES):
+        return materialized(counts.where(_is_total() | (F.col("n_posts") >= min_posts)))
+
+
+def _count_terms(
+    posts: DataFrame, blocks: Sequence[str], target: str | None, bigrams: DataFrame | None
+) -> DataFrame:
+    """Occurrences and posts per block and term, and each block's total.
+
+    With `bigrams`, only the trigrams that are made of them are counted.
+    """
     in_class = (F.col(target) == 1) if target else F.lit(False)
     distinct = {block: F.array_distinct(block).alias(f"distinct_{block}") for block in blocks}
     lists = posts.select(in_class.alias("in_class"), *blocks, *distinct.values())
     tallies = [tally for number, block in enumerate(blocks) for tally in _tallies(number, block)]
     terms = lists.select("in_class", one_row_each(tallies)).withColumn("term", F.explode("terms"))
+    if bigrams is not None:
+        terms = _made_of(terms, bigrams)
     measures = {"n_occurrences": F.col("is_occurrence"), "n_posts": F.col("is_post")}
     if target:
         measures |= {f"{name}_1": flag & F.col("in_class") for name, flag in measures.items()}
@@ -118,6 +184,19 @@ def _count_terms(posts: DataFrame, blocks: Sequence[str], target: str | None) ->
     return counts.withColumn("block", F.lit(list(blocks))[F.col("block")])
 
 
+def _made_of(trigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """The trigrams whose first two and last two words are both among the bigrams.
+
+    Hashes keep the broadcast small however long the words are, and a collision only lets one more
+    trigram be counted. Null has a hash too, so the bigrams' total lets that of the trigrams pass.
+    """
+    known = F.broadcast(bigrams.select(F.xxhash64("term").alias("bigram")))
+    for n_words in (2, -2):
+        bigram = F.xxhash64(F.substring_index("term", " ", n_words))
+        trigrams = trigrams.join(known, bigram == F.col("bigram"), "left_semi")
+    return trigrams
+
+
 def _tallies(number: int, block: str) -> list[dict[str, Column]]:
     """The lists in which a post is counted. If it repeats no term, one list serves twice."""
     terms, distinct = F.col(block), F.col(f"distinct_{block}")

@@ -14,9 +14,15 @@ from moodwire.models.latent import COORDINATES, LatentSpace
 from moodwire.models.passes import in_bounded_tasks
 from moodwire.models.stages import PostTokenizer
 from moodwire.models.vectorizer import TermVectorizerModel
-from moodwire.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, rank_terms, token_stems
+from moodwire.operators.vocabulary import (
+    DEFAULT_VOCABULARY_SIZE,
+    linked_to_bigrams,
+    rank_terms,
+    token_stems,
+)
 from moodwire.plans.inputs import stop_list
 from moodwire.sources.tables import read_text_table
+from moodwire.workspace import stored_by_task
 
 _VOCABULARY_COLUMNS = ["term_index", "n_occurrences", "n_posts", "idf"]
 
@@ -58,11 +64,14 @@ def unigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20,000 most frequent bigrams and as many trigrams, from one pass over the corpus."""
+    """The 20,000 most frequent bigrams and as many trigrams, from stemming the corpus once."""
     sizes = dict.fromkeys(["bigrams", "trigrams"], DEFAULT_VOCABULARY_SIZE)
     length = looked_up(F.col("block"), {"bigrams": 2, "trigrams": 3}).alias("n")
-    posts = apply_steps(stem_steps(2, 3), _corpus_to_count(spark, data_dir))
-    vocabularies = rank_terms(posts, sizes)
+    *to_stems, to_bigrams, to_trigrams = stem_steps(2, 3)
+    posts = apply_steps(to_stems, _corpus_to_count(spark, data_dir))
+    with stored_by_task(posts.select("stems")) as stems:
+        runs = apply_steps([to_bigrams, to_trigrams], stems)
+        vocabularies = rank_terms(linked_to_bigrams(runs, "trigrams", "bigrams"), sizes)
     return vocabularies.select(length, F.col("term").alias("ngram"), *_VOCABULARY_COLUMNS)
 
 

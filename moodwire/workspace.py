@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.concurrency import task_per_file
 from moodwire.sources import files
 from moodwire.sources.tables import write_table
 
@@ -65,6 +66,19 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         files.remove(spark, folder)
 
 
+@contextmanager
+def stored_by_task(frame: DataFrame) -> Iterator[DataFrame]:
+    """Store a frame for the length of a block, in which no task reads more than one task wrote."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "tasks")
+    try:
+        stored = write_table(frame, folder, "rows")
+        with task_per_file(spark):
+            yield stored
+    finally:
+        files.remove(spark, folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage is kept, so lost parts are rebuilt."""

@@ -21,6 +21,7 @@ from moodwire.workspace import (
     new_folder,
     scratch_space,
     shared_folder,
+    stored_by_task,
 )
 from tests.rows import assert_same, rows_of
 
@@ -162,6 +163,14 @@ def test_a_scratch_space_removes_only_the_tables_made_within_it(spark):
     assert [files.exists(spark, table.inputFiles()[0]) for table in stored] == [True, False, True]
 
 
+def test_rows_stored_by_task_are_not_packed_into_larger_tasks(spark):
+    n_tasks, settings = 3 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    with stored_by_task(spark.range(100 * n_tasks, numPartitions=n_tasks)) as stored:
+        sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == [100] * n_tasks
+    assert spark.conf.getAll == settings and not files.exists(spark, stored.inputFiles()[0])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

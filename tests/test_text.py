@@ -13,6 +13,7 @@ from moodwire.functions.stemming import STEP_2, STEP_3, STEP_4, stem_word
 from moodwire.functions.vectors import MAX_VOCABULARY_SIZE
 from moodwire.models import features
 from moodwire.models.stages import PostTokenizer
+from moodwire.operators import vocabulary as counting
 from moodwire.operators.vocabulary import rank_terms
 from moodwire.plans import text
 from moodwire.sources.lists import read_stop_words
@@ -90,6 +91,49 @@ def test_ngram_vocabulary(spark, data_dir):
     assert_same(text.ngram_vocabulary(spark, data_dir), expected)
 
 
+def test_trigrams_of_rare_bigrams_are_not_shuffled(spark, small_dir, monkeypatch):
+    shuffled, count = [], counting._count_terms
+
+    def recorded(*given):
+        counts = count(*given)
+        shuffled.extend(rows_of(counts.where("block = 'trigrams'").dropna()))
+        return counts
+
+    monkeypatch.setattr(counting, "_count_terms", recorded)
+    text.ngram_vocabulary(spark, small_dir)
+    stems = [plain.stems(words) for _, words in posts(small_dir)]
+    common = set(plain.vocabulary([plain.ngrams(words, 2) for words in stems]))
+    trigrams = {gram for words in stems for gram in plain.ngrams(words, 3)}
+    possible = [gram for gram in trigrams if common.issuperset(plain.ngrams(gram.split(" "), 2))]
+    assert len(shuffled) == len(possible) < len(trigrams)
+
+
+@pytest.mark.parametrize(
+    "size, n_copies, n_passes",
+    [(1, 3, 2), (2, 3, 3), (2, 5, 3), (3, 5, 3), (100, 3, 2)],
+    ids=["clear lead", "rare bigrams", "tie", "too few", "all bigrams fit"],
+)
+def test_ruling_out_trigrams_changes_no_vocabulary(spark, monkeypatch, size, n_copies, n_passes):
+    # Posts made up for the test. Those of two words crowd out the bigrams of "a b c".
+    texts = [f"#x{n} #y{n}" for n in range(40)] * 5 + ["a b c"] * n_copies
+    texts += ["p q r"] * n_copies + ["p q", "q r"] * 9 + ["no no no no no"] * 3
+    texts += [None, None, "", "alone", "ha " * 50]
+    corpus = small_frame(spark, [[words] for words in texts], "text STRING")
+    runs = features.apply_steps(features.stem_steps(2, 3), corpus)
+    passes, count = [], counting._count_terms
+    monkeypatch.setattr(counting, "_count_terms", lambda *given: passes.append(1) or count(*given))
+    linked = counting.linked_to_bigrams(runs, "trigrams", "bigrams")
+    ranked = rank_terms(linked, {"bigrams": size, "trigrams": size})
+
+    expected = []
+    for block, n in {"bigrams": 2, "trigrams": 3}.items():
+        fitted = plain.vocabulary([plain.ngrams(plain.stems(words), n) for words in texts], size)
+        expected += [(block, gram, *entry) for gram, entry in fitted.items()]
+    columns = "block", "term", "term_index", "n_occurrences", "n_posts", "idf"
+    assert_same(ranked.select(*columns), expected)
+    assert len(passes) == n_passes
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_cut_through_ties_does_not_depend_on_the_layout(spark, small_dir, partitions):
     terms = text.clean_terms(spark, small_dir).repartition(partitions)
