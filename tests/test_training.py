@@ -12,7 +12,9 @@ from moodwire.frames import small_frame
 from moodwire.functions.labels import Thresholds
 from moodwire.jobs.training import train_model
 from moodwire.models.catalog import RECIPE_NAMES, recipe_named, recipes_with
-from moodwire.models.stages import find_stage
+from moodwire.models.features import unigram_features
+from moodwire.models.recipes import NaiveBayes
+from moodwire.models.stages import TermScorer, find_stage
 from moodwire.models.store import (
     load_model,
     model_from_terms,
@@ -23,6 +25,7 @@ from moodwire.models.store import (
 )
 from moodwire.models.training import Grid, train, tune
 from moodwire.models.vectorizer import TermVectorizerModel
+from moodwire.operators import vocabulary
 from moodwire.plans import training
 from moodwire.plans.inputs import stop_list, training_posts
 from moodwire.sources.tables import read_table
@@ -280,3 +283,55 @@ def test_smoothing_search(spark, data_dir):
     best = max(areas, key=areas.get)
     expected = [(value, len(held_out), area, value == best) for value, area in areas.items()]
     assert_same(training.tune_naive_bayes(spark, data_dir), expected)
+
+
+def test_a_smoothing_search_and_its_refit_count_the_terms_once(spark, tiny_dir, monkeypatch):
+    calls, count = [], vocabulary._count_terms
+    monkeypatch.setattr(vocabulary, "_count_terms", lambda *given: calls.append(1) or count(*given))
+    training.tune_naive_bayes(spark, tiny_dir)
+    assert len(calls) == 1
+
+
+# Posts made up for the test: the texts of those to fit on, and of those that are held out.
+@pytest.mark.parametrize(
+    "seen_texts, held_texts",
+    [
+        (["good good day", "bad day", "rain", None, ""] * 3 + ["odd " * 9] * 2, ["odd secret"] * 7),
+        (["good", "bad", None], ["good", "good", "bad"]),
+        (["good day"] * 3, []),
+        ([], ["good day"] * 3),
+        ([], []),
+    ],
+    ids=["other vocabularies", "too few without", "none held out", "all held out", "no posts"],
+)
+def test_a_smoothing_search_gives_the_models_of_separate_fits(spark, seen_texts, held_texts):
+    def rows(texts, is_held):
+        ids = [n for n in range(200) if (plain.bucket(n) % 100 < 50) == is_held]
+        return [(ids[at // 2], text, at % 2) for at, text in enumerate(texts)]
+
+    def parameters(model):
+        scorer = find_stage(model, TermScorer)
+        return scorer.to_table().to_pydict(), scorer.getOrDefault("intercept")
+
+    def trained(posts):
+        return parameters(train(recipe, small_frame(spark, posts, TRAINING_ROWS)))
+
+    seen, held = rows(seen_texts, False), rows(held_texts, True)
+    # A post without an id is on neither side of the split, but the refit learns from it.
+    every = [*seen, *held, *((None, text, 1) for text in held_texts[:1])]
+    recipe = NaiveBayes(unigram_features([], size=3), smoothing=0.5)
+    grid = Grid([{"smoothing": 0.5}, {"smoothing": 10.0}], held_out_percent=50)
+    search = tune(recipe, small_frame(spark, every, TRAINING_ROWS), grid)
+    assert (search.n_fit, search.n_validation, search.best) == (len(seen), len(held), 0)
+    assert parameters(search.trials[0].model) == trained(seen)
+    assert parameters(search.model) == trained(every)
+
+
+def test_the_best_smoothing_is_refitted_on_all_posts(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "model")
+    smoothing = only_best(rows_of(training.tune_naive_bayes(spark, small_dir, folder)))["smoothing"]
+    model = PlainBayes(small_dir, plain.training_rows(small_dir), smoothing)
+    posts = table_rows(small_dir, "test_posts")
+    expected = [(row["line_id"], model.log_odds(row["text"])) for row in posts]
+    scored = load_model(spark, folder).transform(read_table(spark, small_dir, "test_posts"))
+    assert_same(scored.select("line_id", "log_odds"), expected)
